@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydock import schema
 from tallydock.schema import Table
+from tallydock.sources.storage import literal_glob
+
+
+def table_dir(table: Table) -> str:
+    """The name under which a warehouse folder keeps a table, as one Parquet file or a directory of them."""
+    return f"wh_{table.name}.parquet"
 
 
 def table_path(folder: str, table: Table) -> str:
-    """Where a warehouse folder keeps a table, as one Parquet file or a directory of them."""
-    return f"{folder}/wh_{table.name}.parquet"
+    return f"{folder}/{table_dir(table)}"
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,7 @@ def open_warehouse(spark: SparkSession, source: WarehouseSource) -> Warehouse:
         return source
 
     def read(table: Table) -> DataFrame:
-        return spark.read.schema(table.struct).parquet(table_path(source, table)).selectExpr(*table.columns)
+        stored = spark.read.schema(table.ddl).parquet(literal_glob(table_path(source, table)))
+        return stored.selectExpr(*table.columns)
 
     return Warehouse(read)
