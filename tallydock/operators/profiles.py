@@ -1,0 +1,25 @@
+"""Figures about every column of a table, from one scan."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallydock.schema import Field, Table
+
+
+def column_profile(rows: DataFrame, table: Table, measures: Callable[[Field], Mapping[str, Column]]) -> DataFrame:
+    """One row per column: `table_name`, `column_name`, `n_rows`, `n_null` and the aggregates that `measures` names."""
+    per_column = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count(field.name)).alias("n_null"),
+            *[measure.alias(name) for name, measure in measures(field).items()],
+        )
+        for field in table.fields
+    ]
+    profile = rows.agg(F.array(*per_column).alias("columns"))
+    return profile.select(F.lit(table.name).alias("table_name"), F.inline("columns"))

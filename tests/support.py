@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 from contextlib import contextmanager
 from datetime import date
@@ -19,11 +18,6 @@ from tallydock import schema
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
 
-def sql_of(job) -> str:
-    """The SQL statement stored beside a job under the job's name."""
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").read_text(encoding="utf-8")
-
-
 def duck(folder) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every Parquet table of a folder."""
     connection = duckdb.connect()

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tallydock.reports import REPORTS
-from tests.support import assert_matches_sql, sql_of, write_warehouse
+from tallydock.statements import sql_of
+from tests.support import assert_matches_sql, write_warehouse
 
 each_report = pytest.mark.parametrize("report", REPORTS.values(), ids=lambda report: report.__name__)
 
