@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.money import total_type
 from tallydock.operators import order_lines
 from tallydock.operators.profiles import column_profile
-from tallydock.schema import LINEITEM, ORDERS
+from tallydock.schema import DATE, LINEITEM, MONEY, ORDERS, Field
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 # 2^14 registers give a standard error of 0.8%, so a miss by 5% is a six-sigma event.
@@ -24,19 +24,26 @@ _TRACKED_KEYS = 10_000
 JOIN_KEYS = {LINEITEM: ("l_partkey", "l_suppkey"), ORDERS: ("o_custkey",)}
 
 
-def _distinct_estimate(column: str) -> Column:
-    """The sketch takes neither dates nor decimals and ignores the empty text, so it is given hashes."""
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_LOG_REGISTERS))
+def _distinct_estimate(values: Column | str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, _SKETCH_LOG_REGISTERS))
+
+
+def _distinct_values(field: Field) -> dict[str, Column]:
+    """The sketch takes only integers and non-empty bytes, so other values are mapped one to one onto those."""
+    value = F.col(field.name)
+    if field.is_text:
+        value = F.concat(value.cast("binary"), F.lit(b"."))
+    elif field.data_type == DATE:
+        value = F.unix_date(value)
+    elif field.data_type == MONEY:
+        value = F.when(value.isNotNull(), F.xxhash64(value))
+    return {"n_distinct": _distinct_estimate(value)}
 
 
 def approx_column_statistics(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """Per column of the order lines and orders: rows and nulls exactly, distinct values within 5%."""
     warehouse = open_warehouse(spark, source)
-    profiles = [
-        column_profile(warehouse.read(table), table, lambda field: {"n_distinct": _distinct_estimate(field.name)})
-        for table in (LINEITEM, ORDERS)
-    ]
+    profiles = [column_profile(warehouse.read(table), table, _distinct_values) for table in (LINEITEM, ORDERS)]
     return reduce(DataFrame.union, profiles)
 
 

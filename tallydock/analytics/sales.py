@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.dates import in_years
 from tallydock.functions.money import line_revenue, ratio
-from tallydock.operators.geography import trade_lines
+from tallydock.operators.geography import with_trading_nations
 from tallydock.operators.order_lines import quantity_levels, yearly_small_revenue
 from tallydock.reports.revenue import DISCOUNT_TOLERANCE
 from tallydock.sources.inline import inline_frame
@@ -58,7 +58,7 @@ def market_share_matrix(spark: SparkSession, source: WarehouseSource) -> DataFra
     warehouse = open_warehouse(spark, source)
     market = Window.partitionBy("o_year", "cust_nation")
     return (
-        trade_lines(warehouse, warehouse.nation)
+        with_trading_nations(warehouse.lineitem, warehouse, warehouse.nation)
         .where(F.col("o_orderdate").isNotNull())
         .groupBy(F.year("o_orderdate").alias("o_year"), "cust_nation", "supp_nation")
         .agg(F.sum(line_revenue()).alias("revenue"))
@@ -70,8 +70,7 @@ def small_quantity_by_brand(spark: SparkSession, source: WarehouseSource) -> Dat
     """`small_quantity_revenue` for every brand and container, with its numbers of lines and of small lines."""
     warehouse = open_warehouse(spark, source)
     return (
-        quantity_levels(warehouse.lineitem)
-        .join(warehouse.part, F.col("l_partkey") == F.col("p_partkey"))
+        quantity_levels(warehouse.lineitem, warehouse.part)
         .groupBy("p_brand", "p_container")
         .agg(
             F.sum("n_lines").alias("n_lines"),

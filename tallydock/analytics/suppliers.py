@@ -9,6 +9,7 @@ from tallydock.functions.conditions import has_complaints, is_late
 from tallydock.operators.components import connected_components
 from tallydock.operators.geography import nations_with_region, suppliers_in
 from tallydock.operators.joins import join_group_totals
+from tallydock.operators.offers import fold_copies
 from tallydock.operators.order_lines import sole_late_lines
 from tallydock.sinks.scratch import materialize
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
@@ -23,9 +24,8 @@ def cheapest_offers_by_region(spark: SparkSession, source: WarehouseSource) -> D
     suppliers = suppliers_in(warehouse, nations_with_region(warehouse))
     preference = F.struct(F.isnull("s_acctbal"), -F.col("s_acctbal"), "s_suppkey")
     price_levels = (
-        warehouse.partsupp.where(F.col("ps_supplycost").isNotNull())
-        .select("ps_partkey", "ps_suppkey", "ps_supplycost")
-        .distinct()
+        fold_copies(warehouse.partsupp, "ps_supplycost")
+        .where(F.col("ps_supplycost").isNotNull())
         .join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
         .groupBy("ps_partkey", "r_name", "ps_supplycost")
         .agg(F.count("*").alias("n_asking"), F.min(preference)["s_suppkey"].alias("preferred"))
@@ -60,7 +60,8 @@ def supplier_network_groups(spark: SparkSession, source: WarehouseSource) -> Dat
     """
     warehouse = open_warehouse(spark, source)
     suppliers = warehouse.supplier.select(F.col("s_suppkey").alias("node"))
-    offers = warehouse.partsupp.select("ps_partkey", F.col("ps_suppkey").alias("node")).join(suppliers, "node")
+    offers = fold_copies(warehouse.partsupp).withColumnRenamed("ps_suppkey", "node").join(suppliers, "node")
+    offers = materialize(offers.select("ps_partkey", "node"))
     hubs = materialize(offers.groupBy("ps_partkey").agg(F.min("node").alias("hub")))
     components = connected_components(offers.join(hubs, "ps_partkey").select("hub", "node"))
     hub_sizes = hubs.groupBy(F.col("hub").alias("node")).agg(F.count("*").alias("n_products"))

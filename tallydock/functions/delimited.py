@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallydock.schema import Field
 
-# Possessive quantifiers keep both patterns linear in time and constant in stack on lines of any length.
-_FIELD_TO_QUOTE = r'(?<![^|])[^|,"]*+[,"][^|]*+'
+# Each match starts where the last ended and gives nothing back, so time is linear and stack constant on any line.
+_NEXT_FIELD_TO_QUOTE = r'\G((?:[^,"]*\|)?+)([^,"]*+[,"][^|]*+)'
 _NEXT_CSV_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^,"]*+)),'
 
 
@@ -47,7 +47,7 @@ def tbl_pieces(line: Column) -> Column:
 def tbl_line_as_csv(line: Column, width: Column) -> Column:
     """The first `width` fields of a `.tbl` line as a CSV line. Only fields with a comma or quote are quoted."""
     fields = F.call_function("substring_index", line, F.lit("|"), width)
-    quoted = F.regexp_replace(_replace(fields, '"', '""'), _FIELD_TO_QUOTE, '"$0"')
+    quoted = F.regexp_replace(_replace(fields, '"', '""'), _NEXT_FIELD_TO_QUOTE, '$1"$2"')
     return _replace(F.when(line.contains(",") | line.contains('"'), quoted).otherwise(fields), "|", ",")
 
 

@@ -33,10 +33,10 @@ def customers_in(warehouse: Warehouse, nations: DataFrame) -> DataFrame:
     return warehouse.customer.join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
 
 
-def trade_lines(warehouse: Warehouse, nations: DataFrame) -> DataFrame:
-    """Order lines sold from and to `nations`, with their order's columns, `supp_nation` and `cust_nation`."""
+def with_trading_nations(lines: DataFrame, warehouse: Warehouse, nations: DataFrame) -> DataFrame:
+    """Those of `lines` sold from and to `nations`, with their order's columns, `supp_nation` and `cust_nation`."""
     sellers = suppliers_in(warehouse, nations).select("s_suppkey", F.col("n_name").alias("supp_nation"))
     buyers = customers_in(warehouse, nations).select("c_custkey", F.col("n_name").alias("cust_nation"))
     orders = warehouse.orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"))
-    sold = warehouse.lineitem.join(sellers, F.col("l_suppkey") == F.col("s_suppkey"))
+    sold = lines.join(sellers, F.col("l_suppkey") == F.col("s_suppkey"))
     return sold.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))

@@ -60,8 +60,8 @@ def summarise_pricing(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def quantity_levels(lines: DataFrame) -> DataFrame:
-    """One row per product and quantity: `n_lines`, their summed `price`, and whether that quantity `is_small`.
+def quantity_levels(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each of `products` once per quantity sold: `n_lines`, their summed `price`, and whether that quantity `is_small`.
 
     The product's mean comes from this histogram, so the lines are read once and the window sees one row per
     distinct quantity however many lines the product has. The comparison is multiplied out to avoid rounding.
@@ -73,6 +73,7 @@ def quantity_levels(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("l_partkey", "l_quantity")
         .agg(F.count("*").alias("n_lines"), F.sum("l_extendedprice").alias("price"))
+        .join(products, F.col("l_partkey") == F.col("p_partkey"))
         .withColumn("is_small", quantity * (n_known * SMALL_QUANTITY_DIVISOR) < units)
     )
 

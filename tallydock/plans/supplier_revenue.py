@@ -40,7 +40,8 @@ class SupplierRevenue:
 
 
 def _mark_top(totals: DataFrame) -> DataFrame:
-    best = totals.groupBy("quarter_start").agg(F.max("total_revenue").alias("best"))
+    # Because both sides of the join use both sums, Spark aggregates the lines once for the two.
+    best = totals.where(F.col("n_lines") > 0).groupBy("quarter_start").agg(F.max("total_revenue").alias("best"))
     # One short row per quarter: the calendar bounds this at 40,000 rows for four-digit years.
     ranked = totals.join(F.broadcast(best), "quarter_start")
     return ranked.withColumn("is_top", F.coalesce(F.col("total_revenue") == F.col("best"), F.lit(False)))

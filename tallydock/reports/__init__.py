@@ -1,6 +1,6 @@
 """The 22 standard reports.
 
-Each is a function of a session, a warehouse and keyword parameters, and returns a lazy, sorted DataFrame. The `.sql`
+Each is a function of a session, a warehouse and keyword parameters, and returns a sorted DataFrame. The `.sql`
 file of the same name states its result for the default parameters.
 
 All reports share these rules. Text matches exactly. A condition on null fails, sums skip nulls, and nulls sort last.

@@ -11,6 +11,7 @@ from tallydock.functions.conditions import mentions_in_order
 from tallydock.functions.dates import QUARTER, in_period
 from tallydock.functions.money import line_revenue, total_type
 from tallydock.operators.geography import customers_in
+from tallydock.operators.joins import narrow
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 
@@ -19,10 +20,10 @@ def returned_items(
 ) -> DataFrame:
     """The customers whose returns from orders of the quarter from `start` cost the most revenue, with contact data."""
     warehouse = open_warehouse(spark, source)
-    orders = warehouse.orders.where(in_period("o_orderdate", start, QUARTER))
+    orders = warehouse.orders.where(in_period("o_orderdate", start, QUARTER)).select("o_orderkey", "o_custkey")
+    returns, orders = narrow(warehouse.lineitem.where(F.col("l_returnflag") == "R"), orders, l_orderkey="o_orderkey")
     return (
-        warehouse.lineitem.where(F.col("l_returnflag") == "R")
-        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        returns.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy("o_custkey")
         .agg(F.sum(line_revenue()).alias("revenue"))
         .join(customers_in(warehouse, warehouse.nation), F.col("o_custkey") == F.col("c_custkey"))
@@ -58,11 +59,14 @@ def large_volume_customers(
 ) -> DataFrame:
     """The highest-priced orders of more than `quantity` units in all, with their customers."""
     warehouse = open_warehouse(spark, source)
-    return (
+    large = (
         warehouse.lineitem.groupBy("l_orderkey")
         .agg(F.sum("l_quantity").cast(total_type(2)).alias("sum_qty"))
         .where(F.col("sum_qty") > quantity)
-        .join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    )
+    orders, large = narrow(warehouse.orders, large, o_orderkey="l_orderkey")
+    return (
+        large.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(warehouse.customer, F.col("o_custkey") == F.col("c_custkey"))
         .select("c_name", "c_custkey", "o_orderkey", "o_orderdate", "o_totalprice", "sum_qty")
         .orderBy(F.desc_nulls_last("o_totalprice"), F.asc_nulls_last("o_orderdate"), "o_orderkey")

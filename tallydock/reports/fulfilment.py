@@ -11,6 +11,7 @@ from tallydock.functions.conditions import is_late
 from tallydock.functions.dates import QUARTER, YEAR, in_period
 from tallydock.functions.money import line_revenue
 from tallydock.operators.geography import nations_named, suppliers_in
+from tallydock.operators.joins import narrow
 from tallydock.operators.order_lines import sole_late_lines
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -31,9 +32,13 @@ def shipping_priority(
     customers = warehouse.customer.where(F.col("c_mktsegment") == segment)
     placed = warehouse.orders.where(F.col("o_orderdate") < day)
     orders = placed.join(customers, F.col("o_custkey") == F.col("c_custkey"))
+    lines, orders = narrow(
+        warehouse.lineitem.where(F.col("l_shipdate") > day),
+        orders.select("o_orderkey", "o_orderdate", "o_shippriority"),
+        l_orderkey="o_orderkey",
+    )
     return (
-        warehouse.lineitem.where(F.col("l_shipdate") > day)
-        .groupBy("l_orderkey")
+        lines.groupBy("l_orderkey")
         .agg(F.sum(line_revenue()).alias("revenue"))
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .select("l_orderkey", "revenue", "o_orderdate", "o_shippriority")
@@ -45,10 +50,10 @@ def shipping_priority(
 def order_priority_check(spark: SparkSession, source: WarehouseSource, *, start: date = date(1996, 7, 1)) -> DataFrame:
     """Per order priority, how many orders of the quarter from `start` had at least one late line."""
     warehouse = open_warehouse(spark, source)
-    delayed = warehouse.lineitem.where(is_late()).select("l_orderkey").distinct()
+    placed = warehouse.orders.where(in_period("o_orderdate", start, QUARTER)).select("o_orderkey", "o_orderpriority")
+    late_lines, placed = narrow(warehouse.lineitem.where(is_late()), placed, l_orderkey="o_orderkey")
     return (
-        warehouse.orders.where(in_period("o_orderdate", start, QUARTER))
-        .join(delayed, F.col("o_orderkey") == F.col("l_orderkey"))
+        placed.join(late_lines.select("l_orderkey").distinct(), F.col("o_orderkey") == F.col("l_orderkey"))
         .groupBy("o_orderpriority")
         .agg(F.count("*").alias("order_count"))
         .orderBy(F.asc_nulls_last("o_orderpriority"))
@@ -72,10 +77,11 @@ def shipping_modes(
         & in_period("l_receiptdate", start, YEAR)
         & (F.col("l_shipdate") < F.col("l_commitdate"))
         & is_late()
-    )
+    ).select("l_orderkey", "l_shipmode")
+    orders, delayed_in_transit = narrow(warehouse.orders, delayed_in_transit, o_orderkey="l_orderkey")
     high = F.col("o_orderpriority").isin(*HIGH_PRIORITIES)
     return (
-        delayed_in_transit.join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        delayed_in_transit.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy("l_shipmode")
         .agg(F.count_if(high).alias("high_line_count"), F.count_if(~high).alias("low_line_count"))
         .orderBy("l_shipmode")

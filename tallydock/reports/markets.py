@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.dates import YEAR, in_period, in_years
 from tallydock.functions.money import line_profit, line_revenue, share
-from tallydock.operators.geography import customers_in, nations_named, nations_of_region, suppliers_in, trade_lines
+from tallydock.operators.geography import (
+    customers_in,
+    nations_named,
+    nations_of_region,
+    suppliers_in,
+    with_trading_nations,
+)
+from tallydock.operators.joins import narrow
+from tallydock.operators.offers import fold_copies
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 
@@ -27,8 +35,9 @@ def local_supplier_volume(
     suppliers = suppliers_in(warehouse, nations).select("s_suppkey", "s_nationkey", "n_name")
     placed = warehouse.orders.where(in_period("o_orderdate", start, YEAR))
     orders = placed.join(customers, F.col("o_custkey") == F.col("c_custkey"))
+    lines, orders = narrow(warehouse.lineitem, orders.select("o_orderkey", "c_nationkey"), l_orderkey="o_orderkey")
     return (
-        warehouse.lineitem.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(suppliers, (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey")))
         .groupBy("n_name")
         .agg(F.sum(line_revenue()).alias("revenue"))
@@ -47,9 +56,12 @@ def volume_shipping(
     warehouse = open_warehouse(spark, source)
     one, other = nations
     partner = F.when(F.col("supp_nation") == one, other).otherwise(one)
+    both = nations_named(warehouse, *nations)
+    shipped = warehouse.lineitem.where(in_years("l_shipdate", *years))
+    shipped, _ = narrow(shipped, suppliers_in(warehouse, both).select("s_suppkey"), l_suppkey="s_suppkey")
     return (
-        trade_lines(warehouse, nations_named(warehouse, *nations))
-        .where(in_years("l_shipdate", *years) & (F.col("cust_nation") == partner))
+        with_trading_nations(shipped, warehouse, both)
+        .where(F.col("cust_nation") == partner)
         .groupBy("supp_nation", "cust_nation", F.year("l_shipdate").alias("l_year"))
         .agg(F.sum(line_revenue()).alias("revenue"))
         .orderBy("supp_nation", "cust_nation", "l_year")
@@ -67,12 +79,13 @@ def national_market_share(
 ) -> DataFrame:
     """Per order year, the share of one nation's suppliers in what a region's customers bought of a product type."""
     warehouse = open_warehouse(spark, source)
-    products = warehouse.part.where(F.col("p_type") == product_type)
+    products = warehouse.part.where(F.col("p_type") == product_type).select("p_partkey")
+    lines, products = narrow(warehouse.lineitem, products, l_partkey="p_partkey")
     customers = customers_in(warehouse, nations_of_region(warehouse, region)).select("c_custkey")
     placed = warehouse.orders.where(in_years("o_orderdate", *years))
     orders = placed.join(customers, F.col("o_custkey") == F.col("c_custkey"))
     return (
-        warehouse.lineitem.join(products, F.col("l_partkey") == F.col("p_partkey"))
+        lines.join(products, F.col("l_partkey") == F.col("p_partkey"))
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(suppliers_in(warehouse, warehouse.nation), F.col("l_suppkey") == F.col("s_suppkey"))
         .groupBy(F.year("o_orderdate").alias("o_year"))
@@ -84,20 +97,21 @@ def national_market_share(
 def product_profit(spark: SparkSession, source: WarehouseSource, *, name_part: str = "amber") -> DataFrame:
     """Per supplier nation and order year, the profit on products whose name contains `name_part`.
 
-    A repeated offer counts its lines once per copy. Copies are folded into a weight first, so that the join never
-    multiplies rows.
+    A repeated offer counts its lines once per copy.
     """
     warehouse = open_warehouse(spark, source)
-    products = warehouse.part.where(F.col("p_name").contains(name_part))
+    products = warehouse.part.where(F.col("p_name").contains(name_part)).select("p_partkey")
+    offers, products = narrow(warehouse.partsupp, products, ps_partkey="p_partkey")
     offers = (
-        warehouse.partsupp.groupBy("ps_partkey", "ps_suppkey", "ps_supplycost")
-        .agg(F.count("*").alias("copies"))
+        fold_copies(offers, "ps_supplycost")
         .join(products, F.col("ps_partkey") == F.col("p_partkey"))
         .join(suppliers_in(warehouse, warehouse.nation), F.col("ps_suppkey") == F.col("s_suppkey"))
+        .select("ps_partkey", "ps_suppkey", "ps_supplycost", "copies", "n_name")
     )
+    lines, offers = narrow(warehouse.lineitem, offers, l_partkey="ps_partkey")
     same_offer = (F.col("l_partkey") == F.col("ps_partkey")) & (F.col("l_suppkey") == F.col("ps_suppkey"))
     return (
-        warehouse.lineitem.join(offers, same_offer)
+        lines.join(offers, same_offer)
         .join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy(F.col("n_name").alias("nation"), F.year("o_orderdate").alias("o_year"))
         .agg(F.sum(line_profit() * F.col("copies")).alias("sum_profit"))

@@ -14,6 +14,7 @@ from tallydock.functions.conditions import is_promotional
 from tallydock.functions.dates import MONTH, YEAR, in_period
 from tallydock.functions.money import line_revenue, share
 from tallydock.operators import order_lines
+from tallydock.operators.joins import narrow
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 # A discount counts as "about" a given rate within this distance.
@@ -76,8 +77,8 @@ def small_quantity_revenue(
     """Yearly revenue of one brand and container from lines below a fifth of their product's mean quantity."""
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where((F.col("p_brand") == brand) & (F.col("p_container") == container))
-    lines = warehouse.lineitem.join(products, F.col("l_partkey") == F.col("p_partkey"))
-    return order_lines.quantity_levels(lines).agg(order_lines.yearly_small_revenue().alias("avg_yearly"))
+    lines, products = narrow(warehouse.lineitem, products.select("p_partkey"), l_partkey="p_partkey")
+    return order_lines.quantity_levels(lines, products).agg(order_lines.yearly_small_revenue().alias("avg_yearly"))
 
 
 def discounted_revenue(

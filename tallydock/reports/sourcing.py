@@ -12,6 +12,8 @@ from tallydock.functions.conditions import has_complaints
 from tallydock.functions.dates import QUARTER, YEAR, in_period
 from tallydock.functions.money import line_revenue, total_type
 from tallydock.operators.geography import nations_named, nations_of_region, suppliers_in
+from tallydock.operators.joins import narrow
+from tallydock.operators.offers import fold_copies
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 
@@ -26,20 +28,24 @@ def minimum_cost_supplier(
 ) -> DataFrame:
     """A region's cheapest offers, ties included, for products of a size whose type ends in `material`.
 
-    Suppliers with the highest account balance come first.
+    Suppliers with the highest account balance come first, and a repeated offer gives repeated rows.
     """
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where((F.col("p_size") == size) & F.col("p_type").endswith(material))
     suppliers = suppliers_in(warehouse, nations_of_region(warehouse, region))
+    priced = warehouse.partsupp.where(F.col("ps_supplycost").isNotNull())
+    priced, products = narrow(priced, products.select("p_partkey", "p_mfgr"), ps_partkey="p_partkey")
     offers = (
-        warehouse.partsupp.where(F.col("ps_supplycost").isNotNull())
+        fold_copies(priced, "ps_supplycost")
         .join(products, F.col("ps_partkey") == F.col("p_partkey"))
         .join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
     )
     lowest = offers.groupBy("p_partkey").agg(F.min("ps_supplycost").alias("ps_supplycost"))
+    ranking = [F.desc_nulls_last("s_acctbal"), "n_name", F.asc_nulls_last("s_name"), "p_partkey", "s_suppkey"]
+    best = offers.join(lowest, ["p_partkey", "ps_supplycost"]).orderBy(ranking).limit(limit)
     return (
-        offers.join(lowest, ["p_partkey", "ps_supplycost"])
-        .orderBy(F.desc_nulls_last("s_acctbal"), "n_name", F.asc_nulls_last("s_name"), "p_partkey", "s_suppkey")
+        best.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(limit)))))
+        .orderBy(ranking)
         .select("s_acctbal", "s_name", "n_name", "p_partkey", "p_mfgr", "s_address", "s_phone", "s_comment")
         .limit(limit)
     )
@@ -54,11 +60,14 @@ def important_stock(
     grows. The comparison is multiplied out to avoid rounding.
     """
     warehouse = open_warehouse(spark, source)
-    suppliers = suppliers_in(warehouse, nations_named(warehouse, nation))
+    suppliers = suppliers_in(warehouse, nations_named(warehouse, nation)).select("s_suppkey")
+    offers, suppliers = narrow(warehouse.partsupp, suppliers, ps_suppkey="s_suppkey")
+    worth = F.col("ps_supplycost") * F.col("ps_availqty") * F.col("copies")
     stock = (
-        warehouse.partsupp.join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
+        fold_copies(offers, "ps_supplycost", "ps_availqty")
+        .join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
         .groupBy("ps_partkey")
-        .agg(F.sum(F.col("ps_supplycost") * F.col("ps_availqty")).cast(total_type(2)).alias("value"))
+        .agg(F.sum(worth).cast(total_type(2)).alias("value"))
     )
     if fraction is None:
         numerator, denominator = 1, warehouse.supplier.agg(F.count("*")).scalar()
@@ -100,8 +109,11 @@ def supplier_relationship(
     products = warehouse.part.where(
         (F.col("p_brand") != excluded_brand) & ~F.col("p_type").startswith(excluded_type) & F.col("p_size").isin(*sizes)
     )
+    products = products.select("p_partkey", "p_brand", "p_type", "p_size")
+    offers, products = narrow(warehouse.partsupp, products, ps_partkey="p_partkey")
     return (
-        warehouse.partsupp.join(products, F.col("ps_partkey") == F.col("p_partkey"))
+        fold_copies(offers)
+        .join(products, F.col("ps_partkey") == F.col("p_partkey"))
         .join(warehouse.supplier.where(has_complaints()), F.col("ps_suppkey") == F.col("s_suppkey"), "left_anti")
         .groupBy("p_brand", "p_type", "p_size")
         .agg(F.count_distinct("ps_suppkey").alias("supplier_cnt"))
@@ -122,19 +134,16 @@ def potential_promotion(
     Stock is in excess above half of what the supplier shipped of that product in the year from `start`.
     """
     warehouse = open_warehouse(spark, source)
-    products = warehouse.part.where(F.col("p_name").startswith(name_start))
+    products = warehouse.part.where(F.col("p_name").startswith(name_start)).select("p_partkey")
     suppliers = suppliers_in(warehouse, nations_named(warehouse, nation))
-    stock = (
-        warehouse.partsupp.join(products, F.col("ps_partkey") == F.col("p_partkey"))
-        .groupBy("ps_partkey", "ps_suppkey")
-        .agg(F.max("ps_availqty").alias("in_stock"))
-    )
+    offers, products = narrow(warehouse.partsupp, products, ps_partkey="p_partkey")
+    lines, _ = narrow(warehouse.lineitem.where(in_period("l_shipdate", start, YEAR)), products, l_partkey="p_partkey")
+    stock = fold_copies(offers, "ps_availqty").join(products, F.col("ps_partkey") == F.col("p_partkey"))
     overstocked = (
-        warehouse.lineitem.where(in_period("l_shipdate", start, YEAR))
-        .groupBy(F.col("l_partkey").alias("ps_partkey"), F.col("l_suppkey").alias("ps_suppkey"))
+        lines.groupBy(F.col("l_partkey").alias("ps_partkey"), F.col("l_suppkey").alias("ps_suppkey"))
         .agg(F.sum("l_quantity").alias("shipped"))
         .join(stock, ["ps_partkey", "ps_suppkey"])
-        .where(F.col("in_stock").cast("long") * 2 > F.col("shipped"))
+        .where(F.col("ps_availqty").cast("long") * 2 > F.col("shipped"))
         .select("ps_suppkey")
         .distinct()
     )
