@@ -8,10 +8,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallydock.functions.conditions import is_small_quantity
 from tallydock.functions.dates import in_years
-from tallydock.functions.money import line_revenue, ratio
-from tallydock.operators.geography import with_trading_nations
-from tallydock.operators.order_lines import quantity_levels, yearly_small_revenue
+from tallydock.functions.money import line_revenue, per_year, ratio
+from tallydock.operators.geography import with_nation_names
+from tallydock.operators.joins import join_group_totals
 from tallydock.reports.revenue import DISCOUNT_TOLERANCE
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
@@ -56,12 +57,19 @@ def revenue_change_sweep(
 def market_share_matrix(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """Per order year and customer nation, each supplier nation's revenue and its share of that market."""
     warehouse = open_warehouse(spark, source)
+    dated = warehouse.orders.where(F.col("o_orderdate").isNotNull())
+    orders = dated.join(warehouse.customer, F.col("o_custkey") == F.col("c_custkey"))
+    flows = (
+        warehouse.lineitem.join(warehouse.supplier, F.col("l_suppkey") == F.col("s_suppkey"))
+        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .groupBy(F.year("o_orderdate").alias("o_year"), "c_nationkey", "s_nationkey")
+        .agg(F.sum(line_revenue()).alias("revenue"))
+    )
     market = Window.partitionBy("o_year", "cust_nation")
     return (
-        with_trading_nations(warehouse.lineitem, warehouse, warehouse.nation)
-        .where(F.col("o_orderdate").isNotNull())
-        .groupBy(F.year("o_orderdate").alias("o_year"), "cust_nation", "supp_nation")
-        .agg(F.sum(line_revenue()).alias("revenue"))
+        with_nation_names(flows, warehouse.nation, cust_nation="c_nationkey", supp_nation="s_nationkey")
+        .groupBy("o_year", "cust_nation", "supp_nation")
+        .agg(F.sum("revenue").alias("revenue"))
         .withColumn("mkt_share", ratio(F.col("revenue"), F.sum("revenue").over(market)))
     )
 
@@ -69,12 +77,18 @@ def market_share_matrix(spark: SparkSession, source: WarehouseSource) -> DataFra
 def small_quantity_by_brand(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """`small_quantity_revenue` for every brand and container, with its numbers of lines and of small lines."""
     warehouse = open_warehouse(spark, source)
+    products = (
+        warehouse.lineitem.groupBy("l_partkey")
+        .agg(F.sum("l_quantity").alias("units"), F.count("l_quantity").alias("n_known"))
+        .join(warehouse.part, F.col("l_partkey") == F.col("p_partkey"))
+    )
+    small = is_small_quantity(F.col("units"), F.col("n_known"))
     return (
-        quantity_levels(warehouse.lineitem, warehouse.part)
+        join_group_totals(warehouse.lineitem, products, "l_partkey")
         .groupBy("p_brand", "p_container")
         .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum(F.when(F.col("is_small"), F.col("n_lines")).otherwise(0)).alias("n_small"),
-            yearly_small_revenue().alias("avg_yearly"),
+            F.count("*").alias("n_lines"),
+            F.count_if(small).alias("n_small"),
+            per_year(F.sum(F.when(small, F.col("l_extendedprice")))).alias("avg_yearly"),
         )
     )

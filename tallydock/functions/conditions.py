@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A line is small below one fifth of its product's mean quantity.
+SMALL_QUANTITY_DIVISOR = 5
+
 
 def mentions_in_order(column: str, first: str, second: str) -> Column:
     """Whether the text holds `first` and, anywhere after it, `second`. The words are plain text, not patterns."""
@@ -17,6 +20,11 @@ def is_late() -> Column:
     return F.col("l_receiptdate") > F.col("l_commitdate")
 
 
+def is_small_quantity(units: Column, n_known: Column) -> Column:
+    """A line is unusually small for a product that sold `units` on `n_known` lines. Multiplied out, so not rounded."""
+    return F.col("l_quantity") * (n_known * SMALL_QUANTITY_DIVISOR) < units
+
+
 def is_promotional() -> Column:
     """A product is of a promotional type; null if its type is unknown."""
     return F.col("p_type").startswith("PROMO")

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The span of the order history.
+YEARS_OF_HISTORY = 7
+
 
 def total_type(scale: int) -> T.DecimalType:
     """The type in which sums are published: the widest decimal with `scale` places."""
@@ -32,6 +35,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def per_year(amount: Column) -> Column:
+    """An amount over the whole order history as a yearly average."""
+    return ratio(amount, F.lit(YEARS_OF_HISTORY))
+
+
 def share(amount: Column, selected: Column) -> Column:
     """Aggregate: the part of the summed `amount` that falls on `selected` rows, 0 if none does."""
     return ratio(F.coalesce(F.sum(F.when(selected, amount)), F.lit(0)), F.sum(amount))

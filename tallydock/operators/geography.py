@@ -1,4 +1,8 @@
-"""Suppliers and customers by nation and region. Spark broadcasts both lookup tables on their file size."""
+"""Suppliers and customers by nation and region. Spark broadcasts both lookup tables on their file size.
+
+Rows are selected by semi joins and get their nation's name last. Spark then knows that a selection is no larger than
+its table, and the shuffles in between carry keys instead of names.
+"""
 
 from __future__ import annotations
 
@@ -13,30 +17,29 @@ def nations_named(warehouse: Warehouse, *names: str) -> DataFrame:
     return warehouse.nation.where(F.col("n_name").isin(*names))
 
 
+def nations_of_region(warehouse: Warehouse, region: str) -> DataFrame:
+    """The nations of the named region."""
+    named = warehouse.region.where(F.col("r_name") == region)
+    return warehouse.nation.join(named, F.col("n_regionkey") == F.col("r_regionkey"), "left_semi")
+
+
 def nations_with_region(warehouse: Warehouse, how: str = "inner") -> DataFrame:
     """Nations with the columns of their region."""
     return warehouse.nation.join(warehouse.region, F.col("n_regionkey") == F.col("r_regionkey"), how)
 
 
-def nations_of_region(warehouse: Warehouse, region: str) -> DataFrame:
-    """The nations of the named region."""
-    return nations_with_region(warehouse).where(F.col("r_name") == region)
-
-
 def suppliers_in(warehouse: Warehouse, nations: DataFrame) -> DataFrame:
-    """The suppliers of `nations`, with the nation's columns."""
-    return warehouse.supplier.join(nations, F.col("s_nationkey") == F.col("n_nationkey"))
+    """The suppliers of `nations`."""
+    return warehouse.supplier.join(nations, F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
 
 
 def customers_in(warehouse: Warehouse, nations: DataFrame) -> DataFrame:
-    """The customers of `nations`, with the nation's columns."""
-    return warehouse.customer.join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
+    """The customers of `nations`."""
+    return warehouse.customer.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left_semi")
 
 
-def with_trading_nations(lines: DataFrame, warehouse: Warehouse, nations: DataFrame) -> DataFrame:
-    """Those of `lines` sold from and to `nations`, with their order's columns, `supp_nation` and `cust_nation`."""
-    sellers = suppliers_in(warehouse, nations).select("s_suppkey", F.col("n_name").alias("supp_nation"))
-    buyers = customers_in(warehouse, nations).select("c_custkey", F.col("n_name").alias("cust_nation"))
-    orders = warehouse.orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"))
-    sold = lines.join(sellers, F.col("l_suppkey") == F.col("s_suppkey"))
-    return sold.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+def with_nation_names(rows: DataFrame, nations: DataFrame, **names: str) -> DataFrame:
+    """Add a name column for each key column, as in `n_name="s_nationkey"`. Rows of other than `nations` drop out."""
+    for name, key in names.items():
+        rows = rows.join(nations.select("n_nationkey", "n_name").toDF(key, name), key)
+    return rows

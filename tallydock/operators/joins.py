@@ -1,58 +1,106 @@
-"""Help for two kinds of join that Spark, left alone, runs badly on large tables."""
+"""Joins that Spark, left alone, runs badly on large tables.
+
+Spark learns how selective a filter is only after it has begun to shuffle the other table whole. So where a large table
+meets a selection that Spark would not broadcast on sight, the selection is stored and measured first. It is then
+broadcast if it proves small. Otherwise its keys go into a Bloom filter of bounded size, which drops most rows without a
+partner at the scan. If they are too many even for that, the join is an ordinary shuffle join.
+
+In all functions, `keys` maps the key columns of the table to those of the selection.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.sinks.scratch import materialize
 
-# A table below this size is shuffled faster than a filter for it is built.
-NARROW_FROM_BYTES = "spark.tallydock.narrowFromBytes"
-_NARROW_FROM_BYTES_DEFAULT = 256 << 20
+# A table below this size is shuffled faster than a selection is measured.
+MEASURE_FROM_BYTES = "spark.tallydock.measureFromBytes"
+_MEASURE_FROM_BYTES_DEFAULT = 32 << 20
 
 # A Bloom filter is a table of blocks of 32 words. The largest takes about 80 MB, and with the most keys still stops
 # five of six rows that have no partner; up to 40 million keys it stops 99 of 100.
 _WORDS_PER_BLOCK = 32
 _KEYS_PER_BLOCK = 160
 _MAX_BLOCKS = 250_000
-_MAX_KEYS = 128_000_000
+MAX_FILTER_KEYS = 128_000_000
+
+
+def join_selected(table: DataFrame, selected: DataFrame, **keys: str) -> DataFrame:
+    """The inner join of a large `table` with `selected` rows that few of its rows match."""
+    if _worth_measuring(table, selected):
+        selected = materialize(selected)
+        if not _fits_broadcast(selected):
+            table = _bloom_filtered(table, selected, keys)
+    return table.join(selected, _equal(keys))
 
 
 def narrow(table: DataFrame, selected: DataFrame, **keys: str) -> tuple[DataFrame, DataFrame]:
-    """Prepare the join of a large `table` with `selected` rows that few of its rows match. Returns both, to be joined.
+    """Both sides of `join_selected`, for a `table` that is to be aggregated before it is joined.
+
+    The table is not shuffled. It keeps every row that has a partner and loses most of the others.
+    """
+    if _worth_measuring(table, selected):
+        selected = materialize(selected)
+        if not _fits_broadcast(selected):
+            return _bloom_filtered(table, selected, keys), selected
+    return table.join(selected, _equal(keys), "left_semi") if _fits_broadcast(selected) else table, selected
+
+
+def join_group_totals(rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Attach an aggregate to the rows of its group, and stay balanced when one group holds most of the rows.
 
-    Spark learns how selective a filter is only after it has begun to shuffle the other table whole. Here `selected` is
-    stored and counted first. If its keys fit a Bloom filter of bounded size, that filter is broadcast and drops most
-    rows without a partner at the scan; it never drops a row that has one. Otherwise `table` is returned as it is.
-    `keys` maps the integer key columns of `table` to those of `selected`.
+    Spark splits a skewed join only if both inputs come straight from a shuffle made for that join. An aggregate is
+    already partitioned by its key and would get none, which sends a hot group to one task. Rebalancing the totals
+    restores the shuffle, and also lets Spark broadcast them if it measures them as small.
     """
-    worthwhile_from = int(table.sparkSession.conf.get(NARROW_FROM_BYTES, str(_NARROW_FROM_BYTES_DEFAULT)))
-    if _estimated_bytes(table) < worthwhile_from:
-        return table, selected
-    selected = materialize(selected)
-    n_keys = selected.count()
-    if n_keys > _MAX_KEYS:
-        return table, selected
+    return rows.join(totals.hint("rebalance"), key, how)
+
+
+def _equal(keys: Mapping[str, str]) -> list[Column]:
+    return [F.col(left) == F.col(right) for left, right in keys.items()]
+
+
+def _worth_measuring(table: DataFrame, selected: DataFrame) -> bool:
+    large = int(table.sparkSession.conf.get(MEASURE_FROM_BYTES, str(_MEASURE_FROM_BYTES_DEFAULT)))
+    return _estimated_bytes(table) >= large and not _fits_broadcast(selected)
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The size from which Spark plans: that of the files read, scaled down to the columns used."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _bloom_filtered(table: DataFrame, stored: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    n_keys = stored.count()
+    # Equal values of different types have different hashes.
+    same_types = all(table.schema[left].dataType == stored.schema[right].dataType for left, right in keys.items())
+    if n_keys > MAX_FILTER_KEYS or not same_types:
+        return table
     n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
 
     block, word, bits = _filter_position(keys.values(), n_blocks)
     words = [F.bit_or(F.when(F.col("word") == number, F.col("bits"))) for number in range(_WORDS_PER_BLOCK)]
     bloom = (
-        selected.select(block.alias("bloom_block"), word.alias("word"), bits.alias("bits"))
+        stored.select(block.alias("bloom_block"), word.alias("word"), bits.alias("bits"))
         .groupBy("bloom_block")
         .agg(F.array(*words).alias("bloom_words"))
     )
     block, word, bits = _filter_position(keys, n_blocks)
     may_match = (block == F.col("bloom_block")) & (F.get("bloom_words", word).bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(bloom), may_match, "left_semi"), selected
+    return table.join(F.broadcast(bloom), may_match, "left_semi")
 
 
 def _filter_position(columns: Iterable[str], n_blocks: int) -> tuple[Column, Column, Column]:
     """A key's block, its word within the block, and its four bits within the word, from separate bits of one hash."""
-    hashed = F.xxhash64(*[F.col(column).cast("long") for column in columns])
+    hashed = F.xxhash64(*columns)
 
     def bit(offset: int) -> Column:
         place = F.shiftrightunsigned(hashed, offset).bitwiseAND(63).cast("int")
@@ -61,18 +109,3 @@ def _filter_position(columns: Iterable[str], n_blocks: int) -> tuple[Column, Col
     block = F.shiftrightunsigned(hashed, 32) % n_blocks
     word = F.shiftrightunsigned(hashed, 24).bitwiseAND(_WORDS_PER_BLOCK - 1).cast("int")
     return block, word, bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12)).bitwiseOR(bit(18))
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    """The size from which Spark plans, which for a stored table is that of its files."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def join_group_totals(rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """Attach an aggregate to the rows of its group, and stay balanced when one group holds most of the rows.
-
-    Spark splits a skewed join only if both inputs come straight from a shuffle made for that join. An aggregate is
-    already partitioned by its key and would get none, which sends a hot group to one task. Rebalancing the totals
-    restores the shuffle, and also lets Spark broadcast them if it measures them as small.
-    """
-    return rows.join(totals.hint("rebalance"), key, how)

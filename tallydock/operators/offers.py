@@ -11,7 +11,6 @@ from tallydock.schema import PARTSUPP
 def fold_copies(offers: DataFrame, *columns: str) -> DataFrame:
     """The key and `columns` of every offer once, with its number of `copies`.
 
-    Copies would multiply the rows they are joined with. They also compress so well that Spark, which judges skew by
-    bytes, may not notice a partition full of them.
+    Joined as they are, many copies of an offer and many lines of it would give all pairs of the two.
     """
     return offers.groupBy(*PARTSUPP.key, *columns).agg(F.count("*").alias("copies"))

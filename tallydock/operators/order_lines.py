@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.conditions import is_late
@@ -16,16 +16,20 @@ from tallydock.schema import LINEITEM
 BOOKS_CLOSE = date(1998, 12, 1)
 SETTLING_DAYS = 90
 
-# A line is small below one fifth of its product's mean quantity; the order history spans seven years.
-SMALL_QUANTITY_DIVISOR = 5
-YEARS_OF_HISTORY = 7
-
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """The key and `columns` of every order line once. Lines with the same key are copies, so any will do."""
     return lines.select(*LINEITEM.key, *columns).distinct()
 
 
+def count_distinct_lines(lines: DataFrame) -> int:
+    """The number of distinct keys. Line numbers travel as bits, 64 to a row, so most orders shuffle a single row."""
+    number = F.col("l_linenumber")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63))
+    words = lines.groupBy("l_orderkey", F.shiftright(number, 6)).agg(F.bit_or(bit).alias("numbers"))
+    return words.agg(F.sum(F.bit_count("numbers"))).first()[0] or 0
+
+
 def totals_by_rate(lines: DataFrame, days: int, keys: Sequence[str] = ()) -> DataFrame:
     """Quantity and price of settled lines per `keys`, return flag, line status, discount rate and tax rate.
 
@@ -60,29 +64,6 @@ def summarise_pricing(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def quantity_levels(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each of `products` once per quantity sold: `n_lines`, their summed `price`, and whether that quantity `is_small`.
-
-    The product's mean comes from this histogram, so the lines are read once and the window sees one row per
-    distinct quantity however many lines the product has. The comparison is multiplied out to avoid rounding.
-    """
-    quantity, n_lines = F.col("l_quantity"), F.col("n_lines")
-    product = Window.partitionBy("l_partkey")
-    n_known = F.sum(F.when(quantity.isNotNull(), n_lines)).over(product)
-    units = F.sum(quantity * n_lines).over(product)
-    return (
-        lines.groupBy("l_partkey", "l_quantity")
-        .agg(F.count("*").alias("n_lines"), F.sum("l_extendedprice").alias("price"))
-        .join(products, F.col("l_partkey") == F.col("p_partkey"))
-        .withColumn("is_small", quantity * (n_known * SMALL_QUANTITY_DIVISOR) < units)
-    )
-
-
-def yearly_small_revenue() -> Column:
-    """Aggregate over `quantity_levels`: the price of small lines per year of history."""
-    return ratio(F.sum(F.when(F.col("is_small"), F.col("price"))), F.lit(YEARS_OF_HISTORY))
-
-
 def sole_late_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per `l_suppkey`, `n_sole_late`: its late lines on finished orders where other suppliers took part, all on time.
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallydock.functions.conditions import mentions_in_order
 from tallydock.functions.dates import QUARTER, in_period
 from tallydock.functions.money import line_revenue, total_type
-from tallydock.operators.geography import customers_in
-from tallydock.operators.joins import narrow
+from tallydock.operators.geography import with_nation_names
+from tallydock.operators.joins import join_selected
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 
@@ -21,12 +21,14 @@ def returned_items(
     """The customers whose returns from orders of the quarter from `start` cost the most revenue, with contact data."""
     warehouse = open_warehouse(spark, source)
     orders = warehouse.orders.where(in_period("o_orderdate", start, QUARTER)).select("o_orderkey", "o_custkey")
-    returns, orders = narrow(warehouse.lineitem.where(F.col("l_returnflag") == "R"), orders, l_orderkey="o_orderkey")
-    return (
-        returns.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    losses = (
+        join_selected(warehouse.lineitem.where(F.col("l_returnflag") == "R"), orders, l_orderkey="o_orderkey")
         .groupBy("o_custkey")
         .agg(F.sum(line_revenue()).alias("revenue"))
-        .join(customers_in(warehouse, warehouse.nation), F.col("o_custkey") == F.col("c_custkey"))
+        .join(warehouse.customer, F.col("o_custkey") == F.col("c_custkey"))
+    )
+    return (
+        with_nation_names(losses, warehouse.nation, n_name="c_nationkey")
         .select("c_custkey", "c_name", "revenue", "c_acctbal", "n_name", "c_address", "c_phone", "c_comment")
         .orderBy(F.desc_nulls_last("revenue"), "c_custkey")
         .limit(limit)
@@ -64,9 +66,8 @@ def large_volume_customers(
         .agg(F.sum("l_quantity").cast(total_type(2)).alias("sum_qty"))
         .where(F.col("sum_qty") > quantity)
     )
-    orders, large = narrow(warehouse.orders, large, o_orderkey="l_orderkey")
     return (
-        large.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        join_selected(warehouse.orders, large, o_orderkey="l_orderkey")
         .join(warehouse.customer, F.col("o_custkey") == F.col("c_custkey"))
         .select("c_name", "c_custkey", "o_orderkey", "o_orderdate", "o_totalprice", "sum_qty")
         .orderBy(F.desc_nulls_last("o_totalprice"), F.asc_nulls_last("o_orderdate"), "o_orderkey")

@@ -11,7 +11,7 @@ from tallydock.functions.conditions import is_late
 from tallydock.functions.dates import QUARTER, YEAR, in_period
 from tallydock.functions.money import line_revenue
 from tallydock.operators.geography import nations_named, suppliers_in
-from tallydock.operators.joins import narrow
+from tallydock.operators.joins import join_selected, narrow
 from tallydock.operators.order_lines import sole_late_lines
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -31,7 +31,7 @@ def shipping_priority(
     warehouse = open_warehouse(spark, source)
     customers = warehouse.customer.where(F.col("c_mktsegment") == segment)
     placed = warehouse.orders.where(F.col("o_orderdate") < day)
-    orders = placed.join(customers, F.col("o_custkey") == F.col("c_custkey"))
+    orders = placed.join(customers, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
     lines, orders = narrow(
         warehouse.lineitem.where(F.col("l_shipdate") > day),
         orders.select("o_orderkey", "o_orderdate", "o_shippriority"),
@@ -78,10 +78,9 @@ def shipping_modes(
         & (F.col("l_shipdate") < F.col("l_commitdate"))
         & is_late()
     ).select("l_orderkey", "l_shipmode")
-    orders, delayed_in_transit = narrow(warehouse.orders, delayed_in_transit, o_orderkey="l_orderkey")
     high = F.col("o_orderpriority").isin(*HIGH_PRIORITIES)
     return (
-        delayed_in_transit.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        join_selected(warehouse.orders, delayed_in_transit, o_orderkey="l_orderkey")
         .groupBy("l_shipmode")
         .agg(F.count_if(high).alias("high_line_count"), F.count_if(~high).alias("low_line_count"))
         .orderBy("l_shipmode")

@@ -18,9 +18,9 @@ from tallydock.operators.geography import (
     nations_named,
     nations_of_region,
     suppliers_in,
-    with_trading_nations,
+    with_nation_names,
 )
-from tallydock.operators.joins import narrow
+from tallydock.operators.joins import join_selected, narrow
 from tallydock.operators.offers import fold_copies
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -31,14 +31,15 @@ def local_supplier_volume(
     """Per nation of a region, the revenue ordered in the year from `start` by its customers from its own suppliers."""
     warehouse = open_warehouse(spark, source)
     nations = nations_of_region(warehouse, region)
-    customers = customers_in(warehouse, nations).select("c_custkey", "c_nationkey")
-    suppliers = suppliers_in(warehouse, nations).select("s_suppkey", "s_nationkey", "n_name")
-    placed = warehouse.orders.where(in_period("o_orderdate", start, YEAR))
-    orders = placed.join(customers, F.col("o_custkey") == F.col("c_custkey"))
-    lines, orders = narrow(warehouse.lineitem, orders.select("o_orderkey", "c_nationkey"), l_orderkey="o_orderkey")
+    placed = warehouse.orders.where(in_period("o_orderdate", start, YEAR)).select("o_orderkey", "o_custkey")
+    local_supplier = (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey"))
+    local_lines = (
+        join_selected(warehouse.lineitem, placed, l_orderkey="o_orderkey")
+        .join(customers_in(warehouse, nations), F.col("o_custkey") == F.col("c_custkey"))
+        .join(suppliers_in(warehouse, nations), local_supplier)
+    )
     return (
-        lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(suppliers, (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey")))
+        with_nation_names(local_lines, warehouse.nation, n_name="s_nationkey")
         .groupBy("n_name")
         .agg(F.sum(line_revenue()).alias("revenue"))
         .orderBy(F.desc_nulls_last("revenue"), "n_name")
@@ -58,9 +59,14 @@ def volume_shipping(
     partner = F.when(F.col("supp_nation") == one, other).otherwise(one)
     both = nations_named(warehouse, *nations)
     shipped = warehouse.lineitem.where(in_years("l_shipdate", *years))
-    shipped, _ = narrow(shipped, suppliers_in(warehouse, both).select("s_suppkey"), l_suppkey="s_suppkey")
+    sellers = suppliers_in(warehouse, both).select("s_suppkey", "s_nationkey")
+    traded = (
+        join_selected(shipped, sellers, l_suppkey="s_suppkey")
+        .join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(customers_in(warehouse, both), F.col("o_custkey") == F.col("c_custkey"))
+    )
     return (
-        with_trading_nations(shipped, warehouse, both)
+        with_nation_names(traded, both, supp_nation="s_nationkey", cust_nation="c_nationkey")
         .where(F.col("cust_nation") == partner)
         .groupBy("supp_nation", "cust_nation", F.year("l_shipdate").alias("l_year"))
         .agg(F.sum(line_revenue()).alias("revenue"))
@@ -80,14 +86,14 @@ def national_market_share(
     """Per order year, the share of one nation's suppliers in what a region's customers bought of a product type."""
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where(F.col("p_type") == product_type).select("p_partkey")
-    lines, products = narrow(warehouse.lineitem, products, l_partkey="p_partkey")
-    customers = customers_in(warehouse, nations_of_region(warehouse, region)).select("c_custkey")
-    placed = warehouse.orders.where(in_years("o_orderdate", *years))
-    orders = placed.join(customers, F.col("o_custkey") == F.col("c_custkey"))
+    bought = (
+        join_selected(warehouse.lineitem, products, l_partkey="p_partkey")
+        .join(warehouse.orders.where(in_years("o_orderdate", *years)), F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(customers_in(warehouse, nations_of_region(warehouse, region)), F.col("o_custkey") == F.col("c_custkey"))
+        .join(warehouse.supplier, F.col("l_suppkey") == F.col("s_suppkey"))
+    )
     return (
-        lines.join(products, F.col("l_partkey") == F.col("p_partkey"))
-        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(suppliers_in(warehouse, warehouse.nation), F.col("l_suppkey") == F.col("s_suppkey"))
+        with_nation_names(bought, warehouse.nation, n_name="s_nationkey")
         .groupBy(F.year("o_orderdate").alias("o_year"))
         .agg(share(line_revenue(), F.col("n_name") == nation).alias("mkt_share"))
         .orderBy("o_year")
@@ -105,15 +111,14 @@ def product_profit(spark: SparkSession, source: WarehouseSource, *, name_part: s
     offers = (
         fold_copies(offers, "ps_supplycost")
         .join(products, F.col("ps_partkey") == F.col("p_partkey"))
-        .join(suppliers_in(warehouse, warehouse.nation), F.col("ps_suppkey") == F.col("s_suppkey"))
-        .select("ps_partkey", "ps_suppkey", "ps_supplycost", "copies", "n_name")
+        .join(warehouse.supplier, F.col("ps_suppkey") == F.col("s_suppkey"))
+        .select("ps_partkey", "ps_suppkey", "ps_supplycost", "copies", "s_nationkey")
     )
-    lines, offers = narrow(warehouse.lineitem, offers, l_partkey="ps_partkey")
-    same_offer = (F.col("l_partkey") == F.col("ps_partkey")) & (F.col("l_suppkey") == F.col("ps_suppkey"))
+    sold = join_selected(warehouse.lineitem, offers, l_partkey="ps_partkey", l_suppkey="ps_suppkey")
+    ordered = sold.join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
     return (
-        lines.join(offers, same_offer)
-        .join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .groupBy(F.col("n_name").alias("nation"), F.year("o_orderdate").alias("o_year"))
+        with_nation_names(ordered, warehouse.nation, nation="s_nationkey")
+        .groupBy("nation", F.year("o_orderdate").alias("o_year"))
         .agg(F.sum(line_profit() * F.col("copies")).alias("sum_profit"))
         .orderBy("nation", F.desc_nulls_last("o_year"))
     )

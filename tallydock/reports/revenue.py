@@ -7,14 +7,14 @@ from datetime import date
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydock.functions.conditions import is_promotional
+from tallydock.functions.conditions import is_promotional, is_small_quantity
 from tallydock.functions.dates import MONTH, YEAR, in_period
-from tallydock.functions.money import line_revenue, share
+from tallydock.functions.money import line_revenue, per_year, share
 from tallydock.operators import order_lines
-from tallydock.operators.joins import narrow
+from tallydock.operators.joins import join_selected, narrow
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 # A discount counts as "about" a given rate within this distance.
@@ -74,11 +74,25 @@ def promotion_effect(spark: SparkSession, source: WarehouseSource, *, start: dat
 def small_quantity_revenue(
     spark: SparkSession, source: WarehouseSource, *, brand: str = "BR-12", container: str = "MED BOX"
 ) -> DataFrame:
-    """Yearly revenue of one brand and container from lines below a fifth of their product's mean quantity."""
+    """Yearly revenue of one brand and container from lines below a fifth of their product's mean quantity.
+
+    The mean comes from a histogram of the product's quantities. So the lines are read once, and the window sees one
+    row per distinct quantity however many lines the product has.
+    """
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where((F.col("p_brand") == brand) & (F.col("p_container") == container))
     lines, products = narrow(warehouse.lineitem, products.select("p_partkey"), l_partkey="p_partkey")
-    return order_lines.quantity_levels(lines, products).agg(order_lines.yearly_small_revenue().alias("avg_yearly"))
+    product, n_lines = Window.partitionBy("l_partkey"), F.col("n_lines")
+    units, n_known = F.sum(F.col("l_quantity") * n_lines).over(product), F.sum(n_lines).over(product)
+    return (
+        lines.where(F.col("l_quantity").isNotNull())
+        .groupBy("l_partkey", "l_quantity")
+        .agg(F.count("*").alias("n_lines"), F.sum("l_extendedprice").alias("price"))
+        .join(products, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+        .withColumn("is_small", is_small_quantity(units, n_known))
+        .where("is_small")
+        .agg(per_year(F.sum("price")).alias("avg_yearly"))
+    )
 
 
 def discounted_revenue(
@@ -93,16 +107,18 @@ def discounted_revenue(
     `brands` and `quantities` give each band's brand and lowest quantity, from the small band to the large one.
     """
     warehouse = open_warehouse(spark, source)
+    packaged = [
+        (F.col("p_brand") == brand) & F.col("p_container").isin(*containers) & F.col("p_size").between(1, largest_size)
+        for (containers, largest_size), brand in zip(PACKAGING_BANDS, brands, strict=True)
+    ]
     bands = [
-        (F.col("p_brand") == brand)
-        & F.col("p_container").isin(*containers)
-        & F.col("p_size").between(1, largest_size)
-        & F.col("l_quantity").between(lowest, lowest + BAND_QUANTITY_SPAN)
-        for (containers, largest_size), brand, lowest in zip(PACKAGING_BANDS, brands, quantities, strict=True)
+        in_band & F.col("l_quantity").between(lowest, lowest + BAND_QUANTITY_SPAN)
+        for in_band, lowest in zip(packaged, quantities, strict=True)
     ]
+    products = warehouse.part.select("p_partkey", "p_brand", "p_container", "p_size")
+    flown = warehouse.lineitem.where(F.col("l_shipmode").isin(*AIR_MODES) & (F.col("l_shipinstruct") == HAND_DELIVERY))
     return (
-        warehouse.lineitem.where(F.col("l_shipmode").isin(*AIR_MODES) & (F.col("l_shipinstruct") == HAND_DELIVERY))
-        .join(warehouse.part, F.col("l_partkey") == F.col("p_partkey"))
+        join_selected(flown, products.where(reduce(operator.or_, packaged)), l_partkey="p_partkey")
         .where(reduce(operator.or_, bands))
         .agg(F.sum(line_revenue()).alias("revenue"))
     )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.functions.conditions import has_complaints
 from tallydock.functions.dates import QUARTER, YEAR, in_period
 from tallydock.functions.money import line_revenue, total_type
-from tallydock.operators.geography import nations_named, nations_of_region, suppliers_in
-from tallydock.operators.joins import narrow
+from tallydock.operators.geography import nations_named, nations_of_region, suppliers_in, with_nation_names
+from tallydock.operators.joins import join_selected, narrow
 from tallydock.operators.offers import fold_copies
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -34,17 +34,17 @@ def minimum_cost_supplier(
     products = warehouse.part.where((F.col("p_size") == size) & F.col("p_type").endswith(material))
     suppliers = suppliers_in(warehouse, nations_of_region(warehouse, region))
     priced = warehouse.partsupp.where(F.col("ps_supplycost").isNotNull())
-    priced, products = narrow(priced, products.select("p_partkey", "p_mfgr"), ps_partkey="p_partkey")
-    offers = (
-        fold_copies(priced, "ps_supplycost")
-        .join(products, F.col("ps_partkey") == F.col("p_partkey"))
-        .join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
-    )
-    lowest = offers.groupBy("p_partkey").agg(F.min("ps_supplycost").alias("ps_supplycost"))
+    offered = join_selected(priced, products.select("p_partkey", "p_mfgr"), ps_partkey="p_partkey")
+    offers = offered.join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
     ranking = [F.desc_nulls_last("s_acctbal"), "n_name", F.asc_nulls_last("s_name"), "p_partkey", "s_suppkey"]
-    best = offers.join(lowest, ["p_partkey", "ps_supplycost"]).orderBy(ranking).limit(limit)
+    cheapest_first = Window.partitionBy("p_partkey").orderBy("ps_supplycost", *ranking)
+    # No product can fill more than the whole report. Each task applies that bound before the window's shuffle.
     return (
-        best.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(limit)))))
+        with_nation_names(offers, warehouse.nation, n_name="s_nationkey")
+        .withColumn("place", F.row_number().over(cheapest_first))
+        .where(F.col("place") <= limit)
+        .withColumn("lowest_cost", F.min("ps_supplycost").over(cheapest_first))
+        .where(F.col("ps_supplycost") == F.col("lowest_cost"))
         .orderBy(ranking)
         .select("s_acctbal", "s_name", "n_name", "p_partkey", "p_mfgr", "s_address", "s_phone", "s_comment")
         .limit(limit)
@@ -61,13 +61,10 @@ def important_stock(
     """
     warehouse = open_warehouse(spark, source)
     suppliers = suppliers_in(warehouse, nations_named(warehouse, nation)).select("s_suppkey")
-    offers, suppliers = narrow(warehouse.partsupp, suppliers, ps_suppkey="s_suppkey")
-    worth = F.col("ps_supplycost") * F.col("ps_availqty") * F.col("copies")
     stock = (
-        fold_copies(offers, "ps_supplycost", "ps_availqty")
-        .join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
+        join_selected(warehouse.partsupp, suppliers, ps_suppkey="s_suppkey")
         .groupBy("ps_partkey")
-        .agg(F.sum(worth).cast(total_type(2)).alias("value"))
+        .agg(F.sum(F.col("ps_supplycost") * F.col("ps_availqty")).cast(total_type(2)).alias("value"))
     )
     if fraction is None:
         numerator, denominator = 1, warehouse.supplier.agg(F.count("*")).scalar()
@@ -110,10 +107,8 @@ def supplier_relationship(
         (F.col("p_brand") != excluded_brand) & ~F.col("p_type").startswith(excluded_type) & F.col("p_size").isin(*sizes)
     )
     products = products.select("p_partkey", "p_brand", "p_type", "p_size")
-    offers, products = narrow(warehouse.partsupp, products, ps_partkey="p_partkey")
     return (
-        fold_copies(offers)
-        .join(products, F.col("ps_partkey") == F.col("p_partkey"))
+        join_selected(warehouse.partsupp, products, ps_partkey="p_partkey")
         .join(warehouse.supplier.where(has_complaints()), F.col("ps_suppkey") == F.col("s_suppkey"), "left_anti")
         .groupBy("p_brand", "p_type", "p_size")
         .agg(F.count_distinct("ps_suppkey").alias("supplier_cnt"))
@@ -136,14 +131,16 @@ def potential_promotion(
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where(F.col("p_name").startswith(name_start)).select("p_partkey")
     suppliers = suppliers_in(warehouse, nations_named(warehouse, nation))
-    offers, products = narrow(warehouse.partsupp, products, ps_partkey="p_partkey")
-    lines, _ = narrow(warehouse.lineitem.where(in_period("l_shipdate", start, YEAR)), products, l_partkey="p_partkey")
-    stock = fold_copies(offers, "ps_availqty").join(products, F.col("ps_partkey") == F.col("p_partkey"))
+    shipped = warehouse.lineitem.where(in_period("l_shipdate", start, YEAR))
+    shipped, products = narrow(shipped, products, l_partkey="p_partkey")
+    demand = (
+        shipped.groupBy("l_partkey", "l_suppkey")
+        .agg(F.sum("l_quantity").alias("n_shipped"))
+        .join(products, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+    )
     overstocked = (
-        lines.groupBy(F.col("l_partkey").alias("ps_partkey"), F.col("l_suppkey").alias("ps_suppkey"))
-        .agg(F.sum("l_quantity").alias("shipped"))
-        .join(stock, ["ps_partkey", "ps_suppkey"])
-        .where(F.col("ps_availqty").cast("long") * 2 > F.col("shipped"))
+        join_selected(warehouse.partsupp, demand, ps_partkey="l_partkey", ps_suppkey="l_suppkey")
+        .where(F.col("ps_availqty").cast("long") * 2 > F.col("n_shipped"))
         .select("ps_suppkey")
         .distinct()
     )
