@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.delimited import pipe_count, shape_fault, tbl_line_as_csv, tbl_pieces
 from tallydock.functions.fields import matches, parse_field
+from tallydock.operators.joins import join_selected
 from tallydock.schema import DATE, TABLES, Table
 from tallydock.sinks.scratch import materialize
 from tallydock.sources.raw import RawFolders, RawSource, open_raw
@@ -143,22 +144,26 @@ def audit_repeated_keys(spark: SparkSession, source: RawSource) -> DataFrame:
     """The keys that stand on several lines of a table's `.tbl` files, across all folders.
 
     One version means that a line was merely sent again; more are in conflict. Keys compare as text, and lines without
-    a whole key are ignored.
+    a whole key are ignored. The keys are counted first, so that whole lines are compared only where a key repeats.
     """
     raw = open_raw(spark, source)
     files = raw.sources.withColumn("table_name", _stem()).where(F.col("table_name").isin(*TABLES))
     key_text = F.coalesce(*[F.when(F.col("table_name") == name, _key_text(table)) for name, table in TABLES.items()])
     last_key_field = max(table.columns.index(column) for table in TABLES.values() for column in table.key)
-    return (
+    keyed = (
         raw.lines.join(files, "file_id")
         .withColumn("pieces", F.split("line_text", r"\|", last_key_field + 2))
-        .groupBy("table_name", key_text.alias("key_text"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_distinct("line_text").alias("n_versions"),
-            F.count_distinct("folder").alias("n_folders"),
-        )
-        .where(F.when(F.col("n_lines") > 1, F.col("key_text")).isNotNull())
+        .select("table_name", key_text.alias("key_text"), "folder", "line_text")
+    )
+    repeated = (
+        keyed.groupBy(F.col("table_name").alias("repeated_table"), F.col("key_text").alias("repeated_key"))
+        .agg(F.count("*").alias("n_lines"))
+        .where(F.col("n_lines") > 1)
+    )
+    return (
+        join_selected(keyed, materialize(repeated), table_name="repeated_table", key_text="repeated_key")
+        .groupBy("table_name", "key_text", "n_lines")
+        .agg(F.count_distinct("line_text").alias("n_versions"), F.count_distinct("folder").alias("n_folders"))
     )
 
 

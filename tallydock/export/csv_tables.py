@@ -16,6 +16,9 @@ from tallydock.sinks.staging import write_once
 from tallydock.sources.storage import literal_glob
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
+# A piece cannot be split when it is read, so it is kept to some tens of megabytes.
+_PIECES = {"compression": "none", "maxRecordsPerFile": 500_000}
+
 
 def export_table_csv(
     spark: SparkSession, source: WarehouseSource, *, target: str | None = None, overwrite: bool = False
@@ -30,16 +33,22 @@ def export_table_csv(
 
     def export(table: Table) -> DataFrame:
         record = csv_record(table.fields).alias("csv_record")
-        writer = warehouse.read(table).select(record).write.option("compression", "none")
+        writer = warehouse.read(table).select(record).write.options(**_PIECES)
         write_once(spark, target, table.name, writer.text, overwrite=overwrite)
-        return read_exported(spark, target, table).select(F.lit(table.name).alias("table_name"), record)
+        return _read_fields(spark, target, table).select(F.lit(table.name).alias("table_name"), record)
 
     return reduce(DataFrame.union, map_concurrently(spark, export, TABLES.values()))
 
 
 def read_exported(spark: SparkSession, target: str, table: Table) -> DataFrame:
-    """The typed rows of an exported table. Records may span lines, so each piece is read by one task."""
-    return spark.read.schema(table.ddl).csv(
+    """The typed rows of an exported table."""
+    fields = _read_fields(spark, target, table)
+    return fields.select(*[F.col(field.name).cast(field.data_type) for field in table.fields])
+
+
+def _read_fields(spark: SparkSession, target: str, table: Table) -> DataFrame:
+    """The fields as they are spelled. Records may span lines, so each piece is read by one task."""
+    return spark.read.schema(", ".join(f"{column} string" for column in table.columns)).csv(
         literal_glob(f"{target}/{table.name}"),
         multiLine=True,
         lineSep="\n",

@@ -2,47 +2,43 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.delimited import fits_tbl, tbl_record
 from tallydock.operators.parsing import parse_leniently
+from tallydock.operators.profiles import checksum
 from tallydock.parallel import map_concurrently
-from tallydock.schema import TABLES, Table
+from tallydock.schema import TABLES, Field, Table
 from tallydock.sinks.scratch import scratch_path
 from tallydock.sinks.staging import Staging
 from tallydock.sinks.text_pieces import join_pieces, write_pieces
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.storage import QUARANTINE_DIR, Entry, Storage, literal_glob
-from tallydock.sources.text_files import TBL, count_lines
+from tallydock.sources.text_files import TBL
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
+log = logging.getLogger(__name__)
+
 _WRITTEN, _SET_ASIDE = range(2)
 
 
-def export_tbl(
-    spark: SparkSession, source: WarehouseSource, target: str, *, overwrite: bool = False
-) -> dict[Table, Entry]:
-    """Write each table to `<target>/<table>.tbl`, unless that exists and `overwrite` is off, and return the files.
+def export_tbl(rows: DataFrame, table: Table, target: str, *, overwrite: bool = False) -> Entry:
+    """Write a table's rows to `<target>/<table>.tbl`, unless that exists and `overwrite` is off, and return the file.
 
     Rows with a pipe or line break in a text cannot be written; they go to `<target>/_quarantine/<table>.json`.
     """
-    warehouse = open_warehouse(spark, source)
+    spark, name = rows.sparkSession, table.name + TBL
     storage = Storage(spark, target)
-
-    def export(table: Table) -> tuple[Table, Entry]:
-        name = table.name + TBL
-        if overwrite or not storage.exists(f"{target}/{name}"):
-            with Staging(spark, target) as staging:
-                pieces = write_pieces(staging, _route(warehouse.read(table), table))
-                written, set_aside = join_pieces(staging, [pieces[_WRITTEN], pieces[_SET_ASIDE]])
-                staging.publish(set_aside, f"{QUARANTINE_DIR}/{table.name}.json", replace=True)
-                staging.publish(written, name, replace=overwrite)
-        return table, storage.find(target, "", name)
-
-    return dict(map_concurrently(spark, export, TABLES.values()))
+    if overwrite or not storage.exists(f"{target}/{name}"):
+        with Staging(spark, target) as staging:
+            pieces = write_pieces(staging, _route(rows, table))
+            written, set_aside = join_pieces(staging, [pieces[_WRITTEN], pieces[_SET_ASIDE]])
+            staging.publish(set_aside, f"{QUARANTINE_DIR}/{table.name}.json", replace=True)
+            staging.publish(written, name, replace=overwrite)
+    return storage.find(target, "", name)
 
 
 def _route(rows: DataFrame, table: Table) -> DataFrame:
@@ -58,46 +54,43 @@ def _route(rows: DataFrame, table: Table) -> DataFrame:
 def export_tbl_round_trip(
     spark: SparkSession, source: WarehouseSource, *, target: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Run `export_tbl`, read the files back with their schemas, and compare them with the tables.
+    """Run `export_tbl` for every table, read the files back with their schemas, and compare them with the tables.
 
     Per table: lines written, rows set aside, the file's size, and `n_changed`, the written rows that did not come back
     as they were. The format cannot tell the empty text from null, so rows that hold one always change.
     """
     warehouse = open_warehouse(spark, source)
     target = target or scratch_path(spark, "export")
-    files = export_tbl(spark, warehouse, target, overwrite=overwrite)
-    fingerprints = []
-    for table, file in files.items():
+
+    def round_trip(table: Table) -> tuple:
+        rows = warehouse.read(table)
+        file = export_tbl(rows, table, target, overwrite=overwrite)
         lines = spark.read.text(literal_glob(file.path)).toDF("line_text")
-        fingerprints.append(_fingerprints(warehouse.read(table).where(fits_tbl(table.fields)), table, came_back=False))
-        fingerprints.append(_fingerprints(parse_leniently(lines, table), table, came_back=True))
-    comparison = (
-        reduce(DataFrame.union, fingerprints)
-        .groupBy("table_name", "key", "digest")
-        .agg(F.count_if("came_back").alias("n_back"), F.count_if(~F.col("came_back")).alias("n_out"))
-        .groupBy("table_name")
-        .agg(
-            F.sum("n_back").alias("n_written"),
-            F.sum(F.greatest(F.col("n_out") - F.col("n_back"), F.lit(0))).alias("n_changed"),
-        )
-    )
-    set_aside = count_lines(spark, Storage(spark, target).glob(f"{target}/{QUARANTINE_DIR}", "*.json")).select(
-        F.substring_index("file_name", ".", 1).alias("table_name"), F.col("n_lines").alias("n_set_aside")
-    )
-    return (
-        inline_frame(spark, [(file.stem, file.size) for file in files.values()], "table_name string, n_bytes long")
-        .join(comparison, "table_name", "left")
-        .join(set_aside, "table_name", "left")
-        .select("table_name", "n_written", "n_set_aside", "n_bytes", "n_changed")
-        .fillna(0)
-    )
+        n_written, n_set_aside, n_changed = _compare(rows, parse_leniently(lines, table).select(*table.columns), table)
+        return table.name, n_written, n_set_aside, file.size, n_changed
+
+    ddl = "table_name string, n_written long, n_set_aside long, n_bytes long, n_changed long"
+    return inline_frame(spark, map_concurrently(spark, round_trip, TABLES.values()), ddl)
 
 
-def _fingerprints(rows: DataFrame, table: Table, *, came_back: bool) -> DataFrame:
-    """Rows are compared by key and digest, so that no text is shuffled. The hash skips nulls, hence the flags."""
-    return rows.select(
-        F.lit(table.name).alias("table_name"),
-        F.col(table.key[0]).alias("key"),
-        F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("digest"),
-        F.lit(came_back).alias("came_back"),
+def _compare(rows: DataFrame, read_back: DataFrame, table: Table) -> tuple[int, int, int]:
+    """The numbers of rows that came back, that do not fit the format, and that changed.
+
+    Checksums show without a shuffle that nothing but empty texts changed. Only if they differ are the rows matched.
+    """
+    fits = F.col("fits")
+    has_empty_text = F.array_contains(F.array(*[field.name for field in table.fields if field.is_text]), "")
+    sent = rows.withColumn("fits", fits_tbl(table.fields)).agg(
+        checksum(map(_as_carried, table.fields), only=fits), F.count_if(~fits), F.count_if(fits & has_empty_text)
     )
+    expected, n_set_aside, n_changed = sent.first()
+    found = read_back.agg(checksum(table.columns)).first()[0]
+    if found != expected:
+        log.warning("%s%s differs from its table in more than empty texts", table.name, TBL)
+        n_changed = rows.where(fits_tbl(table.fields)).exceptAll(read_back).count()
+    return found.n_rows, n_set_aside, n_changed
+
+
+def _as_carried(field: Field) -> Column:
+    value = F.col(field.name)
+    return F.when(value != "", value) if field.is_text else value

@@ -7,7 +7,9 @@ skips empty lines and forgives wrong quoting, so lines are taken apart and put t
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def _holds_any(text: Column, characters: str) -> Column:
+    """A few scans of the bytes are faster than decoding the text for a pattern."""
+    return reduce(operator.or_, map(text.contains, characters))
+
+
 def pipe_count(line: Column) -> Column:
     """The number of pipes in a line."""
     return F.octet_length(line) - F.octet_length(_replace(line, "|", ""))
@@ -48,7 +55,7 @@ def tbl_line_as_csv(line: Column, width: Column) -> Column:
     """The first `width` fields of a `.tbl` line as a CSV line. Only fields with a comma or quote are quoted."""
     fields = F.call_function("substring_index", line, F.lit("|"), width)
     quoted = F.regexp_replace(_replace(fields, '"', '""'), _NEXT_FIELD_TO_QUOTE, '$1"$2"')
-    return _replace(F.when(line.contains(",") | line.contains('"'), quoted).otherwise(fields), "|", ",")
+    return _replace(F.when(_holds_any(line, ',"'), quoted).otherwise(fields), "|", ",")
 
 
 def swap_delimiters(line: Column) -> Column:
@@ -74,7 +81,7 @@ def _csv_value(field: Field) -> Column:
     if not field.is_text:
         return value.cast("string")
     quoted = F.concat(F.lit('"'), _replace(value, '"', '""'), F.lit('"'))
-    return F.when((value == "") | value.rlike('[,"\r\n]'), quoted).otherwise(value)
+    return F.when((value == "") | _holds_any(value, ',"\r\n'), quoted).otherwise(value)
 
 
 def tbl_record(fields: Sequence[Field]) -> Column:
@@ -84,4 +91,4 @@ def tbl_record(fields: Sequence[Field]) -> Column:
 
 def fits_tbl(fields: Sequence[Field]) -> Column:
     """Whether no text of a row holds a pipe or a line break, which the `.tbl` format cannot escape."""
-    return ~F.concat_ws("", *[field.name for field in fields if field.is_text]).rlike("[|\r\n]")
+    return ~_holds_any(F.concat_ws("", *[field.name for field in fields if field.is_text]), "|\r\n")

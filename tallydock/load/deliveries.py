@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -32,8 +33,9 @@ def upsert_order_deliveries(
 ) -> DataFrame:
     """Merge the `orders.tbl` of `base_folder` and of all folders that begin with `delta_prefix` into `target`.
 
-    Known orders are updated, new ones inserted and none deleted; invalid lines go to `<target>/quarantine`. Deliveries
-    that are already merged are skipped. Returns the orders with the `source_folder` of their winning line.
+    Known orders are updated, new ones inserted and none deleted; invalid lines go to `<target>/quarantine`. The first
+    delivery starts the table. All later ones that are not in yet are merged together, so a run rewrites the table once
+    however many have piled up. Returns the orders with the `source_folder` of their winning line.
     """
     target = target or scratch_path(spark, "orders")
     raw = open_raw(spark, source)
@@ -42,10 +44,11 @@ def upsert_order_deliveries(
     deliveries = raw.files.where(
         (F.col("file_name") == ORDERS.name + TBL) & ((folder == base_folder) | folder.startswith(delta_prefix))
     )
-    merged = orders.changes()
-    for delivery in sorted(deliveries.collect(), key=_arrival):
-        if delivery.folder not in merged or merged[delivery.folder] < _arrival(delivery):
-            _merge_delivery(raw, delivery, orders, Staging(spark, target))
+    listed = sorted(deliveries.collect(), key=_arrival)
+    pending = [delivery for delivery in listed if not orders.has_applied(delivery.folder, _arrival(delivery))]
+    n_initial = 0 if orders.version else 1
+    for batch in filter(None, (pending[:n_initial], pending[n_initial:])):
+        _merge_deliveries(raw, batch, orders, Staging(spark, target))
     return orders.read().drop(*_PRECEDENCE)
 
 
@@ -53,15 +56,17 @@ def _arrival(delivery: Row) -> int:
     return round(delivery.modified_at.replace(tzinfo=UTC).timestamp() * 1000)
 
 
-def _merge_delivery(raw: RawFolders, delivery: Row, orders: VersionedTable, staging: Staging) -> None:
-    lines = raw.lines.join(raw.files.where(F.col("file_id") == delivery.file_id), "file_id")
-    parsed = parse_strictly(lines, ORDERS)
+def _merge_deliveries(raw: RawFolders, deliveries: Sequence[Row], orders: VersionedTable, staging: Staging) -> None:
+    files = raw.files.where(F.col("file_id").isin([delivery.file_id for delivery in deliveries]))
+    parsed = parse_strictly(raw.lines.join(files, "file_id"), ORDERS)
     with staging:
         staged = stage_sorted_out(staging, parsed)
-        staging.publish(staged.rejected, f"quarantine/delivery={delivery.file_id}-{_arrival(delivery)}", replace=True)
+        # A stop after this leaves a quarantine without its version, which the next merge replaces.
+        staging.publish(staged.rejected, f"quarantine/version={orders.version + 1}", replace=True)
         accepted = staging.spark.read.schema(parsed.schema).parquet(literal_glob(staged.accepted))
         arrived = accepted.withColumnRenamed("folder", "source_folder")
-        orders.apply(delivery.folder, _arrival(delivery), lambda stored: _keep_latest(stored, arrived))
+        changes = {delivery.folder: _arrival(delivery) for delivery in deliveries}
+        orders.apply(changes, lambda stored: _keep_latest(stored, arrived))
 
 
 def _keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -38,25 +38,29 @@ def conform(loose: DataFrame, table: Table) -> DataFrame:
     An amount is rounded from its shortest decimal spelling, halves away from zero, so 1.005 becomes 1.01.
     """
     fields = [field for field in table.fields if field.name in loose.columns]
-    values = {field: _declared_value(field, loose.schema[field.name].dataType) for field in fields}
-    record = F.to_json(F.struct(*loose.columns)).alias("line_text")
-
-    def rejection(field: Field) -> Column:
-        missing = F.col(field.name).isNull()
-        reason = F.when(missing, "missing_value").otherwise("bad_value").alias("reason")
-        faulty = values[field].isNull() & (~missing if field.nullable else True)
-        return F.when(faulty, F.struct(reason, F.lit(field.name).alias("column_name")))
-
-    fault = F.coalesce(*map(rejection, fields))
-    return loose.select(
-        *[value.alias(field.name) for field, value in values.items()],
-        F.when(fault.isNotNull(), fault.withField("line_text", record)).alias("rejection"),
+    stored = {column: f"stored_{number}" for number, column in enumerate(loose.columns)}
+    typed = loose.toDF(*stored.values()).withColumns(
+        {field.name: _declared_value(F.col(stored[field.name]), loose.schema[field.name], field) for field in fields}
     )
 
+    def is_faulty(field: Field) -> Column:
+        return F.isnull(field.name) & (F.isnotnull(stored[field.name]) if field.nullable else True)
 
-def _declared_value(field: Field, stored_type: T.DataType) -> Column:
-    value = F.col(field.name)
-    if isinstance(stored_type, T.TimestampType):
+    faulty = F.col("first_faulty")
+    missing = F.get(F.array(*[F.isnull(stored[field.name]) for field in fields]), faulty)
+    rejection = F.struct(
+        F.to_json(F.struct(*[F.col(name).alias(column) for column, name in stored.items()])).alias("line_text"),
+        F.when(missing, "missing_value").otherwise("bad_value").alias("reason"),
+        F.get(F.lit([field.name for field in fields]), faulty).alias("column_name"),
+    )
+    first_faulty = F.coalesce(*[F.when(is_faulty(field), index) for index, field in enumerate(fields)])
+    return typed.withColumn("first_faulty", first_faulty).select(
+        *[field.name for field in fields], F.when(faulty.isNotNull(), rejection).alias("rejection")
+    )
+
+
+def _declared_value(value: Column, stored: T.StructField, field: Field) -> Column:
+    if isinstance(stored.dataType, T.TimestampType):
         # An instant counts for its day in UTC. A plain cast would use the session's time zone.
         value = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(value))
     return value.try_cast(field.data_type)

@@ -1,8 +1,8 @@
-"""Figures about every column of a table, from one scan."""
+"""Figures about a whole table, from one scan."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +23,14 @@ def column_profile(rows: DataFrame, table: Table, measures: Callable[[Field], Ma
     ]
     profile = rows.agg(F.array(*per_column).alias("columns"))
     return profile.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+
+
+def checksum(columns: Iterable[Column | str], only: Column | None = None) -> Column:
+    """Aggregate: `n_rows` and a `digest` that are equal for the same rows in any order. `only` picks the rows.
+
+    The hash skips nulls, so it also covers which columns are null.
+    """
+    values = list(columns)
+    digest = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+    counted = F.lit(True) if only is None else only
+    return F.struct(F.count_if(counted).alias("n_rows"), F.sum(F.when(counted, digest)).alias("digest"))

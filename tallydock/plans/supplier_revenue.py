@@ -22,13 +22,18 @@ class SupplierRevenue:
     """The stored table: revenue and lines per supplier and ship quarter, with each quarter's top suppliers marked."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self._table = VersionedTable(spark, target, _STORED_DDL)
+        self._table = VersionedTable(spark, target, _STORED_DDL, part_of=F.year("quarter_start"))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def merge(self, batch_name: str, lines: DataFrame) -> bool:
-        """Add a batch of order lines. Returns False, and changes nothing, if a batch of that name is already in."""
+        """Add a batch of order lines, rewriting only the years in which they shipped.
+
+        Returns False, and changes nothing, if a batch of that name is already in.
+        """
+        if self._table.has_applied(batch_name, 0):
+            return False
         increments = lines.where(F.col("l_shipdate").isNotNull()).select(
             F.col("l_suppkey").alias("supplier_no"),
             quarter_start("l_shipdate").alias("quarter_start"),
@@ -36,7 +41,9 @@ class SupplierRevenue:
             F.lit(1).alias("n_lines"),
         )
         keys = ["supplier_no", "quarter_start"]
-        return self._table.apply(batch_name, 0, lambda stored: _mark_top(add_up(stored, increments, keys)))
+        years = [row.year for row in increments.select(F.year("quarter_start").alias("year")).distinct().collect()]
+        self._table.apply({batch_name: 0}, lambda stored: _mark_top(add_up(stored, increments, keys)), years)
+        return True
 
 
 def _mark_top(totals: DataFrame) -> DataFrame:

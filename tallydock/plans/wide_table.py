@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.dates import in_years
 from tallydock.functions.money import line_profit, line_revenue, total_type
 from tallydock.operators.geography import nations_with_region
-from tallydock.operators.order_lines import distinct_lines
+from tallydock.operators.order_lines import count_distinct_lines, distinct_lines
 from tallydock.schema import LINEITEM
 from tallydock.sinks.scratch import scratch_path
 from tallydock.sinks.staging import Staging
@@ -55,13 +55,10 @@ def widen(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The rows of the wide table for `lines`.
 
     Product, supplier and offer are attached to the distinct pairs of product and supplier, and the customer to the
-    orders. The lines themselves then pass through two joins instead of nine.
+    orders. The lines themselves are then shuffled for two joins instead of five.
     """
     places = nations_with_region(warehouse, "left").select("n_nationkey", "n_name", "r_name")
-    customers = warehouse.customer.join(places.toDF("c_nationkey", "cust_nation", "cust_region"), "c_nationkey", "left")
-    suppliers = warehouse.supplier.join(places.toDF("s_nationkey", "supp_nation", "supp_region"), "s_nationkey", "left")
-    orders = warehouse.orders.join(customers, F.col("o_custkey") == F.col("c_custkey"), "left")
-
+    orders = warehouse.orders.join(warehouse.customer, F.col("o_custkey") == F.col("c_custkey"), "left")
     pair = ["l_partkey", "l_suppkey"]
     costs = warehouse.partsupp.groupBy("ps_partkey", "ps_suppkey").agg(F.max("ps_supplycost"))
     goods = (
@@ -69,12 +66,14 @@ def widen(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         .distinct()
         .join(costs.toDF(*pair, "ps_supplycost"), pair, "left")
         .join(warehouse.part, F.col("l_partkey") == F.col("p_partkey"), "left")
-        .join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"), "left")
+        .join(warehouse.supplier, F.col("l_suppkey") == F.col("s_suppkey"), "left")
     )
     return (
         distinct_lines(lines, *pair, "l_shipdate", "l_quantity", "l_extendedprice", "l_discount")
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
         .join(goods, pair, "left")
+        .join(places.toDF("c_nationkey", "cust_nation", "cust_region"), "c_nationkey", "left")
+        .join(places.toDF("s_nationkey", "supp_nation", "supp_region"), "s_nationkey", "left")
         .select(
             *LINEITEM.key,
             F.year("l_shipdate").alias("ship_year"),
@@ -93,7 +92,7 @@ def widen(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _check_one_row_per_line(stored: DataFrame, lines: DataFrame) -> None:
-    sightings = stored.select(*LINEITEM.key, F.lit(1).alias("rows")).union(lines.select(*LINEITEM.key, F.lit(0)))
-    n_wrong = sightings.groupBy(*LINEITEM.key).agg(F.sum("rows").alias("rows")).where(F.col("rows") != 1).count()
-    if n_wrong:
-        raise ValueError(f"{n_wrong} order lines would be lost or multiplied; look for repeated keys in the tables")
+    """Outer joins lose no line, so equal counts mean that none is there twice either."""
+    n_rows, n_lines = stored.count(), count_distinct_lines(lines)
+    if n_rows != n_lines:
+        raise ValueError(f"{n_lines} order lines would give {n_rows} rows; look for repeated keys in the tables")

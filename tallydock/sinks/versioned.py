@@ -3,62 +3,106 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallydock.sinks.staging import Staging
 from tallydock.sources.inline import inline_frame
-from tallydock.sources.storage import Storage, literal_glob
+from tallydock.sources.storage import Storage, join_path, literal_glob
 
-_CHANGES_FILE = "_changes.json"
+_RECORD_FILE = "_version.json"
 _VERSION_NAME = re.compile(r"v\d{8}")
 _VERSIONS_KEPT = 3
 
 
 class VersionedTable:
-    """Numbered Parquet directories, of which the highest is the table. There may be one writer at a time.
+    """Numbered Parquet directories, of which the highest describes the table. There may be one writer at a time.
 
     A version becomes visible by one rename, together with the record of the changes it holds. A stop therefore leaves
     the earlier version in place, and a change that is replayed is recognised. Of the versions that it wrote itself,
     a writer keeps the last few for readers that are still busy.
+
+    `part_of` gives each row a whole number, never null. With it, a version holds only the parts that it changes, and
+    names the earlier versions that hold the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, part_of: Column | None = None):
         self._spark = spark
         self._storage = Storage(spark, path)
         self._path = path
         self._ddl = ddl
-        self._own_versions: list[str] = []
-
-    def read(self) -> DataFrame:
-        """The current rows; none before the first change."""
-        if version := self._latest():
-            return self._spark.read.schema(self._ddl).parquet(literal_glob(f"{self._path}/{version}"))
-        return inline_frame(self._spark, [], self._ddl)
-
-    def changes(self) -> dict[str, int]:
-        """For each origin of changes, the highest sequence number applied."""
-        version = self._latest()
-        return self._storage.read_json(f"{self._path}/{version}/{_CHANGES_FILE}") if version else {}
-
-    def apply(self, origin: str, sequence: int, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Store `merge(current rows)` as the next version. Returns False if this change was applied before."""
-        changes = self.changes()
-        if origin in changes and changes[origin] >= sequence:
-            return False
-        version = f"v{int((self._latest() or 'v0')[1:]) + 1:08d}"
-        current = self.read()
+        self._part_of = part_of
+        self._own_versions: set[str] = set()
+        self._recently_needed: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT)
+
+    @property
+    def version(self) -> int:
+        """The number of the current version; 0 before the first change."""
+        names = filter(_VERSION_NAME.fullmatch, (entry.name for entry in self._storage.glob(self._path, "v*")))
+        return max((int(name[1:]) for name in names), default=0)
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of the given `parts`."""
+        paths = [
+            literal_glob(join_path(self._path, version, directory))
+            for directory, version in self._record()["directories"].items()
+            if _is_among(directory, parts)
+        ]
+        if not paths:
+            return inline_frame(self._spark, [], self._ddl)
+        return self._spark.read.schema(self._ddl).parquet(*paths, recursiveFileLookup=True)
+
+    def has_applied(self, origin: str, sequence: int) -> bool:
+        """Whether the table holds this change, or a later one of the same origin."""
+        changes = self._record()["changes"]
+        return origin in changes and changes[origin] >= sequence
+
+    def apply(
+        self, changes: Mapping[str, int], merge: Callable[[DataFrame], DataFrame], parts: Collection[int] | None = None
+    ) -> None:
+        """Store `merge(current rows)` as the next version, which holds `changes`: a sequence number per origin.
+
+        With `parts`, `merge` gets and returns only the rows of those parts.
+        """
+        record, version, current = self._record(), _version_name(self.version + 1), self.read(parts)
+        directories = {name: holder for name, holder in record["directories"].items() if not _is_among(name, parts)}
         with Staging(self._spark, self._path) as staging:
             staged = staging.new_path()
-            merge(current).to(current.schema).write.parquet(staged)
-            self._storage.write_json(f"{staged}/{_CHANGES_FILE}", {**changes, origin: sequence})
+            written = self._write(merge(current).to(current.schema), staged)
+            if strays := [name for name in written if not _is_among(name, parts)]:
+                raise ValueError(f"the merge returned rows of {strays[0]}, which it was not given")
+            directories |= dict.fromkeys(written, version)
+            record = {"changes": {**record["changes"], **changes}, "directories": directories}
+            self._storage.write_json(f"{staged}/{_RECORD_FILE}", record)
             staging.publish(staged, version)
-        self._own_versions.append(f"{self._path}/{version}")
-        if len(self._own_versions) > _VERSIONS_KEPT:
-            self._storage.fs.delete(self._storage.hadoop_path(self._own_versions.pop(0)), True)
-        return True
-
-    def _latest(self) -> str | None:
-        names = (entry.name for entry in self._storage.glob(self._path, "v*"))
-        return max(filter(_VERSION_NAME.fullmatch, names), default=None)
+        self._own_versions.add(version)
+        self._recently_needed.append({version, *directories.values()})
+        self._drop_own_superseded_versions()
+
+    def _record(self) -> dict[str, dict]:
+        if not (version := self.version):
+            return {"changes": {}, "directories": {}}
+        return self._storage.read_json(f"{self._path}/{_version_name(version)}/{_RECORD_FILE}")
+
+    def _write(self, rows: DataFrame, path: str) -> list[str]:
+        """Write the rows, and return the directories below `path` that hold them."""
+        if self._part_of is None:
+            rows.write.parquet(path)
+            return [""]
+        rows.withColumn("part", self._part_of).write.partitionBy("part").parquet(path)
+        return [entry.name for entry in self._storage.glob(path, "part=*")]
+
+    def _drop_own_superseded_versions(self) -> None:
+        for version in self._own_versions.difference(*self._recently_needed):
+            self._storage.fs.delete(self._storage.hadoop_path(f"{self._path}/{version}"), True)
+            self._own_versions.remove(version)
+
+
+def _version_name(number: int) -> str:
+    return f"v{number:08d}"
+
+
+def _is_among(directory: str, parts: Collection[int] | None) -> bool:
+    return parts is None or directory in {f"part={part}" for part in parts}

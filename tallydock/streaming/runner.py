@@ -97,9 +97,9 @@ class StreamJob:
         def merge_batch(batch: DataFrame, number: int) -> None:
             batch.persist()
             try:
-                # Counting also completes the state of a replayed batch, whose merge the table then declines.
-                if batch.count():
-                    table.apply("stream", number, lambda stored: merge(stored, batch))
+                # Counting comes first: even a replayed batch must be computed, or its state would be incomplete.
+                if batch.count() and not table.has_applied("stream", number):
+                    table.apply({"stream": number}, lambda stored: merge(stored, batch))
             finally:
                 batch.unpersist()
 
