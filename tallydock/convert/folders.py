@@ -12,22 +12,19 @@ from dataclasses import dataclass
 from enum import IntEnum, StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallydock.convert.failures import Failures, try_each, try_together
 from tallydock.convert.recipes import CHECKED, Recipe, UnusableSource
+from tallydock.convert.rendering import render_pieces
 from tallydock.sinks.staging import Staging
-from tallydock.sinks.text_pieces import join_pieces, write_pieces
+from tallydock.sinks.text_pieces import join_pieces
 from tallydock.sources.inline import inline_frame
-from tallydock.sources.storage import QUARANTINE_DIR, Entry, Storage, join_path
-from tallydock.sources.text_files import CSV, TBL, list_files, read_lines
+from tallydock.sources.storage import Entry, Storage, join_path
+from tallydock.sources.text_files import CSV, TBL, list_files
 
 log = logging.getLogger(__name__)
 
 PIECES_SUFFIX = "_out"
-QUARANTINE_COLUMNS = ("folder", "file_name", "line_text", "reason")
-
-_QUARANTINE_FILE_NO = -1
 
 
 class ExitCode(IntEnum):
@@ -148,14 +145,10 @@ def convert_files(
         return recipe.width_of(Storage(spark, source.path), source)
 
     def write(batch: Sequence[Entry]) -> Failures:
-        lines = recipe.render(read_lines(spark, batch, [widths[source] for source in batch]))
         with Staging(spark, target) as staging:
-            pieces = write_pieces(staging, _route(lines))
-            staged = dict(zip(batch, join_pieces(staging, [pieces[number] for number in range(len(batch))])))
-            if rejected := pieces[_QUARANTINE_FILE_NO]:
-                name = f"{QUARANTINE_DIR}/{staging.run_id}"
-                staging.publish(rejected[0].path.rpartition("/")[0], name)
-                quarantine.append(f"{target}/{name}")
+            pieces, rejected = render_pieces(staging, {source: widths[source] for source in batch}, recipe)
+            staged = dict(zip(pieces, join_pieces(staging, list(pieces.values()))))
+            quarantine.extend(rejected)
             return try_each(batch, lambda source: _publish(staging, source, staged[source], overwrite))[1]
 
     widths, failures = try_each(due, measure)
@@ -163,7 +156,7 @@ def convert_files(
 
     def outcome(source: Entry) -> Outcome:
         status = Status.FAILED if source in failures else Status.WRITTEN if source in widths else Status.SKIPPED
-        log.info("%s: %s (found %s)", _csv_name(source), status, found[source])
+        log.info("%s: %s (source of %s bytes, found %s)", _csv_name(source), status, f"{source.size:,}", found[source])
         csv = storage.find(target, source.folder, source.stem + CSV)
         return Outcome(source, found[source], status, failures.get(source), csv if csv and not csv.is_dir else None)
 
@@ -185,17 +178,6 @@ def _found(storage: Storage, target: str, source: Entry) -> Found:
     return Found.INTERRUPTED if storage.is_dir(join_path(target, pieces_name(source))) else Found.NEW
 
 
-def _route(lines: DataFrame) -> DataFrame:
-    """Address rejected lines, as JSON, to one extra file, so that a single pass writes the CSV and the quarantine."""
-    good = F.col("reason").isNull()
-    return lines.select(
-        F.when(good, F.col("file_no")).otherwise(_QUARANTINE_FILE_NO).alias("file_no"),
-        F.when(good, F.col("block")).otherwise(0).alias("block"),
-        "position",
-        F.when(good, F.col("csv_line")).otherwise(F.to_json(F.struct(*QUARANTINE_COLUMNS))).alias("line_text"),
-    )
-
-
 def _publish(staging: Staging, source: Entry, staged: str, overwrite: bool) -> None:
     staging.publish(staged, _csv_name(source), replace=overwrite)
     if staging.storage.is_dir(join_path(staging.parent, pieces_name(source))):

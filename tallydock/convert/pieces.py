@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallydock.convert.failures import Failures, try_each, try_together
 from tallydock.convert.folders import PIECES_SUFFIX, ExitCode, pieces_name
-from tallydock.convert.recipes import PADDED, UnusableSource
+from tallydock.convert.recipes import PADDED, Recipe, UnusableSource
+from tallydock.convert.rendering import render_pieces
 from tallydock.functions.delimited import csv_pieces
 from tallydock.sinks.staging import Staging
 from tallydock.sinks.text_pieces import join_pieces, write_pieces
@@ -33,22 +34,20 @@ class PiecesRun:
         return ExitCode.of(len(self.outputs) + len(self.failures), len(self.outputs))
 
 
-def convert_to_pieces(spark: SparkSession, root: str) -> PiecesRun:
+def convert_to_pieces(spark: SparkSession, root: str, *, recipe: Recipe = PADDED) -> PiecesRun:
     """Write every source below `root` as a directory `NAME_out` beside it, whose pieces in name order keep its order.
 
-    No layout is assumed and no line is rejected: each is cut or filled up to the width of the first line. An earlier
-    `NAME_out` is set aside.
+    By default no layout is assumed and no line is rejected: each is cut or filled up to the width of the first line.
+    An earlier `NAME_out` is set aside.
     """
     storage = Storage(spark, root)
 
     def write(batch: Sequence[Entry]) -> Failures:
-        lines = PADDED.render(read_lines(spark, batch, [widths[source] for source in batch]))
         with Staging(spark, root) as staging:
-            pieces = write_pieces(staging, lines.withColumn("line_text", F.col("csv_line")))
-            pieces_of = {source: pieces[number] for number, source in enumerate(batch)}
+            pieces_of, _ = render_pieces(staging, {source: widths[source] for source in batch}, recipe)
             return try_each(batch, lambda source: _publish_pieces(staging, pieces_of[source], pieces_name(source)))[1]
 
-    widths, failures = try_each(list_files(spark, root), lambda source: PADDED.width_of(storage, source))
+    widths, failures = try_each(list_files(spark, root), lambda source: recipe.width_of(storage, source))
     failures |= try_together(list(widths), write)
     done = [source for source in widths if source not in failures]
     return PiecesRun({it: storage.find(root, it.folder, it.stem + PIECES_SUFFIX) for it in done}, failures)
@@ -56,6 +55,7 @@ def convert_to_pieces(spark: SparkSession, root: str) -> PiecesRun:
 
 def _publish_pieces(staging: Staging, pieces: Sequence[Entry], name: str) -> None:
     directory = staging.new_path()
+    staging.storage.make_dir(directory)
     for number, piece in enumerate(pieces):
         staging.storage.rename(piece.path, f"{directory}/{PIECE_PREFIX}{number:08d}{CSV}")
     staging.publish(directory, name, replace=True)

@@ -71,6 +71,8 @@ PADDED = Recipe(first_line_width, _render_padded)
 # Only the delimiters change. Right only for data without commas and quotes in its values.
 PLAIN = Recipe(lambda storage, source: 0, _render_plain)
 
+RECIPES = {"checked": CHECKED, "declared": DECLARED, "padded": PADDED, "plain": PLAIN}
+
 
 def typed(table: Table) -> Recipe:
     """Fields are read with the table's types and written in standard spelling; unreadable ones become null."""

@@ -15,6 +15,8 @@ from tallydock.sources.inline import inline_frame
 from tallydock.sources.storage import Entry, Storage
 from tallydock.sources.text_files import CSV, count_lines, index_blocks, list_files, read_lines
 
+COMMITTED = "committed"
+
 
 def convert_all_or_nothing(spark: SparkSession, root: str, target: str, *, overwrite: bool = False) -> DataFrame:
     """Convert those sources below `root` in which every line is well formed, and write nothing for the others.
@@ -36,7 +38,7 @@ def convert_all_or_nothing(spark: SparkSession, root: str, target: str, *, overw
     statuses |= try_together(list(widths), check)
     run = convert_files(spark, [source for source in sources if source not in statuses], target, overwrite=overwrite)
     for outcome in run.outcomes:
-        statuses[outcome.source] = "committed" if outcome.status is Status.WRITTEN else outcome.reason or outcome.status
+        statuses[outcome.source] = COMMITTED if outcome.status is Status.WRITTEN else outcome.reason or outcome.status
 
     verdicts = inline_frame(
         spark,

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.convert.folders import QUARANTINE_COLUMNS, ConversionRun, Found, Status
+from tallydock.convert.folders import ConversionRun, Found, Status
+from tallydock.convert.rendering import QUARANTINE_COLUMNS
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.storage import Entry, literal_glob
 from tallydock.sources.text_files import CSV, count_lines, read_numbered_lines

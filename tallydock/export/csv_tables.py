@@ -1,4 +1,4 @@
-"""The tables as headerless CSV that a relational database can bulk load without loss, and the DDL to go with them."""
+"""The tables as headerless CSV that a relational database can bulk load without loss."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.delimited import csv_record
 from tallydock.parallel import map_concurrently
-from tallydock.schema import TABLES, Field, Table
+from tallydock.schema import TABLES, Table
 from tallydock.sinks.scratch import scratch_path
 from tallydock.sinks.staging import write_once
 from tallydock.sources.storage import literal_glob
@@ -57,13 +57,3 @@ def _read_fields(spark: SparkSession, target: str, table: Table) -> DataFrame:
         # Unquoted empty fields are null in any case. With the default marker, quoted ones would be too.
         nullValue=uuid.uuid4().hex,
     )
-
-
-def create_table_statement(table: Table) -> str:
-    """Standard SQL that creates the table in a database."""
-    return f"CREATE TABLE {table.name} (\n" + ",\n".join(map(_column_definition, table.fields)) + "\n);"
-
-
-def _column_definition(field: Field) -> str:
-    sql_type = f"VARCHAR({field.width})" if field.is_text else field.data_type.simpleString().upper()
-    return f"    {field.name} {sql_type}" + ("" if field.nullable else " NOT NULL")

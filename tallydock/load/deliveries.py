@@ -39,7 +39,7 @@ def upsert_order_deliveries(
     """
     target = target or scratch_path(spark, "orders")
     raw = open_raw(spark, source)
-    orders = VersionedTable(spark, f"{target}/orders", _STORED_DDL)
+    orders = _stored_orders(spark, target)
     folder = F.col("folder")
     deliveries = raw.files.where(
         (F.col("file_name") == ORDERS.name + TBL) & ((folder == base_folder) | folder.startswith(delta_prefix))
@@ -49,7 +49,16 @@ def upsert_order_deliveries(
     n_initial = 0 if orders.version else 1
     for batch in filter(None, (pending[:n_initial], pending[n_initial:])):
         _merge_deliveries(raw, batch, orders, Staging(spark, target))
-    return orders.read().drop(*_PRECEDENCE)
+    return read_orders(spark, target)
+
+
+def read_orders(spark: SparkSession, target: str) -> DataFrame:
+    """The orders as the last finished merge left them. A merge may be running meanwhile."""
+    return _stored_orders(spark, target).read().drop(*_PRECEDENCE)
+
+
+def _stored_orders(spark: SparkSession, target: str) -> VersionedTable:
+    return VersionedTable(spark, f"{target}/orders", _STORED_DDL)
 
 
 def _arrival(delivery: Row) -> int:

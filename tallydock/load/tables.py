@@ -1,13 +1,14 @@
 """Delimited files loaded into one typed table.
 
 Each load adds a numbered batch to `<target>/wh_<table>.parquet` and to `<target>/quarantine/<table>`. The batch carries
-the names of its files, so the rename that commits its rows also records them, and a rerun loads nothing twice.
+the paths of its files, so the rename that commits its rows also records them, and a rerun loads nothing twice.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +26,14 @@ _FILES_RECORD = "_files.json"
 
 
 class LoadedTable:
-    """One table of a load target with its quarantine. There may be one loader per table at a time."""
+    """One table of a load target with its quarantine. There may be one loader per table at a time.
+
+    `n_offered` counts the files that this loader was given for the table, and `n_added` those that were new.
+    """
 
     def __init__(self, spark: SparkSession, target: str, table: Table):
         self.table = table
+        self.n_offered = self.n_added = 0
         self._spark = spark
         self._storage = Storage(spark, target)
         self._target = target
@@ -46,26 +51,25 @@ class LoadedTable:
         stored = reader.parquet(literal_glob(f"{self._target}/{self._quarantine_dir}"))
         return stored.select("folder", "file_name", "rejection.*")
 
-    def files(self) -> dict[tuple[str, str], int]:
-        """The size, by folder and name, that each file had when it was loaded."""
+    def files(self) -> dict[str, Entry]:
+        """The loaded files by their full path, as they were when they were loaded."""
         records = (self._storage.read_json(record.path) for record in self._batch_records())
-        return {(folder, name): size for record in records for folder, name, size in record}
+        return {file["path"]: Entry(**file) for record in records for file in record}
 
     def load(self, files: Sequence[Entry], suffix: str = TBL) -> LoadedTable:
         """Load those of `files` that are named after this table and have not been loaded yet."""
         loaded = self.files()
-        new = []
-        for file in files:
-            if file.name != self.table.name + suffix:
-                continue
-            if (file.folder, file.name) not in loaded:
-                new.append(file)
-            elif loaded[file.folder, file.name] != file.size:
+        offered = [file for file in files if file.name == self.table.name + suffix]
+        new = [file for file in offered if file.path not in loaded]
+        for file in offered:
+            if loaded.get(file.path, file).size != file.size:
                 log.warning("%s has changed since it was loaded, and is not loaded again", file.path)
         for directory in (self._rows_dir, self._quarantine_dir):
             self._storage.make_dir(f"{self._target}/{directory}")
         for start in range(0, len(new), MAX_BROADCAST_FILES):
             self._add_batch(new[start : start + MAX_BROADCAST_FILES], suffix)
+        self.n_offered += len(offered)
+        self.n_added += len(new)
         return self
 
     def _batch_records(self) -> list[Entry]:
@@ -76,8 +80,7 @@ class LoadedTable:
         lines = read_lines(self._spark, files).select("folder", "file_name", "line_text")
         with Staging(self._spark, self._target) as staging:
             staged = stage_sorted_out(staging, parse_strictly(lines, self.table, suffix))
-            record = [(file.folder, file.name, file.size) for file in files]
-            self._storage.write_json(f"{staged.accepted}/{_FILES_RECORD}", record)
+            self._storage.write_json(f"{staged.accepted}/{_FILES_RECORD}", list(map(asdict, files)))
             # A stop between these two leaves a quarantine without its batch, which the next load replaces.
             staging.publish(staged.rejected, f"{self._quarantine_dir}/{batch}", replace=True)
             staging.publish(staged.accepted, f"{self._rows_dir}/{batch}")

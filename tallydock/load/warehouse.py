@@ -60,7 +60,7 @@ def _tallies(spark: SparkSession, loaded: LoadedTable) -> list[DataFrame]:
         F.map_from_arrays(columns, sums).alias("totals"),
     )
     rejected = loaded.rejected().groupBy("folder").agg(name, F.lit(0), F.count("*"), zeros)
-    files = inline_frame(spark, [(folder,) for folder, _ in loaded.files()], "folder string")
+    files = inline_frame(spark, [(file.folder,) for file in loaded.files().values()], "folder string")
     return [accepted, rejected, files.select("folder", name, F.lit(0), F.lit(0), zeros)]
 
 

@@ -36,6 +36,8 @@ def bind_parameters(job: Callable, given: Mapping[str, Any]) -> dict[str, Any]:
 
     Values may come from JSON, with dates and exact numbers as text and tuples as lists.
     """
+    if not isinstance(given, Mapping):
+        raise ParameterError(f"the parameters of {job.__name__} must be given by name, not as {given!r}")
     declared = inspect.signature(job).parameters.values()
     bound = {parameter.name: parameter.default for parameter in declared if parameter.default is not parameter.empty}
     types = get_type_hints(job)

@@ -72,7 +72,7 @@ def store_reports(
     was stored with other parameters is an error, so that a restart never passes off an old answer for a new question.
     """
     storage = Storage(spark, target)
-    bound = _bind_all(list(reports), parameters or {})
+    bound = bind_all(list(reports), parameters or {})
     spelled = {number: json.dumps(values, default=str) for number, values in bound.items()}
 
     def stored(number: int) -> StoredReport | None:
@@ -99,7 +99,8 @@ def store_reports(
     return map_concurrently(spark, run, bound, workers)
 
 
-def _bind_all(reports: list[int], parameters: ParametersByReport) -> dict[int, dict[str, Any]]:
+def bind_all(reports: list[int], parameters: ParametersByReport) -> dict[int, dict[str, Any]]:
+    """The full, typed parameters of each report. Raises `ParameterError` for anything unknown or ill-typed."""
     if unknown := [number for number in reports if number not in REPORTS]:
         raise ParameterError(f"there is no report {unknown[0]!r}")
     if unused := [number for number in parameters if number not in reports]:

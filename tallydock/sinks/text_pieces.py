@@ -5,12 +5,10 @@ Tasks write one piece per block of lines. The pieces of a file are then joined w
 
 from __future__ import annotations
 
-import logging
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -19,11 +17,15 @@ from tallydock.sinks.staging import Staging
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.storage import Entry
 
-log = logging.getLogger(__name__)
-
 _PIECE_PATH = re.compile(r"/file_no=(-?\d+)/block=(\d+)/[^/]+$")
 _PIECES_PER_CONCAT = 500
 
+# One task fills this much of a joined file. It is a multiple of the page size, so no two machines write one page.
+SEGMENT_BYTES = 64 << 20
+
+# The most that is joined as a single stream, where the store offers no other way.
+MAX_STREAMED_BYTES = 1 << 30
+
 Layout = Mapping[str, Sequence[Entry]]
 
 
@@ -67,25 +69,48 @@ def join_pieces(staging: Staging, files: Sequence[Sequence[Entry]]) -> list[str]
         if pieces:
             layout[path] = pieces
     if layout:
-        {"file": _copy_to_offsets, "hdfs": _link_blocks}.get(storage.scheme, _copy_in_sequence)(staging, layout)
+        if storage.scheme == "file":
+            _copy_segments(staging, layout)
+        elif storage.can_concat(staging.parent):
+            _link_blocks(staging, layout)
+        else:
+            _copy_in_sequence(staging, layout)
     return paths
 
 
-def _copy_to_offsets(staging: Staging, layout: Layout) -> None:
-    """On a mounted disk, executors copy all pieces at once, each to its offset. A retry writes the same bytes again."""
-    copies = [
-        (piece.path.removeprefix("file:"), path.removeprefix("file:"), offset)
-        for path, pieces in layout.items()
-        for piece, offset in zip(pieces, accumulate((piece.size for piece in pieces), initial=0))
-    ]
+def _copy_segments(staging: Staging, layout: Layout) -> None:
+    """On a mounted disk, executors fill all segments of a file at once. A retry writes the same bytes again."""
+    segments = [(_local(path), *segment) for path, pieces in layout.items() for segment in _segments(pieces)]
+
+    def copy(segment) -> None:
+        with open(segment.target, "r+b") as target:
+            target.seek(segment.offset)
+            for span in segment.spans:
+                with open(span.piece, "rb") as piece:
+                    piece.seek(span.start)
+                    target.write(piece.read(span.length))
+
+    ddl = "target string, offset long, spans array<struct<piece: string, start: long, length: long>>"
+    inline_frame(staging.spark, segments, ddl).foreach(copy)
+
+
+def _segments(pieces: Sequence[Entry]) -> Iterator[tuple[int, list[tuple[str, int, int]]]]:
+    """Each segment's offset in the joined file, and the spans of pieces that fill it."""
+    offset, spans, room = 0, [], SEGMENT_BYTES
+    for piece in pieces:
+        start = 0
+        while length := min(piece.size - start, room):
+            spans.append((_local(piece.path), start, length))
+            start, room = start + length, room - length
+            if not room:
+                yield offset, spans
+                offset, spans, room = offset + SEGMENT_BYTES, [], SEGMENT_BYTES
+    if spans:
+        yield offset, spans
 
-    def copy(row) -> None:
-        with open(row.piece, "rb") as piece, open(row.target, "r+b") as target:
-            target.seek(row.offset)
-            while chunk := piece.read(1 << 22):
-                target.write(chunk)
 
-    inline_frame(staging.spark, copies, "piece string, target string, offset long").foreach(copy)
+def _local(path: str) -> str:
+    return path.removeprefix("file:")
 
 
 def _link_blocks(staging: Staging, layout: Layout) -> None:
@@ -105,9 +130,10 @@ def _link_blocks(staging: Staging, layout: Layout) -> None:
 
 
 def _copy_in_sequence(staging: Staging, layout: Layout) -> None:
-    """Other stores accept a file only as one stream, which limits its speed. Large outputs should stay in pieces."""
+    """Other stores accept a file only as one stream. That does for small files; large ones must stay in pieces."""
     storage = staging.storage
-    log.warning("%s cannot join files in parallel; copying %d of them as streams", storage.scheme, len(layout))
+    if any(sum(piece.size for piece in pieces) > MAX_STREAMED_BYTES for pieces in layout.values()):
+        raise OSError(f"{storage.scheme} cannot join pieces in parallel; keep a file of this size in pieces")
 
     def copy(path: str) -> None:
         with closing(storage.fs.create(storage.hadoop_path(path), True)) as target:

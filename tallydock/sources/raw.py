@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.schema import TABLES
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.text_files import CSV, TBL, list_files, read_lines
 
@@ -36,6 +37,13 @@ class RawFolders:
         """The `.tbl` files."""
         return self.files.where(F.col("file_name").endswith(TBL))
 
+    @property
+    def declared_sources(self) -> DataFrame:
+        """The `.tbl` files that are named after a table, with its number of columns as `width`."""
+        widths = {name + TBL: len(table.fields) for name, table in TABLES.items()}
+        width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[F.col("file_name")]
+        return self.files.where(F.col("file_name").isin(*widths)).withColumn("width", width)
+
 
 RawSource = str | RawFolders
 

@@ -78,6 +78,10 @@ class Storage:
     def is_dir(self, path: str) -> bool:
         return self.exists(path) and self.fs.getFileStatus(self.hadoop_path(path)).isDirectory()
 
+    def can_concat(self, path: str) -> bool:
+        """Whether files at `path` can be joined without copying them."""
+        return self.fs.hasPathCapability(self.hadoop_path(path), "fs.capability.paths.concat")
+
     def total_size(self, path: str) -> int:
         return self.fs.getContentSummary(self.hadoop_path(path)).getLength()
 
@@ -111,7 +115,7 @@ class Storage:
         if self.exists(target):
             raise FileExistsError(target)
         self.make_dir(target.rpartition("/")[0])
-        if not self.fs.rename(self.hadoop_path(path), self.hadoop_path(target)):
+        if not (self.exists(path) and self.fs.rename(self.hadoop_path(path), self.hadoop_path(target))):
             raise OSError(f"cannot move {path} to {target}")
 
     def read_json(self, path: str) -> Any:

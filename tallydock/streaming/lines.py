@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.delimited import shape_fault, tbl_line_as_csv
-from tallydock.schema import TABLES
 from tallydock.sources.raw import LINES_DDL, archived_lines_path, open_raw
-from tallydock.sources.text_files import TBL
 from tallydock.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
@@ -21,12 +19,10 @@ def stream_convert_lines(
     and the others, with file and reason, to `verdict=rejected`; one commit covers both.
     """
     job = StreamJob(spark, target, pace)
-    width = F.coalesce(*[F.when(F.col("file_name") == name + TBL, len(table.fields)) for name, table in TABLES.items()])
-    files = open_raw(spark, source).files.withColumn("width", width).where(F.col("width").isNotNull())
     line, good = F.col("line_text"), F.col("reason").isNull()
     judged = (
         job.arrivals(archived_lines_path(source), LINES_DDL)
-        .join(files, "file_id")
+        .join(open_raw(spark, source).declared_sources, "file_id")
         .withColumn("reason", shape_fault(line, F.col("width")))
         .select(
             "file_id",

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallydock.schema import Table
+from tallydock.session import changed_settings
 from tallydock.sinks.scratch import scratch_path
 from tallydock.sinks.versioned import VersionedTable
 from tallydock.sources.storage import Storage, literal_glob
@@ -81,7 +81,7 @@ class StreamJob:
         settings = {key: self._spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
         settings["spark.sql.shuffle.partitions"] = str(self._pace.state_partitions or partitions)
         # A query copies the session's settings when it starts, so the caller's own can be put back at once.
-        with _starting, _changed_settings(self._spark, settings):
+        with _starting, changed_settings(self._spark, settings):
             query = timed.option("checkpointLocation", f"{self.target}/checkpoint").start()
         try:
             query.awaitTermination()
@@ -105,18 +105,3 @@ class StreamJob:
 
         self.run(changes.writeStream.outputMode(output_mode).foreachBatch(merge_batch))
         return table.read()
-
-
-@contextmanager
-def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
