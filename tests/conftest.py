@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallydock.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import samples
+from tests.support import write_archive, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -14,8 +15,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.host": "127.0.0.1",
             "spark.driver.memory": "6g",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -35,3 +38,27 @@ def data_dir():
 def tiny_dir():
     """The smallest sample warehouse, for jobs that write a lot."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A made-up warehouse and archive, dense with nulls, ties, copies, orphans and damaged lines."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_archive(folder, samples.odd_files())
+    pq.write_table(samples.loose_lines(), folder / "lineitem.parquet")
+    return write_warehouse(folder, **samples.odd_warehouse())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A warehouse and archive without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_archive(folder, {})
+    pq.write_table(samples.loose_lines()[:0], folder / "lineitem.parquet")
+    return write_warehouse(folder)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request):
+    """The sample, the odd and the empty warehouse in turn."""
+    return request.getfixturevalue(request.param)

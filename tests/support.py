@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 import math
+import random
+import zlib
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallydock import schema
+from tallydock.operators.joins import MEASURE_FROM_BYTES
+from tallydock.sinks.staging import Staging
+from tallydock.sources.raw import ENTRIES_DDL, LINES_DDL
 
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
+# Settings under which small inputs take the paths of large ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MEASURE_FROM_BYTES: "0"}
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+
 
 def duck(folder) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every Parquet table of a folder."""
@@ -98,14 +110,57 @@ def text_of(path: Path) -> str:
     return path.read_bytes().decode()
 
 
+def visible_files(root: Path) -> dict[str, str]:
+    """The content of every file below `root` but outside the jobs' own directories, by relative path."""
+    files = {path.relative_to(root).as_posix(): path for path in root.rglob("*") if path.is_file()}
+    return {name: text_of(path) for name, path in files.items() if not name.startswith(("_quarantine/", "_replaced/"))}
+
+
+def write_archive(folder: Path, files: dict[str, list[str]]) -> str:
+    """An archive of the given lines per `folder/file_name`. Files count as modified in the order given."""
+    folder.mkdir(parents=True, exist_ok=True)
+    entries, lines = [], []
+    for hour, (path, texts) in enumerate(files.items()):
+        file_id = zlib.crc32(path.encode())
+        parent, _, name = path.rstrip("/").rpartition("/")
+        entries.append((file_id, parent, name, path.endswith("/"), datetime(2020, 1, 1) + timedelta(hours=hour)))
+        lines += [(file_id, 3 * number - 5, text) for number, text in enumerate(texts)]
+    random.Random(0).shuffle(lines)
+    for name, records, ddl in (("raw_files", entries, ENTRIES_DDL), ("raw_lines", lines, LINES_DDL)):
+        struct = StructType.fromDDL(ddl)
+        table = pa.Table.from_pylist([dict(zip(struct.names, record)) for record in records], to_arrow_schema(struct))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def plan_of(frame) -> str:
+    """The physical plan; after an action on the frame, the one that was finally run."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def name_of(job) -> str:
+    return job.__name__
+
+
+def csv_line(fields) -> str:
+    """Fields joined by commas, quoted only if they hold a comma or a quote."""
+    return ",".join('"' + field.replace('"', '""') + '"' if set(field) & set(',"') else field for field in fields)
+
+
+def file_times(root: Path) -> dict[str, int]:
+    """When each file below `root` was written, by relative path."""
+    return {path.relative_to(root).as_posix(): path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
+
+
 @contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change SQL settings for the duration of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
+def stopping_before(prefix: str):
+    """Interrupt the block when it is about to publish an output whose name begins with `prefix`."""
+    publish = Staging.publish
+
+    def publish_or_stop(staging, staged, name, **options):
+        if name.startswith(prefix):
+            raise KeyboardInterrupt
+        publish(staging, staged, name, **options)
+
+    with patch.object(Staging, "publish", publish_or_stop), pytest.raises(KeyboardInterrupt):
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

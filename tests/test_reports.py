@@ -1,22 +1,178 @@
-"""The standard reports against their SQL statements."""
+"""The standard reports against their SQL statements, and the cases that random data rarely holds."""
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+from fractions import Fraction
+
 import pytest
 
-from tallydock.reports import REPORTS
+from tallydock.reports import REPORTS, customers, fulfilment, markets, revenue, sourcing
+from tallydock.session import changed_settings
 from tallydock.statements import sql_of
-from tests.support import assert_matches_sql, write_warehouse
+from tests.support import AS_IF_LARGE, assert_matches_sql, name_of, plan_of, rows, write_warehouse
+
+each_report = pytest.mark.parametrize("report", REPORTS.values(), ids=name_of)
+
+HOME = {
+    "region": [{"r_regionkey": 0, "r_name": "ARVENIA"}],
+    "nation": [{"n_nationkey": 0, "n_name": "VELMARA", "n_regionkey": 0}],
+}
+LATE = {"l_commitdate": "1996-01-01", "l_receiptdate": "1996-01-02"}
 
-each_report = pytest.mark.parametrize("report", REPORTS.values(), ids=lambda report: report.__name__)
+# Per report: other parameters, and the replacements that put the same values into its SQL statement.
+VARIATIONS = {
+    1: ({"days": 1000}, {"1998-09-02": "1996-03-06"}),
+    2: ({"size": 9, "material": "N", "limit": 2}, {"= 5": "= 9", "'ZINC'": "'N'", "LIMIT 100": "LIMIT 2"}),
+    3: ({"day": date(1997, 6, 1), "limit": 3}, {"1996-03-15": "1997-06-01", "LIMIT 10": "LIMIT 3"}),
+    4: ({"start": date(1994, 7, 1)}, {"1996": "1994"}),
+    5: ({"start": date(1997, 1, 1)}, {"1996": "1997"}),
+    6: ({"discount": Decimal("0.03"), "quantity": 40}, {"0.06": "0.03", "< 24": "< 40"}),
+    7: ({"nations": ("QUORRIN", "VELMARA"), "years": (1993, 1994)}, {"1995, 1996": "1993, 1994"}),
+    8: ({"nation": "QUORRIN", "years": (1997, 1998)}, {"VELMARA": "QUORRIN", "1995, 1996": "1997, 1998"}),
+    9: ({"name_part": "ed "}, {"amber": "ed "}),
+    10: ({"start": date(1993, 10, 1), "limit": 5}, {"1996": "1993", "LIMIT 20": "LIMIT 5"}),
+    11: ({"fraction": Fraction(3, 200)}, {"* (SELECT count(*) FROM wh_supplier) >": "* 200 > 3 *"}),
+    12: ({"modes": ("AIR",), "start": date(1997, 1, 1)}, {"'MAIL', 'SHIP'": "'AIR'", "1996": "1997"}),
+    13: ({"words": ("e", "e")}, {"%special%requests%": "%e%e%"}),
+    14: ({"start": date(1993, 9, 1)}, {"1996": "1993"}),
+    15: ({"start": date(1994, 1, 1)}, {"1996": "1994"}),
+    16: ({"excluded_brand": "BR-11", "sizes": (5, 7)}, {"BR-13": "BR-11", "3, 5, 9, 14, 19, 23, 36, 45": "5, 7"}),
+    17: ({"brand": "BR-11", "container": "SM BOX"}, {"BR-12": "BR-11", "MED BOX": "SM BOX"}),
+    18: ({"quantity": 150, "limit": 40}, {"> 300": "> 150", "LIMIT 100": "LIMIT 40"}),
+    19: ({"quantities": (5, 30, 20)}, {"1, 5)": "5, 5)", "10, 10)": "30, 10)"}),
+    20: ({"name_start": "a", "nation": "QUORRIN"}, {"'amber'": "'a'", "VELMARA": "QUORRIN"}),
+    21: ({"nation": "QUORRIN", "limit": 4}, {"VELMARA": "QUORRIN", "LIMIT 100": "LIMIT 4"}),
+    22: ({"codes": ("10", "12")}, {"'11', '13', '17', '18', '23', '29'": "'12'"}),
+}
 
 
 @each_report
-def test_report_matches_its_sql(spark, data_dir, report):
-    assert assert_matches_sql(report(spark, data_dir), sql_of(report), data_dir, ordered=True)
+def test_report_matches_its_sql(spark, any_dir, empty_dir, report):
+    found = assert_matches_sql(report(spark, any_dir), sql_of(report), any_dir, ordered=True)
+    assert any_dir == empty_dir or any(value is not None for row in found for value in row)
 
 
 @each_report
-def test_report_on_empty_tables(spark, tmp_path, report):
-    folder = write_warehouse(tmp_path)
-    assert_matches_sql(report(spark, folder), sql_of(report), folder)
+def test_report_is_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, report):
+    with changed_settings(spark, AS_IF_LARGE):
+        result = report(spark, odd_dir)
+        assert_matches_sql(result, sql_of(report), odd_dir, ordered=True)
+    assert not any(step in plan_of(result) for step in ("Cartesian", "NestedLoop", "Python"))
+
+
+@pytest.mark.parametrize("number", REPORTS)
+def test_report_follows_its_parameters(spark, data_dir, number):
+    parameters, replacements = VARIATIONS[number]
+    sql = sql_of(REPORTS[number])
+    for old, new in replacements.items():
+        assert old in sql
+        sql = sql.replace(old, new)
+    assert assert_matches_sql(REPORTS[number](spark, data_dir, **parameters), sql, data_dir, ordered=True)
+
+
+def test_filters_and_column_choice_reach_the_scan(spark, data_dir):
+    plan = plan_of(revenue.revenue_change(spark, data_dir))
+    for pushed in ("LessThan(l_shipdate,1997-01-01)", "GreaterThanOrEqual(l_discount,0.05)", "LessThan(l_quantity,24"):
+        assert pushed in plan
+    assert "l_comment" not in plan
+
+
+def test_one_product_may_fill_the_whole_list_of_cheapest_offers(spark, tmp_path):
+    folder = write_warehouse(
+        tmp_path,
+        **HOME,
+        part=[{"p_partkey": 1, "p_size": 5, "p_type": "ZINC"}],
+        supplier=[{"s_suppkey": key, "s_nationkey": 0, "s_acctbal": key} for key in (1, 2, 3)],
+        partsupp=[
+            {"ps_partkey": 1, "ps_suppkey": supplier, "ps_supplycost": cost}
+            for supplier, cost in [(3, 9), (2, 1), (2, 1), *[(1, 1)] * 500]
+        ],
+    )
+    result = sourcing.minimum_cost_supplier(spark, folder)
+    assert [row.s_acctbal for row in result.collect()] == [2, 2] + [1] * 98
+    assert "row_number(), 100, Partial" in plan_of(result)
+
+
+@pytest.mark.parametrize(
+    ("revenues", "winners"), [({1: 5, 2: 5, 9: 4}, [1, 2]), ({1: 5, 9: 6}, []), ({1: -2, 2: None}, [1])]
+)
+def test_top_supplier_keeps_ties_and_counts_unknown_rivals(spark, tmp_path, revenues, winners):
+    sale = {"l_shipdate": "1996-02-01", "l_discount": 0}
+    folder = write_warehouse(
+        tmp_path,
+        supplier=[{"s_suppkey": 1}, {"s_suppkey": 2}],
+        lineitem=[{"l_suppkey": key, "l_extendedprice": price, **sale} for key, price in revenues.items()],
+    )
+    assert [row.s_suppkey for row in sourcing.top_supplier(spark, folder).collect()] == winners
+    assert spark.catalog.listTables() == []
+
+
+def test_a_quantity_of_exactly_a_fifth_of_the_mean_is_not_small(spark, tmp_path):
+    quantities = {1: (1, 7, 7, None), 2: (0.99, 7, 7)}
+    folder = write_warehouse(
+        tmp_path,
+        part=[{"p_partkey": key, "p_brand": "BR-12", "p_container": "MED BOX"} for key in quantities],
+        lineitem=[
+            {"l_partkey": key, "l_quantity": quantity, "l_extendedprice": 7 * key}
+            for key, sold in quantities.items()
+            for quantity in sold
+        ],
+    )
+    assert rows(revenue.small_quantity_revenue(spark, folder)) == [(2.0,)]
+
+
+def test_a_share_of_zero_revenue_is_null(spark, tmp_path):
+    sale = {"l_partkey": 1, "l_shipdate": "1996-09-01", "l_discount": 0}
+    folder = write_warehouse(
+        tmp_path,
+        part=[{"p_partkey": 1, "p_type": "PROMO"}],
+        lineitem=[{"l_extendedprice": price, **sale} for price in (5, -5)],
+    )
+    assert rows(revenue.promotion_effect(spark, folder)) == [(None,)]
+
+
+def test_copies_of_an_offer_weigh_on_profit_without_being_paired_with_its_lines(spark, tmp_path):
+    n_copies = 40_000
+    line = {"l_orderkey": 1, "l_partkey": 1, "l_suppkey": 1, "l_quantity": 1, "l_extendedprice": 3, "l_discount": 0}
+    folder = write_warehouse(
+        tmp_path,
+        **HOME,
+        part=[{"p_partkey": 1, "p_name": "amber"}],
+        supplier=[{"s_suppkey": 1, "s_nationkey": 0}],
+        partsupp=[{"ps_partkey": 1, "ps_suppkey": 1, "ps_supplycost": 1}] * n_copies,
+        orders=[{"o_orderkey": 1}],
+        lineitem=[line] * n_copies,
+    )
+    assert rows(markets.product_profit(spark, folder)) == [("VELMARA", None, 2 * n_copies**2)]
+
+
+def test_only_a_sole_late_supplier_of_a_shared_order_keeps_it_waiting(spark, tmp_path):
+    lines_by_order = {
+        1: [(1, LATE), (1, LATE), (9, {})],
+        2: [(1, LATE), (9, LATE)],
+        3: [(1, LATE), (1, {})],
+        4: [(1, {}), (9, LATE)],
+    }
+    folder = write_warehouse(
+        tmp_path,
+        **HOME,
+        supplier=[{"s_suppkey": 1, "s_nationkey": 0, "s_name": "slow"}],
+        orders=[{"o_orderkey": key, "o_orderstatus": "F"} for key in lines_by_order],
+        lineitem=[
+            {"l_orderkey": order, "l_suppkey": supplier, **dates}
+            for order, lines in lines_by_order.items()
+            for supplier, dates in lines
+        ],
+    )
+    assert rows(fulfilment.suppliers_kept_waiting(spark, folder)) == [("slow", 2)]
+
+
+def test_words_to_look_for_are_text_and_not_patterns(spark, tmp_path):
+    folder = write_warehouse(
+        tmp_path,
+        customer=[{"c_custkey": 1}],
+        orders=[{"o_custkey": 1, "o_comment": comment} for comment in ("5% off_", "five off", "_ then %")],
+    )
+    assert rows(customers.customer_distribution(spark, folder, words=("%", "_"))) == [(2, 1)]
