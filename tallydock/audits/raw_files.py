@@ -160,8 +160,9 @@ def audit_repeated_keys(spark: SparkSession, source: RawSource) -> DataFrame:
         .agg(F.count("*").alias("n_lines"))
         .where(F.col("n_lines") > 1)
     )
+    same_key = {"table_name": "repeated_table", "key_text": "repeated_key"}
     return (
-        join_selected(keyed, materialize(repeated), table_name="repeated_table", key_text="repeated_key")
+        join_selected(keyed, repeated, condense=lambda lines: lines.distinct(), **same_key)
         .groupBy("table_name", "key_text", "n_lines")
         .agg(F.count_distinct("line_text").alias("n_versions"), F.count_distinct("folder").alias("n_folders"))
     )

@@ -10,7 +10,7 @@ In all functions, `keys` maps the key columns of the table to those of the selec
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +29,18 @@ _MAX_BLOCKS = 250_000
 MAX_FILTER_KEYS = 128_000_000
 
 
-def join_selected(table: DataFrame, selected: DataFrame, **keys: str) -> DataFrame:
-    """The inner join of a large `table` with `selected` rows that few of its rows match."""
-    if _worth_measuring(table, selected):
-        selected = materialize(selected)
-        if not _fits_broadcast(selected):
-            table = _bloom_filtered(table, selected, keys)
+def join_selected(
+    table: DataFrame, selected: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None, **keys: str
+) -> DataFrame:
+    """The inner join of a large `table` with `selected` rows that few of its rows match.
+
+    `condense` folds copies of a row in a way that leaves the caller's result as it is. It is applied only if the table
+    has to be shuffled. Copies compress so well that Spark, which judges skew by bytes, may miss a partition of them.
+    """
+    selected, is_small = _measured(selected, table)
+    if not is_small:
+        table = _bloom_filtered(table, selected, keys)
+        table = condense(table) if condense else table
     return table.join(selected, _equal(keys))
 
 
@@ -43,11 +49,10 @@ def narrow(table: DataFrame, selected: DataFrame, **keys: str) -> tuple[DataFram
 
     The table is not shuffled. It keeps every row that has a partner and loses most of the others.
     """
-    if _worth_measuring(table, selected):
-        selected = materialize(selected)
-        if not _fits_broadcast(selected):
-            return _bloom_filtered(table, selected, keys), selected
-    return table.join(selected, _equal(keys), "left_semi") if _fits_broadcast(selected) else table, selected
+    selected, is_small = _measured(selected, table)
+    if is_small:
+        return table.join(selected, _equal(keys), "left_semi"), selected
+    return _bloom_filtered(table, selected, keys), selected
 
 
 def join_group_totals(rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -64,9 +69,19 @@ def _equal(keys: Mapping[str, str]) -> list[Column]:
     return [F.col(left) == F.col(right) for left, right in keys.items()]
 
 
-def _worth_measuring(table: DataFrame, selected: DataFrame) -> bool:
-    large = int(table.sparkSession.conf.get(MEASURE_FROM_BYTES, str(_MEASURE_FROM_BYTES_DEFAULT)))
-    return _estimated_bytes(table) >= large and not _fits_broadcast(selected)
+def _measured(selected: DataFrame, table: DataFrame) -> tuple[DataFrame, bool]:
+    """The selection, stored if that is worth it, and whether Spark will broadcast it."""
+    if _fits_broadcast(selected):
+        return selected, True
+    if not _is_large(table):
+        return selected, False
+    stored = materialize(selected)
+    return stored, _fits_broadcast(stored)
+
+
+def _is_large(table: DataFrame) -> bool:
+    threshold = int(table.sparkSession.conf.get(MEASURE_FROM_BYTES, str(_MEASURE_FROM_BYTES_DEFAULT)))
+    return _estimated_bytes(table) >= threshold
 
 
 def _fits_broadcast(frame: DataFrame) -> bool:
@@ -79,10 +94,9 @@ def _estimated_bytes(frame: DataFrame) -> int:
 
 
 def _bloom_filtered(table: DataFrame, stored: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    n_keys = stored.count()
     # Equal values of different types have different hashes.
     same_types = all(table.schema[left].dataType == stored.schema[right].dataType for left, right in keys.items())
-    if n_keys > MAX_FILTER_KEYS or not same_types:
+    if not same_types or not _is_large(table) or (n_keys := stored.count()) > MAX_FILTER_KEYS:
         return table
     n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
 
