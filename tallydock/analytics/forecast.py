@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.dates import QUARTER, in_period
-from tallydock.functions.money import line_revenue
+from tallydock.functions.money import line_revenue, ratio
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 
@@ -19,7 +19,7 @@ def revenue_trend_forecast(
 
     One row per supplier and forecast quarter, with the `slope` per quarter and the `actual` revenue for comparison.
     Quarters without lines count as zero. They add nothing to the sums of the least-squares formula, so the whole fit
-    is one aggregation.
+    is one aggregation, and exact up to its last division.
     """
     first_year, last_year = years
     start = date(first_year, 1, 1)
@@ -44,14 +44,13 @@ def revenue_trend_forecast(
         )
         .where(F.col("total").isNotNull())
     )
-    middle = (n_fitted - 1) / 2
-    spread = sum((number - middle) ** 2 for number in range(n_fitted))
-    slope = F.col("double_moment").cast("double") / (2 * spread)
+    total, moment, n_squared_less_one = F.col("total"), F.col("double_moment"), n_fitted**2 - 1
+    divisor = F.lit(n_fitted * n_squared_less_one)
     forecasts = [
         F.struct(
             F.add_months(F.lit(start), QUARTER * number).alias("quarter_start"),
-            slope.alias("slope"),
-            (F.col("total").cast("double") / n_fitted + slope * (number - middle)).alias("forecast"),
+            ratio(6 * moment, divisor).alias("slope"),
+            ratio(total * n_squared_less_one + moment * (3 * (2 * number - (n_fitted - 1))), divisor).alias("forecast"),
             F.coalesce(f"actual_{number}", F.lit(0)).alias("actual"),
         )
         for number in ahead

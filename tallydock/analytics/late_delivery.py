@@ -15,8 +15,7 @@ from tallydock.schema import LINEITEM
 from tallydock.sinks.scratch import materialize
 from tallydock.sources.warehouse import Warehouse, WarehouseSource, open_warehouse
 
-MEASURES = ("log_promised_days", "supplier_slowness")
-CODES = ("priority", "mode")
+CODES = ("o_orderpriority", "l_shipmode")
 
 # A supplier's record is blended with this many average lines, so that a few lines cannot decide it.
 _PRIOR_LINES = 20
@@ -33,8 +32,9 @@ def late_delivery_model(spark: SparkSession, source: WarehouseSource, *, cutoff:
     """
     lines = materialize(_dated_lines(open_warehouse(spark, source)))
     past, later = lines.where(F.col("o_orderdate") < cutoff), lines.where(F.col("o_orderdate") >= cutoff)
+    log_lead = _log_days("lead_days")
     records = materialize(
-        past.groupBy("l_suppkey").agg(F.sum("log_lead_days").alias("log_lead_sum"), F.count("*").alias("n_lines"))
+        past.groupBy("l_suppkey").agg(F.sum(log_lead).alias("log_lead_sum"), F.count("*").alias("n_lines"))
     )
     log_lead_sum, n_lines = F.col("log_lead_sum"), F.col("n_lines")
     log_lead_total, n_past = records.agg(F.sum(log_lead_sum), F.sum(n_lines)).first()
@@ -47,16 +47,12 @@ def late_delivery_model(spark: SparkSession, source: WarehouseSource, *, cutoff:
         return rows.join(records, "l_suppkey", "left").withColumn("supplier_slowness", in_steps)
 
     # A past line is left out of its own supplier's record, or the record would give its outcome away.
-    chance = _fit_chance(with_slowness(past, log_lead_sum - F.col("log_lead_days"), n_lines - 1), n_past)
+    chance = _fit_chance(with_slowness(past, log_lead_sum - log_lead, n_lines - 1), n_past)
     return with_slowness(later, log_lead_sum, n_lines).select(*LINEITEM.key, "is_late", chance.alias("p_late"))
 
 
 def _dated_lines(warehouse: Warehouse) -> DataFrame:
-    """Every line once whose order, promise and receipt have a date. Codes are read regardless of case and blanks."""
-
-    def log_days_until(column: str) -> Column:
-        return F.log1p(F.greatest(F.datediff(column, "o_orderdate"), F.lit(0)))
-
+    """Every line once whose order, promise and receipt have a date."""
     return (
         distinct_lines(warehouse.lineitem, "l_suppkey", "l_shipmode", "l_commitdate", "l_receiptdate")
         .join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
@@ -66,28 +62,32 @@ def _dated_lines(warehouse: Warehouse) -> DataFrame:
             "l_suppkey",
             "o_orderdate",
             is_late().alias("is_late"),
-            log_days_until("l_commitdate").alias("log_promised_days"),
-            log_days_until("l_receiptdate").alias("log_lead_days"),
-            F.upper(F.trim("o_orderpriority")).alias("priority"),
-            F.upper(F.trim("l_shipmode")).alias("mode"),
+            F.datediff("l_commitdate", "o_orderdate").alias("promised_days"),
+            F.datediff("l_receiptdate", "o_orderdate").alias("lead_days"),
+            *CODES,
         )
     )
 
 
+def _log_days(column: str) -> Column:
+    return F.log1p(F.greatest(column, F.lit(0)))
+
+
 def _fit_chance(past: DataFrame, n_past: int) -> Column:
     """Fit the regression and return it as an expression, so that scoring needs no vectors and no UDF.
 
     Lines with equal features enter as one weighted example. The solver's iterations therefore cost the same however
     many lines there are.
     """
-    examples = materialize(past.groupBy(*MEASURES, *CODES, "is_late").agg(F.count("*").alias("weight")))
+    features = ["promised_days", "supplier_slowness", *CODES]
+    examples = materialize(past.groupBy(*features, "is_late").agg(F.count("*").alias("weight")))
     common_codes = (
         examples.unpivot("weight", list(CODES), "column", "code")
         .groupBy("column", "code")
         .agg(F.sum("weight").alias("weight"))
         .where(F.col("code").isNotNull() & (F.col("weight") >= _COMMON_CODE_SHARE * n_past))
     )
-    terms = [F.col(measure) for measure in MEASURES]
+    terms = [_log_days("promised_days"), F.col("supplier_slowness")]
     terms += [F.col(column).eqNullSafe(code).cast("double") for column, code, _ in sorted(common_codes.collect())]
     model = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-4, tol=1e-5).fit(
         examples.select(

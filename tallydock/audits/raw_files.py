@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydock.functions.delimited import pipe_count, shape_fault, tbl_line_as_csv, tbl_pieces
+from tallydock.functions.delimited import pipe_count, shape_fault, tbl_field, tbl_line_as_csv, tbl_pieces
 from tallydock.functions.fields import matches, parse_field
 from tallydock.operators.joins import join_selected
-from tallydock.schema import DATE, TABLES, Table
+from tallydock.schema import DATE, TABLES
 from tallydock.sinks.scratch import materialize
 from tallydock.sources.raw import RawFolders, RawSource, open_raw
 from tallydock.sources.text_files import CSV, TBL
@@ -147,13 +148,10 @@ def audit_repeated_keys(spark: SparkSession, source: RawSource) -> DataFrame:
     a whole key are ignored. The keys are counted first, so that whole lines are compared only where a key repeats.
     """
     raw = open_raw(spark, source)
-    files = raw.sources.withColumn("table_name", _stem()).where(F.col("table_name").isin(*TABLES))
-    key_text = F.coalesce(*[F.when(F.col("table_name") == name, _key_text(table)) for name, table in TABLES.items()])
-    last_key_field = max(table.columns.index(column) for table in TABLES.values() for column in table.key)
     keyed = (
-        raw.lines.join(files, "file_id")
-        .withColumn("pieces", F.split("line_text", r"\|", last_key_field + 2))
-        .select("table_name", key_text.alias("key_text"), "folder", "line_text")
+        raw.lines.join(raw.declared_sources.withColumn("table_name", _stem()), "file_id")
+        .withColumn("key_text", _key_text())
+        .select("table_name", "key_text", "folder", "line_text")
     )
     repeated = (
         keyed.groupBy(F.col("table_name").alias("repeated_table"), F.col("key_text").alias("repeated_key"))
@@ -168,12 +166,18 @@ def audit_repeated_keys(spark: SparkSession, source: RawSource) -> DataFrame:
     )
 
 
-def _key_text(table: Table) -> Column:
-    """The key fields of `pieces` joined by a pipe; null unless each is filled and ended by a pipe."""
-    positions = [table.columns.index(column) for column in table.key]
-    fields = [F.get("pieces", position) for position in positions]
-    whole = reduce(lambda so_far, field: so_far & (field != ""), fields, F.size("pieces") > max(positions) + 1)
-    return F.when(whole, F.concat_ws("|", *fields))
+def _key_text() -> Column:
+    """The key fields of a line of `table_name`, joined by a pipe; null unless each is filled and ended by a pipe."""
+    tables_by_positions = defaultdict(list)
+    for name, table in TABLES.items():
+        tables_by_positions[tuple(map(table.columns.index, table.key))].append(name)
+
+    def joined(positions: tuple[int, ...]) -> Column:
+        fields = [tbl_field(F.col("line_text"), position) for position in positions]
+        return reduce(lambda so_far, field: F.concat(so_far, F.lit("|"), field), fields)
+
+    table_name = F.col("table_name")
+    return F.coalesce(*[F.when(table_name.isin(names), joined(at)) for at, names in tables_by_positions.items()])
 
 
 def _stem() -> Column:

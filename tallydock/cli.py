@@ -18,16 +18,18 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tallydock.convert import pieces, recipes, strict
+from tallydock.convert import pieces, strict
 from tallydock.convert.folders import ExitCode, convert_folder
+from tallydock.convert.recipes import RECIPES
 from tallydock.export import csv_tables, database, tbl_files
 from tallydock.jobs import JOBS, RAW_JOBS
 from tallydock.load.warehouse import control_totals, load_warehouse
-from tallydock.plans import from_files, suite
+from tallydock.plans import buckets, from_files, suite
 from tallydock.plans.parameters import ParameterError, bind_parameters
 from tallydock.reports import REPORTS
 from tallydock.schema import TABLES
 from tallydock.session import build_session
+from tallydock.sinks.scratch import materialize
 from tallydock.sources.raw import scan_folders
 from tallydock.sources.text_files import CSV, TBL
 from tallydock.sources.warehouse import open_warehouse
@@ -56,20 +58,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def convert(folder: str, overwrite: bool, recipe: str, recursive: bool, target: str | None) -> ExitCode:
     """Convert each NAME.tbl of a folder to one headerless NAME.csv."""
-    chosen = recipes.RECIPES[recipe]
-    return convert_folder(build_session(), folder, overwrite, recipe=chosen, recursive=recursive, target=target)
+    spark = build_session()
+    return convert_folder(spark, folder, overwrite, recipe=RECIPES[recipe], recursive=recursive, target=target)
 
 
 def convert_strictly(folder: str, target: str, overwrite: bool) -> ExitCode:
     """Convert only those files below a folder in which every line is well formed."""
-    verdicts = strict.convert_all_or_nothing(build_session(), folder, target, overwrite=overwrite).cache()
+    spark = build_session(sized_for=folder)
+    verdicts = materialize(strict.convert_all_or_nothing(spark, folder, target, overwrite=overwrite))
     _show(verdicts)
     return ExitCode.of(verdicts.count(), verdicts.where(verdicts.status == strict.COMMITTED).count())
 
 
 def split(folder: str, recipe: str) -> ExitCode:
     """Convert each NAME.tbl below a folder to a directory NAME_out of CSV pieces."""
-    return pieces.convert_to_pieces(build_session(), folder, recipe=recipes.RECIPES[recipe]).exit_code
+    return pieces.convert_to_pieces(build_session(), folder, recipe=RECIPES[recipe]).exit_code
 
 
 def merge(folder: str) -> ExitCode:
@@ -79,7 +82,7 @@ def merge(folder: str) -> ExitCode:
 
 def load(folder: str, target: str, suffix: str) -> ExitCode:
     """Load the files below a folder into typed tables, and show their control totals."""
-    spark = build_session()
+    spark = build_session(sized_for=folder)
     tables = load_warehouse(spark, folder, target, suffix=suffix)
     _show(control_totals(spark, tables).orderBy("folder", "table_name", "column_name"))
     return ExitCode.of(sum(table.n_offered for table in tables), sum(table.n_added for table in tables))
@@ -87,20 +90,26 @@ def load(folder: str, target: str, suffix: str) -> ExitCode:
 
 def chain(name: str, folder: str, target: str) -> None:
     """Go from raw files to a stored report in one restartable run."""
-    _show(CHAINS[name](build_session(), folder, target))
+    _show(CHAINS[name](build_session(sized_for=folder), folder, target))
+
+
+def bucket(warehouse: str, target: str, n_buckets: int) -> None:
+    """Copy a warehouse with orders and lines bucketed alike, for `report --bucketed`."""
+    buckets.bucket_by_order(build_session(sized_for=warehouse), warehouse, target, n_buckets)
 
 
-def report(warehouse: str, target: str, only: list[int], parameters: dict[str, Any], overwrite: bool) -> None:
+def report(warehouse: str, target: str, only: list[int], parameters: dict, bucketed: bool, overwrite: bool) -> None:
     """Run the standard reports and store each result. A restart skips those that are finished."""
     by_report = {int(number): values for number, values in parameters.items()}
     suite.bind_all(only, by_report)
-    spark = build_session()
-    _show(suite.report_suite_run(spark, warehouse, reports=only, parameters=by_report, target=target, overwrite=overwrite))
+    spark = build_session(sized_for=warehouse)
+    source = buckets.open_bucketed(spark, warehouse) if bucketed else warehouse
+    _show(suite.report_suite_run(spark, source, reports=only, parameters=by_report, target=target, overwrite=overwrite))
 
 
 def export(warehouse: str, target: str, suffix: str, loadable_only: bool, overwrite: bool) -> None:
     """Write the typed tables as headerless CSV or as .tbl files."""
-    spark = build_session()
+    spark = build_session(sized_for=warehouse)
     tables = open_warehouse(spark, warehouse)
     if loadable_only:
         tables = database.loadable(tables)
@@ -127,7 +136,7 @@ def run(job: str, source: str, parameters: dict[str, Any], live: bool, output: s
     bound = bind_parameters(JOBS[job], parameters)
     if live and job not in RAW_JOBS:
         raise ParameterError(f"--live is for these jobs only: {', '.join(RAW_JOBS)}")
-    spark = build_session()
+    spark = build_session(sized_for=source)
     result = JOBS[job](spark, scan_folders(spark, source) if live else source, **bound)
     if output:
         result.write.parquet(output)
@@ -168,12 +177,12 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add(convert, overwrite=True)
     sub.add_argument("folder", nargs="?", default=".")
-    sub.add_argument("--recipe", choices=recipes.RECIPES, default="checked", help="how a line becomes a CSV line")
+    sub.add_argument("--recipe", choices=RECIPES, default="checked", help="how a line becomes a CSV line")
     sub.add_argument("--recursive", action="store_true", help="convert the subfolders too")
     sub.add_argument("--target", help="write here instead of beside the sources")
 
     add(convert_strictly, "folder", "target", overwrite=True)
-    add(split, "folder").add_argument("--recipe", choices=recipes.RECIPES, default="padded")
+    add(split, "folder").add_argument("--recipe", choices=RECIPES, default="padded")
     add(merge, "folder")
     add(load, "folder", "target").add_argument("--suffix", choices=(TBL, CSV), default=TBL, help="the files to load")
 
@@ -182,7 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder")
     sub.add_argument("target")
 
+    add(bucket, "warehouse", "target").add_argument("n_buckets", type=int)
+
     sub = add(report, "warehouse", "target", overwrite=True)
+    sub.add_argument("--bucketed", action="store_true", help="the warehouse was written by the bucket command")
     sub.add_argument("--only", type=int, nargs="+", default=list(REPORTS), metavar="NUMBER", help="the reports to run")
     sub.add_argument("--parameters", type=_json_object, default={}, help='by report, as in {"1": {"days": 60}}')
 

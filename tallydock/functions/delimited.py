@@ -51,6 +51,13 @@ def tbl_pieces(line: Column) -> Column:
     return F.split(line, r"\|")
 
 
+def tbl_field(line: Column, position: int) -> Column:
+    """One field, counted from 0, without splitting the rest of the line; null if it is empty or no pipe ends it."""
+    head = F.substring_index(line, "|", position + 1)
+    field = F.substring_index(head, "|", -1)
+    return F.when((head != line) & (field != ""), field)
+
+
 def tbl_line_as_csv(line: Column, width: Column) -> Column:
     """The first `width` fields of a `.tbl` line as a CSV line. Only fields with a comma or quote are quoted."""
     fields = F.call_function("substring_index", line, F.lit("|"), width)
@@ -73,7 +80,7 @@ def csv_pieces(line: Column) -> Column:
 
 def csv_record(fields: Sequence[Field]) -> Column:
     """A typed row as CSV. Null is an empty field and the empty text a quoted one, so that both survive."""
-    return F.concat_ws(",", *[F.coalesce(_csv_value(field), F.lit("")) for field in fields])
+    return F.array_join(F.array(*map(_csv_value, fields)), ",", "")
 
 
 def _csv_value(field: Field) -> Column:
@@ -86,7 +93,7 @@ def _csv_value(field: Field) -> Column:
 
 def tbl_record(fields: Sequence[Field]) -> Column:
     """A typed row as a `.tbl` line, with null as an empty field."""
-    return F.concat_ws("|", *[F.coalesce(F.col(field.name).cast("string"), F.lit("")) for field in fields], F.lit(""))
+    return F.array_join(F.array(*[F.col(field.name).cast("string") for field in fields], F.lit("")), "|", "")
 
 
 def fits_tbl(fields: Sequence[Field]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,39 +29,40 @@ def quarantined_lines(tables: Iterable[LoadedTable]) -> DataFrame:
     return reduce(DataFrame.union, [table.rejected() for table in tables])
 
 
-def control_totals(spark: SparkSession, tables: Iterable[LoadedTable]) -> DataFrame:
+def control_totals(spark: SparkSession, tables: Sequence[LoadedTable]) -> DataFrame:
     """Per loaded file and column: rows loaded, lines rejected, and a sum that the sender can compute as well.
 
     All figures come from the stored tables. Dates count as days since 1970 and texts by their length.
     """
-    tallies = [tally for table in tables for tally in _tallies(spark, table)]
+    file = ["folder", "table_name"]
+    loaded = {(entry.folder, each.table) for each in tables for entry in each.files().values()}
+    columns = inline_frame(
+        spark,
+        [(folder, table.name, column) for folder, table in loaded for column in table.columns],
+        "folder string, table_name string, column_name string",
+    )
+    rejected = (
+        quarantined_lines(tables)
+        .groupBy("folder", F.substring_index("file_name", ".", 1).alias("table_name"))
+        .agg(F.count("*").alias("n_rejected"))
+    )
     return (
-        reduce(DataFrame.union, tallies)
-        .select("folder", "table_name", "n_loaded", "n_rejected", F.explode("totals").alias("column_name", "total"))
-        .groupBy("folder", "table_name", "column_name")
-        .agg(
-            F.sum("n_loaded").alias("n_loaded"),
-            F.sum("n_rejected").alias("n_rejected"),
-            F.sum("total").alias("control_total"),
-        )
+        columns.join(reduce(DataFrame.union, map(_column_sums, tables)), [*file, "column_name"], "left")
+        .join(rejected, file, "left")
+        .select(*columns.columns, "n_loaded", "n_rejected", "control_total")
+        .fillna(0)
     )
 
 
-def _tallies(spark: SparkSession, loaded: LoadedTable) -> list[DataFrame]:
-    """What the accepted rows, the rejected lines and the mere presence of a file add to the control totals."""
+def _column_sums(loaded: LoadedTable) -> DataFrame:
     table = loaded.table
-    name, columns = F.lit(table.name).alias("table_name"), F.lit(table.columns)
     sums = F.array(*[F.sum(_control_value(field)).cast(total_type(2)) for field in table.fields])
-    zeros = F.map_from_arrays(columns, F.array_repeat(F.lit(0).cast(total_type(2)), len(table.fields)))
-    accepted = loaded.rows().groupBy("folder").agg(
-        name,
-        F.count("*").alias("n_loaded"),
-        F.lit(0).alias("n_rejected"),
-        F.map_from_arrays(columns, sums).alias("totals"),
+    return (
+        loaded.rows()
+        .groupBy("folder", F.lit(table.name).alias("table_name"))
+        .agg(F.count("*").alias("n_loaded"), F.map_from_arrays(F.lit(table.columns), sums).alias("totals"))
+        .select("folder", "table_name", "n_loaded", F.explode("totals").alias("column_name", "control_total"))
     )
-    rejected = loaded.rejected().groupBy("folder").agg(name, F.lit(0), F.count("*"), zeros)
-    files = inline_frame(spark, [(file.folder,) for file in loaded.files().values()], "folder string")
-    return [accepted, rejected, files.select("folder", name, F.lit(0), F.lit(0), zeros)]
 
 
 def _control_value(field: Field) -> Column:

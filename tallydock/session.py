@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tallydock.sources.storage import Storage
+
 SQL_SETTINGS = {
     # A hash join saves sorting the order lines. Spark picks it only after measuring every partition of the other side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
@@ -21,14 +23,28 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A job shuffles a few columns of its input, so this gives partitions that fit a task. Spark merges those too small.
+INPUT_BYTES_PER_PARTITION = 512 << 20
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, *, sized_for: str | None = None
+) -> SparkSession:
+    """Start or reuse a session. `sized_for` names the input folder, whose size sets the number of shuffle partitions.
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `SQL_SETTINGS` apply only where neither the cluster nor `settings` chose a value."""
+    That number and `SQL_SETTINGS` apply only where neither the cluster nor `settings` chose a value.
+    """
     builder = SparkSession.builder.appName("tallydock").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in SQL_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if sized_for and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        storage = Storage(spark, sized_for)
+        n_bytes = storage.total_size(sized_for) if storage.exists(sized_for) else 0
+        n_cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(n_cores, n_bytes // INPUT_BYTES_PER_PARTITION))
     return spark
 
 

@@ -17,6 +17,9 @@ CSV = ".csv"
 # A listing of this many files takes some tens of megabytes. Longer ones are joined by a shuffle.
 MAX_BROADCAST_FILES = 100_000
 
+# So does an index of this many blocks, which at the usual block size covers 128 TB.
+_MAX_BROADCAST_BLOCKS = 1_000_000
+
 
 def list_files(
     spark: SparkSession, root: str, suffix: str | tuple[str, ...] = TBL, *, recursive: bool = True
@@ -92,5 +95,8 @@ def read_numbered_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFram
     The lines are stored before they are numbered: a second scan could cut other blocks if executors came or went.
     """
     lines = materialize(read_lines(spark, files).drop("width"))
-    numbered = lines.join(materialize(index_blocks(lines)), ["file_no", "block"])
+    blocks = materialize(index_blocks(lines))
+    if blocks.count() <= _MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    numbered = lines.join(blocks, ["file_no", "block"])
     return numbered.select("folder", "file_name", (F.col("position") + F.col("shift")).alias("row_no"), "line_text")

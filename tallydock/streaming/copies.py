@@ -1,0 +1,22 @@
+"""Dropping rows that a stream has delivered before."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a stream once, however far apart its copies arrive. Rows with the same `key` must be copies.
+
+    In a stream, `dropDuplicates` combines nothing before its shuffle, so a flood of copies would all go to one task.
+    Each task therefore thins out its own rows first.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates(list(key))

@@ -12,6 +12,7 @@ from tallydock.operators import order_lines
 from tallydock.operators.merges import add_up
 from tallydock.schema import LINEITEM, ORDERS
 from tallydock.sources.warehouse import open_warehouse
+from tallydock.streaming.copies import first_arrivals
 from tallydock.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
@@ -39,11 +40,10 @@ def stream_monthly_promotion(
     """
     job = StreamJob(spark, target, pace)
     products = open_warehouse(spark, source).part
-    first_arrivals = (
+    shipped = (
         job.arriving_rows(source, LINEITEM)
         .where(F.col("l_shipdate").isNotNull())
         .select(*LINEITEM.key, "l_partkey", "l_shipdate", "l_extendedprice", "l_discount")
-        .dropDuplicates(list(LINEITEM.key))
     )
 
     def merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_monthly_promotion(
         return add_up(stored, sales, ["ship_month"]).withColumn("promo_percent", 100 * promo_share)
 
     ddl = "ship_month date, n_lines long, revenue decimal(38,4), promo_revenue decimal(38,4), promo_percent double"
-    return job.maintain(first_arrivals, "append", ddl, merge).drop("promo_revenue")
+    return job.maintain(first_arrivals(shipped, LINEITEM.key), "append", ddl, merge).drop("promo_revenue")
 
 
 def stream_late_order_priority(
@@ -69,14 +69,14 @@ def stream_late_order_priority(
     delayed order is matched exactly once and a huge order holds one row of state.
     """
     job = StreamJob(spark, target, pace)
-    delayed_keys = job.arriving_rows(source, LINEITEM).where(is_late()).select("l_orderkey").dropDuplicates()
+    late_lines = job.arriving_rows(source, LINEITEM).where(is_late()).select("l_orderkey")
     orders = (
         job.arriving_rows(source, ORDERS)
         .where(F.col("o_orderdate").isNotNull())
         .select("o_orderkey", quarter_start("o_orderdate").alias("quarter_start"), "o_orderpriority")
     )
     keys = ["quarter_start", "o_orderpriority"]
-    delayed = orders.join(delayed_keys, F.col("o_orderkey") == F.col("l_orderkey"))
+    delayed = orders.join(first_arrivals(late_lines, ["l_orderkey"]), F.col("o_orderkey") == F.col("l_orderkey"))
     return job.maintain(
         delayed.select(*keys, F.lit(1).alias("order_count")),
         "append",
@@ -95,9 +95,7 @@ def stream_large_orders(
     """
     job = StreamJob(spark, target, pace)
     changed_orders = (
-        job.arriving_rows(source, LINEITEM)
-        .select(*LINEITEM.key, "l_quantity")
-        .dropDuplicates(list(LINEITEM.key))
+        first_arrivals(job.arriving_rows(source, LINEITEM).select(*LINEITEM.key, "l_quantity"), LINEITEM.key)
         .groupBy("l_orderkey")
         .agg(F.sum("l_quantity").alias("sum_qty"), F.count("*").alias("n_lines"))
     )

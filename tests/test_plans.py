@@ -9,6 +9,7 @@ import pytest
 
 from tallydock import schema
 from tallydock.plans import from_files
+from tallydock.plans.buckets import bucket_by_order
 from tallydock.plans.layout import arrange_by_quarter
 from tallydock.plans.parameters import ParameterError
 from tallydock.plans.suite import report_suite_run, result_name
@@ -19,11 +20,13 @@ from tallydock.reports import REPORTS, markets
 from tallydock.session import changed_settings
 from tallydock.statements import sql_of
 from tests.support import (
+    AS_IF_LARGE,
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
     duck,
     file_times,
+    plan_of,
     rows,
     stopping_before,
     text_of,
@@ -161,3 +164,17 @@ def test_an_arranged_warehouse_has_one_quarter_per_file_and_gives_the_same_repor
         days = pq.ParquetFile(file).read(["l_shipdate"])[0].to_pylist()
         assert len({day and (day.year, (day.month - 1) // 3) for day in days}) == 1
     assert_matches_sql(markets.volume_shipping(spark, str(tmp_path)), sql_of(markets.volume_shipping), odd_dir)
+
+
+def test_bucketed_lines_are_not_shuffled_by_order(spark, data_dir, tmp_path):
+    warehouse = bucket_by_order(spark, data_dir, str(tmp_path / "it's bucketed"), n_buckets=16)
+    with changed_settings(spark, AS_IF_LARGE):
+        for report in (REPORTS[number] for number in (3, 4, 5, 10, 21)):
+            result = report(spark, warehouse)
+            assert_matches_sql(result, sql_of(report), data_dir, ordered=True)
+            assert "hashpartitioning(l_orderkey" not in plan_of(result)
+
+
+def test_a_huge_order_is_not_put_into_one_bucket(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="one order holds"):
+        bucket_by_order(spark, odd_dir, str(tmp_path), n_buckets=16)
