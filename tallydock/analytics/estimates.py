@@ -93,7 +93,7 @@ def approx_delay_quantiles(
     keys = ["l_shipmode", "o_orderpriority"]
     group = Window.partitionBy(*keys)
     histogram = (
-        warehouse.lineitem.select("l_orderkey", "l_shipmode", F.datediff("l_receiptdate", "l_commitdate").alias("delay"))
+        warehouse.lineitem.withColumn("delay", F.datediff("l_receiptdate", "l_commitdate"))
         .where(F.col("delay").isNotNull())
         .join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy(*keys, "delay")
@@ -101,8 +101,8 @@ def approx_delay_quantiles(
         .withColumns({"reached": F.sum("n").over(group.orderBy("delay")), "total": F.sum("n").over(group)})
     )
     quantiles = [
-        F.min(F.when(F.col("reached") * 100 >= F.col("total") * percentile, F.col("delay"))).alias(f"delay_p{percentile}")
-        for percentile in percentiles
+        F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col("delay"))).alias(f"delay_p{percent}")
+        for percent in percentiles
     ]
     return histogram.groupBy(*keys).agg(F.sum("n").alias("n_lines"), *quantiles)
 

@@ -1,12 +1,20 @@
 WITH cells AS (
-    SELECT 'region' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_region) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'nation', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_nation) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'part', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_part) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'supplier', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_supplier) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'partsupp', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_partsupp) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'customer', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_customer) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'orders', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_orders) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'lineitem', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_lineitem) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'region' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_region)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'nation', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_nation)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'part', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_part)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'supplier', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_supplier)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'partsupp', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_partsupp)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'customer', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_customer)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'orders', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_orders)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'lineitem', * FROM (SELECT COLUMNS(*)::VARCHAR FROM wh_lineitem)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), declared (width, names) AS (
     VALUES (1, ['o_orderstatus', 'l_returnflag', 'l_linestatus']),
            (10, ['p_brand', 'p_container', 'c_mktsegment', 'l_shipmode']),

@@ -4,7 +4,8 @@ WITH lines AS (
     JOIN raw_files USING (file_id)
     WHERE NOT is_dir AND ends_with(file_name, '.tbl')
 ), widths AS (
-    SELECT file_id, arg_min(n_pipes, line_seq) AS first_line_width, first(n_pipes ORDER BY n DESC, n_pipes) AS usual_width
+    SELECT file_id, arg_min(n_pipes, line_seq) AS first_line_width,
+           first(n_pipes ORDER BY n DESC, n_pipes) AS usual_width
     FROM (SELECT *, count(*) OVER (PARTITION BY file_id, n_pipes) AS n FROM lines)
     GROUP BY file_id
 )

@@ -113,7 +113,7 @@ def reconcile_csv_with_source(spark: SparkSession, source: RawSource) -> DataFra
     named = raw.sources.withColumn("csv_name", F.concat(_stem(), F.lit(CSV)))
     pairs = materialize(named.join(csv_files, ["folder", "csv_name"]))
     expected = _well_formed_lines(raw, _first_line_widths(raw, pairs)).select(
-        "file_id", tbl_line_as_csv(F.col("line_text"), F.col("width")).alias("text"), F.lit(True).alias("is_expected")
+        "file_id", tbl_line_as_csv(F.col("line_text")).alias("text"), F.lit(True).alias("is_expected")
     )
     found = (
         raw.lines.withColumnRenamed("file_id", "csv_id")
@@ -185,7 +185,7 @@ def _stem() -> Column:
 
 
 def _first_line_widths(raw: RawFolders, sources: DataFrame) -> DataFrame:
-    """`file_id` and `width` of those `sources` whose first line has a pipe; stored, so that Spark sees how small it is."""
+    """`file_id` and `width` of those `sources` whose first line has a pipe; stored, so that Spark sees its size."""
     firsts = (
         raw.lines.join(sources, "file_id", "left_semi")
         .groupBy("file_id")

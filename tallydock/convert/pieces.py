@@ -15,7 +15,7 @@ from tallydock.convert.recipes import PADDED, Recipe, UnusableSource
 from tallydock.convert.rendering import render_pieces
 from tallydock.functions.delimited import csv_pieces
 from tallydock.sinks.staging import Staging
-from tallydock.sinks.text_pieces import join_pieces, write_pieces
+from tallydock.sinks.text_pieces import gather_pieces, join_pieces, write_pieces
 from tallydock.sources.storage import Entry, Storage, join_path
 from tallydock.sources.text_files import CSV, list_files, read_lines
 
@@ -54,11 +54,7 @@ def convert_to_pieces(spark: SparkSession, root: str, *, recipe: Recipe = PADDED
 
 
 def _publish_pieces(staging: Staging, pieces: Sequence[Entry], name: str) -> None:
-    directory = staging.new_path()
-    staging.storage.make_dir(directory)
-    for number, piece in enumerate(pieces):
-        staging.storage.rename(piece.path, f"{directory}/{PIECE_PREFIX}{number:08d}{CSV}")
-    staging.publish(directory, name, replace=True)
+    staging.publish(gather_pieces(staging, pieces, f"{PIECE_PREFIX}{{:08d}}{CSV}"), name, replace=True)
 
 
 def read_fields(spark: SparkSession, run: PiecesRun) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.delimited import csv_record, shape_fault, swap_delimiters, tbl_line_as_csv
+from tallydock.functions.delimited import csv_record, padded_line_as_csv, shape_fault, swap_delimiters, tbl_line_as_csv
 from tallydock.operators.parsing import parse_leniently
 from tallydock.schema import TABLES, Table
 from tallydock.sources.storage import Entry, Storage
@@ -47,12 +47,12 @@ def declared_width(storage: Storage, source: Entry) -> int:
 
 def _render_checked(lines: DataFrame) -> DataFrame:
     line, width = F.col("line_text"), F.col("width")
-    return lines.withColumns({"csv_line": tbl_line_as_csv(line, width), "reason": shape_fault(line, width)})
+    return lines.withColumns({"csv_line": tbl_line_as_csv(line), "reason": shape_fault(line, width)})
 
 
 def _render_padded(lines: DataFrame) -> DataFrame:
-    padded = F.concat("line_text", F.repeat(F.lit("|"), F.col("width")))
-    return lines.withColumns({"csv_line": tbl_line_as_csv(padded, F.col("width")), "reason": F.lit(None)})
+    padded = padded_line_as_csv(F.col("line_text"), F.col("width"))
+    return lines.withColumns({"csv_line": padded, "reason": F.lit(None)})
 
 
 def _render_plain(lines: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from tallydock.parallel import map_concurrently
 from tallydock.schema import TABLES, Field, Table
 from tallydock.sinks.scratch import scratch_path
 from tallydock.sinks.staging import Staging
-from tallydock.sinks.text_pieces import join_pieces, write_pieces
+from tallydock.sinks.text_pieces import gather_pieces, write_pieces
 from tallydock.sources.inline import inline_frame
-from tallydock.sources.storage import QUARANTINE_DIR, Entry, Storage, literal_glob
+from tallydock.sources.storage import QUARANTINE_DIR, Storage, literal_glob
 from tallydock.sources.text_files import TBL
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -25,20 +25,22 @@ log = logging.getLogger(__name__)
 _WRITTEN, _SET_ASIDE = range(2)
 
 
-def export_tbl(rows: DataFrame, table: Table, target: str, *, overwrite: bool = False) -> Entry:
-    """Write a table's rows to `<target>/<table>.tbl`, unless that exists and `overwrite` is off, and return the file.
+def export_tbl(rows: DataFrame, table: Table, target: str, *, overwrite: bool = False) -> str:
+    """Write rows to the directory `<target>/<table>`, unless that exists and `overwrite` is off, and return its path.
 
-    Rows with a pipe or line break in a text cannot be written; they go to `<target>/_quarantine/<table>.json`.
+    Each task writes a `<number>/<table>.tbl` of its own, so the export can be converted or loaded as it is. Rows with
+    a pipe or line break in a text cannot be written; they go as JSON to `<target>/_quarantine/<table>`.
     """
-    spark, name = rows.sparkSession, table.name + TBL
+    spark, directory = rows.sparkSession, f"{target}/{table.name}"
     storage = Storage(spark, target)
-    if overwrite or not storage.exists(f"{target}/{name}"):
+    if overwrite or not storage.exists(directory):
         with Staging(spark, target) as staging:
             pieces = write_pieces(staging, _route(rows, table))
-            written, set_aside = join_pieces(staging, [pieces[_WRITTEN], pieces[_SET_ASIDE]])
-            staging.publish(set_aside, f"{QUARANTINE_DIR}/{table.name}.json", replace=True)
-            staging.publish(written, name, replace=overwrite)
-    return storage.find(target, "", name)
+            written = gather_pieces(staging, pieces[_WRITTEN], f"{{:08d}}/{table.name}{TBL}")
+            set_aside = gather_pieces(staging, pieces[_SET_ASIDE], "{:08d}.json")
+            staging.publish(set_aside, f"{QUARANTINE_DIR}/{table.name}", replace=True)
+            staging.publish(written, table.name, replace=overwrite)
+    return directory
 
 
 def _route(rows: DataFrame, table: Table) -> DataFrame:
@@ -56,7 +58,7 @@ def export_tbl_round_trip(
 ) -> DataFrame:
     """Run `export_tbl` for every table, read the files back with their schemas, and compare them with the tables.
 
-    Per table: lines written, rows set aside, the file's size, and `n_changed`, the written rows that did not come back
+    Per table: lines written, rows set aside, the files' size, and `n_changed`, the written rows that did not come back
     as they were. The format cannot tell the empty text from null, so rows that hold one always change.
     """
     warehouse = open_warehouse(spark, source)
@@ -64,10 +66,10 @@ def export_tbl_round_trip(
 
     def round_trip(table: Table) -> tuple:
         rows = warehouse.read(table)
-        file = export_tbl(rows, table, target, overwrite=overwrite)
-        lines = spark.read.text(literal_glob(file.path)).toDF("line_text")
+        directory = export_tbl(rows, table, target, overwrite=overwrite)
+        lines = spark.read.text(literal_glob(directory), recursiveFileLookup=True).toDF("line_text")
         n_written, n_set_aside, n_changed = _compare(rows, parse_leniently(lines, table).select(*table.columns), table)
-        return table.name, n_written, n_set_aside, file.size, n_changed
+        return table.name, n_written, n_set_aside, Storage(spark, directory).total_size(directory), n_changed
 
     ddl = "table_name string, n_written long, n_set_aside long, n_bytes long, n_changed long"
     return inline_frame(spark, map_concurrently(spark, round_trip, TABLES.values()), ddl)

@@ -58,16 +58,30 @@ def tbl_field(line: Column, position: int) -> Column:
     return F.when((head != line) & (field != ""), field)
 
 
-def tbl_line_as_csv(line: Column, width: Column) -> Column:
-    """The first `width` fields of a `.tbl` line as a CSV line. Only fields with a comma or quote are quoted."""
-    fields = F.call_function("substring_index", line, F.lit("|"), width)
+def tbl_line_as_csv(line: Column) -> Column:
+    """A well-formed `.tbl` line as a CSV line. Only fields with a comma or quote are quoted."""
+    return _fields_as_csv(_without_closing_pipe(line))
+
+
+def padded_line_as_csv(line: Column, width: Column) -> Column:
+    """Any `.tbl` line as a CSV line of `width` fields. Surplus fields are dropped and missing ones are empty."""
+    padded = F.concat(line, F.repeat(F.lit("|"), width))
+    return _fields_as_csv(F.call_function("substring_index", padded, F.lit("|"), width))
+
+
+def _fields_as_csv(fields: Column) -> Column:
     quoted = F.regexp_replace(_replace(fields, '"', '""'), _NEXT_FIELD_TO_QUOTE, '$1"$2"')
-    return _replace(F.when(_holds_any(line, ',"'), quoted).otherwise(fields), "|", ",")
+    return _replace(F.when(_holds_any(fields, ',"'), quoted).otherwise(fields), "|", ",")
 
 
 def swap_delimiters(line: Column) -> Column:
     """A line without its closing pipe and with commas for the other pipes. Nothing is quoted."""
-    return _replace(F.when(line.endswith("|"), F.left(line, F.length(line) - 1)).otherwise(line), "|", ",")
+    return _replace(F.when(line.endswith("|"), _without_closing_pipe(line)).otherwise(line), "|", ",")
+
+
+def _without_closing_pipe(line: Column) -> Column:
+    """Cutting bytes saves counting the line's characters."""
+    return F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
 
 
 def csv_pieces(line: Column) -> Column:

@@ -49,8 +49,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
 def _stored_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops. A node's edges lie together, unless they are so many that Spark splits them."""
-    oriented = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(oriented.distinct().hint("rebalance", "a"))
+    oriented = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(oriented.where(F.col("a") != F.col("b")).distinct().hint("rebalance", "a"))
 
 
 def _leader_finder(chunk_edges: int) -> Callable[[Batches], Batches]:

@@ -1,11 +1,15 @@
 """Joins that Spark, left alone, runs badly on large tables.
 
 Spark learns how selective a filter is only after it has begun to shuffle the other table whole. So where a large table
-meets a selection that Spark would not broadcast on sight, the selection is stored and measured first. It is then
-broadcast if it proves small. Otherwise its keys go into a Bloom filter of bounded size, which drops most rows without a
-partner at the scan. If they are too many even for that, the join is an ordinary shuffle join.
+meets a selection that Spark would not broadcast on sight, the selection is stored and measured first:
 
-In all functions, `keys` maps the key columns of the table to those of the selection.
+- Its lowest and highest key become a filter on the table's scan. Keys that are given out over time, as those of orders
+  usually are, make this as good as a filter on the date, at any size.
+- If it proves small, it is broadcast.
+- Otherwise its keys go into a Bloom filter of bounded size, which drops most rows without a partner before the
+  shuffle. If they are too many even for that, the join is an ordinary shuffle join.
+
+`keys` maps the key columns of the table to those of the selection, which should hold no copies of a row.
 """
 
 from __future__ import annotations
@@ -37,10 +41,9 @@ def join_selected(
     `condense` folds copies of a row in a way that leaves the caller's result as it is. It is applied only if the table
     has to be shuffled. Copies compress so well that Spark, which judges skew by bytes, may miss a partition of them.
     """
-    selected, is_small = _measured(selected, table)
-    if not is_small:
-        table = _bloom_filtered(table, selected, keys)
-        table = condense(table) if condense else table
+    table, selected, is_small = _prepared(table, selected, keys)
+    if condense and not is_small:
+        table = condense(table)
     return table.join(selected, _equal(keys))
 
 
@@ -49,10 +52,10 @@ def narrow(table: DataFrame, selected: DataFrame, **keys: str) -> tuple[DataFram
 
     The table is not shuffled. It keeps every row that has a partner and loses most of the others.
     """
-    selected, is_small = _measured(selected, table)
+    table, selected, is_small = _prepared(table, selected, keys)
     if is_small:
-        return table.join(selected, _equal(keys), "left_semi"), selected
-    return _bloom_filtered(table, selected, keys), selected
+        table = table.join(selected, _equal(keys), "left_semi")
+    return table, selected
 
 
 def join_group_totals(rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -69,19 +72,24 @@ def _equal(keys: Mapping[str, str]) -> list[Column]:
     return [F.col(left) == F.col(right) for left, right in keys.items()]
 
 
-def _measured(selected: DataFrame, table: DataFrame) -> tuple[DataFrame, bool]:
-    """The selection, stored if that is worth it, and whether Spark will broadcast it."""
+def _prepared(table: DataFrame, selected: DataFrame, keys: Mapping[str, str]) -> tuple[DataFrame, DataFrame, bool]:
+    """Both sides, ready to be joined, and whether Spark will broadcast the selection."""
     if _fits_broadcast(selected):
-        return selected, True
-    if not _is_large(table):
-        return selected, False
-    stored = materialize(selected)
-    return stored, _fits_broadcast(stored)
+        return table, selected, True
+    if _estimated_bytes(table) < int(table.sparkSession.conf.get(MEASURE_FROM_BYTES, str(_MEASURE_FROM_BYTES_DEFAULT))):
+        return table, selected, False
 
-
-def _is_large(table: DataFrame) -> bool:
-    threshold = int(table.sparkSession.conf.get(MEASURE_FROM_BYTES, str(_MEASURE_FROM_BYTES_DEFAULT)))
-    return _estimated_bytes(table) >= threshold
+    stored = materialize(selected)
+    n_keys, *ranges = stored.agg(F.count("*"), *[F.array(F.min(key), F.max(key)) for key in keys.values()]).first()
+    for key, (lowest, highest) in zip(keys, ranges):
+        table = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if _fits_broadcast(stored):
+        return table, stored, True
+    # Equal values of different types have different hashes.
+    same_types = all(table.schema[left].dataType == stored.schema[right].dataType for left, right in keys.items())
+    if same_types and n_keys <= MAX_FILTER_KEYS:
+        table = _bloom_filtered(table, stored, keys, n_keys)
+    return table, stored, False
 
 
 def _fits_broadcast(frame: DataFrame) -> bool:
@@ -93,11 +101,7 @@ def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _bloom_filtered(table: DataFrame, stored: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    # Equal values of different types have different hashes.
-    same_types = all(table.schema[left].dataType == stored.schema[right].dataType for left, right in keys.items())
-    if not same_types or not _is_large(table) or (n_keys := stored.count()) > MAX_FILTER_KEYS:
-        return table
+def _bloom_filtered(table: DataFrame, stored: DataFrame, keys: Mapping[str, str], n_keys: int) -> DataFrame:
     n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
 
     block, word, bits = _filter_position(keys.values(), n_blocks)

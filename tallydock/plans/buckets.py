@@ -47,7 +47,7 @@ def bucket_by_order(spark: SparkSession, source: WarehouseSource, target: str, n
 
 
 def open_bucketed(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse that `bucket_by_order` wrote. Its orders and lines are entered in the catalog as external tables."""
+    """The warehouse that `bucket_by_order` wrote. Its orders and lines enter the catalog as external tables."""
     storage, plain = Storage(spark, folder), open_warehouse(spark, folder)
     names = {}
     for table, key in BUCKETED_BY.items():

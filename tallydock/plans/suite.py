@@ -90,7 +90,8 @@ def store_reports(
             result.write.parquet(path)
             seconds = time.perf_counter() - started
             n_rows = spark.read.schema(result.schema).parquet(literal_glob(path)).count()
-            storage.write_json(f"{path}/{_RUN_RECORD}", StoredReport(number, n_rows, seconds, spelled[number])._asdict())
+            record = StoredReport(number, n_rows, seconds, spelled[number])
+            storage.write_json(f"{path}/{_RUN_RECORD}", record._asdict())
             log.info("report %d: %d rows in %.1f s", number, n_rows, seconds)
 
         write_once(spark, target, result_name(number), write, overwrite=overwrite)

@@ -59,7 +59,8 @@ def draw_parameters(warehouse: Warehouse, n_sets: int, generator: random.Random)
     """Random parameter sets for the reports. Names are drawn from the tables, so that the reports find rows."""
     seed = generator.getrandbits(32)
     nations = _draw_rows(nations_with_region(warehouse).select("n_name", "r_name"), 2 * n_sets, seed)
-    products = _draw_rows(warehouse.part.select("p_name", "p_brand", "p_type", "p_size", "p_container"), 3 * n_sets, seed)
+    described = warehouse.part.select("p_name", "p_brand", "p_type", "p_size", "p_container")
+    products = _draw_rows(described, 3 * n_sets, seed)
     customers = _draw_rows(warehouse.customer.select("c_custkey", "c_mktsegment", "c_phone"), 7 * n_sets, seed)
     sets = []
     for index in range(n_sets):

@@ -77,12 +77,16 @@ def shipping_modes(
         & in_period("l_receiptdate", start, YEAR)
         & (F.col("l_shipdate") < F.col("l_commitdate"))
         & is_late()
-    ).select("l_orderkey", "l_shipmode")
-    high = F.col("o_orderpriority").isin(*HIGH_PRIORITIES)
+    )
+    per_order = delayed_in_transit.groupBy("l_orderkey", "l_shipmode").agg(F.count("*").alias("n_lines"))
+    high, n_lines = F.col("o_orderpriority").isin(*HIGH_PRIORITIES), F.col("n_lines")
     return (
-        join_selected(warehouse.orders, delayed_in_transit, o_orderkey="l_orderkey")
+        join_selected(warehouse.orders, per_order, o_orderkey="l_orderkey")
         .groupBy("l_shipmode")
-        .agg(F.count_if(high).alias("high_line_count"), F.count_if(~high).alias("low_line_count"))
+        .agg(
+            F.sum(F.when(high, n_lines).otherwise(0)).alias("high_line_count"),
+            F.sum(F.when(~high, n_lines).otherwise(0)).alias("low_line_count"),
+        )
         .orderBy("l_shipmode")
     )
 

@@ -20,6 +20,10 @@ SQL_SETTINGS = {
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The reports share many small plans. With these two, Spark compiles each of them once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python line of every expression takes longer than planning a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

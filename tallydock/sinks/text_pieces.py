@@ -19,6 +19,7 @@ from tallydock.sources.storage import Entry
 
 _PIECE_PATH = re.compile(r"/file_no=(-?\d+)/block=(\d+)/[^/]+$")
 _PIECES_PER_CONCAT = 500
+_COPY_BYTES = 1 << 20
 
 # One task fills this much of a joined file. It is a multiple of the page size, so no two machines write one page.
 SEGMENT_BYTES = 64 << 20
@@ -53,6 +54,15 @@ def _place(piece: Entry) -> tuple[int, int]:
     return int(file_no), int(block)
 
 
+def gather_pieces(staging: Staging, pieces: Sequence[Entry], name: str) -> str:
+    """Move pieces into a new staged directory, and return its path. `name` is a format for the piece's number."""
+    directory = staging.new_path()
+    staging.storage.make_dir(directory)
+    for number, piece in enumerate(pieces):
+        staging.storage.rename(piece.path, f"{directory}/{name.format(number)}")
+    return directory
+
+
 def join_pieces(staging: Staging, files: Sequence[Sequence[Entry]]) -> list[str]:
     """Join each list of staged pieces into one staged file, and return the files' paths. The pieces are used up."""
     paths = [staging.new_path() for _ in files]
@@ -88,7 +98,8 @@ def _copy_segments(staging: Staging, layout: Layout) -> None:
             for span in segment.spans:
                 with open(span.piece, "rb") as piece:
                     piece.seek(span.start)
-                    target.write(piece.read(span.length))
+                    for done in range(0, span.length, _COPY_BYTES):
+                        target.write(piece.read(min(_COPY_BYTES, span.length - done)))
 
     ddl = "target string, offset long, spans array<struct<piece: string, start: long, length: long>>"
     inline_frame(staging.spark, segments, ddl).foreach(copy)

@@ -27,7 +27,7 @@ def stream_convert_lines(
         .select(
             "file_id",
             "line_seq",
-            F.when(good, tbl_line_as_csv(line, F.col("width"))).alias("csv_line"),
+            F.when(good, tbl_line_as_csv(line)).alias("csv_line"),
             F.when(~good, F.struct("folder", "file_name", line, "reason")).alias("rejection"),
             F.when(good, "converted").otherwise("rejected").alias("verdict"),
         )

@@ -34,8 +34,9 @@ def test_from_raw_files_to_a_report_and_back(spark, tmp_path):
     assert main(["report", warehouse, str(tmp_path / "reports"), "--only", "6", "--parameters", parameters]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "reports/06_revenue_change"))) == [(6,)]
     assert main(["export", warehouse, str(tmp_path / "export"), "--suffix", ".tbl"]) == 0
-    assert text_of(tmp_path / "export/lineitem.tbl") == ORDER_LINE
-    assert main(["chain", "pricing", folder, str(tmp_path / "chain")]) == 0
+    assert text_of(tmp_path / "export/lineitem/00000000/lineitem.tbl") == ORDER_LINE
+    assert main(["chain", "pricing", str(tmp_path / "export"), str(tmp_path / "chain")]) == 0
+    assert ",R,F,2.00,100.00,94.0000," in text_of(next(tmp_path.glob("chain/report/part-*")))
 
 
 def test_a_job_runs_on_live_folders_and_its_output_is_never_replaced(spark, tmp_path):
@@ -62,4 +63,5 @@ def test_listings(capsys):
 
 def test_the_package_runs_as_a_program():
     root = Path(tallydock.__file__).parent.parent
-    assert subprocess.run([sys.executable, "-m", "tallydock", "nonsense"], cwd=root, capture_output=True).returncode == 1
+    finished = subprocess.run([sys.executable, "-m", "tallydock", "nonsense"], cwd=root, capture_output=True)
+    assert finished.returncode == 1 and b"invalid choice" in finished.stderr

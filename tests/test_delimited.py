@@ -26,7 +26,7 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
 def test_fields_are_quoted_exactly_where_needed(spark):
     records = [*product(all_texts('a," ', 2), repeat=3), *product(AWKWARD_TEXTS, repeat=3)]
     lines = ["|".join(fields) + "|" for fields in records]
-    converted = evaluate(spark, lambda line: tbl_line_as_csv(line, F.lit(3)), lines)
+    converted = evaluate(spark, tbl_line_as_csv, lines)
     assert converted == [csv_line(fields) for fields in records]
     assert [tuple(fields) for fields in csv.reader(converted)] == records
 
@@ -42,7 +42,7 @@ def test_csv_lines_are_read_only_if_their_quoting_is_right(spark):
 
 def test_very_long_lines_do_not_exhaust_the_stack(spark):
     fields = ["x" * 500_000, '"' * 200_000, *["a,b", "c"] * 50_000]
-    [converted] = evaluate(spark, lambda line: tbl_line_as_csv(line, F.lit(len(fields))), ["|".join(fields) + "|"])
+    [converted] = evaluate(spark, tbl_line_as_csv, ["|".join(fields) + "|"])
     assert evaluate(spark, csv_pieces, [converted]) == [[*fields, ""]]
 
 

@@ -14,7 +14,7 @@ from tallydock.export.database import create_table_statement, loadable, unloadab
 from tallydock.export.tbl_files import export_tbl_round_trip
 from tallydock.sources.warehouse import Warehouse, open_warehouse
 from tests.samples import AWKWARD_TEXTS, UNWRITABLE_TEXTS
-from tests.support import assert_same_rows, rows, text_of, write_warehouse
+from tests.support import assert_same_rows, rows, text_of, write_files, write_warehouse
 
 
 def test_any_text_comes_back_from_csv(spark, tmp_path):
@@ -62,8 +62,8 @@ def test_the_tbl_round_trip_reports_what_the_format_loses(spark, tmp_path):
     folder = write_warehouse(tmp_path / "in", region=[{"r_regionkey": 1, "r_comment": text} for text in comments])
     report = rows(export_tbl_round_trip(spark, folder, target=str(tmp_path / "out")))
     assert report[:2] == [("region", 3, 1, 17, 1), ("nation", 0, 0, 0, 0)]
-    assert text_of(tmp_path / "out/region.tbl") == "1||ä|\n1|||\n1|||\n"
-    assert "a|b" in text_of(tmp_path / "out/_quarantine/region.json")
+    assert text_of(tmp_path / "out/region/00000000/region.tbl") == "1||ä|\n1|||\n1|||\n"
+    assert "a|b" in text_of(tmp_path / "out/_quarantine/region/00000000.json")
 
-    (tmp_path / "out/region.tbl").write_bytes("1|ä||\n1|||\n1|||\n".encode())
-    assert rows(export_tbl_round_trip(spark, folder, target=str(tmp_path / "out")))[0] == ("region", 3, 1, 17, 2)
+    tampered = write_files(tmp_path / "tampered", {"region/0/region.tbl": "1|ä||\n1|||\n1|||\n"})
+    assert rows(export_tbl_round_trip(spark, folder, target=tampered))[0] == ("region", 3, 1, 17, 2)

@@ -8,7 +8,6 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from tallydock import schema
 from tallydock.load import deliveries

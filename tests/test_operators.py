@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallydock.operators import joins
 from tallydock.operators.components import connected_components
 from tallydock.session import changed_settings
+from tallydock.sinks.scratch import materialize
 from tallydock.sources.inline import inline_frame
 from tests.support import AS_IF_LARGE, plan_of, rows
 
@@ -36,6 +37,14 @@ def test_too_many_keys_for_a_filter_give_an_ordinary_join(table_and_selection, m
     assert len(rows(joined)) == 2000 and "Broadcast" not in plan_of(joined)
 
 
+def test_the_key_range_of_a_selection_reaches_the_scan(spark, table_and_selection):
+    table, selected = table_and_selection
+    joined = joins.join_selected(materialize(table), selected.where("wanted BETWEEN 0 AND 250"), key="wanted")
+    assert sorted(row.key for row in joined.collect()) == [0, 100, 200]
+    assert "GreaterThanOrEqual(key,0), LessThanOrEqual(key,200)" in plan_of(joined)
+    assert joins.join_selected(table, selected.where("wanted = 1"), key="wanted").isEmpty()
+
+
 def test_keys_of_different_widths_still_match(table_and_selection):
     table, selected = table_and_selection
     assert joins.join_selected(table.select(F.col("key").cast("int")), selected, key="wanted").count() == 2000
