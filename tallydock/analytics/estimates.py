@@ -10,41 +10,63 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.money import total_type
 from tallydock.operators import order_lines
-from tallydock.operators.profiles import column_profile
-from tallydock.schema import DATE, LINEITEM, MONEY, ORDERS, Field
+from tallydock.schema import DATE, LINEITEM, MONEY, ORDERS, Field, Table
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 # 2^14 registers give a standard error of 0.8%, so a miss by 5% is a six-sigma event.
 _SKETCH_LOG_REGISTERS = 14
 
-# A frequent-items sketch with this many counters is off by less than 0.04% of the rows, whatever the data.
-_TRACKED_KEYS = 10_000
+# Sketches are merged in two steps. In one, a single task would have to read the sketches of all others.
+_TASKS_PER_MERGE = 500
 
 # The join keys that real business makes uneven.
 JOIN_KEYS = {LINEITEM: ("l_partkey", "l_suppkey"), ORDERS: ("o_custkey",)}
 
 
-def _distinct_estimate(values: Column | str) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(values, _SKETCH_LOG_REGISTERS))
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
 
 
-def _distinct_values(field: Field) -> dict[str, Column]:
-    """The sketch takes only integers and non-empty bytes, so other values are mapped one to one onto those."""
-    value = F.col(field.name)
-    if field.is_text:
-        value = F.concat(value.cast("binary"), F.lit(b"."))
-    elif field.data_type == DATE:
-        value = F.unix_date(value)
-    elif field.data_type == MONEY:
-        value = F.when(value.isNotNull(), F.xxhash64(value))
-    return {"n_distinct": _distinct_estimate(value)}
+def _distinct_sketch(values: Column | str) -> Column:
+    return F.hll_sketch_agg(values, _SKETCH_LOG_REGISTERS)
 
 
 def approx_column_statistics(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """Per column of the order lines and orders: rows and nulls exactly, distinct values within 5%."""
     warehouse = open_warehouse(spark, source)
-    profiles = [column_profile(warehouse.read(table), table, _distinct_values) for table in (LINEITEM, ORDERS)]
-    return reduce(DataFrame.union, profiles)
+    return _column_statistics(warehouse.lineitem, LINEITEM).union(_column_statistics(warehouse.orders, ORDERS))
+
+
+def _column_statistics(rows: DataFrame, table: Table) -> DataFrame:
+    partial = rows.groupBy(_merge_group()).agg(
+        F.count("*").alias("n_rows"),
+        *[F.count(column).alias(f"n_{column}") for column in table.columns],
+        *[_distinct_sketch(_sketchable(field)).alias(field.name) for field in table.fields],
+    )
+    n_rows = F.coalesce(F.sum("n_rows"), F.lit(0))
+    per_column = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            n_rows.alias("n_rows"),
+            F.coalesce(n_rows - F.sum(f"n_{column}"), F.lit(0)).alias("n_null"),
+            F.hll_sketch_estimate(F.hll_union_agg(column)).alias("n_distinct"),
+        )
+        for column in table.columns
+    ]
+    merged = partial.agg(F.array(*per_column).alias("columns"))
+    return merged.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+
+
+def _sketchable(field: Field) -> Column:
+    """The sketch takes only integers and non-empty bytes, so other values are mapped one to one onto those."""
+    value = F.col(field.name)
+    if field.is_text:
+        return F.concat(value.cast("binary"), F.lit(b"."))
+    if field.data_type == DATE:
+        return F.unix_date(value)
+    if field.data_type == MONEY:
+        return F.when(value.isNotNull(), F.xxhash64(value))
+    return value
 
 
 def approx_supplier_counts(spark: SparkSession, source: WarehouseSource) -> DataFrame:
@@ -56,8 +78,8 @@ def approx_supplier_counts(spark: SparkSession, source: WarehouseSource) -> Data
         .groupBy("p_brand", F.year("l_shipdate").alias("ship_year"))
         .agg(
             F.count("*").alias("n_lines"),
-            _distinct_estimate("l_suppkey").alias("n_suppliers"),
-            _distinct_estimate("l_orderkey").alias("n_orders"),
+            F.hll_sketch_estimate(_distinct_sketch("l_suppkey")).alias("n_suppliers"),
+            F.hll_sketch_estimate(_distinct_sketch("l_orderkey")).alias("n_orders"),
         )
     )
 
@@ -112,23 +134,24 @@ def approx_heavy_keys(spark: SparkSession, source: WarehouseSource, *, share: fl
 
     Every such key is reported, and none below half that share. One pass feeds a frequent-items sketch per column.
     """
-    if not 0.002 <= share <= 1:
-        raise ValueError("share must be between 0.002, the finest that the sketch resolves, and 1")
+    if not 0.001 <= share <= 1:
+        raise ValueError("share must be between 0.001 and 1")
     warehouse = open_warehouse(spark, source)
-    most_possible = math.ceil(2 / share)
-    sketches = [
-        warehouse.read(table).agg(
-            F.count("*").alias("table_rows"),
-            F.map_from_arrays(
-                F.lit(list(columns)),
-                F.array(*[F.expr(f"approx_top_k({column}, {most_possible}, {_TRACKED_KEYS})") for column in columns]),
-            ).alias("top_keys"),
+    # With this many counters an estimate is off by less than a quarter of `share`, whatever the data.
+    n_tracked = math.ceil(32 / share)
+
+    def candidates(table: Table, columns: tuple[str, ...]) -> DataFrame:
+        rows = warehouse.read(table)
+        tops = F.array(*[F.expr(f"approx_top_k({column}, {n_tracked}, {n_tracked})") for column in columns])
+        return (
+            rows.groupBy(_merge_group())
+            .agg(F.map_from_arrays(F.lit(list(columns)), tops).alias("tops"))
+            .select(F.explode("tops").alias("column_name", "top"))
+            .select("column_name", F.inline("top").alias("key_value", "est_rows"))
+            .groupBy("column_name", "key_value")
+            .agg(F.sum("est_rows").alias("est_rows"))
+            .withColumn("table_rows", rows.agg(F.count("*")).scalar())
         )
-        for table, columns in JOIN_KEYS.items()
-    ]
-    return (
-        reduce(DataFrame.union, sketches)
-        .select(F.explode("top_keys").alias("column_name", "keys"), "table_rows")
-        .select("column_name", F.inline("keys").alias("key_value", "est_rows"), "table_rows")
-        .where(F.col("est_rows") >= F.col("table_rows") * (0.75 * share))
-    )
+
+    estimated = reduce(DataFrame.union, [candidates(table, columns) for table, columns in JOIN_KEYS.items()])
+    return estimated.where(F.col("est_rows") >= F.col("table_rows") * (0.75 * share))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.money import line_charge
 from tallydock.operators.order_lines import distinct_lines
-from tallydock.operators.profiles import column_profile
-from tallydock.schema import FOREIGN_KEYS, TABLES, Field
+from tallydock.schema import FOREIGN_KEYS, TABLES, Field, Table
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -19,14 +18,26 @@ from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 def audit_declared_constraints(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """Per column: its nulls, its texts beyond the declared width, and whether a database would accept it."""
     warehouse = open_warehouse(spark, source)
+    return reduce(DataFrame.union, [_constraint_checks(warehouse.read(table), table) for table in TABLES.values()])
 
-    def measures(field: Field) -> dict[str, Column]:
-        too_long = F.count_if(F.length(field.name) > field.width) if field.is_text else F.lit(None).cast("long")
-        return {"n_too_long": too_long, "nullable": F.lit(field.nullable)}
 
-    profiles = [column_profile(warehouse.read(table), table, measures) for table in TABLES.values()]
+def _constraint_checks(rows: DataFrame, table: Table) -> DataFrame:
+    """All columns of a table are checked in one scan."""
+
+    def counts(field: Field) -> str:
+        n_too_long = f"count_if(length({field.name}) > {field.width})" if field.is_text else "bigint(NULL)"
+        return (
+            f"struct('{field.name}' AS column_name, count(*) AS n_rows, count(*) - count({field.name}) AS n_null, "
+            f"{n_too_long} AS n_too_long, {field.nullable} AS nullable)"
+        )
+
     passes = (F.col("nullable") | (F.col("n_null") == 0)) & (F.coalesce("n_too_long", F.lit(0)) == 0)
-    return reduce(DataFrame.union, profiles).withColumn("passes", passes).drop("nullable")
+    return (
+        rows.selectExpr(f"array({', '.join(map(counts, table.fields))}) AS checks")
+        .select(F.lit(table.name).alias("table_name"), F.inline("checks"))
+        .withColumn("passes", passes)
+        .drop("nullable")
+    )
 
 
 def audit_missing_references(spark: SparkSession, source: WarehouseSource) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from tallydock.sinks.text_pieces import write_pieces
 from tallydock.sources.storage import QUARANTINE_DIR, Entry
 from tallydock.sources.text_files import read_lines
 
+log = logging.getLogger(__name__)
+
 QUARANTINE_COLUMNS = ("folder", "file_name", "line_text", "reason")
 
 _QUARANTINE_FILE_NO = -1
@@ -32,6 +35,7 @@ def render_pieces(
         name = f"{QUARANTINE_DIR}/{staging.run_id}"
         staging.publish(rejected[0].path.rpartition("/")[0], name)
         quarantine.append(f"{staging.parent}/{name}")
+        log.warning("some lines are malformed and are kept in %s", quarantine[0])
     return {source: pieces[number] for number, source in enumerate(widths)}, quarantine
 
 

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.functions.checksums import checksum
 from tallydock.functions.delimited import fits_tbl, tbl_record
 from tallydock.operators.parsing import parse_leniently
-from tallydock.operators.profiles import checksum
 from tallydock.parallel import map_concurrently
 from tallydock.schema import TABLES, Field, Table
 from tallydock.sinks.scratch import scratch_path

@@ -19,6 +19,11 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def merge_in_two_steps(monkeypatch):
+    monkeypatch.setattr(estimates, "_TASKS_PER_MERGE", 1)
+
+
 def by_key(records, n_keys: int) -> dict[tuple, tuple]:
     return {record[:n_keys]: record[n_keys:] for record in records}
 
