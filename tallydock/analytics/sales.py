@@ -12,8 +12,8 @@ from tallydock.functions.conditions import is_small_quantity
 from tallydock.functions.dates import in_years
 from tallydock.functions.money import line_revenue, per_year, ratio
 from tallydock.operators.geography import with_nation_names
-from tallydock.operators.joins import join_group_totals
 from tallydock.reports.revenue import DISCOUNT_TOLERANCE
+from tallydock.sinks.scratch import materialize
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -75,20 +75,31 @@ def market_share_matrix(spark: SparkSession, source: WarehouseSource) -> DataFra
 
 
 def small_quantity_by_brand(spark: SparkSession, source: WarehouseSource) -> DataFrame:
-    """`small_quantity_revenue` for every brand and container, with its numbers of lines and of small lines."""
+    """`small_quantity_revenue` for every brand and container, with its numbers of lines and of small lines.
+
+    Only lines that are small against the highest mean of any product are joined with the mean of their own.
+    """
     warehouse = open_warehouse(spark, source)
-    products = (
+    kind, units, n_known = ["p_brand", "p_container"], F.col("units"), F.col("n_known")
+    products = materialize(
         warehouse.lineitem.groupBy("l_partkey")
-        .agg(F.sum("l_quantity").alias("units"), F.count("l_quantity").alias("n_known"))
-        .join(warehouse.part, F.col("l_partkey") == F.col("p_partkey"))
+        .agg(F.sum("l_quantity").alias("units"), F.count("l_quantity").alias("n_known"), F.count("*").alias("n_lines"))
+        .join(warehouse.part.select(F.col("p_partkey").alias("l_partkey"), *kind), "l_partkey")
+    )
+    above_every_mean = products.agg(F.max(F.floor(F.try_divide(units, n_known))) + 1).scalar()
+    small_lines = (
+        warehouse.lineitem.where(is_small_quantity(above_every_mean, F.lit(1)))
+        .join(products, "l_partkey")
+        .where(is_small_quantity(units, n_known))
+        .select(*kind, "l_extendedprice", F.lit(True).alias("is_small"))
     )
-    small = is_small_quantity(F.col("units"), F.col("n_known"))
     return (
-        join_group_totals(warehouse.lineitem, products, "l_partkey")
-        .groupBy("p_brand", "p_container")
+        products.select(*kind, "n_lines")
+        .unionByName(small_lines, allowMissingColumns=True)
+        .groupBy(*kind)
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(small).alias("n_small"),
-            per_year(F.sum(F.when(small, F.col("l_extendedprice")))).alias("avg_yearly"),
+            F.sum("n_lines").alias("n_lines"),
+            F.count("is_small").alias("n_small"),
+            per_year(F.sum("l_extendedprice")).alias("avg_yearly"),
         )
     )

@@ -46,8 +46,9 @@ def supplier_delay_scorecard(spark: SparkSession, source: WarehouseSource) -> Da
     )
     counts = volume.join(sole_late_lines(warehouse.lineitem, warehouse.orders), "l_suppkey", "left")
     return (
-        warehouse.supplier.join(counts, F.col("s_suppkey") == F.col("l_suppkey"), "left")
-        .select("s_suppkey", "n_lines", "n_late", "n_sole_late", has_complaints().alias("has_complaints"))
+        warehouse.supplier.select("s_suppkey", has_complaints().alias("has_complaints"))
+        .join(counts, F.col("s_suppkey") == F.col("l_suppkey"), "left")
+        .select("s_suppkey", "n_lines", "n_late", "n_sole_late", "has_complaints")
         .fillna({"n_lines": 0, "n_late": 0, "n_sole_late": 0, "has_complaints": False})
     )
 

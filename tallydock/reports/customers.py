@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.conditions import mentions_in_order
 from tallydock.functions.dates import QUARTER, in_period
 from tallydock.functions.money import line_revenue, total_type
-from tallydock.operators.geography import with_nation_names
+from tallydock.operators.geography import customers_in, with_nation_names
 from tallydock.operators.joins import join_selected
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -18,19 +18,25 @@ from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 def returned_items(
     spark: SparkSession, source: WarehouseSource, *, start: date = date(1996, 10, 1), limit: int = 20
 ) -> DataFrame:
-    """The customers whose returns from orders of the quarter from `start` cost the most revenue, with contact data."""
+    """The customers whose returns from orders of the quarter from `start` cost the most revenue, with contact data.
+
+    The contact data is fetched after the ranking, so that the customers' long texts are never shuffled.
+    """
     warehouse = open_warehouse(spark, source)
     orders = warehouse.orders.where(in_period("o_orderdate", start, QUARTER)).select("o_orderkey", "o_custkey")
+    same_customer = F.col("o_custkey") == F.col("c_custkey")
     losses = (
         join_selected(warehouse.lineitem.where(F.col("l_returnflag") == "R"), orders, l_orderkey="o_orderkey")
         .groupBy("o_custkey")
         .agg(F.sum(line_revenue()).alias("revenue"))
-        .join(warehouse.customer, F.col("o_custkey") == F.col("c_custkey"))
+        .join(customers_in(warehouse, warehouse.nation), same_customer, "left_semi")
     )
+    ranking = [F.desc_nulls_last("revenue"), "o_custkey"]
+    worst = warehouse.customer.join(losses.orderBy(ranking).limit(limit), same_customer)
     return (
-        with_nation_names(losses, warehouse.nation, n_name="c_nationkey")
+        with_nation_names(worst, warehouse.nation, n_name="c_nationkey")
+        .orderBy(ranking)
         .select("c_custkey", "c_name", "revenue", "c_acctbal", "n_name", "c_address", "c_phone", "c_comment")
-        .orderBy(F.desc_nulls_last("revenue"), "c_custkey")
         .limit(limit)
     )
 

@@ -79,9 +79,10 @@ def shipping_modes(
         & is_late()
     )
     per_order = delayed_in_transit.groupBy("l_orderkey", "l_shipmode").agg(F.count("*").alias("n_lines"))
-    high, n_lines = F.col("o_orderpriority").isin(*HIGH_PRIORITIES), F.col("n_lines")
+    orders = warehouse.orders.select("o_orderkey", F.col("o_orderpriority").isin(*HIGH_PRIORITIES).alias("is_high"))
+    high, n_lines = F.col("is_high"), F.col("n_lines")
     return (
-        join_selected(warehouse.orders, per_order, o_orderkey="l_orderkey")
+        join_selected(orders, per_order, o_orderkey="l_orderkey")
         .groupBy("l_shipmode")
         .agg(
             F.sum(F.when(high, n_lines).otherwise(0)).alias("high_line_count"),

@@ -67,8 +67,9 @@ def promotion_effect(spark: SparkSession, source: WarehouseSource, *, start: dat
         .groupBy("l_partkey")
         .agg(F.sum(line_revenue()).alias("revenue"))
     )
-    known = sales.join(warehouse.part, F.col("l_partkey") == F.col("p_partkey"))
-    return known.agg((100 * share(F.col("revenue"), is_promotional())).alias("promo_revenue"))
+    products = warehouse.part.select("p_partkey", is_promotional().alias("is_promotional"))
+    known = sales.join(products, F.col("l_partkey") == F.col("p_partkey"))
+    return known.agg((100 * share(F.col("revenue"), F.col("is_promotional"))).alias("promo_revenue"))
 
 
 def small_quantity_revenue(
