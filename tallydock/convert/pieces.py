@@ -71,8 +71,8 @@ def read_fields(spark: SparkSession, run: PiecesRun) -> DataFrame:
 def merge_pieces(spark: SparkSession, root: str) -> PiecesRun:
     """Merge the pieces of every `NAME_out` directory below `root`, in name order, into `NAME.csv` beside it.
 
-    Lines stay separate even where a piece lacks its last line end. After a merge, the directory and any earlier CSV
-    are set aside. A directory without pieces fails, and the others go on.
+    Lines stay separate even where a piece lacks its last line end. After a merge, any earlier CSV is set aside, and
+    so is the directory with all else that it holds. A directory without pieces fails, and the others go on.
     """
     storage = Storage(spark, root)
     entries = list(storage.walk(root))
@@ -98,8 +98,10 @@ def merge_pieces(spark: SparkSession, root: str) -> PiecesRun:
             return try_each(batch, lambda directory: _publish_merged(staging, staged[directory], directory))[1]
 
     pieces_of, failures = try_each((it for it in entries if it.is_dir and it.name.endswith(PIECES_SUFFIX)), inspect)
-    failures |= try_together(list(pieces_of), merge)
-    done = [directory for directory in pieces_of if directory not in failures]
+    mergeable = tuple(f"{directory.path}/" for directory in pieces_of)
+    outermost = [directory for directory in pieces_of if not directory.path.startswith(mergeable)]
+    failures |= try_together(outermost, merge)
+    done = [directory for directory in outermost if directory not in failures]
     return PiecesRun({it: storage.find(root, it.folder, _merged_name(it)) for it in done}, failures)
 
 

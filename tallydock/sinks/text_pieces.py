@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tallydock.parallel import map_concurrently
 from tallydock.sinks.staging import Staging
 from tallydock.sources.inline import inline_frame
-from tallydock.sources.storage import Entry
+from tallydock.sources.storage import Entry, local_path
 
 _PIECE_PATH = re.compile(r"/file_no=(-?\d+)/block=(\d+)/[^/]+$")
 _PIECES_PER_CONCAT = 500
@@ -68,7 +68,7 @@ def join_pieces(staging: Staging, files: Sequence[Sequence[Entry]]) -> list[str]
     paths = [staging.new_path() for _ in files]
     storage = staging.storage
     # On mounted disks, going around Hadoop's checksum layer keeps hidden .crc files out of the user's folders.
-    fs = storage.fs.getRawFileSystem() if storage.scheme == "file" else storage.fs
+    fs = storage.fs.getRawFileSystem() if storage.is_mounted else storage.fs
     layout = {}
     for path, pieces in zip(paths, files):
         if len(pieces) == 1:
@@ -79,7 +79,7 @@ def join_pieces(staging: Staging, files: Sequence[Sequence[Entry]]) -> list[str]
         if pieces:
             layout[path] = pieces
     if layout:
-        if storage.scheme == "file":
+        if storage.is_mounted:
             _copy_segments(staging, layout)
         elif storage.can_concat(staging.parent):
             _link_blocks(staging, layout)
@@ -90,7 +90,7 @@ def join_pieces(staging: Staging, files: Sequence[Sequence[Entry]]) -> list[str]
 
 def _copy_segments(staging: Staging, layout: Layout) -> None:
     """On a mounted disk, executors fill all segments of a file at once. A retry writes the same bytes again."""
-    segments = [(_local(path), *segment) for path, pieces in layout.items() for segment in _segments(pieces)]
+    segments = [(local_path(path), *segment) for path, pieces in layout.items() for segment in _segments(pieces)]
 
     def copy(segment) -> None:
         with open(segment.target, "r+b") as target:
@@ -111,7 +111,7 @@ def _segments(pieces: Sequence[Entry]) -> Iterator[tuple[int, list[tuple[str, in
     for piece in pieces:
         start = 0
         while length := min(piece.size - start, room):
-            spans.append((_local(piece.path), start, length))
+            spans.append((local_path(piece.path), start, length))
             start, room = start + length, room - length
             if not room:
                 yield offset, spans
@@ -120,10 +120,6 @@ def _segments(pieces: Sequence[Entry]) -> Iterator[tuple[int, list[tuple[str, in
         yield offset, spans
 
 
-def _local(path: str) -> str:
-    return path.removeprefix("file:")
-
-
 def _link_blocks(staging: Staging, layout: Layout) -> None:
     """HDFS appends the blocks of files to another file of the same directory, and moves no data to do so."""
     storage = staging.storage
@@ -144,7 +140,7 @@ def _copy_in_sequence(staging: Staging, layout: Layout) -> None:
     """Other stores accept a file only as one stream. That does for small files; large ones must stay in pieces."""
     storage = staging.storage
     if any(sum(piece.size for piece in pieces) > MAX_STREAMED_BYTES for pieces in layout.values()):
-        raise OSError(f"{storage.scheme} cannot join pieces in parallel; keep a file of this size in pieces")
+        raise OSError("this store cannot join pieces in parallel; keep a file of this size in pieces")
 
     def copy(path: str) -> None:
         with closing(storage.fs.create(storage.hadoop_path(path), True)) as target:

@@ -41,6 +41,11 @@ def join_path(*parts: str) -> str:
     return "/".join(part for part in parts if part)
 
 
+def local_path(path: str) -> str:
+    """A qualified path on a mounted disk as the operating system spells it."""
+    return path.removeprefix("file:")
+
+
 def literal_glob(path: str) -> str:
     """Spark reads every input path as a glob. This is the glob that matches `path` alone."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -56,8 +61,9 @@ class Storage:
         self.fs = self.hadoop_path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     @property
-    def scheme(self) -> str:
-        return self.fs.getUri().getScheme()
+    def is_mounted(self) -> bool:
+        """Whether the operating system sees the files, so that `local_path` applies."""
+        return self.fs.getUri().getScheme() == "file"
 
     def qualify(self, path: str) -> str:
         """The absolute path with its scheme."""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydock.sinks.scratch import materialize
+from tallydock.sinks.scratch import materialize, scratch_path
 from tallydock.sources.inline import inline_frame
-from tallydock.sources.storage import Entry, Storage, literal_glob
+from tallydock.sources.storage import Entry, Storage, literal_glob, local_path
 
 TBL = ".tbl"
 CSV = ".csv"
@@ -35,9 +37,7 @@ def read_lines(spark: SparkSession, files: Sequence[Entry], widths: Sequence[int
 
     Spark cuts large files into blocks. `block` orders a file's blocks, and `position` counts up by one within each.
     """
-    hidden = [file.path for file in files if file.size and file.name.startswith(("_", "."))]
-    if hidden:
-        raise OSError(f"Spark skips files whose names begin with '_' or '.'; rename {hidden[0]}")
+    files = [_visible(spark, file) for file in files]
     storage = Storage(spark, files[0].path) if files else None
     listing = inline_frame(
         spark,
@@ -63,6 +63,20 @@ def read_lines(spark: SparkSession, files: Sequence[Entry], widths: Sequence[int
     )
 
 
+def _visible(spark: SparkSession, file: Entry) -> Entry:
+    """Spark skips files whose names begin with `_` or `.`. On a mounted disk, such a file is read through a link."""
+    if not file.size or not file.path.rpartition("/")[2].startswith(("_", ".")):
+        return file
+    directory = scratch_path(spark, "link")
+    scratch = Storage(spark, directory)
+    if not (scratch.is_mounted and Storage(spark, file.path).is_mounted):
+        raise OSError(f"Spark skips files whose names begin with '_' or '.'; rename {file.path}")
+    scratch.make_dir(directory)
+    link = scratch.qualify(f"{directory}/file")
+    os.symlink(local_path(file.path), local_path(link))
+    return replace(file, path=link)
+
+
 def count_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
     """Per file, empty ones too: `folder`, `file_name`, `n_lines`, and `n_bytes` without the line ends."""
     empty = [(file.folder, file.name, 0, 0) for file in files if not file.size]

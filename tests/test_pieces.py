@@ -55,15 +55,16 @@ def test_splitting_and_merging_keep_the_order(spark, tmp_path):
 def test_merging_keeps_lines_apart_and_goes_on_after_failures(spark, tmp_path):
     mergeable = {"a_out/part-10": "b\r\n\r\n", "a_out/part-2": "c\n", "a_out/part-1": "a", "a_out/part-3": ""}
     ignored = {"a_out/_SUCCESS": "", "a_out/Part-0": "no\n", "a_out/part-dir/part-0": "no\n", "a.csv": "old\n"}
+    nested = {"a_out/inner_out/part-0": "no\n"}
     failing = {"b_out/log.txt": "no\n", "c_out/part-0": "1\n", "c.csv/kept": ""}
-    run = merge_pieces(spark, write_files(tmp_path, mergeable | ignored | failing))
+    run = merge_pieces(spark, write_files(tmp_path, mergeable | ignored | nested | failing))
     assert visible_files(tmp_path) == failing | {"a.csv": "a\nb\n\nc\n"}
     reasons = {directory.name: reason for directory, reason in run.failures.items()}
     assert reasons == {"b_out": "no_pieces", "c_out": "target_is_directory"}
 
 
 def test_a_store_that_takes_only_streams_joins_small_files_and_refuses_large_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(Storage, "scheme", "objects")
+    monkeypatch.setattr(Storage, "is_mounted", False)
     monkeypatch.setattr(Storage, "can_concat", lambda storage, path: False)
     monkeypatch.setattr(text_pieces, "MAX_STREAMED_BYTES", len(NUMBERS_CSV))
     with changed_settings(spark, SMALL_BLOCKS):
