@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from tallydock.convert.recipes import UnusableSource
 from tallydock.sources.storage import Entry
+from tallydock.sources.text_files import in_batches
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +32,23 @@ def try_each(entries: Iterable[Entry], step: Callable[[Entry], Result]) -> tuple
     return results, failures
 
 
-def try_together(entries: Sequence[Entry], job: Callable[[Sequence[Entry]], Failures]) -> Failures:
-    """Run one job for all entries. If it fails as a whole, halve the list until the entries at fault stand alone."""
-    if not entries:
-        return {}
-    try:
-        return job(entries)
-    except _FILE_ERRORS as error:
-        if len(entries) == 1:
-            return _failure(entries[0], error)
-        log.warning("a job for %d files failed; trying each half", len(entries))
-    middle = len(entries) // 2
-    return try_together(entries[:middle], job) | try_together(entries[middle:], job)
+def try_together(entries: Iterable[Entry], job: Callable[[Sequence[Entry]], Failures]) -> Failures:
+    """Run one job per batch of entries. A batch that fails as a whole is halved until those at fault stand alone."""
+
+    def attempt(batch: Sequence[Entry]) -> Failures:
+        try:
+            return job(batch)
+        except _FILE_ERRORS as error:
+            if len(batch) == 1:
+                return _failure(batch[0], error)
+            log.warning("a job for %d files failed; trying each half", len(batch))
+        middle = len(batch) // 2
+        return attempt(batch[:middle]) | attempt(batch[middle:])
+
+    failures = {}
+    for batch in in_batches(entries):
+        failures |= attempt(batch)
+    return failures
 
 
 def _failure(entry: Entry, error: Exception) -> Failures:

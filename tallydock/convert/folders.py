@@ -1,7 +1,7 @@
 """The converter: every `NAME.tbl` becomes one headerless `NAME.csv` with its lines in source order.
 
-All sources of a run go through one Spark job without a shuffle. A CSV gets its name only when it is complete, so a
-run can be stopped at any point and started again.
+Sources go through Spark together, without a shuffle. A CSV gets its name only when it is complete, so a run can be
+stopped at any point and started again.
 """
 
 from __future__ import annotations
@@ -152,7 +152,7 @@ def convert_files(
             return try_each(batch, lambda source: _publish(staging, source, staged[source], overwrite))[1]
 
     widths, failures = try_each(due, measure)
-    failures |= try_together(list(widths), write)
+    failures |= try_together(widths, write)
 
     def outcome(source: Entry) -> Outcome:
         status = Status.FAILED if source in failures else Status.WRITTEN if source in widths else Status.SKIPPED

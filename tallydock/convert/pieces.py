@@ -48,7 +48,7 @@ def convert_to_pieces(spark: SparkSession, root: str, *, recipe: Recipe = PADDED
             return try_each(batch, lambda source: _publish_pieces(staging, pieces_of[source], pieces_name(source)))[1]
 
     widths, failures = try_each(list_files(spark, root), lambda source: recipe.width_of(storage, source))
-    failures |= try_together(list(widths), write)
+    failures |= try_together(widths, write)
     done = [source for source in widths if source not in failures]
     return PiecesRun({it: storage.find(root, it.folder, it.stem + PIECES_SUFFIX) for it in done}, failures)
 

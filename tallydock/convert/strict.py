@@ -35,7 +35,7 @@ def convert_all_or_nothing(spark: SparkSession, root: str, target: str, *, overw
         return dict.fromkeys(damaged, "bad_line")
 
     widths, statuses = try_each(sources, lambda source: first_line_width(storage, source))
-    statuses |= try_together(list(widths), check)
+    statuses |= try_together(widths, check)
     run = convert_files(spark, [source for source in sources if source not in statuses], target, overwrite=overwrite)
     for outcome in run.outcomes:
         statuses[outcome.source] = COMMITTED if outcome.status is Status.WRITTEN else outcome.reason or outcome.status

@@ -17,7 +17,7 @@ from tallydock.schema import Table
 from tallydock.sinks.sorted_out import stage_sorted_out
 from tallydock.sinks.staging import Staging
 from tallydock.sources.storage import Entry, Storage, literal_glob
-from tallydock.sources.text_files import MAX_BROADCAST_FILES, TBL, list_files, read_lines
+from tallydock.sources.text_files import TBL, in_batches, list_files, read_lines
 from tallydock.sources.warehouse import table_dir
 
 log = logging.getLogger(__name__)
@@ -66,8 +66,8 @@ class LoadedTable:
                 log.warning("%s has changed since it was loaded, and is not loaded again", file.path)
         for directory in (self._rows_dir, self._quarantine_dir):
             self._storage.make_dir(f"{self._target}/{directory}")
-        for start in range(0, len(new), MAX_BROADCAST_FILES):
-            self._add_batch(new[start : start + MAX_BROADCAST_FILES], suffix)
+        for batch in in_batches(new):
+            self._add_batch(batch, suffix)
         self.n_offered += len(offered)
         self.n_added += len(new)
         return self

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,8 +16,11 @@ from tallydock.sources.storage import Entry, Storage, literal_glob, local_path
 TBL = ".tbl"
 CSV = ".csv"
 
+# This much text keeps some thousands of tasks busy.
+BATCH_BYTES = 1 << 40
+
 # A listing of this many files takes some tens of megabytes. Longer ones are joined by a shuffle.
-MAX_BROADCAST_FILES = 100_000
+_MAX_BROADCAST_FILES = 100_000
 
 # So does an index of this many blocks, which at the usual block size covers 128 TB.
 _MAX_BROADCAST_BLOCKS = 1_000_000
@@ -32,6 +35,19 @@ def list_files(
     return [entry for entry in entries if not entry.is_dir and entry.name.endswith(suffix)]
 
 
+def in_batches(files: Iterable[Entry]) -> Iterator[list[Entry]]:
+    """The files in groups that are worth a job and a commit of their own, so that a stop loses one group at most."""
+    batch, n_bytes = [], 0
+    for file in files:
+        batch.append(file)
+        n_bytes += file.size
+        if n_bytes >= BATCH_BYTES or len(batch) == _MAX_BROADCAST_FILES:
+            yield batch
+            batch, n_bytes = [], 0
+    if batch:
+        yield batch
+
+
 def read_lines(spark: SparkSession, files: Sequence[Entry], widths: Sequence[int] | None = None) -> DataFrame:
     """Every `line_text` of `files` in one scan, with its file's `file_no` (index), `folder`, `file_name` and `width`.
 
@@ -57,7 +73,7 @@ def read_lines(spark: SparkSession, files: Sequence[Entry], widths: Sequence[int
     )
     unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "uri"))
     return (
-        lines.join(F.broadcast(listing) if len(files) <= MAX_BROADCAST_FILES else listing, "uri", "left")
+        lines.join(F.broadcast(listing) if len(files) <= _MAX_BROADCAST_FILES else listing, "uri", "left")
         .withColumns({name: F.coalesce(name, unlisted) for name in ("file_no", "file_name")})
         .drop("uri")
     )

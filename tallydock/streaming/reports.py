@@ -65,21 +65,25 @@ def stream_late_order_priority(
 ) -> DataFrame:
     """Keep the number of orders with a late line current, per quarter and priority, from two streams.
 
-    A line may come any time before or after its order. Only the first late line of an order enters the join, so each
-    delayed order is matched exactly once and a huge order holds one row of state.
+    A line may come any time before or after its order. The two meet in one row of state per order, which is half as
+    costly as a join of the streams. Only the order and its first late line ever touch that row, so it is reported as
+    complete exactly once.
     """
     job = StreamJob(spark, target, pace)
-    late_lines = job.arriving_rows(source, LINEITEM).where(is_late()).select("l_orderkey")
-    orders = (
+    keys = ["quarter_start", "o_orderpriority"]
+    late_lines = job.arriving_rows(source, LINEITEM).where(is_late()).select(F.col("l_orderkey").alias("o_orderkey"))
+    delays = first_arrivals(late_lines, ["o_orderkey"]).withColumn("is_delayed", F.lit(True))
+    delayed_orders = (
         job.arriving_rows(source, ORDERS)
-        .where(F.col("o_orderdate").isNotNull())
         .select("o_orderkey", quarter_start("o_orderdate").alias("quarter_start"), "o_orderpriority")
+        .unionByName(delays, allowMissingColumns=True)
+        .groupBy("o_orderkey")
+        .agg(*[F.max(column).alias(column) for column in (*keys, "is_delayed")])
+        .where(F.col("is_delayed") & F.col("quarter_start").isNotNull())
     )
-    keys = ["quarter_start", "o_orderpriority"]
-    delayed = orders.join(first_arrivals(late_lines, ["l_orderkey"]), F.col("o_orderkey") == F.col("l_orderkey"))
     return job.maintain(
-        delayed.select(*keys, F.lit(1).alias("order_count")),
-        "append",
+        delayed_orders.select(*keys, F.lit(1).alias("order_count")),
+        "update",
         "quarter_start date, o_orderpriority string, order_count long",
         lambda stored, batch: add_up(stored, batch, keys),
     )

@@ -71,3 +71,19 @@ def test_a_store_that_takes_only_streams_joins_small_files_and_refuses_large_one
         run = convert_tree(spark, write_files(tmp_path, {"large.tbl": NUMBERS_TBL + "1|2|", "small.tbl": NUMBERS_TBL}))
     assert [outcome.status for outcome in run.outcomes] == ["failed", "written"]
     assert text_of(tmp_path / "small.csv") == NUMBERS_CSV
+
+
+def test_a_store_that_concatenates_files_joins_any_size(spark, tmp_path, monkeypatch):
+    """Below its checksum layer, Hadoop's local file system offers the same call as HDFS."""
+    connect = Storage.__init__
+
+    def connect_raw(storage, *arguments):
+        connect(storage, *arguments)
+        storage.fs = storage.fs.getRawFileSystem()
+
+    monkeypatch.setattr(Storage, "__init__", connect_raw)
+    monkeypatch.setattr(Storage, "is_mounted", False)
+    monkeypatch.setattr(text_pieces, "MAX_STREAMED_BYTES", 0)
+    with changed_settings(spark, SMALL_BLOCKS):
+        convert_tree(spark, write_files(tmp_path, {"a.tbl": NUMBERS_TBL}))
+    assert text_of(tmp_path / "a.csv") == NUMBERS_CSV

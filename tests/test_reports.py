@@ -105,8 +105,9 @@ def test_top_supplier_keeps_ties_and_counts_unknown_rivals(spark, tmp_path, reve
         supplier=[{"s_suppkey": 1}, {"s_suppkey": 2}],
         lineitem=[{"l_suppkey": key, "l_extendedprice": price, **sale} for key, price in revenues.items()],
     )
+    known_tables = spark.catalog.listTables()
     assert [row.s_suppkey for row in sourcing.top_supplier(spark, folder).collect()] == winners
-    assert spark.catalog.listTables() == []
+    assert spark.catalog.listTables() == known_tables
 
 
 def test_a_quantity_of_exactly_a_fifth_of_the_mean_is_not_small(spark, tmp_path):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,13 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallydock import schema
+from tallydock.load.tables import load_table
 from tallydock.reports.revenue import pricing_summary
 from tallydock.sinks.versioned import VersionedTable
 from tallydock.statements import sql_of
 from tallydock.streaming import reports
 from tallydock.streaming.lines import stream_convert_lines
 from tallydock.streaming.runner import Pace
-from tests.support import arrow_table, assert_matches_sql, duck, name_of, rows
+from tests.support import arrow_table, assert_matches_sql, duck, name_of, rows, write_files
 
 FILE_BY_FILE = Pace(max_bytes=1, state_partitions=2)
 N_INSTALMENTS = 3
@@ -95,3 +98,26 @@ def test_a_large_order_leaves_the_list_when_it_shrinks(spark, tmp_path):
         pq.write_table(arrow_table(schema.LINEITEM, [line]), tmp_path / f"wh_lineitem.parquet/{arrival}.parquet")
         listed.append(rows(reports.stream_large_orders(spark, str(tmp_path), target=str(tmp_path / "out"))))
     assert listed == [[(1, 301, 1, None, None)], [(1, 301, 1, None, None)], []]
+
+
+def test_a_running_job_follows_what_loads_add(spark, tmp_path):
+    def load(day: str) -> None:
+        line = "1|1|1|1|2|100|0|0|R|F|1996-01-01|1996-01-01|1996-01-01|NONE|AIR|note|\n"
+        load_table(spark, write_files(tmp_path / "in", {f"{day}/lineitem.tbl": line}), schema.LINEITEM, warehouse)
+
+    warehouse = str(tmp_path / "warehouse")
+    load("monday")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(reports.stream_pricing_summary, spark, warehouse, pace=Pace(poll_interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            load("tuesday")
+            # The first call may return for a poll that began before the load had finished.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().first().count_order == 2
