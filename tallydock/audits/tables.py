@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.money import line_charge
 from tallydock.operators.order_lines import distinct_lines
-from tallydock.schema import FOREIGN_KEYS, TABLES, Field, Table
+from tallydock.schema import FOREIGN_KEYS, TABLES, Field, ForeignKey, Table
 from tallydock.sources.inline import inline_frame
-from tallydock.sources.warehouse import WarehouseSource, open_warehouse
+from tallydock.sources.warehouse import Warehouse, WarehouseSource, open_warehouse
 
 
 def audit_declared_constraints(spark: SparkSession, source: WarehouseSource) -> DataFrame:
@@ -47,21 +48,17 @@ def audit_missing_references(spark: SparkSession, source: WarehouseSource) -> Da
     repeated parents cannot multiply anything.
     """
     warehouse = open_warehouse(spark, source)
-    tables = {table: warehouse.read(table) for table in TABLES.values()}
-    sightings = [
-        tables[table].select(
-            F.lit(number).alias("link"),
-            F.col(columns[0]).alias("key"),
-            (F.col(columns[1]) if len(columns) > 1 else F.lit(0)).alias("second_key"),
-            F.lit(is_child).alias("is_child"),
-        )
-        for number, link in enumerate(FOREIGN_KEYS)
-        for table, columns, is_child in ((link.child, link.columns, True), (link.parent, link.parent.key, False))
-    ]
+
+    def sightings(number: int, link: ForeignKey) -> DataFrame:
+        children = _referring_rows(warehouse, link).select(*_as_pair(link.columns), "n_children", F.lit(True))
+        parents = warehouse.read(link.parent).select(*_as_pair(link.parent.key), F.lit(0), F.lit(False))
+        both = children.union(parents).toDF("key", "second_key", "n_children", "is_child")
+        return both.withColumn("link", F.lit(number))
+
     counts = (
-        reduce(DataFrame.union, sightings)
+        reduce(DataFrame.union, starmap(sightings, enumerate(FOREIGN_KEYS)))
         .groupBy("link", "key", "second_key")
-        .agg(F.count_if("is_child").alias("n_children"), F.bool_and("is_child").alias("is_missing"))
+        .agg(F.sum("n_children").alias("n_children"), F.bool_and("is_child").alias("is_missing"))
         .groupBy("link")
         .agg(
             F.sum("n_children").alias("n_rows"),
@@ -77,6 +74,18 @@ def audit_missing_references(spark: SparkSession, source: WarehouseSource) -> Da
     return links.join(counts, "link", "left").drop("link").fillna(0)
 
 
+def _referring_rows(warehouse: Warehouse, link: ForeignKey) -> DataFrame:
+    """The child's keys, weighted by `n_children`. One count of the lines per offer serves three of their links."""
+    offer = ("l_partkey", "l_suppkey")
+    if set(link.columns) <= set(offer):
+        return warehouse.lineitem.groupBy(*offer).agg(F.count("*").alias("n_children"))
+    return warehouse.read(link.child).withColumn("n_children", F.lit(1))
+
+
+def _as_pair(key: tuple[str, ...]) -> tuple[Column | str, ...]:
+    return (*key, F.lit(0))[:2]
+
+
 def audit_order_totals(
     spark: SparkSession, source: WarehouseSource, *, tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """A copy of the warehouse in which every order lies with its lines.
 
-Ten of the standard reports join lines with orders or group them by order, and on a large warehouse that shuffle is
-most of their cost. Bucketing pays for it once. Spark keeps the bucketing of a table in its catalog, so the copy is
-opened with `open_bucketed`; read as a plain warehouse folder it gives the same results without the gain.
+Ten of the standard reports join lines with orders or group them by order. Bucketing pays for that shuffle once, which
+helps most where a report takes in all lines. Spark keeps the bucketing of a table in its catalog, so the copy is opened
+with `open_bucketed`; read as a plain warehouse folder it gives the same results without the gain.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from tallydock.functions.conditions import is_late, is_promotional
 from tallydock.functions.dates import quarter_start
 from tallydock.functions.money import line_revenue, ratio
 from tallydock.operators import order_lines
+from tallydock.operators.joins import narrow
 from tallydock.operators.merges import add_up
 from tallydock.schema import LINEITEM, ORDERS
 from tallydock.sources.warehouse import open_warehouse
@@ -39,7 +40,7 @@ def stream_monthly_promotion(
     A line that is sent again counts once, however much later, and a late line still counts for its own month.
     """
     job = StreamJob(spark, target, pace)
-    products = open_warehouse(spark, source).part
+    products = open_warehouse(spark, source).part.select("p_partkey", is_promotional().alias("is_promotional"))
     shipped = (
         job.arriving_rows(source, LINEITEM)
         .where(F.col("l_shipdate").isNotNull())
@@ -47,11 +48,12 @@ def stream_monthly_promotion(
     )
 
     def merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
-        sales = lines.join(products, F.col("l_partkey") == F.col("p_partkey")).select(
+        sold, _ = narrow(products, lines.select("l_partkey").distinct(), p_partkey="l_partkey")
+        sales = lines.join(sold, F.col("l_partkey") == F.col("p_partkey")).select(
             F.trunc("l_shipdate", "month").alias("ship_month"),
             F.lit(1).alias("n_lines"),
             line_revenue().alias("revenue"),
-            F.when(is_promotional(), line_revenue()).alias("promo_revenue"),
+            F.when(F.col("is_promotional"), line_revenue()).alias("promo_revenue"),
         )
         promo_share = ratio(F.coalesce("promo_revenue", F.lit(0)), F.col("revenue"))
         return add_up(stored, sales, ["ship_month"]).withColumn("promo_percent", 100 * promo_share)
@@ -108,5 +110,6 @@ def stream_large_orders(
         return stored.join(changed, "l_orderkey", "left_anti").unionByName(changed.where(F.col("sum_qty") > quantity))
 
     listed = job.maintain(changed_orders, "update", "l_orderkey long, sum_qty decimal(38,2), n_lines long", merge)
-    described = listed.join(open_warehouse(spark, source).orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    orders, listed = narrow(open_warehouse(spark, source).orders, listed, o_orderkey="l_orderkey")
+    described = listed.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
     return described.select(*listed.columns, "o_custkey", "o_totalprice")

@@ -12,7 +12,8 @@ import tallydock
 from tallydock import schema
 from tallydock.cli import main
 from tallydock.jobs import JOBS
-from tests.support import rows, text_of, write_files
+from tallydock.statements import sql_of
+from tests.support import assert_matches_sql, rows, text_of, write_files
 
 ORDER_LINE = "1|1|1|1|2.00|100.00|0.06|0.00|R|F|1997-01-01|1997-01-01|1997-01-01|NONE|AIR|a,b|\n"
 
@@ -39,6 +40,16 @@ def test_from_raw_files_to_a_report_and_back(spark, tmp_path):
     assert ",R,F,2.00,100.00,94.0000," in text_of(next(tmp_path.glob("chain/report/part-*")))
 
 
+def test_reports_and_exports_run_on_a_bucketed_copy(spark, tiny_dir, tmp_path):
+    bucketed, results = str(tmp_path / "bucketed"), tmp_path / "results"
+    assert main(["bucket", tiny_dir, bucketed, "2"]) == 0
+    assert main(["report", bucketed, str(results), "--bucketed", "--only", "4"]) == 0
+    stored = spark.read.parquet(str(results / "04_order_priority_check"))
+    assert assert_matches_sql(stored, sql_of(JOBS["order_priority_check"]), tiny_dir)
+    assert main(["export", bucketed, str(tmp_path / "export"), "--loadable-only"]) == 0
+    assert {path.name for path in (tmp_path / "export").iterdir()} == set(schema.TABLES)
+
+
 def test_a_job_runs_on_live_folders_and_its_output_is_never_replaced(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", {"a.tbl": "1|\nx|\n"}), str(tmp_path / "out")
     command = ["run", "infer_column_types", folder, "--live", "--parameters", '{"percent": 50}', "--output", output]
