@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.conditions import has_complaints, is_late
 from tallydock.operators.components import connected_components
 from tallydock.operators.geography import nations_with_region
-from tallydock.operators.joins import join_group_totals
+from tallydock.operators.joins import as_lookup, join_group_totals
 from tallydock.operators.offers import fold_copies
 from tallydock.operators.order_lines import sole_late_lines
 from tallydock.sinks.scratch import materialize
@@ -21,7 +21,8 @@ def cheapest_offers_by_region(spark: SparkSession, source: WarehouseSource) -> D
     Among the cheapest, the supplier with the highest account balance wins, then the lowest key.
     """
     warehouse = open_warehouse(spark, source)
-    suppliers = warehouse.supplier.join(nations_with_region(warehouse), F.col("s_nationkey") == F.col("n_nationkey"))
+    regions = as_lookup(nations_with_region(warehouse).select("n_nationkey", "r_name"))
+    suppliers = warehouse.supplier.join(regions, F.col("s_nationkey") == F.col("n_nationkey"))
     preference = F.struct(F.isnull("s_acctbal"), -F.col("s_acctbal"), "s_suppkey")
     price_levels = (
         fold_copies(warehouse.partsupp, "ps_supplycost")

@@ -29,7 +29,7 @@ def field_count_profile(spark: SparkSession, source: RawSource) -> DataFrame:
     raw = open_raw(spark, source)
     line = F.col("line_text")
     shapes = (
-        raw.lines.join(raw.sources, "file_id", "left_semi")
+        raw.lines_of(raw.sources)
         .groupBy("file_id", pipe_count(line).alias("n_pipes"), line.endswith("|").alias("ends_in_pipe"))
         .agg(F.count("*").alias("n_lines"), F.max(F.length(line)).alias("max_chars"), F.min("line_seq").alias("first"))
     )
@@ -115,11 +115,8 @@ def reconcile_csv_with_source(spark: SparkSession, source: RawSource) -> DataFra
     expected = _well_formed_lines(raw, _first_line_widths(raw, pairs)).select(
         "file_id", tbl_line_as_csv(F.col("line_text")).alias("text"), F.lit(True).alias("is_expected")
     )
-    found = (
-        raw.lines.withColumnRenamed("file_id", "csv_id")
-        .join(pairs, "csv_id")
-        .select("file_id", "line_text", F.lit(False))
-    )
+    converted = pairs.select(F.col("csv_id").alias("file_id"), F.col("file_id").alias("source_id"))
+    found = raw.lines_of(converted).select("source_id", "line_text", F.lit(False))
     n_expected, n_found = F.col("n_expected"), F.col("n_found")
     n_matched = F.least(n_expected, n_found)
     balance = (
@@ -149,7 +146,7 @@ def audit_repeated_keys(spark: SparkSession, source: RawSource) -> DataFrame:
     """
     raw = open_raw(spark, source)
     keyed = (
-        raw.lines.join(raw.declared_sources.withColumn("table_name", _stem()), "file_id")
+        raw.lines_of(raw.declared_sources.withColumn("table_name", _stem()))
         .withColumn("key_text", _key_text())
         .select("table_name", "key_text", "folder", "line_text")
     )
@@ -187,7 +184,7 @@ def _stem() -> Column:
 def _first_line_widths(raw: RawFolders, sources: DataFrame) -> DataFrame:
     """`file_id` and `width` of those `sources` whose first line has a pipe; stored, so that Spark sees its size."""
     firsts = (
-        raw.lines.join(sources, "file_id", "left_semi")
+        raw.lines_of(sources)
         .groupBy("file_id")
         .agg(F.min_by(pipe_count(F.col("line_text")), "line_seq").alias("width"))
     )
@@ -195,4 +192,4 @@ def _first_line_widths(raw: RawFolders, sources: DataFrame) -> DataFrame:
 
 
 def _well_formed_lines(raw: RawFolders, widths: DataFrame) -> DataFrame:
-    return raw.lines.join(widths, "file_id").where(shape_fault(F.col("line_text"), F.col("width")).isNull())
+    return raw.lines_of(widths).where(shape_fault(F.col("line_text"), F.col("width")).isNull())

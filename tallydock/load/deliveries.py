@@ -67,7 +67,7 @@ def _arrival(delivery: Row) -> int:
 
 def _merge_deliveries(raw: RawFolders, deliveries: Sequence[Row], orders: VersionedTable, staging: Staging) -> None:
     files = raw.files.where(F.col("file_id").isin([delivery.file_id for delivery in deliveries]))
-    parsed = parse_strictly(raw.lines.join(files, "file_id"), ORDERS)
+    parsed = parse_strictly(raw.lines_of(files), ORDERS)
     with staging:
         staged = stage_sorted_out(staging, parsed)
         # A stop after this leaves a quarantine without its version, which the next merge replaces.

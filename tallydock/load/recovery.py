@@ -20,8 +20,8 @@ def recover_damaged_lines(spark: SparkSession, source: RawSource) -> DataFrame:
     line, closed, width = F.col("line_text"), F.col("closed_line"), F.col("width")
     n_fields, is_open = F.col("n_fields"), ~line.endswith("|")
     damaged = (
-        raw.lines.where(line != "")
-        .join(raw.declared_sources, "file_id")
+        raw.lines_of(raw.declared_sources)
+        .where(line != "")
         .withColumn("n_fields", pipe_count(line) + is_open.cast("int"))
         .where((n_fields % width == 0) & (is_open | (n_fields > width)))
         .withColumn("closed_line", F.when(is_open, F.concat(line, F.lit("|"))).otherwise(line))

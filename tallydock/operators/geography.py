@@ -1,4 +1,4 @@
-"""Suppliers and customers by nation and region. Spark broadcasts both lookup tables on their file size.
+"""Suppliers and customers by nation and region.
 
 Rows are selected by semi joins and get their nation's name last. Spark then knows that a selection is no larger than
 its table, and the shuffles in between carry keys instead of names.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.operators.joins import as_lookup
 from tallydock.sources.warehouse import Warehouse
 
 
@@ -20,26 +21,27 @@ def nations_named(warehouse: Warehouse, *names: str) -> DataFrame:
 def nations_of_region(warehouse: Warehouse, region: str) -> DataFrame:
     """The nations of the named region."""
     named = warehouse.region.where(F.col("r_name") == region)
-    return warehouse.nation.join(named, F.col("n_regionkey") == F.col("r_regionkey"), "left_semi")
+    return warehouse.nation.join(as_lookup(named), F.col("n_regionkey") == F.col("r_regionkey"), "left_semi")
 
 
 def nations_with_region(warehouse: Warehouse, how: str = "inner") -> DataFrame:
     """Nations with the columns of their region."""
-    return warehouse.nation.join(warehouse.region, F.col("n_regionkey") == F.col("r_regionkey"), how)
+    return warehouse.nation.join(as_lookup(warehouse.region), F.col("n_regionkey") == F.col("r_regionkey"), how)
 
 
 def suppliers_in(warehouse: Warehouse, nations: DataFrame) -> DataFrame:
     """The suppliers of `nations`."""
-    return warehouse.supplier.join(nations, F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
+    return warehouse.supplier.join(as_lookup(nations), F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
 
 
 def customers_in(warehouse: Warehouse, nations: DataFrame) -> DataFrame:
     """The customers of `nations`."""
-    return warehouse.customer.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left_semi")
+    return warehouse.customer.join(as_lookup(nations), F.col("c_nationkey") == F.col("n_nationkey"), "left_semi")
 
 
 def with_nation_names(rows: DataFrame, nations: DataFrame, **names: str) -> DataFrame:
     """Add a name column for each key column, as in `n_name="s_nationkey"`. Rows of other than `nations` drop out."""
+    lookup = as_lookup(nations.select("n_nationkey", "n_name"))
     for name, key in names.items():
-        rows = rows.join(nations.select("n_nationkey", "n_name").toDF(key, name), key)
+        rows = rows.join(lookup.toDF(key, name), key)
     return rows

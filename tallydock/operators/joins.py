@@ -25,6 +25,8 @@ from tallydock.sinks.scratch import materialize
 MEASURE_FROM_BYTES = "spark.tallydock.measureFromBytes"
 _MEASURE_FROM_BYTES_DEFAULT = 32 << 20
 
+MAX_LOOKUP_BYTES = 16 << 20
+
 # A Bloom filter is a table of blocks of 32 words. The largest takes about 80 MB, and with the most keys still stops
 # five of six rows that have no partner; up to 40 million keys it stops 99 of 100.
 _WORDS_PER_BLOCK = 32
@@ -58,6 +60,14 @@ def narrow(table: DataFrame, selected: DataFrame, **keys: str) -> tuple[DataFram
     return table, selected
 
 
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Mark a short list, such as the nations or the files, for broadcast if its stored size confirms that it is short.
+
+    A shuffle on so few keys would leave most of a cluster idle, so this holds even where automatic broadcasts are off.
+    """
+    return F.broadcast(frame) if _estimated_bytes(frame) <= MAX_LOOKUP_BYTES else frame
+
+
 def join_group_totals(rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Attach an aggregate to the rows of its group, and stay balanced when one group holds most of the rows.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.dates import in_years
 from tallydock.functions.money import line_profit, line_revenue, total_type
 from tallydock.operators.geography import nations_with_region
+from tallydock.operators.joins import as_lookup, join_group_totals
 from tallydock.operators.order_lines import count_distinct_lines, distinct_lines
 from tallydock.schema import LINEITEM
 from tallydock.sinks.scratch import scratch_path
@@ -57,7 +58,7 @@ def widen(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Product, supplier and offer are attached to the distinct pairs of product and supplier, and the customer to the
     orders. The lines themselves are then shuffled for two joins instead of five.
     """
-    places = nations_with_region(warehouse, "left").select("n_nationkey", "n_name", "r_name")
+    places = as_lookup(nations_with_region(warehouse, "left").select("n_nationkey", "n_name", "r_name"))
     orders = warehouse.orders.join(warehouse.customer, F.col("o_custkey") == F.col("c_custkey"), "left")
     pair = ["l_partkey", "l_suppkey"]
     costs = warehouse.partsupp.groupBy("ps_partkey", "ps_suppkey").agg(F.max("ps_supplycost"))
@@ -68,10 +69,10 @@ def widen(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         .join(warehouse.part, F.col("l_partkey") == F.col("p_partkey"), "left")
         .join(warehouse.supplier, F.col("l_suppkey") == F.col("s_suppkey"), "left")
     )
+    sold = distinct_lines(lines, *pair, "l_shipdate", "l_quantity", "l_extendedprice", "l_discount")
+    ordered = sold.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
     return (
-        distinct_lines(lines, *pair, "l_shipdate", "l_quantity", "l_extendedprice", "l_discount")
-        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
-        .join(goods, pair, "left")
+        join_group_totals(ordered, goods, pair, "left")
         .join(places.toDF("c_nationkey", "cust_nation", "cust_region"), "c_nationkey", "left")
         .join(places.toDF("s_nationkey", "supp_nation", "supp_region"), "s_nationkey", "left")
         .select(

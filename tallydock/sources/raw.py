@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.operators.joins import as_lookup
 from tallydock.schema import TABLES
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.text_files import CSV, TBL, list_files, read_lines
@@ -44,6 +45,10 @@ class RawFolders:
         width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[F.col("file_name")]
         return self.files.where(F.col("file_name").isin(*widths)).withColumn("width", width)
 
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of `files`, with the columns of their file."""
+        return self.lines.join(as_lookup(files), "file_id")
+
 
 RawSource = str | RawFolders
 

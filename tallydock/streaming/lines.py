@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.delimited import shape_fault, tbl_line_as_csv
+from tallydock.operators.joins import as_lookup
 from tallydock.sources.raw import LINES_DDL, archived_lines_path, open_raw
 from tallydock.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -22,7 +23,7 @@ def stream_convert_lines(
     line, good = F.col("line_text"), F.col("reason").isNull()
     judged = (
         job.arrivals(archived_lines_path(source), LINES_DDL)
-        .join(open_raw(spark, source).declared_sources, "file_id")
+        .join(as_lookup(open_raw(spark, source).declared_sources), "file_id")
         .withColumn("reason", shape_fault(line, F.col("width")))
         .select(
             "file_id",

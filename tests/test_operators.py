@@ -50,6 +50,13 @@ def test_keys_of_different_widths_still_match(table_and_selection):
     assert joins.join_selected(table.select(F.col("key").cast("int")), selected, key="wanted").count() == 2000
 
 
+@pytest.mark.parametrize(("bound", "is_broadcast"), [(1 << 20, True), (1 << 10, False)])
+def test_a_lookup_is_broadcast_only_within_its_bound(table_and_selection, monkeypatch, bound, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", bound)
+    table, selected = table_and_selection
+    assert ("Broadcast" in plan_of(table.join(joins.as_lookup(selected.toDF("key")), "key"))) == is_broadcast
+
+
 def test_a_hot_group_is_split_when_its_total_is_attached(spark):
     eager_to_split = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
