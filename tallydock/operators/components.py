@@ -7,6 +7,7 @@ across whole chunks of edges rather than single neighbours, which saves most of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,8 +30,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """
     edges = _stored_edges(edges.toDF("a", "b"))
     passes = []
-    while not edges.isEmpty():
-        ranked = edges.select("a", "b", *[F.xxhash64(end, F.lit(len(passes))).alias(f"rank_{end}") for end in "ab"])
+    while n_edges := edges.count():
+        chunks = edges.coalesce(math.ceil(n_edges / chunk_edges))
+        ranked = chunks.select("a", "b", *[F.xxhash64(end, F.lit(len(passes))).alias(f"rank_{end}") for end in "ab"])
         leaders = materialize(
             ranked.mapInArrow(_leader_finder(chunk_edges), "node long, leader long, rank long")
             .groupBy("node")

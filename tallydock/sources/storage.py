@@ -129,8 +129,11 @@ class Storage:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, path: str, value: Any) -> None:
+        self.write_bytes(path, json.dumps(value).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         with closing(self.fs.create(self.hadoop_path(path), False)) as stream:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
 
     def count_in_first_line(self, path: str, byte: bytes) -> int:
         """How often `byte` occurs in the first line of a file. Reading stops at that line's end."""
