@@ -68,7 +68,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For every row: `doc_id`, `contaminated`, the sorted `item_ids` that occur, and `min_edits` (null if none does)."""
+    """For every row: `doc_id`, `contaminated`, the sorted `item_ids` that occur, and `min_edits` or null."""
     per_item = find_overlaps(docs, benchmark, matching).groupBy(F.col("doc_id").alias("found_in"))
     found = per_item.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("min_edits"))
     ids = ids_and_texts(docs).select("doc_id")

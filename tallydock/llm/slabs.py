@@ -75,7 +75,7 @@ def sections(texts: pa.Array, shared_words: int = 0) -> Iterator[pa.Array]:
 
 
 def text_sections(text: bytes, shared_words: int = 0) -> Iterator[bytes]:
-    """A text cut at white space into slab-sized sections. Each begins with the last `shared_words` of the one before."""
+    """A text cut at white space into slab-sized sections, which overlap by `shared_words`."""
     start, carried = 0, b""
     while space := _SPACE.search(text, start + SLAB_BYTES):
         section = carried + text[start : space.start()]

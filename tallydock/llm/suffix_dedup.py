@@ -83,10 +83,11 @@ def remove_repeated_passages(
     )
     recurring = anchors.groupBy("gram").count().where(F.col("count") > 1)
     crowded = (F.col("count") > max_group).alias("crowded")
+    anchor = F.struct("first", "n_windows", "position", "gram", "crowded")
     retained = (
         join_group_totals(anchors, recurring.select("gram", crowded), "gram")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("first", "n_windows", "position", "gram", "crowded"))).alias("anchors"))
+        .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
     )
     # Both joins of the texts are outer ones, so Spark shuffles them once and reuses that.
     suffixes = map_batches(texts.join(retained, "doc_id", "left"), lambda rows: _suffixes(rows, sampling), _SUFFIX)

@@ -53,7 +53,7 @@ def joined(id_lists: list[list[int]]) -> Encoded:
 
 
 class SlabEncoder:
-    """Encodes slabs with `encode_strings`, which sees only new words if the tokenizer never looks across white space."""
+    """Encodes slabs with `encode_strings`, which sees only new words if the tokenizer ignores white space."""
 
     def __init__(self, definition: dict, encode_strings: Callable[[list[str]], Encoded]):
         self._by_words = _treats_words_alone(definition)

@@ -23,7 +23,8 @@ def path_of(name: str) -> str:
 
 def jumbled_texts(n: int) -> list[str]:
     generator = random.Random(8)
-    parts = [*"aaeilnst '.,!09 \n\t\u0301\u0308\u00a0\u2028İΣßé각\u1100\u1161🙂", "'ll", "<|endoftext|>", "<|", "ing"]
+    parts = [*"aaeilnst '.,!09 \n\t\u0301\u0308\u00a0\u2028İΣßé각\u1100\u1161🙂"]
+    parts += ["'ll", "<|endoftext|>", "<|", "ing"]
     return ["".join(generator.choices(parts, k=generator.randrange(40))) for _ in range(n)]
 
 

@@ -67,7 +67,7 @@ def test_order_roles_and_boundaries_between_turns_matter(spark):
 
 
 def test_loss_spans_cover_what_the_assistant_wrote(spark):
-    turns = [("system", "ü"), ("user", "🙂?"), ("assistant", "ja 🙂"), ("user", "x" * 2_000_000), ("assistant", "")]
+    turns = [("system", "ü"), ("user", "🙂?"), ("assistant", "ja 🙂"), ("user", "x" * 2**21), ("assistant", "")]
     frame = inline_frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)], TURNS)
     row = chats.format_chats(frame, chats.Template("[", "] ", "</s>", "")).first()
     assert row.text.startswith("[system] ü</s>[user] 🙂?</s>")
@@ -77,7 +77,8 @@ def test_loss_spans_cover_what_the_assistant_wrote(spark):
 def test_nulls_ties_and_repeated_rows(spark):
     first = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, None, None, None), (1, 0, "assistant", "tie")]
     records = [*first, (2, 5, "unknown", ""), (None, 0, "user", "lost"), (3, 0, "user", "p"), (3, 0, "user", "q")]
-    found = by_id(chats.format_chats(with_clashing_columns(inline_frame(spark, records, TURNS)), chats.Template("", ":", "", ";")))
+    frame = with_clashing_columns(inline_frame(spark, records, TURNS))
+    found = by_id(chats.format_chats(frame, chats.Template("", ":", "", ";")))
     assert set(found) == {1, 3}
     assert (found[1].n_turns, found[1].text) == (3, "unknown:;assistant:tie;user:hi;")
     assert sorted(found[3].text.split(";")) == ["", "user:p", "user:q"]

@@ -47,7 +47,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(spark, percent, q, b
         before, after = (prose(generator.choice([0, 0, 1, 30]), number, vocabulary=30) for number in (seed, 3 * seed))
         texts.append(" ".join(f"{before} {leak} {after}".split()))
     matching = Matching(max_edit_percent=percent, min_chars=5, q=q, block_passages=block_passages)
-    found = decontamination.find_overlaps(documents(spark, texts), inline_frame(spark, enumerate(items), ITEMS), matching)
+    benchmark = inline_frame(spark, enumerate(items), ITEMS)
+    found = decontamination.find_overlaps(documents(spark, texts), benchmark, matching)
     expected = [
         (doc_id, item_id, 0, edits)
         for doc_id, text in enumerate(texts)
@@ -85,7 +86,8 @@ def test_excerpts_long_texts_and_neighbouring_rows(spark):
 
 def test_nulls_repeated_rows_and_short_items(spark):
     item = prose(20, seed=3)
-    benchmark = with_clashing_columns(inline_frame(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "yes")], ITEMS))
+    items = [(1, item), (1, item), (2, None), (3, ""), (4, "yes")]
+    benchmark = with_clashing_columns(inline_frame(spark, items, ITEMS))
     docs = with_clashing_columns(documents(spark, [(1, item), (1, item), (None, item.upper()), (2, "yes"), (3, None)]))
     flags = decontamination.flag_contaminated(docs, benchmark).orderBy("doc_id")
     assert rows(flags) == [(None, True, [1], 0), *[(1, True, [1], 0)] * 2, (2, False, [], None), (3, False, [], None)]

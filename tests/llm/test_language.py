@@ -79,7 +79,7 @@ def test_held_out_documents_are_recognised_and_their_tags_never_used(spark, data
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     long = "the cat sat " * 50_000 + prose(500_000, seed=3)
-    records = [(0, None), (1, ""), (2, "12 + 3"), (3, "then the cat"), (3, "then the cat"), (None, "the mat"), (4, long)]
+    records = [(0, None), (1, ""), (2, "12 + 3"), *[(3, "then the cat")] * 2, (None, "the mat"), (4, long)]
     docs = with_clashing_columns(documents(spark, records))
     found = language.identify_languages(docs, model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == ["bb", "und", "und", "und", "bb", "bb", "aa"]

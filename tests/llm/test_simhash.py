@@ -17,7 +17,7 @@ from tests.support import rows
 def plain_fingerprint(text) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
     shingles = [words[start : start + 3] for start in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * int((hashes >> bit & 1).sum()) > len(hashes))
 
 
@@ -31,7 +31,8 @@ def smallest_reachable(nodes, links) -> dict:
 
 
 def plain_components(prints: dict, max_distance=2) -> dict:
-    close = [(a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
     return smallest_reachable(prints, close)
 
 

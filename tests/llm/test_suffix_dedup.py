@@ -66,7 +66,8 @@ def test_the_threshold_is_exact_and_the_first_occurrence_stays(spark):
 def test_odd_texts_long_texts_and_a_hot_passage(spark):
     long, hot = prose(230_000, seed=3), prose(70, seed=4)
     across_sections = " ".join(long.split()[190_000:215_000])
-    texts = [*ODD_TEXTS, across_sections, long, "la " * 3000, *[f"{prose(9, n)} {hot} {prose(9, -n)}" for n in range(5, 90)]]
+    texts = [*ODD_TEXTS, across_sections, long, "la " * 3000]
+    texts += [f"{prose(9, seed)} {hot} {prose(9, 100 + seed)}" for seed in range(5, 90)]
     found = suffix_dedup.remove_repeated_passages(with_clashing_columns(documents(spark, texts)), max_group=20)
     assert by_id(found) == plain_result(dict(enumerate(texts)), 50)
 

@@ -74,7 +74,8 @@ def test_odd_rows_and_a_text_of_several_blocks(spark, tmp_path, name):
     docs = with_clashing_columns(documents(spark, [*records, (None, "no place")]))
     with changed_settings(spark, MANY_SHARDS):
         token_files.write_token_files(docs, f"{tmp_path}/out [1]", path_of(name), end_id=1, block_ids=20_000)
-    assert rows(token_files.read_token_files(spark, f"{tmp_path}/out [1]").orderBy("start")) == plain_index(records, name)
+    stored = token_files.read_token_files(spark, f"{tmp_path}/out [1]")
+    assert rows(stored.orderBy("start")) == plain_index(records, name)
 
 
 def test_stray_shards_are_ignored_and_damage_is_noticed(spark, tmp_path):

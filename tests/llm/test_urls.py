@@ -25,6 +25,7 @@ def test_sample_pages_match_their_sql_without_python(spark, data_dir):
 
 
 def test_answers_worked_out_by_hand(spark, tmp_path):
+    long_host, long_path = "a." * 50_000 + "com", "/de/" + "b" * 100_000
     cases = {
         None: ("", "", None, "allow"),
         "": ("", "", None, "allow"),
@@ -38,7 +39,7 @@ def test_answers_worked_out_by_hand(spark, tmp_path):
         "http://example.org:80/es/": ("example.org:80", "/es/", None, "allow"),
         "://com/de/\nx": ("com", "/de/\nx", "com/de/", "block"),
         "http://Ä.com/de": ("Ä.com", "/de", None, "allow"),
-        f"x://{'a.' * 50_000}com/de/{'b' * 100_000}": (f"{'a.' * 50_000}com", f"/de/{'b' * 100_000}", "com/de/", "block"),
+        f"x://{long_host}{long_path}": (long_host, long_path, "com/de/", "block"),
     }
     with_clashing_columns(inline_frame(spark, enumerate(cases), PAGES)).write.parquet(f"{tmp_path}/pages.parquet")
     found = assert_matches_sql(queries.url_verdicts(spark, str(tmp_path)), sql_of(queries.url_verdicts), tmp_path)
