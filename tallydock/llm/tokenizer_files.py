@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -33,8 +34,8 @@ _WORD_NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 
-_MAX_KNOWN_WORDS = 600_000
-_MAX_KNOWN_WORD_BYTES = 40
+# Room for about a million words with their ids.
+_MAX_KNOWN_BYTES = 40 << 20
 
 # The ids of several texts in a row, and the offsets that delimit them.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -58,7 +59,9 @@ class SlabEncoder:
     def __init__(self, definition: dict, encode_strings: Callable[[list[str]], Encoded]):
         self._by_words = _treats_words_alone(definition)
         self._encode_strings = encode_strings
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._n_uses = np.zeros(0, np.float32)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Null is empty, and bytes that are no UTF-8 are read as U+FFFD."""
@@ -67,29 +70,38 @@ class SlabEncoder:
         ids, bounds = zip(*(self._encode_words(split_words(section)) for section in sections(texts)))
         return np.concatenate(ids), sum(bounds)
 
-    def _encode_bytes(self, texts: list[bytes]) -> Encoded:
+    def _encode_bytes(self, texts: Iterable[bytes]) -> Encoded:
         return self._encode_strings([text.decode(errors="replace") for text in texts])
 
     def _encode_words(self, words: Words) -> Encoded:
-        packed = self._packed_ids(words.spellings().tolist())
-        table = np.frombuffer(b"".join(packed), np.int32)
-        n_ids = np.fromiter(map(len, packed), np.int64) // table.itemsize
-        lengths = n_ids[words.codes]
-        return table[ranges(offsets_of(n_ids)[words.codes], lengths)], offsets_of(lengths)[words.bounds]
-
-    def _packed_ids(self, spellings: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            # Frequent words turn up early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _MAX_KNOWN_WORDS * 2 // 3))
-        packed = list(map(self._known.get, spellings))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        ids, bounds = self._encode_bytes([spellings[place] for place in new])
-        data = ids.tobytes()
-        for place, (start, end) in zip(new, pairwise((bounds * ids.itemsize).tolist())):
-            packed[place] = data[start:end]
-            if len(spellings[place]) <= _MAX_KNOWN_WORD_BYTES:
-                self._known[spellings[place]] = packed[place]
-        return packed
+        entries = self._entries_of(words.distinct)
+        table = self._known_ids.take(entries)
+        starts = table.offsets.to_numpy()
+        lengths = np.diff(starts)[words.codes]
+        return table.values.to_numpy()[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.bounds]
+
+    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word stands among the known ones, after adding those that are new."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _MAX_KNOWN_BYTES:
+            self._forget_rare_words()
+        places = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
+        met = np.flatnonzero(places >= 0)
+        self._n_uses[met] += 1
+        entries = np.full(len(distinct), -1)
+        entries[places[met]] = met
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(places) + np.arange(len(new))
+        ids, bounds = self._encode_bytes(new.to_numpy(zero_copy_only=False))
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.ListArray.from_arrays(bounds.astype(np.int32), ids)])
+        self._n_uses = np.append(self._n_uses, np.ones(len(new), np.float32))
+        return entries
+
+    def _forget_rare_words(self) -> None:
+        """Keep at most half of the words. Old uses fade, so that the table follows a change of language."""
+        kept = self._n_uses > np.median(self._n_uses)
+        self._known_words, self._known_ids = self._known_words.filter(kept), self._known_ids.filter(kept)
+        self._n_uses = self._n_uses[kept] * 0.8
 
 
 @lru_cache(maxsize=1)

@@ -3,13 +3,14 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from tallydock.llm import queries, range_coder, token_files
+from tallydock.llm import queries, range_coder, token_files, tokenizer_files
 from tallydock.session import changed_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
 from tests.llm.test_bpe import BYTE_LEVEL, WORD_LEVEL, jumbled_texts, path_of
@@ -60,6 +61,14 @@ def test_a_changed_code_word_fails_the_checksum():
         range_coder.decode_block(bytes(block))
 
 
+def test_ids_stay_right_when_known_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokenizer_files, "_MAX_KNOWN_BYTES", 3000)
+    library = Tokenizer.from_file(path_of(WORD_LEVEL))
+    encoder = tokenizer_files.library_encoder(library.to_str())
+    for text in [*[prose(100, seed, vocabulary=400) for seed in range(20)], *jumbled_texts(300), "0 100 a0b"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_sample_corpus_matches_the_library(spark, data_dir):
     with changed_settings(spark, MANY_SHARDS):
         found = sorted(rows(queries.token_file_index(spark, data_dir)))
