@@ -25,6 +25,9 @@ SLAB_BYTES = 1 << 20
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
+# Spark's default of 64 MB is buffered several times over, outside the heap, on both sides of every task.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 _SPACE = re.compile(rb"\s")
 
 
@@ -34,8 +37,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def map_batches(frame: DataFrame, task: Callable[[Batches], Iterable[Columns]], ddl: str) -> DataFrame:
-    """Apply `task` to each partition. It yields lists of columns, in the order of `ddl`."""
-    _ship_library(frame.sparkSession)
+    """Apply `task` to each partition. It yields lists of columns, in the order of `ddl`.
+
+    A session that has not chosen a size for Arrow batches is given a small one.
+    """
+    spark = frame.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(ddl)
     schema = to_arrow_schema(struct)
 
@@ -43,6 +52,8 @@ def map_batches(frame: DataFrame, task: Callable[[Batches], Iterable[Columns]],
         for columns in task(batches):
             if len(columns) and len(columns[0]):
                 yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
+        # The worker lives on, and its next job may have no use for what this one has freed.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(typed, struct)
 
