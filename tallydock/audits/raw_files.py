@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.delimited import pipe_count, shape_fault, tbl_field, tbl_line_as_csv, tbl_pieces
 from tallydock.functions.fields import matches, parse_field
-from tallydock.operators.joins import join_selected
+from tallydock.operators.joins import join_group_totals
 from tallydock.schema import DATE, TABLES
 from tallydock.sinks.scratch import materialize
 from tallydock.sources.raw import RawFolders, RawSource, open_raw
@@ -150,15 +150,11 @@ def audit_repeated_keys(spark: SparkSession, source: RawSource) -> DataFrame:
         .withColumn("key_text", _key_text())
         .select("table_name", "key_text", "folder", "line_text")
     )
-    repeated = (
-        keyed.groupBy(F.col("table_name").alias("repeated_table"), F.col("key_text").alias("repeated_key"))
-        .agg(F.count("*").alias("n_lines"))
-        .where(F.col("n_lines") > 1)
-    )
-    same_key = {"table_name": "repeated_table", "key_text": "repeated_key"}
+    key = ["table_name", "key_text"]
+    repeated = keyed.groupBy(key).agg(F.count("*").alias("n_lines")).where(F.col("n_lines") > 1)
     return (
-        join_selected(keyed, repeated, condense=lambda lines: lines.distinct(), **same_key)
-        .groupBy("table_name", "key_text", "n_lines")
+        join_group_totals(keyed, repeated, key)
+        .groupBy(*key, "n_lines")
         .agg(F.count_distinct("line_text").alias("n_versions"), F.count_distinct("folder").alias("n_folders"))
     )
 

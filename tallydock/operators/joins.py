@@ -1,71 +1,37 @@
-"""Joins that Spark, left alone, runs badly on large tables.
-
-Spark learns how selective a filter is only after it has begun to shuffle the other table whole. So where a large table
-meets a selection that Spark would not broadcast on sight, the selection is stored and measured first:
-
-- Its lowest and highest key become a filter on the table's scan. Keys that are given out over time, as those of orders
-  usually are, make this as good as a filter on the date, at any size.
-- If it proves small, it is broadcast.
-- Otherwise its keys go into a Bloom filter of bounded size, which drops most rows without a partner before the
-  shuffle. If they are too many even for that, the join is an ordinary shuffle join.
-
-`keys` maps the key columns of the table to those of the selection, which should hold no copies of a row.
-"""
+"""Small aids to joins. Spark chooses the strategy, and thins out large tables with its runtime filters."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.sinks.scratch import materialize
-
-# A table below this size is shuffled faster than a selection is measured.
-MEASURE_FROM_BYTES = "spark.tallydock.measureFromBytes"
-_MEASURE_FROM_BYTES_DEFAULT = 32 << 20
+from tallydock.sources.storage import Storage
 
 MAX_LOOKUP_BYTES = 16 << 20
+MAX_LOOKUP_ROWS = 100_000
 
-# A Bloom filter is a table of blocks of 32 words. The largest takes about 80 MB, and with the most keys still stops
-# five of six rows that have no partner; up to 40 million keys it stops 99 of 100.
-_WORDS_PER_BLOCK = 32
-_KEYS_PER_BLOCK = 160
-_MAX_BLOCKS = 250_000
-MAX_FILTER_KEYS = 128_000_000
 
+def lines_near(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines whose order key lies between the lowest and the highest of `orders`.
 
-def join_selected(
-    table: DataFrame, selected: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None, **keys: str
-) -> DataFrame:
-    """The inner join of a large `table` with `selected` rows that few of its rows match.
-
-    `condense` folds copies of a row in a way that leaves the caller's result as it is. It is applied only if the table
-    has to be shuffled. Copies compress so well that Spark, which judges skew by bytes, may miss a partition of them.
+    Keys are usually given out over time, so this carries a filter on the orders' date over to the scan of the lines.
     """
-    table, selected, is_small = _prepared(table, selected, keys)
-    if condense and not is_small:
-        table = condense(table)
-    return table.join(selected, _equal(keys))
-
-
-def narrow(table: DataFrame, selected: DataFrame, **keys: str) -> tuple[DataFrame, DataFrame]:
-    """Both sides of `join_selected`, for a `table` that is to be aggregated before it is joined.
-
-    The table is not shuffled. It keeps every row that has a partner and loses most of the others.
-    """
-    table, selected, is_small = _prepared(table, selected, keys)
-    if is_small:
-        table = table.join(selected, _equal(keys), "left_semi")
-    return table, selected
+    key = F.col("o_orderkey")
+    return lines.where(F.col("l_orderkey").between(orders.agg(F.min(key)).scalar(), orders.agg(F.max(key)).scalar()))
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:
-    """Mark a short list, such as the nations or the files, for broadcast if its stored size confirms that it is short.
+    """Mark a short list, such as the nations, for broadcast if the size of its files, or else a count, confirms it.
 
     A shuffle on so few keys would leave most of a cluster idle, so this holds even where automatic broadcasts are off.
     """
-    return F.broadcast(frame) if _estimated_bytes(frame) <= MAX_LOOKUP_BYTES else frame
+    if files := [unquote(uri) for uri in frame.inputFiles()]:
+        is_short = sum(Storage(frame.sparkSession, file).total_size(file) for file in files) <= MAX_LOOKUP_BYTES
+    else:
+        is_short = frame.limit(MAX_LOOKUP_ROWS + 1).count() <= MAX_LOOKUP_ROWS
+    return F.broadcast(frame) if is_short else frame
 
 
 def join_group_totals(rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -76,64 +42,3 @@ def join_group_totals(rows: DataFrame, totals: DataFrame, key: str | list[str],
     restores the shuffle, and also lets Spark broadcast them if it measures them as small.
     """
     return rows.join(totals.hint("rebalance"), key, how)
-
-
-def _equal(keys: Mapping[str, str]) -> list[Column]:
-    return [F.col(left) == F.col(right) for left, right in keys.items()]
-
-
-def _prepared(table: DataFrame, selected: DataFrame, keys: Mapping[str, str]) -> tuple[DataFrame, DataFrame, bool]:
-    """Both sides, ready to be joined, and whether Spark will broadcast the selection."""
-    if _fits_broadcast(selected):
-        return table, selected, True
-    if _estimated_bytes(table) < int(table.sparkSession.conf.get(MEASURE_FROM_BYTES, str(_MEASURE_FROM_BYTES_DEFAULT))):
-        return table, selected, False
-
-    stored = materialize(selected)
-    n_keys, *ranges = stored.agg(F.count("*"), *[F.array(F.min(key), F.max(key)) for key in keys.values()]).first()
-    for key, (lowest, highest) in zip(keys, ranges):
-        table = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if _fits_broadcast(stored):
-        return table, stored, True
-    # Equal values of different types have different hashes.
-    same_types = all(table.schema[left].dataType == stored.schema[right].dataType for left, right in keys.items())
-    if same_types and n_keys <= MAX_FILTER_KEYS:
-        table = _bloom_filtered(table, stored, keys, n_keys)
-    return table, stored, False
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The size from which Spark plans: that of the files read, scaled down to the columns used."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _bloom_filtered(table: DataFrame, stored: DataFrame, keys: Mapping[str, str], n_keys: int) -> DataFrame:
-    n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
-
-    block, word, bits = _filter_position(keys.values(), n_blocks)
-    words = [F.bit_or(F.when(F.col("word") == number, F.col("bits"))) for number in range(_WORDS_PER_BLOCK)]
-    bloom = (
-        stored.select(block.alias("bloom_block"), word.alias("word"), bits.alias("bits"))
-        .groupBy("bloom_block")
-        .agg(F.array(*words).alias("bloom_words"))
-    )
-    block, word, bits = _filter_position(keys, n_blocks)
-    may_match = (block == F.col("bloom_block")) & (F.get("bloom_words", word).bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(bloom), may_match, "left_semi")
-
-
-def _filter_position(columns: Iterable[str], n_blocks: int) -> tuple[Column, Column, Column]:
-    """A key's block, its word within the block, and its four bits within the word, from separate bits of one hash."""
-    hashed = F.xxhash64(*columns)
-
-    def bit(offset: int) -> Column:
-        place = F.shiftrightunsigned(hashed, offset).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-    block = F.shiftrightunsigned(hashed, 32) % n_blocks
-    word = F.shiftrightunsigned(hashed, 24).bitwiseAND(_WORDS_PER_BLOCK - 1).cast("int")
-    return block, word, bit(0).bitwiseOR(bit(6)).bitwiseOR(bit(12)).bitwiseOR(bit(18))

@@ -11,7 +11,7 @@ from tallydock.functions.conditions import mentions_in_order
 from tallydock.functions.dates import QUARTER, in_period
 from tallydock.functions.money import line_revenue, total_type
 from tallydock.operators.geography import customers_in, with_nation_names
-from tallydock.operators.joins import join_selected
+from tallydock.operators.joins import lines_near
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 
@@ -26,7 +26,8 @@ def returned_items(
     orders = warehouse.orders.where(in_period("o_orderdate", start, QUARTER)).select("o_orderkey", "o_custkey")
     same_customer = F.col("o_custkey") == F.col("c_custkey")
     losses = (
-        join_selected(warehouse.lineitem.where(F.col("l_returnflag") == "R"), orders, l_orderkey="o_orderkey")
+        lines_near(warehouse.lineitem.where(F.col("l_returnflag") == "R"), orders)
+        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy("o_custkey")
         .agg(F.sum(line_revenue()).alias("revenue"))
         .join(customers_in(warehouse, warehouse.nation), same_customer, "left_semi")
@@ -73,7 +74,7 @@ def large_volume_customers(
         .where(F.col("sum_qty") > quantity)
     )
     return (
-        join_selected(warehouse.orders, large, o_orderkey="l_orderkey")
+        warehouse.orders.join(large, F.col("o_orderkey") == F.col("l_orderkey"))
         .join(warehouse.customer, F.col("o_custkey") == F.col("c_custkey"))
         .select("c_name", "c_custkey", "o_orderkey", "o_orderdate", "o_totalprice", "sum_qty")
         .orderBy(F.desc_nulls_last("o_totalprice"), F.asc_nulls_last("o_orderdate"), "o_orderkey")

@@ -11,7 +11,7 @@ from tallydock.functions.conditions import is_late
 from tallydock.functions.dates import QUARTER, YEAR, in_period
 from tallydock.functions.money import line_revenue
 from tallydock.operators.geography import nations_named, suppliers_in
-from tallydock.operators.joins import join_selected, narrow
+from tallydock.operators.joins import lines_near
 from tallydock.operators.order_lines import sole_late_lines
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -32,13 +32,9 @@ def shipping_priority(
     customers = warehouse.customer.where(F.col("c_mktsegment") == segment)
     placed = warehouse.orders.where(F.col("o_orderdate") < day)
     orders = placed.join(customers, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
-    lines, orders = narrow(
-        warehouse.lineitem.where(F.col("l_shipdate") > day),
-        orders.select("o_orderkey", "o_orderdate", "o_shippriority"),
-        l_orderkey="o_orderkey",
-    )
     return (
-        lines.groupBy("l_orderkey")
+        lines_near(warehouse.lineitem.where(F.col("l_shipdate") > day), placed)
+        .groupBy("l_orderkey")
         .agg(F.sum(line_revenue()).alias("revenue"))
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .select("l_orderkey", "revenue", "o_orderdate", "o_shippriority")
@@ -51,7 +47,7 @@ def order_priority_check(spark: SparkSession, source: WarehouseSource, *, start:
     """Per order priority, how many orders of the quarter from `start` had at least one late line."""
     warehouse = open_warehouse(spark, source)
     placed = warehouse.orders.where(in_period("o_orderdate", start, QUARTER)).select("o_orderkey", "o_orderpriority")
-    late_lines, placed = narrow(warehouse.lineitem.where(is_late()), placed, l_orderkey="o_orderkey")
+    late_lines = lines_near(warehouse.lineitem.where(is_late()), placed)
     return (
         placed.join(late_lines.select("l_orderkey").distinct(), F.col("o_orderkey") == F.col("l_orderkey"))
         .groupBy("o_orderpriority")
@@ -82,7 +78,7 @@ def shipping_modes(
     orders = warehouse.orders.select("o_orderkey", F.col("o_orderpriority").isin(*HIGH_PRIORITIES).alias("is_high"))
     high, n_lines = F.col("is_high"), F.col("n_lines")
     return (
-        join_selected(orders, per_order, o_orderkey="l_orderkey")
+        orders.join(per_order, F.col("o_orderkey") == F.col("l_orderkey"))
         .groupBy("l_shipmode")
         .agg(
             F.sum(F.when(high, n_lines).otherwise(0)).alias("high_line_count"),

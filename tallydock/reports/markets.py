@@ -20,7 +20,7 @@ from tallydock.operators.geography import (
     suppliers_in,
     with_nation_names,
 )
-from tallydock.operators.joins import join_selected, narrow
+from tallydock.operators.joins import lines_near
 from tallydock.operators.offers import fold_copies
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
@@ -34,7 +34,8 @@ def local_supplier_volume(
     placed = warehouse.orders.where(in_period("o_orderdate", start, YEAR)).select("o_orderkey", "o_custkey")
     local_supplier = (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey"))
     local_lines = (
-        join_selected(warehouse.lineitem, placed, l_orderkey="o_orderkey")
+        lines_near(warehouse.lineitem, placed)
+        .join(placed, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(customers_in(warehouse, nations), F.col("o_custkey") == F.col("c_custkey"))
         .join(suppliers_in(warehouse, nations), local_supplier)
     )
@@ -59,9 +60,8 @@ def volume_shipping(
     partner = F.when(F.col("supp_nation") == one, other).otherwise(one)
     both = nations_named(warehouse, *nations)
     shipped = warehouse.lineitem.where(in_years("l_shipdate", *years))
-    sellers = suppliers_in(warehouse, both).select("s_suppkey", "s_nationkey")
     traded = (
-        join_selected(shipped, sellers, l_suppkey="s_suppkey")
+        shipped.join(suppliers_in(warehouse, both), F.col("l_suppkey") == F.col("s_suppkey"))
         .join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(customers_in(warehouse, both), F.col("o_custkey") == F.col("c_custkey"))
     )
@@ -87,7 +87,7 @@ def national_market_share(
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where(F.col("p_type") == product_type).select("p_partkey")
     bought = (
-        join_selected(warehouse.lineitem, products, l_partkey="p_partkey")
+        warehouse.lineitem.join(products, F.col("l_partkey") == F.col("p_partkey"))
         .join(warehouse.orders.where(in_years("o_orderdate", *years)), F.col("l_orderkey") == F.col("o_orderkey"))
         .join(customers_in(warehouse, nations_of_region(warehouse, region)), F.col("o_custkey") == F.col("c_custkey"))
         .join(warehouse.supplier, F.col("l_suppkey") == F.col("s_suppkey"))
@@ -107,15 +107,17 @@ def product_profit(spark: SparkSession, source: WarehouseSource, *, name_part: s
     """
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where(F.col("p_name").contains(name_part)).select("p_partkey")
-    offers, products = narrow(warehouse.partsupp, products, ps_partkey="p_partkey")
     offers = (
-        fold_copies(offers, "ps_supplycost")
-        .join(products, F.col("ps_partkey") == F.col("p_partkey"))
+        fold_copies(warehouse.partsupp, "ps_supplycost")
+        .join(products, F.col("ps_partkey") == F.col("p_partkey"), "left_semi")
         .join(warehouse.supplier, F.col("ps_suppkey") == F.col("s_suppkey"))
         .select("ps_partkey", "ps_suppkey", "ps_supplycost", "copies", "s_nationkey")
     )
-    sold = join_selected(warehouse.lineitem, offers, l_partkey="ps_partkey", l_suppkey="ps_suppkey")
-    ordered = sold.join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    ordered = (
+        warehouse.lineitem.join(products, F.col("l_partkey") == F.col("p_partkey"))
+        .join(offers, (F.col("l_partkey") == F.col("ps_partkey")) & (F.col("l_suppkey") == F.col("ps_suppkey")))
+        .join(warehouse.orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    )
     return (
         with_nation_names(ordered, warehouse.nation, nation="s_nationkey")
         .groupBy("nation", F.year("o_orderdate").alias("o_year"))

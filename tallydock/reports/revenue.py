@@ -14,7 +14,6 @@ from tallydock.functions.conditions import is_promotional, is_small_quantity
 from tallydock.functions.dates import MONTH, YEAR, in_period
 from tallydock.functions.money import line_revenue, per_year, share
 from tallydock.operators import order_lines
-from tallydock.operators.joins import join_selected, narrow
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 # A discount counts as "about" a given rate within this distance.
@@ -82,11 +81,10 @@ def small_quantity_revenue(
     """
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where((F.col("p_brand") == brand) & (F.col("p_container") == container))
-    lines, products = narrow(warehouse.lineitem, products.select("p_partkey"), l_partkey="p_partkey")
     product, n_lines = Window.partitionBy("l_partkey"), F.col("n_lines")
     units, n_known = F.sum(F.col("l_quantity") * n_lines).over(product), F.sum(n_lines).over(product)
     return (
-        lines.where(F.col("l_quantity").isNotNull())
+        warehouse.lineitem.where(F.col("l_quantity").isNotNull())
         .groupBy("l_partkey", "l_quantity")
         .agg(F.count("*").alias("n_lines"), F.sum("l_extendedprice").alias("price"))
         .join(products, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
@@ -116,10 +114,10 @@ def discounted_revenue(
         in_band & F.col("l_quantity").between(lowest, lowest + BAND_QUANTITY_SPAN)
         for in_band, lowest in zip(packaged, quantities, strict=True)
     ]
-    products = warehouse.part.select("p_partkey", "p_brand", "p_container", "p_size")
+    products = warehouse.part.where(reduce(operator.or_, packaged))
     flown = warehouse.lineitem.where(F.col("l_shipmode").isin(*AIR_MODES) & (F.col("l_shipinstruct") == HAND_DELIVERY))
     return (
-        join_selected(flown, products.where(reduce(operator.or_, packaged)), l_partkey="p_partkey")
+        flown.join(products, F.col("l_partkey") == F.col("p_partkey"))
         .where(reduce(operator.or_, bands))
         .agg(F.sum(line_revenue()).alias("revenue"))
     )

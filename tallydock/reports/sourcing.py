@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.functions.conditions import has_complaints
 from tallydock.functions.dates import QUARTER, YEAR, in_period
 from tallydock.functions.money import line_revenue, total_type
 from tallydock.operators.geography import nations_named, nations_of_region, suppliers_in, with_nation_names
-from tallydock.operators.joins import join_selected, narrow
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 
@@ -32,19 +31,18 @@ def minimum_cost_supplier(
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where((F.col("p_size") == size) & F.col("p_type").endswith(material))
     suppliers = suppliers_in(warehouse, nations_of_region(warehouse, region))
-    priced = warehouse.partsupp.where(F.col("ps_supplycost").isNotNull())
-    same_offer = Window.partitionBy("ps_partkey", "ps_suppkey").orderBy("ps_supplycost")
-    offered = join_selected(
-        priced,
-        products.select("p_partkey", "p_mfgr"),
-        condense=lambda offers: _leading(offers, same_offer, limit),
-        ps_partkey="p_partkey",
+    offers = (
+        warehouse.partsupp.where(F.col("ps_supplycost").isNotNull())
+        .join(products, F.col("ps_partkey") == F.col("p_partkey"))
+        .join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
     )
-    offers = offered.join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
     ranking = [F.desc_nulls_last("s_acctbal"), "n_name", F.asc_nulls_last("s_name"), "p_partkey", "s_suppkey"]
     cheapest_first = Window.partitionBy("p_partkey").orderBy("ps_supplycost", *ranking)
     return (
-        _leading(with_nation_names(offers, warehouse.nation, n_name="s_nationkey"), cheapest_first, limit)
+        with_nation_names(offers, warehouse.nation, n_name="s_nationkey")
+        # No more offers of one product can reach the report, and tasks drop the others before the shuffle.
+        .withColumn("place", F.row_number().over(cheapest_first))
+        .where(F.col("place") <= limit)
         .withColumn("lowest_cost", F.min("ps_supplycost").over(cheapest_first))
         .where(F.col("ps_supplycost") == F.col("lowest_cost"))
         .orderBy(ranking)
@@ -53,11 +51,6 @@ def minimum_cost_supplier(
     )
 
 
-def _leading(rows: DataFrame, group: WindowSpec, limit: int) -> DataFrame:
-    """The rows of each group that can reach a report of `limit` rows. Tasks drop the others before the shuffle."""
-    return rows.withColumn("place", F.row_number().over(group)).where(F.col("place") <= limit).drop("place")
-
-
 def important_stock(
     spark: SparkSession, source: WarehouseSource, *, nation: str = "VELMARA", fraction: Fraction | None = None
 ) -> DataFrame:
@@ -68,14 +61,11 @@ def important_stock(
     """
     warehouse = open_warehouse(spark, source)
     suppliers = suppliers_in(warehouse, nations_named(warehouse, nation)).select("s_suppkey")
-    value = F.sum("value").cast(total_type(2)).alias("value")
-    held = join_selected(
-        warehouse.partsupp.withColumn("value", F.col("ps_supplycost") * F.col("ps_availqty")),
-        suppliers,
-        condense=lambda offers: offers.groupBy("ps_partkey", "ps_suppkey").agg(value),
-        ps_suppkey="s_suppkey",
+    stock = (
+        warehouse.partsupp.join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
+        .groupBy("ps_partkey")
+        .agg(F.sum(F.col("ps_supplycost") * F.col("ps_availqty")).cast(total_type(2)).alias("value"))
     )
-    stock = held.groupBy("ps_partkey").agg(value)
     if fraction is None:
         numerator, denominator = 1, warehouse.supplier.agg(F.count("*")).scalar()
     else:
@@ -116,10 +106,8 @@ def supplier_relationship(
     products = warehouse.part.where(
         (F.col("p_brand") != excluded_brand) & ~F.col("p_type").startswith(excluded_type) & F.col("p_size").isin(*sizes)
     )
-    products = products.select("p_partkey", "p_brand", "p_type", "p_size")
-    offers = warehouse.partsupp.select("ps_partkey", "ps_suppkey")
     return (
-        join_selected(offers, products, condense=lambda rows: rows.distinct(), ps_partkey="p_partkey")
+        warehouse.partsupp.join(products, F.col("ps_partkey") == F.col("p_partkey"))
         .join(warehouse.supplier.where(has_complaints()), F.col("ps_suppkey") == F.col("s_suppkey"), "left_anti")
         .groupBy("p_brand", "p_type", "p_size")
         .agg(F.count_distinct("ps_suppkey").alias("supplier_cnt"))
@@ -142,17 +130,17 @@ def potential_promotion(
     warehouse = open_warehouse(spark, source)
     products = warehouse.part.where(F.col("p_name").startswith(name_start)).select("p_partkey")
     suppliers = suppliers_in(warehouse, nations_named(warehouse, nation))
-    shipped = warehouse.lineitem.where(in_period("l_shipdate", start, YEAR))
-    shipped, products = narrow(shipped, products, l_partkey="p_partkey")
     demand = (
-        shipped.groupBy("l_partkey", "l_suppkey")
+        warehouse.lineitem.where(in_period("l_shipdate", start, YEAR))
+        .groupBy("l_partkey", "l_suppkey")
         .agg(F.sum("l_quantity").alias("n_shipped"))
         .join(products, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
     )
-    stock = warehouse.partsupp.select("ps_partkey", "ps_suppkey", "ps_availqty")
-    same_offer = {"ps_partkey": "l_partkey", "ps_suppkey": "l_suppkey"}
     overstocked = (
-        join_selected(stock, demand, condense=lambda rows: rows.distinct(), **same_offer)
+        warehouse.partsupp.groupBy("ps_partkey", "ps_suppkey")
+        .agg(F.max("ps_availqty").alias("ps_availqty"))
+        .join(products, F.col("ps_partkey") == F.col("p_partkey"), "left_semi")
+        .join(demand, (F.col("ps_partkey") == F.col("l_partkey")) & (F.col("ps_suppkey") == F.col("l_suppkey")))
         .where(F.col("ps_availqty").cast("long") * 2 > F.col("n_shipped"))
         .select("ps_suppkey")
         .distinct()

@@ -14,6 +14,14 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Split the partition of a hot key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A selection of up to 16 million keys thins out a large table before its shuffle, by a Bloom filter of 16 MB.
+    # Spark sizes a selection as if nothing were filtered out, so the default threshold would hardly ever be met.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4g",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(16 << 20),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(16 << 20),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(128 << 20),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(128 << 20),
     # Loads write accepted and rejected rows side by side; with several open files they need no sort for it.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }

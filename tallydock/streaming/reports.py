@@ -9,11 +9,9 @@ from tallydock.functions.conditions import is_late, is_promotional
 from tallydock.functions.dates import quarter_start
 from tallydock.functions.money import line_revenue, ratio
 from tallydock.operators import order_lines
-from tallydock.operators.joins import narrow
 from tallydock.operators.merges import add_up
 from tallydock.schema import LINEITEM, ORDERS
 from tallydock.sources.warehouse import open_warehouse
-from tallydock.streaming.copies import first_arrivals
 from tallydock.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
@@ -48,8 +46,7 @@ def stream_monthly_promotion(
     )
 
     def merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
-        sold, _ = narrow(products, lines.select("l_partkey").distinct(), p_partkey="l_partkey")
-        sales = lines.join(sold, F.col("l_partkey") == F.col("p_partkey")).select(
+        sales = lines.join(products, F.col("l_partkey") == F.col("p_partkey")).select(
             F.trunc("l_shipdate", "month").alias("ship_month"),
             F.lit(1).alias("n_lines"),
             line_revenue().alias("revenue"),
@@ -59,7 +56,7 @@ def stream_monthly_promotion(
         return add_up(stored, sales, ["ship_month"]).withColumn("promo_percent", 100 * promo_share)
 
     ddl = "ship_month date, n_lines long, revenue decimal(38,4), promo_revenue decimal(38,4), promo_percent double"
-    return job.maintain(first_arrivals(shipped, LINEITEM.key), "append", ddl, merge).drop("promo_revenue")
+    return job.maintain(shipped.dropDuplicates(list(LINEITEM.key)), "append", ddl, merge).drop("promo_revenue")
 
 
 def stream_late_order_priority(
@@ -74,7 +71,7 @@ def stream_late_order_priority(
     job = StreamJob(spark, target, pace)
     keys = ["quarter_start", "o_orderpriority"]
     late_lines = job.arriving_rows(source, LINEITEM).where(is_late()).select(F.col("l_orderkey").alias("o_orderkey"))
-    delays = first_arrivals(late_lines, ["o_orderkey"]).withColumn("is_delayed", F.lit(True))
+    delays = late_lines.dropDuplicates().withColumn("is_delayed", F.lit(True))
     delayed_orders = (
         job.arriving_rows(source, ORDERS)
         .select("o_orderkey", quarter_start("o_orderdate").alias("quarter_start"), "o_orderpriority")
@@ -101,7 +98,9 @@ def stream_large_orders(
     """
     job = StreamJob(spark, target, pace)
     changed_orders = (
-        first_arrivals(job.arriving_rows(source, LINEITEM).select(*LINEITEM.key, "l_quantity"), LINEITEM.key)
+        job.arriving_rows(source, LINEITEM)
+        .select(*LINEITEM.key, "l_quantity")
+        .dropDuplicates(list(LINEITEM.key))
         .groupBy("l_orderkey")
         .agg(F.sum("l_quantity").alias("sum_qty"), F.count("*").alias("n_lines"))
     )
@@ -110,6 +109,6 @@ def stream_large_orders(
         return stored.join(changed, "l_orderkey", "left_anti").unionByName(changed.where(F.col("sum_qty") > quantity))
 
     listed = job.maintain(changed_orders, "update", "l_orderkey long, sum_qty decimal(38,2), n_lines long", merge)
-    orders, listed = narrow(open_warehouse(spark, source).orders, listed, o_orderkey="l_orderkey")
-    described = listed.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
-    return described.select(*listed.columns, "o_custkey", "o_totalprice")
+    same_order = F.col("l_orderkey") == F.col("o_orderkey")
+    orders = open_warehouse(spark, source).orders.join(listed, same_order, "left_semi")
+    return listed.join(orders, same_order, "left").select(*listed.columns, "o_custkey", "o_totalprice")

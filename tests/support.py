@@ -19,14 +19,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallydock import schema
-from tallydock.operators.joins import MEASURE_FROM_BYTES
 from tallydock.sinks.staging import Staging
 from tallydock.sources.raw import ENTRIES_DDL, LINES_DDL
 
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
 # Settings under which small inputs take the paths of large ones.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MEASURE_FROM_BYTES: "0"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "1000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "8192",
+}
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from itertools import pairwise
 
@@ -17,44 +18,24 @@ from tallydock.sources.inline import inline_frame
 from tests.support import AS_IF_LARGE, plan_of, rows
 
 
-@pytest.fixture
-def table_and_selection(spark):
-    """A table of 200,000 keys and every hundredth of them, neither of which may be broadcast."""
-    with changed_settings(spark, AS_IF_LARGE):
-        yield spark.range(-100_000, 100_000).toDF("key"), spark.range(-100_000, 100_000, 100).toDF("wanted")
-
-
-def test_narrowing_keeps_every_partner_and_few_others_without_a_shuffle_join(table_and_selection):
-    narrowed, _ = joins.narrow(*table_and_selection, key="wanted")
-    kept = {row.key for row in narrowed.collect()}
-    assert kept >= set(range(-100_000, 100_000, 100)) and len(kept) < 2000 + 0.02 * 200_000
-    assert "hashpartitioning(key" not in plan_of(narrowed)
-
-
-def test_too_many_keys_for_a_filter_give_an_ordinary_join(table_and_selection, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", 1999)
-    joined = joins.join_selected(*table_and_selection, key="wanted")
-    assert len(rows(joined)) == 2000 and "Broadcast" not in plan_of(joined)
-
-
-def test_the_key_range_of_a_selection_reaches_the_scan(spark, table_and_selection):
-    table, selected = table_and_selection
-    joined = joins.join_selected(materialize(table), selected.where("wanted BETWEEN 0 AND 250"), key="wanted")
-    assert sorted(row.key for row in joined.collect()) == [0, 100, 200]
-    assert "GreaterThanOrEqual(key,0), LessThanOrEqual(key,200)" in plan_of(joined)
-    assert joins.join_selected(table, selected.where("wanted = 1"), key="wanted").isEmpty()
-
-
-def test_keys_of_different_widths_still_match(table_and_selection):
-    table, selected = table_and_selection
-    assert joins.join_selected(table.select(F.col("key").cast("int")), selected, key="wanted").count() == 2000
+def test_the_key_range_of_the_orders_reaches_the_scan_of_the_lines(spark):
+    lines, orders = materialize(spark.range(-1000, 1000).toDF("l_orderkey")), spark.range(5, 9, 3).toDF("o_orderkey")
+    near = joins.lines_near(lines, orders)
+    assert sorted(rows(near)) == [(5,), (6,), (7,), (8,)]
+    assert re.search(r"DataFilters: \[[^\n]*l_orderkey#\d+L >= (Reused)?Subquery", plan_of(near))
+    assert joins.lines_near(lines, orders.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
 @pytest.mark.parametrize(("bound", "is_broadcast"), [(1 << 20, True), (1 << 10, False)])
-def test_a_lookup_is_broadcast_only_within_its_bound(table_and_selection, monkeypatch, bound, is_broadcast):
-    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", bound)
-    table, selected = table_and_selection
-    assert ("Broadcast" in plan_of(table.join(joins.as_lookup(selected.toDF("key")), "key"))) == is_broadcast
+def test_a_lookup_is_broadcast_only_within_its_bound(spark, monkeypatch, tmp_path, is_stored, bound, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES" if is_stored else "MAX_LOOKUP_ROWS", bound)
+    listed = spark.range(2000)
+    if is_stored:
+        listed.write.parquet(f"{tmp_path}/100% listed")
+        listed = spark.read.parquet(f"{tmp_path}/100% listed")
+    with changed_settings(spark, AS_IF_LARGE):
+        assert ("Broadcast" in plan_of(spark.range(100_000).join(joins.as_lookup(listed), "id"))) == is_broadcast
 
 
 def test_a_hot_group_is_split_when_its_total_is_attached(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +63,19 @@ def test_report_is_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, report
     assert not any(step in plan_of(result) for step in ("Cartesian", "NestedLoop", "Python"))
 
 
+def test_building_the_reports_runs_no_job_and_writes_nothing(spark, data_dir):
+    tracker, scratch = spark.sparkContext.statusTracker(), Path(spark.conf.get("spark.checkpoint.dir"))
+    stored = set(scratch.glob("*/*"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "building")
+    try:
+        with changed_settings(spark, AS_IF_LARGE):
+            plans = {number: plan_of(report(spark, data_dir)) for number, report in REPORTS.items()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tracker.getJobIdsForGroup("building") == [] and set(scratch.glob("*/*")) == stored
+    assert {number for number, plan in plans.items() if "might_contain" in plan} >= {2, 3, 4, 5, 8, 9, 10, 16, 17, 19, 20}
+
+
 @pytest.mark.parametrize("number", REPORTS)
 def test_report_follows_its_parameters(spark, data_dir, number):
     parameters, replacements = VARIATIONS[number]
