@@ -8,18 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydock.functions.delimited import pipe_count, shape_fault, tbl_field, tbl_line_as_csv, tbl_pieces
-from tallydock.functions.fields import matches, parse_field
+from tallydock.functions.delimited import pipe_count, shape_fault, tbl_field, tbl_line_as_csv
+from tallydock.operators.inference import FITTING_PERCENT, infer_types
 from tallydock.operators.joins import join_group_totals
-from tallydock.schema import DATE, TABLES
+from tallydock.schema import TABLES
 from tallydock.sinks.scratch import materialize
 from tallydock.sources.raw import RawFolders, RawSource, open_raw
 from tallydock.sources.text_files import CSV, TBL
 
-# Spellings that suggest a type where no schema is known. Eighteen digits always fit in 64 bits.
-INFERRED_INTEGER = "-?[0-9]{1,18}"
-INFERRED_FRACTION = r"-?[0-9]{1,18}\.[0-9]+"
-
 
 def field_count_profile(spark: SparkSession, source: RawSource) -> DataFrame:
     """Per `.tbl` file, how many lines have each number of pipes and end in one or not.
@@ -51,50 +47,19 @@ def field_count_profile(spark: SparkSession, source: RawSource) -> DataFrame:
     )
 
 
-def infer_column_types(spark: SparkSession, source: RawSource, *, percent: int = 90) -> DataFrame:
+def infer_column_types(spark: SparkSession, source: RawSource, *, percent: int = FITTING_PERCENT) -> DataFrame:
     """A type for each positional column of each `.tbl` file, judged on all well-formed lines, with its misfits.
 
     The type is the first of `integer`, `decimal`, `date` and `text` that `percent` of the non-empty fields fit.
     """
     raw = open_raw(spark, source)
     widths = _first_line_widths(raw, raw.sources)
-    field, kind = F.col("field"), F.col("kind")
-    classified = (
-        _well_formed_lines(raw, widths)
-        .select("file_id", "width", F.posexplode(tbl_pieces(F.col("line_text"))).alias("position", "field"))
-        .where(F.col("position") < F.col("width"))
-        .withColumn(
-            "kind",
-            F.when(field == "", "empty")
-            .when(matches(field, INFERRED_INTEGER), "integer")
-            .when(matches(field, INFERRED_FRACTION), "fraction")
-            .when(parse_field(field, DATE).isNotNull(), "date")
-            .otherwise("text"),
-        )
-    )
-    fits = classified.groupBy("file_id", "position").agg(
-        F.count_if(kind == "empty").alias("n_empty"),
-        F.count_if(kind == "integer").alias("integer"),
-        F.count_if(kind.isin("integer", "fraction")).alias("decimal"),
-        F.count_if(kind == "date").alias("date"),
-        F.count_if(kind != "empty").alias("text"),
-    )
-    n_values = F.col("text")
-
-    def verdict(name: str) -> Column:
-        return F.struct(F.lit(name).alias("inferred_type"), (n_values - F.col(name)).alias("n_misfits"))
-
-    candidates = [
-        F.when((n_values > 0) & (F.col(name) * 100 >= n_values * percent), verdict(name))
-        for name in ("integer", "decimal", "date")
-    ]
     return (
         widths.select("file_id", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("position"))
-        .join(fits, ["file_id", "position"], "left")
-        .fillna(0)
+        .join(infer_types(_well_formed_lines(raw, widths), "file_id", percent), ["file_id", "position"], "left")
+        .fillna({"inferred_type": "text", "n_values": 0, "n_empty": 0, "n_misfits": 0})
         .join(raw.sources, "file_id")
-        .withColumns({"best": F.coalesce(*candidates, verdict("text")), "n_values": n_values})
-        .select("folder", "file_name", "position", "best.inferred_type", "n_values", "n_empty", "best.n_misfits")
+        .select("folder", "file_name", "position", "inferred_type", "n_values", "n_empty", "n_misfits")
     )
 
 

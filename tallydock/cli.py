@@ -62,12 +62,13 @@ def convert(folder: str, overwrite: bool, recipe: str, recursive: bool, target:
     return convert_folder(spark, folder, overwrite, recipe=RECIPES[recipe], recursive=recursive, target=target)
 
 
-def convert_strictly(folder: str, target: str, overwrite: bool) -> ExitCode:
+def convert_strictly(folder: str, target: str, overwrite: bool, output: str | None) -> ExitCode:
     """Convert only those files below a folder in which every line is well formed."""
     spark = build_session(sized_for=folder)
     verdicts = materialize(strict.convert_all_or_nothing(spark, folder, target, overwrite=overwrite))
-    _show(verdicts)
-    return ExitCode.of(verdicts.count(), verdicts.where(verdicts.status == strict.COMMITTED).count())
+    _deliver(verdicts, output)
+    n_by_status = dict(verdicts.groupBy("status").count().collect())
+    return ExitCode.of(sum(n_by_status.values()), n_by_status.get(strict.COMMITTED, 0), n_by_status)
 
 
 def split(folder: str, recipe: str) -> ExitCode:
@@ -80,11 +81,11 @@ def merge(folder: str) -> ExitCode:
     return pieces.merge_pieces(build_session(), folder).exit_code
 
 
-def load(folder: str, target: str, suffix: str) -> ExitCode:
-    """Load the files below a folder into typed tables, and show their control totals."""
+def load(folder: str, target: str, suffix: str, overwrite: bool, output: str | None) -> ExitCode:
+    """Load the files below a folder into typed tables, and show or store their control totals."""
     spark = build_session(sized_for=folder)
-    tables = load_warehouse(spark, folder, target, suffix=suffix)
-    _show(control_totals(spark, tables).orderBy("folder", "table_name", "column_name"))
+    tables = load_warehouse(spark, folder, target, suffix=suffix, overwrite=overwrite)
+    _deliver(control_totals(spark, tables).orderBy("folder", "table_name", "column_name"), output)
     return ExitCode.of(sum(table.n_offered for table in tables), sum(table.n_added for table in tables))
 
 
@@ -137,7 +138,10 @@ def run(job: str, source: str, parameters: dict[str, Any], live: bool, output: s
     if live and job not in RAW_JOBS:
         raise ParameterError(f"--live is for these jobs only: {', '.join(RAW_JOBS)}")
     spark = build_session(sized_for=source)
-    result = JOBS[job](spark, scan_folders(spark, source) if live else source, **bound)
+    _deliver(JOBS[job](spark, scan_folders(spark, source) if live else source, **bound), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -166,13 +170,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = _Parser(prog="tallydock", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, *positional: str, overwrite: bool = False) -> argparse.ArgumentParser:
+    def add(command: Callable, *positional: str, overwrite: bool = False, output: bool = False) -> _Parser:
         sub = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for name in positional:
             sub.add_argument(name)
         if overwrite:
             sub.add_argument("-o", "--overwrite", action="store_true", help="replace output that is already there")
+        if output:
+            sub.add_argument("--output", help=f"store all rows as Parquet here, instead of showing {SHOWN_ROWS}")
         return sub
 
     sub = add(convert, overwrite=True)
@@ -181,10 +187,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--recursive", action="store_true", help="convert the subfolders too")
     sub.add_argument("--target", help="write here instead of beside the sources")
 
-    add(convert_strictly, "folder", "target", overwrite=True)
+    add(convert_strictly, "folder", "target", overwrite=True, output=True)
     add(split, "folder").add_argument("--recipe", choices=RECIPES, default="padded")
     add(merge, "folder")
-    add(load, "folder", "target").add_argument("--suffix", choices=(TBL, CSV), default=TBL, help="the files to load")
+
+    sub = add(load, "folder", "target", overwrite=True, output=True)
+    sub.add_argument("--suffix", choices=(TBL, CSV), default=TBL, help="the files to load")
 
     sub = add(chain)
     sub.add_argument("name", choices=CHAINS)
@@ -205,10 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     add(ddl)
     add(jobs)
 
-    sub = add(run)
+    sub = add(run, output=True)
     sub.add_argument("job", choices=JOBS, metavar="job")
     sub.add_argument("source")
     sub.add_argument("--parameters", type=_json_object, default={}, help='as in {"start": "1997-01-01"}')
     sub.add_argument("--live", action="store_true", help="the source holds raw files, not an archive of them")
-    sub.add_argument("--output", help="store the whole result as Parquet in this new directory")
     return parser

@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallydock.convert.recipes import UnusableSource
+from tallydock.parallel import map_storage_calls
 from tallydock.sources.storage import Entry
 from tallydock.sources.text_files import in_batches
 
@@ -18,18 +19,24 @@ log = logging.getLogger(__name__)
 Failures = dict[Entry, str]
 Result = TypeVar("Result")
 
+# The reason given where the store or Spark failed. All others say what is wrong with the source.
+IO_ERROR = "error"
+
 _FILE_ERRORS = (UnusableSource, OSError, Py4JJavaError, PySparkException)
 
 
 def try_each(entries: Iterable[Entry], step: Callable[[Entry], Result]) -> tuple[dict[Entry, Result], Failures]:
     """The results of `step` for the entries where it works, and a reason code for the others."""
-    results, failures = {}, {}
-    for entry in entries:
+    entries, results, failures = list(entries), {}, {}
+
+    def attempt(entry: Entry) -> None:
         try:
             results[entry] = step(entry)
         except _FILE_ERRORS as error:
-            failures |= _failure(entry, error)
-    return results, failures
+            failures.update(_failure(entry, error))
+
+    map_storage_calls(attempt, entries)
+    return {entry: results[entry] for entry in entries if entry in results}, failures
 
 
 def try_together(entries: Iterable[Entry], job: Callable[[Sequence[Entry]], Failures]) -> Failures:
@@ -56,4 +63,4 @@ def _failure(entry: Entry, error: Exception) -> Failures:
         log.warning("%s is unusable: %s", entry.path, error)
         return {entry: str(error)}
     log.error("%s failed: %s", entry.path, error)
-    return {entry: "error"}
+    return {entry: IO_ERROR}

@@ -7,17 +7,17 @@ stopped at any point and started again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import IntEnum, StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.convert.failures import Failures, try_each, try_together
-from tallydock.convert.recipes import CHECKED, Recipe, UnusableSource
-from tallydock.convert.rendering import render_pieces
+from tallydock.convert.failures import IO_ERROR, Failures, try_each
+from tallydock.convert.recipes import CHECKED, Recipe
+from tallydock.convert.rendering import convert_sources
 from tallydock.sinks.staging import Staging
-from tallydock.sinks.text_pieces import join_pieces
+from tallydock.sinks.text_pieces import join_pieces, require_joining
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.storage import Entry, Storage, join_path
 from tallydock.sources.text_files import CSV, TBL, list_files
@@ -36,7 +36,10 @@ class ExitCode(IntEnum):
     NOTHING_WRITTEN = 3
 
     @classmethod
-    def of(cls, n_sources: int, n_written: int) -> ExitCode:
+    def of(cls, n_sources: int, n_written: int, reasons: Iterable[str | None] = ()) -> ExitCode:
+        """`reasons` say why sources failed. An unusable source is no error; a failure to read or write is."""
+        if IO_ERROR in reasons:
+            return cls.ERROR
         if not n_sources:
             return cls.NO_SOURCES
         return cls.WRITTEN if n_written else cls.NOTHING_WRITTEN
@@ -80,7 +83,7 @@ class ConversionRun:
 
     @property
     def exit_code(self) -> ExitCode:
-        return ExitCode.of(len(self.outcomes), len(self.written))
+        return ExitCode.of(len(self.outcomes), len(self.written), [outcome.reason for outcome in self.outcomes])
 
 
 def convert_folder(
@@ -92,13 +95,16 @@ def convert_folder(
     recursive: bool = False,
     target: str | None = None,
 ) -> ExitCode:
-    """Convert the sources of a folder, beside themselves or into `target`. A missing folder gives `ExitCode.ERROR`."""
+    """Convert the sources of a folder, beside themselves or into `target`.
+
+    A missing folder, a store that cannot join pieces, and a failure to read or write any file give `ExitCode.ERROR`.
+    """
     try:
         sources = list_files(spark, folder, recursive=recursive)
-    except FileNotFoundError as error:
+        return convert_files(spark, sources, target or folder, overwrite=overwrite, recipe=recipe).exit_code
+    except OSError as error:
         log.error("%s", error)
         return ExitCode.ERROR
-    return convert_files(spark, sources, target or folder, overwrite=overwrite, recipe=recipe).exit_code
 
 
 def convert_tree(spark: SparkSession, root: str, *, overwrite: bool = False, recipe: Recipe = CHECKED) -> ConversionRun:
@@ -115,11 +121,11 @@ def convert_folders(spark: SparkSession, root: str, folders: Sequence[str], *, o
         if storage.is_dir(join_path(root, folder))
     }
     run = convert_files(spark, [source for listed in sources.values() for source in listed], root, overwrite=overwrite)
-    written = [csv.folder for csv in run.written]
 
     def status(folder: str) -> tuple:
-        counts = len(sources.get(folder, ())), written.count(folder)
-        return folder, overwrite, *counts, ExitCode.of(*counts) if folder in sources else ExitCode.ERROR
+        own = ConversionRun([outcome for outcome in run.outcomes if outcome.source.folder == folder], [])
+        exit_code = own.exit_code if folder in sources else ExitCode.ERROR
+        return folder, overwrite, len(own.outcomes), len(own.written), exit_code
 
     return inline_frame(
         spark, map(status, folders), "folder string, overwrite boolean, n_sources long, n_written long, exit_code int"
@@ -135,30 +141,33 @@ def convert_files(
     A `NAME_out` directory left by an interrupted run is set aside once the new CSV stands.
     """
     storage = Storage(spark, target)
-    found = {source: _found(storage, target, source) for source in sources}
-    due = [source for source in sources if overwrite or found[source] is not Found.FINISHED]
-    quarantine = []
+    require_joining(storage, target)
+    before = storage.listing(target, [source.folder for source in sources])
+    directories = {name for name, entry in before.items() if entry.is_dir}
+    due = [source for source in sources if overwrite or _csv_name(source) not in before]
+    blocked = {source: "target_is_directory" for source in due if _csv_name(source) in directories}
 
-    def measure(source: Entry) -> int:
-        if storage.is_dir(join_path(target, _csv_name(source))):
-            raise UnusableSource("target_is_directory")
-        return recipe.width_of(Storage(spark, source.path), source)
+    def publish(staging: Staging, pieces: Mapping[Entry, list[Entry]]) -> Failures:
+        joined = dict(zip(pieces, join_pieces(staging, list(pieces.values()))))
 
-    def write(batch: Sequence[Entry]) -> Failures:
-        with Staging(spark, target) as staging:
-            pieces, rejected = render_pieces(staging, {source: widths[source] for source in batch}, recipe)
-            staged = dict(zip(pieces, join_pieces(staging, list(pieces.values()))))
-            quarantine.extend(rejected)
-            return try_each(batch, lambda source: _publish(staging, source, staged[source], overwrite))[1]
+        def publish_one(source: Entry) -> None:
+            staging.publish(joined[source], _csv_name(source), replace=overwrite)
+            if pieces_name(source) in directories:
+                staging.set_aside(pieces_name(source))
 
-    widths, failures = try_each(due, measure)
-    failures |= try_together(widths, write)
+        return try_each(pieces, publish_one)[1]
+
+    failures, quarantine = convert_sources(spark, [it for it in due if it not in blocked], target, recipe, publish)
+    failures |= blocked
+    after = storage.listing(target, [source.folder for source in sources])
+    statuses = dict.fromkeys(due, Status.WRITTEN) | dict.fromkeys(failures, Status.FAILED)
 
     def outcome(source: Entry) -> Outcome:
-        status = Status.FAILED if source in failures else Status.WRITTEN if source in widths else Status.SKIPPED
-        log.info("%s: %s (source of %s bytes, found %s)", _csv_name(source), status, f"{source.size:,}", found[source])
-        csv = storage.find(target, source.folder, source.stem + CSV)
-        return Outcome(source, found[source], status, failures.get(source), csv if csv and not csv.is_dir else None)
+        name, status, reason = _csv_name(source), statuses.get(source, Status.SKIPPED), failures.get(source)
+        unfinished = Found.INTERRUPTED if pieces_name(source) in directories else Found.NEW
+        found, csv = Found.FINISHED if name in before else unfinished, after.get(name)
+        log.info("%s: %s (source of %s bytes, found %s)", name, reason or status, f"{source.size:,}", found)
+        return Outcome(source, found, status, reason, csv if csv and not csv.is_dir else None)
 
     return ConversionRun([outcome(source) for source in sources], quarantine)
 
@@ -170,15 +179,3 @@ def pieces_name(source: Entry) -> str:
 
 def _csv_name(source: Entry) -> str:
     return join_path(source.folder, source.stem + CSV)
-
-
-def _found(storage: Storage, target: str, source: Entry) -> Found:
-    if storage.exists(join_path(target, _csv_name(source))):
-        return Found.FINISHED
-    return Found.INTERRUPTED if storage.is_dir(join_path(target, pieces_name(source))) else Found.NEW
-
-
-def _publish(staging: Staging, source: Entry, staged: str, overwrite: bool) -> None:
-    staging.publish(staged, _csv_name(source), replace=overwrite)
-    if staging.storage.is_dir(join_path(staging.parent, pieces_name(source))):
-        staging.set_aside(pieces_name(source))

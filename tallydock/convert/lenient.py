@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.convert import recipes
-from tallydock.convert.folders import convert_files
+from tallydock.convert.pieces import convert_files_to_pieces, list_pieces
+from tallydock.convert.recipes import TYPED
 from tallydock.operators.parsing import parse_leniently
 from tallydock.schema import Table
 from tallydock.sources.text_files import CSV, list_files, read_lines
@@ -14,9 +14,8 @@ from tallydock.sources.text_files import CSV, list_files, read_lines
 def convert_typed(spark: SparkSession, root: str, table: Table, target: str, *, overwrite: bool = False) -> DataFrame:
     """Convert a table's `.tbl` files below `root` with its column types, writing unreadable fields as empty.
 
-    Returns `folder` and the typed columns of what the CSV files in `target` hold afterwards.
+    Each becomes a directory of CSV pieces in `target`. Returns `folder` and the typed columns of what these hold.
     """
     sources = [source for source in list_files(spark, root) if source.stem == table.name]
-    run = convert_files(spark, sources, target, overwrite=overwrite, recipe=recipes.typed(table))
-    lines = read_lines(spark, [outcome.csv for outcome in run.outcomes if outcome.csv])
-    return parse_leniently(lines, table, CSV).select("folder", *table.columns)
+    run = convert_files_to_pieces(spark, sources, target, overwrite=overwrite, recipe=TYPED).complete()
+    return parse_leniently(read_lines(spark, list_pieces(spark, run, CSV)), table, CSV).select("folder", *table.columns)

@@ -1,10 +1,10 @@
-"""CSV kept as a directory `NAME_out` of pieces: the form for files too large to be handled in one piece."""
+"""CSV kept as a directory `NAME_out` of pieces: the form that every store can hold, at any size."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,26 +12,40 @@ from pyspark.sql import functions as F
 from tallydock.convert.failures import Failures, try_each, try_together
 from tallydock.convert.folders import PIECES_SUFFIX, ExitCode, pieces_name
 from tallydock.convert.recipes import PADDED, Recipe, UnusableSource
-from tallydock.convert.rendering import render_pieces
+from tallydock.convert.rendering import convert_sources
 from tallydock.functions.delimited import csv_pieces
+from tallydock.parallel import map_storage_calls
 from tallydock.sinks.staging import Staging
-from tallydock.sinks.text_pieces import gather_pieces, join_pieces, write_pieces
+from tallydock.sinks.text_pieces import gather_pieces, join_pieces, require_joining, write_pieces
 from tallydock.sources.storage import Entry, Storage, join_path
-from tallydock.sources.text_files import CSV, list_files, read_lines
+from tallydock.sources.text_files import CSV, TBL, list_files, read_lines
 
 PIECE_PREFIX = "part-"
 
 
 @dataclass(frozen=True)
 class PiecesRun:
-    """What each input became, and a reason code for the inputs that failed."""
+    """The output of each input, and a reason code for the inputs that failed.
+
+    `skipped` inputs had their output already. `kept` tells where merged directories lie now: their data is stored twice
+    until someone clears them.
+    """
 
     outputs: dict[Entry, Entry]
     failures: Failures
+    skipped: frozenset[Entry] = frozenset()
+    kept: dict[Entry, str] = field(default_factory=dict)
 
     @property
     def exit_code(self) -> ExitCode:
-        return ExitCode.of(len(self.outputs) + len(self.failures), len(self.outputs))
+        n_written = len(self.outputs) - len(self.skipped)
+        return ExitCode.of(len(self.outputs) + len(self.failures), n_written, self.failures.values())
+
+    def complete(self) -> PiecesRun:
+        """This run, for callers that cannot do with a part. Raises `OSError` if any input failed."""
+        if self.failures:
+            raise OSError(f"could not convert {', '.join(sorted(entry.path for entry in self.failures))}")
+        return self
 
 
 def convert_to_pieces(spark: SparkSession, root: str, *, recipe: Recipe = PADDED) -> PiecesRun:
@@ -40,31 +54,44 @@ def convert_to_pieces(spark: SparkSession, root: str, *, recipe: Recipe = PADDED
     By default no layout is assumed and no line is rejected: each is cut or filled up to the width of the first line.
     An earlier `NAME_out` is set aside.
     """
-    storage = Storage(spark, root)
+    return convert_files_to_pieces(spark, list_files(spark, root), root, recipe=recipe, overwrite=True)
 
-    def write(batch: Sequence[Entry]) -> Failures:
-        with Staging(spark, root) as staging:
-            pieces_of, _ = render_pieces(staging, {source: widths[source] for source in batch}, recipe)
-            return try_each(batch, lambda source: _publish_pieces(staging, pieces_of[source], pieces_name(source)))[1]
 
-    widths, failures = try_each(list_files(spark, root), lambda source: recipe.width_of(storage, source))
-    failures |= try_together(widths, write)
-    done = [source for source in widths if source not in failures]
-    return PiecesRun({it: storage.find(root, it.folder, it.stem + PIECES_SUFFIX) for it in done}, failures)
+def convert_files_to_pieces(
+    spark: SparkSession, sources: Sequence[Entry], target: str, *, recipe: Recipe, overwrite: bool = False
+) -> PiecesRun:
+    """Convert each source to `<target>/<its folder>/NAME_out`, unless that exists and `overwrite` is off."""
+    storage, folders = Storage(spark, target), [source.folder for source in sources]
+    before = {} if overwrite else storage.listing(target, folders)
+    skipped = frozenset(source for source in sources if pieces_name(source) in before)
+
+    def publish(staging: Staging, pieces: Mapping[Entry, list[Entry]]) -> Failures:
+        def publish_one(source: Entry) -> None:
+            directory = gather_pieces(staging, pieces[source], f"{PIECE_PREFIX}{{:08d}}{CSV}")
+            staging.publish(directory, pieces_name(source), replace=overwrite)
+
+        return try_each(pieces, publish_one)[1]
+
+    failures, _ = convert_sources(spark, [it for it in sources if it not in skipped], target, recipe, publish)
+    after = storage.listing(target, folders)
+    return PiecesRun({it: after[pieces_name(it)] for it in sources if it not in failures}, failures, skipped)
 
 
-def _publish_pieces(staging: Staging, pieces: Sequence[Entry], name: str) -> None:
-    staging.publish(gather_pieces(staging, pieces, f"{PIECE_PREFIX}{{:08d}}{CSV}"), name, replace=True)
+def list_pieces(spark: SparkSession, run: PiecesRun, suffix: str) -> list[Entry]:
+    """The pieces of a conversion, named like their source but with `suffix`, so that they read as one file."""
+
+    def pieces_of(source: Entry) -> list[Entry]:
+        directory = run.outputs[source].path
+        pieces = Storage(spark, directory).entries(directory)
+        named = {"folder": source.folder, "name": source.stem + suffix}
+        return [replace(piece, **named) for piece in pieces if piece.name.startswith(PIECE_PREFIX)]
+
+    return [piece for pieces in map_storage_calls(pieces_of, run.outputs) for piece in pieces]
 
 
 def read_fields(spark: SparkSession, run: PiecesRun) -> DataFrame:
     """The records that `convert_to_pieces` stored: `folder` and `file_name` of the source, and `fields`."""
-    pieces = [
-        replace(piece, folder=source.folder, name=source.name)
-        for source, directory in run.outputs.items()
-        for piece in Storage(spark, directory.path).glob(directory.path, f"{PIECE_PREFIX}*")
-    ]
-    split = read_lines(spark, pieces).withColumn("pieces", csv_pieces(F.col("line_text")))
+    split = read_lines(spark, list_pieces(spark, run, TBL)).withColumn("pieces", csv_pieces(F.col("line_text")))
     return split.select("folder", "file_name", F.slice("pieces", 1, F.size("pieces") - 1).alias("fields"))
 
 
@@ -72,19 +99,22 @@ def merge_pieces(spark: SparkSession, root: str) -> PiecesRun:
     """Merge the pieces of every `NAME_out` directory below `root`, in name order, into `NAME.csv` beside it.
 
     Lines stay separate even where a piece lacks its last line end. After a merge, any earlier CSV is set aside, and
-    so is the directory with all else that it holds. A directory without pieces fails, and the others go on.
+    so is the directory with all else that it holds. Nested directories are merged from the inside out, so an inner
+    CSV moves with the outer directory. A directory without pieces fails, and the others go on.
     """
     storage = Storage(spark, root)
+    require_joining(storage, root)
     entries = list(storage.walk(root))
-    pieces_in = defaultdict(list)
+    directories = {entry.relative_path for entry in entries if entry.is_dir}
+    pieces_in, outputs, kept = defaultdict(list), {}, {}
     for entry in entries:
         if not entry.is_dir and entry.name.startswith(PIECE_PREFIX):
             pieces_in[entry.folder].append(entry)
 
     def inspect(directory: Entry) -> list[Entry]:
-        if storage.is_dir(join_path(root, directory.folder, _merged_name(directory))):
+        if join_path(directory.folder, _merged_name(directory)) in directories:
             raise UnusableSource("target_is_directory")
-        if not (pieces := pieces_in[join_path(directory.folder, directory.name)]):
+        if not (pieces := pieces_in.get(directory.relative_path)):
             raise UnusableSource("no_pieces")
         return pieces
 
@@ -94,21 +124,30 @@ def merge_pieces(spark: SparkSession, root: str) -> PiecesRun:
             written = write_pieces(staging, read_lines(spark, inputs))
             blocks_of = {piece: written[number] for number, piece in enumerate(inputs)}
             files = [[block for piece in pieces_of[directory] for block in blocks_of[piece]] for directory in batch]
-            staged = dict(zip(batch, join_pieces(staging, files)))
-            return try_each(batch, lambda directory: _publish_merged(staging, staged[directory], directory))[1]
+            joined = dict(zip(batch, join_pieces(staging, files)))
+
+            def publish(directory: Entry) -> None:
+                staging.publish(joined[directory], join_path(directory.folder, _merged_name(directory)), replace=True)
+                kept[directory] = staging.set_aside(directory.relative_path)
+                outputs[directory] = storage.find(root, directory.folder, _merged_name(directory))
+
+            return try_each(batch, publish)[1]
 
     pieces_of, failures = try_each((it for it in entries if it.is_dir and it.name.endswith(PIECES_SUFFIX)), inspect)
-    mergeable = tuple(f"{directory.path}/" for directory in pieces_of)
-    outermost = [directory for directory in pieces_of if not directory.path.startswith(mergeable)]
-    failures |= try_together(outermost, merge)
-    done = [directory for directory in outermost if directory not in failures]
-    return PiecesRun({it: storage.find(root, it.folder, _merged_name(it)) for it in done}, failures)
+    mergeable = {directory.path: directory for directory in pieces_of}
+    enclosing = {it: [mergeable[path] for path in _ancestors(it.path) if path in mergeable] for it in pieces_of}
+    for depth in sorted(set(map(len, enclosing.values())), reverse=True):
+        failures |= try_together([directory for directory in pieces_of if len(enclosing[directory]) == depth], merge)
+    for directory, csv in outputs.items():
+        if moved := next((outer for outer in enclosing[directory] if outer in kept), None):
+            outputs[directory] = replace(csv, path=kept[moved] + csv.path.removeprefix(moved.path))
+    return PiecesRun(outputs, failures, kept=kept)
 
 
-def _merged_name(directory: Entry) -> str:
-    return directory.name.removesuffix(PIECES_SUFFIX) + CSV
+def _ancestors(path: str) -> Iterator[str]:
+    while path := path.rpartition("/")[0]:
+        yield path
 
 
-def _publish_merged(staging: Staging, staged: str, directory: Entry) -> None:
-    staging.publish(staged, join_path(directory.folder, _merged_name(directory)), replace=True)
-    staging.set_aside(join_path(directory.folder, directory.name))
+def _merged_name(directory: Entry) -> str:
+    return directory.name.removesuffix(PIECES_SUFFIX) + CSV

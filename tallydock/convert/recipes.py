@@ -4,14 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.delimited import csv_record, padded_line_as_csv, shape_fault, swap_delimiters, tbl_line_as_csv
+from tallydock.functions.delimited import (
+    csv_record,
+    padded_line_as_csv,
+    shape_fault,
+    swap_delimiters,
+    tbl_line_as_csv,
+    tbl_pieces,
+)
+from tallydock.operators.inference import infer_types, inferred_csv_value
+from tallydock.operators.joins import as_lookup
 from tallydock.operators.parsing import parse_leniently
 from tallydock.schema import TABLES, Table
+from tallydock.sinks.scratch import materialize
 from tallydock.sources.storage import Entry, Storage
+from tallydock.sources.text_files import count_first_line_pipes
+
+# Takes lines with `line_text` and `width`. Adds `csv_line`, and `reason` for lines to be set aside.
+Renderer = Callable[[DataFrame], DataFrame]
 
 
 class UnusableSource(ValueError):
@@ -22,18 +37,18 @@ class UnusableSource(ValueError):
 class Recipe:
     """`width_of` tells a source's number of fields, or raises `UnusableSource`.
 
-    `render` takes lines with `line_text` and `width`. It adds `csv_line`, and `reason` for lines to be set aside.
+    `renderer_of` gives a source's `Renderer`. Sources with the same one are converted in the same job.
     """
 
     width_of: Callable[[Storage, Entry], int]
-    render: Callable[[DataFrame], DataFrame]
+    renderer_of: Callable[[Entry], Renderer]
 
 
 def first_line_width(storage: Storage, source: Entry) -> int:
     """The number of pipes in the first line."""
     if not source.size:
         raise UnusableSource("empty")
-    if not (width := storage.count_in_first_line(source.path, b"|")):
+    if not (width := count_first_line_pipes(storage, source)):
         raise UnusableSource("no_fields")
     return width
 
@@ -59,27 +74,51 @@ def _render_plain(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"csv_line": swap_delimiters(F.col("line_text")), "reason": F.lit(None)})
 
 
+def _render_inferred(lines: DataFrame) -> DataFrame:
+    line, width = F.col("line_text"), F.col("width")
+    columns = infer_types(lines.where(shape_fault(line, width).isNull()), "file_no")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "inferred_type")))
+    layouts = materialize(columns.groupBy("file_no").agg(in_order["inferred_type"].alias("types")))
+    types = F.coalesce("types", F.array_repeat(F.lit("text"), width))
+    fields = F.zip_with(F.slice(tbl_pieces(line), 1, width), types, inferred_csv_value)
+    return lines.join(as_lookup(layouts), "file_no", "left").withColumns(
+        {"csv_line": F.array_join(fields, ",", ""), "reason": F.when(line == "", "empty_line")}
+    )
+
+
+@cache
+def _typed_renderer(table: Table) -> Renderer:
+    def render(lines: DataFrame) -> DataFrame:
+        return parse_leniently(lines, table).withColumns(
+            {"csv_line": csv_record(table.fields), "reason": F.when(F.col("line_text") == "", "empty_line")}
+        )
+
+    return render
+
+
 # Values keep their spelling and are quoted where needed. Lines unlike the first in shape are set aside.
-CHECKED = Recipe(first_line_width, _render_checked)
+CHECKED = Recipe(first_line_width, lambda source: _render_checked)
 
 # The same, with the width from the schema, so that a damaged first line costs only itself.
-DECLARED = Recipe(declared_width, _render_checked)
+DECLARED = Recipe(declared_width, lambda source: _render_checked)
 
 # No line is rejected: each is cut, or filled up with empty fields, to the width of the first.
-PADDED = Recipe(first_line_width, _render_padded)
+PADDED = Recipe(first_line_width, lambda source: _render_padded)
 
 # Only the delimiters change. Right only for data without commas and quotes in its values.
-PLAIN = Recipe(lambda storage, source: 0, _render_plain)
-
-RECIPES = {"checked": CHECKED, "declared": DECLARED, "padded": PADDED, "plain": PLAIN}
-
-
-def typed(table: Table) -> Recipe:
-    """Fields are read with the table's types and written in standard spelling; unreadable ones become null."""
-
-    def render(lines: DataFrame) -> DataFrame:
-        return parse_leniently(lines, table).withColumns(
-            {"csv_line": csv_record(table.fields), "reason": F.when(F.col("line_text") == "", "empty_line")}
-        )
-
-    return Recipe(lambda storage, source: len(table.fields), render)
+PLAIN = Recipe(lambda storage, source: 0, lambda source: _render_plain)
+
+# Fields are read with their table's types and written in standard spelling; unreadable ones become null.
+TYPED = Recipe(declared_width, lambda source: _typed_renderer(TABLES[source.stem]))
+
+# The same for any layout, with the types that a first scan infers from the whole file.
+INFERRED = Recipe(first_line_width, lambda source: _render_inferred)
+
+RECIPES = {
+    "checked": CHECKED,
+    "declared": DECLARED,
+    "padded": PADDED,
+    "plain": PLAIN,
+    "typed": TYPED,
+    "inferred": INFERRED,
+}

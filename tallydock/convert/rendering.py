@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.convert.failures import Failures, try_each, try_together
 from tallydock.convert.recipes import Recipe
 from tallydock.sinks.staging import Staging
 from tallydock.sinks.text_pieces import write_pieces
-from tallydock.sources.storage import QUARANTINE_DIR, Entry
+from tallydock.sources.storage import QUARANTINE_DIR, Entry, Storage
 from tallydock.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
@@ -21,22 +23,38 @@ QUARANTINE_COLUMNS = ("folder", "file_name", "line_text", "reason")
 _QUARANTINE_FILE_NO = -1
 
 
-def render_pieces(
-    staging: Staging, widths: Mapping[Entry, int], recipe: Recipe
-) -> tuple[dict[Entry, list[Entry]], list[str]]:
-    """Stage the CSV pieces of the sources that `widths` names, and return them in order, per source.
+def convert_sources(
+    spark: SparkSession,
+    sources: Iterable[Entry],
+    target: str,
+    recipe: Recipe,
+    publish: Callable[[Staging, Mapping[Entry, list[Entry]]], Failures],
+) -> tuple[Failures, list[str]]:
+    """Render the sources batch by batch, and have `publish` put each batch's staged CSV pieces in their place.
 
-    Also returns the new directory below `_quarantine` that holds the rejected lines as JSON, if there are any.
+    Returns the failures, and the new directories below `_quarantine` that hold rejected lines as JSON.
     """
-    lines = recipe.render(read_lines(staging.spark, list(widths), list(widths.values())))
-    pieces = write_pieces(staging, _route(lines))
-    quarantine = []
-    if rejected := pieces[_QUARANTINE_FILE_NO]:
-        name = f"{QUARANTINE_DIR}/{staging.run_id}"
-        staging.publish(rejected[0].path.rpartition("/")[0], name)
-        quarantine.append(f"{staging.parent}/{name}")
-        log.warning("some lines are malformed and are kept in %s", quarantine[0])
-    return {source: pieces[number] for number, source in enumerate(widths)}, quarantine
+    widths, failures = try_each(sources, lambda source: recipe.width_of(Storage(spark, source.path), source))
+    alike, quarantine = defaultdict(list), []
+    for source in widths:
+        alike[recipe.renderer_of(source)].append(source)
+
+    def convert(batch: Sequence[Entry]) -> Failures:
+        lines = recipe.renderer_of(batch[0])(read_lines(spark, batch, [widths[source] for source in batch]))
+        with Staging(spark, target) as staging:
+            pieces = write_pieces(staging, _route(lines))
+            if rejected := pieces[_QUARANTINE_FILE_NO]:
+                name = f"{QUARANTINE_DIR}/{staging.run_id}"
+                staging.publish(rejected[0].path.rpartition("/")[0], name)
+                log.warning("some lines are malformed and are kept in %s/%s", staging.parent, name)
+            unpublished = publish(staging, {source: pieces[number] for number, source in enumerate(batch)})
+        if rejected:
+            quarantine.append(f"{staging.parent}/{name}")
+        return unpublished
+
+    for group in alike.values():
+        failures |= try_together(group, convert)
+    return failures, quarantine
 
 
 def _route(lines: DataFrame) -> DataFrame:

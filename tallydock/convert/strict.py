@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.convert.failures import Failures, try_each, try_together
-from tallydock.convert.folders import Status, convert_files
-from tallydock.convert.recipes import first_line_width
+from tallydock.convert.pieces import convert_files_to_pieces, list_pieces
+from tallydock.convert.recipes import CHECKED, first_line_width
 from tallydock.functions.delimited import shape_fault
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.storage import Entry, Storage
-from tallydock.sources.text_files import CSV, count_lines, index_blocks, list_files, read_lines
+from tallydock.sources.text_files import TBL, count_lines, index_blocks, list_files, read_lines
 
 COMMITTED = "committed"
 
@@ -21,8 +21,9 @@ COMMITTED = "committed"
 def convert_all_or_nothing(spark: SparkSession, root: str, target: str, *, overwrite: bool = False) -> DataFrame:
     """Convert those sources below `root` in which every line is well formed, and write nothing for the others.
 
-    Returns per source its `status` (`committed`, `skipped`, `bad_line`, `empty`, `no_fields` or `error`), the position
-    of its first bad line, and the number of its records that `target` holds afterwards.
+    Each becomes a directory of CSV pieces in `target`. Returns per source its `status` (`committed`, `skipped`,
+    `bad_line`, `empty`, `no_fields` or `error`), the position of its first bad line, and the number of its records that
+    `target` holds afterwards.
     """
     storage = Storage(spark, root)
     sources = list_files(spark, root)
@@ -36,17 +37,16 @@ def convert_all_or_nothing(spark: SparkSession, root: str, target: str, *, overw
 
     widths, statuses = try_each(sources, lambda source: first_line_width(storage, source))
     statuses |= try_together(widths, check)
-    run = convert_files(spark, [source for source in sources if source not in statuses], target, overwrite=overwrite)
-    for outcome in run.outcomes:
-        statuses[outcome.source] = COMMITTED if outcome.status is Status.WRITTEN else outcome.reason or outcome.status
+    flawless = [source for source in sources if source not in statuses]
+    run = convert_files_to_pieces(spark, flawless, target, recipe=CHECKED, overwrite=overwrite)
+    statuses |= dict.fromkeys(run.outputs, COMMITTED) | dict.fromkeys(run.skipped, "skipped") | run.failures
 
     verdicts = inline_frame(
         spark,
-        [(it.folder, it.name, it.stem + CSV, statuses[it], first_bad_rows.get(it)) for it in sources],
-        "folder string, file_name string, csv_name string, status string, first_bad_row long",
+        [(source.folder, source.name, statuses[source], first_bad_rows.get(source)) for source in sources],
+        "folder string, file_name string, status string, first_bad_row long",
     )
-    published = count_lines(spark, [outcome.csv for outcome in run.outcomes if outcome.csv])
-    return verdicts.join(published.withColumnRenamed("file_name", "csv_name"), ["folder", "csv_name"], "left").select(
+    return verdicts.join(count_lines(spark, list_pieces(spark, run, TBL)), ["folder", "file_name"], "left").select(
         "folder", "file_name", "status", "first_bad_row", F.coalesce("n_lines", F.lit(0)).alias("n_published")
     )
 

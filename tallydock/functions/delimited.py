@@ -97,14 +97,16 @@ def csv_record(fields: Sequence[Field]) -> Column:
     return F.array_join(F.array(*map(_csv_value, fields)), ",", "")
 
 
-def _csv_value(field: Field) -> Column:
-    value = F.col(field.name)
-    if not field.is_text:
-        return value.cast("string")
+def csv_text(value: Column) -> Column:
+    """A text as a CSV field: quoted if it is empty or holds a comma, quote or line break."""
     quoted = F.concat(F.lit('"'), _replace(value, '"', '""'), F.lit('"'))
     return F.when((value == "") | _holds_any(value, ',"\r\n'), quoted).otherwise(value)
 
 
+def _csv_value(field: Field) -> Column:
+    return csv_text(F.col(field.name)) if field.is_text else F.col(field.name).cast("string")
+
+
 def tbl_record(fields: Sequence[Field]) -> Column:
     """A typed row as a `.tbl` line, with null as an empty field."""
     return F.array_join(F.array(*[F.col(field.name).cast("string") for field in fields], F.lit("")), "|", "")

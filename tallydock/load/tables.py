@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydock.operators.parsing import REJECTION_TYPE, parse_strictly
+from tallydock.parallel import map_storage_calls
 from tallydock.schema import Table
 from tallydock.sinks.sorted_out import stage_sorted_out
 from tallydock.sinks.staging import Staging
@@ -53,44 +56,70 @@ class LoadedTable:
 
     def files(self) -> dict[str, Entry]:
         """The loaded files by their full path, as they were when they were loaded."""
-        records = (self._storage.read_json(record.path) for record in self._batch_records())
-        return {file["path"]: Entry(**file) for record in records for file in record}
-
-    def load(self, files: Sequence[Entry], suffix: str = TBL) -> LoadedTable:
-        """Load those of `files` that are named after this table and have not been loaded yet."""
-        loaded = self.files()
-        offered = [file for file in files if file.name == self.table.name + suffix]
-        new = [file for file in offered if file.path not in loaded]
-        for file in offered:
-            if loaded.get(file.path, file).size != file.size:
-                log.warning("%s has changed since it was loaded, and is not loaded again", file.path)
+        return {file.path: file for files in self._batches().values() for file in files}
+
+    def load(self, files: Sequence[Entry], suffix: str = TBL, *, overwrite: bool = False) -> LoadedTable:
+        """Load those of `files` that are named after this table and have not been loaded yet.
+
+        A loaded file whose size or time has changed is an error, unless `overwrite` is on. Then its rows are replaced,
+        which rewrites their batch, so a stream that follows the table must start over with a new target.
+        """
+        batches = self._batches()
+        offered = {file.path: file for file in files if file.name == self.table.name + suffix}
+        loaded = {file.path: file for recorded in batches.values() for file in recorded}
+        new = [file for path, file in offered.items() if path not in loaded]
+        changed = {path for path, file in offered.items() if _edition(loaded.get(path, file)) != _edition(file)}
+        if changed and not overwrite:
+            raise ValueError(f"{min(changed)} has changed since it was loaded; overwrite to replace its rows")
         for directory in (self._rows_dir, self._quarantine_dir):
             self._storage.make_dir(f"{self._target}/{directory}")
-        for batch in in_batches(new):
-            self._add_batch(batch, suffix)
+        for number, recorded in batches.items():
+            if stale := {file.folder for file in recorded if file.path in changed}:
+                # Rows know their file only by its folder, which therefore stays as it was recorded.
+                again = [replace(offered.get(it.path, it), folder=it.folder) for it in recorded if it.folder in stale]
+                self._store_batch(number, again, suffix, [file for file in recorded if file.folder not in stale])
+        # A number is free again if a stop caught its batch between two versions.
+        free_numbers = (number for number in count(1) if number not in batches)
+        for batch, number in zip(in_batches(new), free_numbers):
+            self._store_batch(number, batch, suffix)
         self.n_offered += len(offered)
-        self.n_added += len(new)
+        self.n_added += len(new) + len(changed)
         return self
 
-    def _batch_records(self) -> list[Entry]:
-        return self._storage.glob(f"{self._target}/{self._rows_dir}", f"batch=*/{_FILES_RECORD}")
+    def _batches(self) -> dict[int, list[Entry]]:
+        records = self._storage.glob(f"{self._target}/{self._rows_dir}", f"batch=*/{_FILES_RECORD}")
+        numbers = [int(record.path.rpartition("batch=")[2].partition("/")[0]) for record in records]
+        listings = map_storage_calls(self._storage.read_json, [record.path for record in records])
+        return {number: [Entry(**file) for file in files] for number, files in zip(numbers, listings)}
 
-    def _add_batch(self, files: Sequence[Entry], suffix: str) -> None:
-        batch = f"batch={len(self._batch_records()) + 1}"
+    def _store_batch(self, number: int, files: Sequence[Entry], suffix: str, kept: Sequence[Entry] = ()) -> None:
+        """Store the lines of `files` as a batch, together with what that batch holds of the `kept` files."""
+        rows_dir, quarantine_dir = f"{self._rows_dir}/batch={number}", f"{self._quarantine_dir}/batch={number}"
         lines = read_lines(self._spark, files).select("folder", "file_name", "line_text")
+        parsed = parse_strictly(lines, self.table, suffix)
+        if kept:
+            paths = [literal_glob(f"{self._target}/{directory}") for directory in (rows_dir, quarantine_dir)]
+            stored = self._spark.read.schema(parsed.schema).parquet(*paths)
+            parsed = parsed.union(stored.where(F.col("folder").isin([file.folder for file in kept])))
         with Staging(self._spark, self._target) as staging:
-            staged = stage_sorted_out(staging, parse_strictly(lines, self.table, suffix))
-            self._storage.write_json(f"{staged.accepted}/{_FILES_RECORD}", list(map(asdict, files)))
+            staged = stage_sorted_out(staging, parsed)
+            self._storage.write_json(f"{staged.accepted}/{_FILES_RECORD}", list(map(asdict, [*kept, *files])))
             # A stop between these two leaves a quarantine without its batch, which the next load replaces.
-            staging.publish(staged.rejected, f"{self._quarantine_dir}/{batch}", replace=True)
-            staging.publish(staged.accepted, f"{self._rows_dir}/{batch}")
+            staging.publish(staged.rejected, quarantine_dir, replace=True)
+            staging.publish(staged.accepted, rows_dir, replace=True)
         log.info("%s: %d rows loaded, %d lines rejected", self.table.name, staged.n_accepted, staged.n_rejected)
 
 
-def load_table(spark: SparkSession, root: str, table: Table, target: str, suffix: str = TBL) -> LoadedTable:
+def _edition(file: Entry) -> tuple[int, int]:
+    return file.size, file.modified_ms
+
+
+def load_table(
+    spark: SparkSession, root: str, table: Table, target: str, suffix: str = TBL, *, overwrite: bool = False
+) -> LoadedTable:
     """Load every file below `root` that is named after the table, `.tbl` or with `suffix=".csv"` headerless CSV.
 
     A line is accepted if it has exactly the declared fields, each fits its type, and none is empty unless it may be
     null. Nothing is trimmed or rounded, repeated lines are kept, and keys are not checked.
     """
-    return LoadedTable(spark, target, table).load(list_files(spark, root, suffix), suffix)
+    return LoadedTable(spark, target, table).load(list_files(spark, root, suffix), suffix, overwrite=overwrite)

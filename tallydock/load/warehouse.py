@@ -13,15 +13,32 @@ from tallydock.load.tables import LoadedTable
 from tallydock.parallel import map_concurrently
 from tallydock.schema import DATE, TABLES, Field, Table
 from tallydock.sources.inline import inline_frame
+from tallydock.sources.storage import Entry
 from tallydock.sources.text_files import TBL, list_files
 
 
 def load_warehouse(
-    spark: SparkSession, root: str, target: str, *, suffix: str = TBL, tables: Iterable[Table] = TABLES.values()
+    spark: SparkSession, root: str, target: str, *, suffix: str = TBL, overwrite: bool = False
 ) -> list[LoadedTable]:
-    """Load the files below `root` into their tables, side by side. Files that an earlier run loaded are skipped."""
-    files = list_files(spark, root, suffix)
-    return map_concurrently(spark, lambda table: LoadedTable(spark, target, table).load(files, suffix), tables)
+    """Load the files below `root` into their tables. See `LoadedTable.load` for files that an earlier run loaded."""
+    return load_files(spark, list_files(spark, root, suffix), target, suffix=suffix, overwrite=overwrite)
+
+
+def load_files(
+    spark: SparkSession,
+    files: Sequence[Entry],
+    target: str,
+    *,
+    suffix: str = TBL,
+    tables: Iterable[Table] = TABLES.values(),
+    overwrite: bool = False,
+) -> list[LoadedTable]:
+    """Load the given files into those of `tables` that they are named after, side by side."""
+
+    def load(table: Table) -> LoadedTable:
+        return LoadedTable(spark, target, table).load(files, suffix, overwrite=overwrite)
+
+    return map_concurrently(spark, load, tables)
 
 
 def quarantined_lines(tables: Iterable[LoadedTable]) -> DataFrame:

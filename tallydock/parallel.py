@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs side by side, so that small tables do not leave the cluster idle."""
+"""Run independent Spark jobs and storage calls side by side, so that the cluster does not wait for each in turn."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_STORAGE_CALLS_AT_ONCE = 16
+
 
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
@@ -23,3 +25,12 @@ def map_concurrently(
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def map_storage_calls(call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Results of `call` in the order of `items`, for the many short calls whose time is the store's latency."""
+    items = list(items)
+    if len(items) < 2:
+        return list(map(call, items))
+    with ThreadPoolExecutor(max_workers=_STORAGE_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, items))

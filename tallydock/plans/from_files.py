@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock import schema
-from tallydock.convert.folders import Status, convert_files
+from tallydock.convert.pieces import convert_files_to_pieces, list_pieces
 from tallydock.convert.recipes import DECLARED
 from tallydock.functions.money import line_revenue
 from tallydock.load.tables import load_table
-from tallydock.load.warehouse import load_warehouse
+from tallydock.load.warehouse import load_files
 from tallydock.operators import order_lines
 from tallydock.sinks.staging import write_once
 from tallydock.sources.storage import Storage, literal_glob
@@ -37,18 +37,16 @@ def files_to_pricing_summary(
 
 
 def files_to_local_supplier_volume(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Convert a folder's files to CSV, load those, and write `local_trade` as CSV to `<target>/report`.
+    """Convert a folder's files to CSV pieces, load those, and write `local_trade` as CSV to `<target>/report`.
 
     A missing file is an empty table. Malformed lines are quarantined in `<target>/csv`, lines with unreadable values
     in `<target>/tables`.
     """
     names = {table.name for table in _LOCAL_TRADE_TABLES}
     sources = [source for source in list_files(spark, folder, recursive=False) if source.stem in names]
-    Storage(spark, target).make_dir(f"{target}/csv")
-    run = convert_files(spark, sources, f"{target}/csv", recipe=DECLARED)
-    if failed := [outcome.source.name for outcome in run.outcomes if outcome.status is Status.FAILED]:
-        raise OSError(f"no report without {', '.join(failed)}, which could not be converted")
-    loaded = load_warehouse(spark, f"{target}/csv", f"{target}/tables", suffix=CSV, tables=_LOCAL_TRADE_TABLES)
+    run = convert_files_to_pieces(spark, sources, f"{target}/csv", recipe=DECLARED).complete()
+    pieces = list_pieces(spark, run, CSV)
+    loaded = load_files(spark, pieces, f"{target}/tables", suffix=CSV, tables=_LOCAL_TRADE_TABLES)
     report = local_trade(open_warehouse(spark, f"{target}/tables")).orderBy("r_name", "n_name", "o_year")
     return _store_report(report, target, {"n_files": sum(len(table.files()) for table in loaded)})
 

@@ -54,7 +54,7 @@ class Staging:
         """Move `name`, relative to the parent, out of the way and return where it is kept."""
         kept = f"{self.parent}/{REPLACED_DIR}/{self.run_id}/{name}"
         self.storage.rename(f"{self.parent}/{name}", kept)
-        log.info("%s is kept as %s", name, kept)
+        log.info("%s is kept as %s (%s bytes)", name, kept, f"{self.storage.total_size(kept):,}")
         return kept
 
 

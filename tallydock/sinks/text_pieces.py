@@ -1,6 +1,7 @@
 """Ordered text files of any size, written by many tasks.
 
-Tasks write one piece per block of lines. The pieces of a file are then joined without passing through one task.
+Tasks write one piece per block of lines. The pieces of a file are then joined by the store's own means: positional
+writes on a shared mount, or concatenation as on HDFS. On other stores a file stays in pieces, whatever its size.
 """
 
 from __future__ import annotations
@@ -8,14 +9,13 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
 
 from pyspark.sql import DataFrame
 
-from tallydock.parallel import map_concurrently
+from tallydock.parallel import map_storage_calls
 from tallydock.sinks.staging import Staging
 from tallydock.sources.inline import inline_frame
-from tallydock.sources.storage import Entry, local_path
+from tallydock.sources.storage import Entry, Storage, local_path
 
 _PIECE_PATH = re.compile(r"/file_no=(-?\d+)/block=(\d+)/[^/]+$")
 _PIECES_PER_CONCAT = 500
@@ -24,9 +24,6 @@ _COPY_BYTES = 1 << 20
 # One task fills this much of a joined file. It is a multiple of the page size, so no two machines write one page.
 SEGMENT_BYTES = 64 << 20
 
-# The most that is joined as a single stream, where the store offers no other way.
-MAX_STREAMED_BYTES = 1 << 30
-
 Layout = Mapping[str, Sequence[Entry]]
 
 
@@ -58,34 +55,39 @@ def gather_pieces(staging: Staging, pieces: Sequence[Entry], name: str) -> str:
     """Move pieces into a new staged directory, and return its path. `name` is a format for the piece's number."""
     directory = staging.new_path()
     staging.storage.make_dir(directory)
-    for number, piece in enumerate(pieces):
-        staging.storage.rename(piece.path, f"{directory}/{name.format(number)}")
+    moves = [(piece.path, f"{directory}/{name.format(number)}") for number, piece in enumerate(pieces)]
+    map_storage_calls(lambda move: staging.storage.rename(*move), moves)
     return directory
 
 
+def require_joining(storage: Storage, folder: str) -> None:
+    """Raise `OSError` unless pieces can be joined in `folder`."""
+    if not (storage.is_mounted or storage.can_concat(folder)):
+        raise OSError(f"the store of {folder} cannot join pieces into one file; keep the output in pieces")
+
+
 def join_pieces(staging: Staging, files: Sequence[Sequence[Entry]]) -> list[str]:
     """Join each list of staged pieces into one staged file, and return the files' paths. The pieces are used up."""
-    paths = [staging.new_path() for _ in files]
-    storage = staging.storage
-    # On mounted disks, going around Hadoop's checksum layer keeps hidden .crc files out of the user's folders.
-    fs = storage.fs.getRawFileSystem() if storage.is_mounted else storage.fs
-    layout = {}
-    for path, pieces in zip(paths, files):
-        if len(pieces) == 1:
-            if not fs.rename(storage.hadoop_path(pieces[0].path), storage.hadoop_path(path)):
-                raise OSError(f"cannot move {pieces[0].path}")
-            continue
-        fs.create(storage.hadoop_path(path), False).close()
-        if pieces:
-            layout[path] = pieces
-    if layout:
-        if storage.is_mounted:
-            _copy_segments(staging, layout)
-        elif storage.can_concat(staging.parent):
-            _link_blocks(staging, layout)
-        else:
-            _copy_in_sequence(staging, layout)
-    return paths
+    storage, fs = staging.storage, staging.storage.plain_fs
+    require_joining(storage, staging.parent)
+    layout = {staging.new_path(): pieces for pieces in files}
+
+    def begin(path: str) -> None:
+        if len(layout[path]) != 1:
+            fs.create(storage.hadoop_path(path), False).close()
+        elif not fs.rename(storage.hadoop_path(layout[path][0].path), storage.hadoop_path(path)):
+            raise OSError(f"cannot move {layout[path][0].path}")
+
+    def check_size(path: str) -> None:
+        found, expected = storage.total_size(path), sum(piece.size for piece in layout[path])
+        if found != expected:
+            raise OSError(f"pieces of {expected} bytes were joined into {found}")
+
+    map_storage_calls(begin, layout)
+    if several := {path: pieces for path, pieces in layout.items() if len(pieces) > 1}:
+        (_copy_segments if storage.is_mounted else _link_blocks)(staging, several)
+        map_storage_calls(check_size, several)
+    return list(layout)
 
 
 def _copy_segments(staging: Staging, layout: Layout) -> None:
@@ -100,6 +102,8 @@ def _copy_segments(staging: Staging, layout: Layout) -> None:
                     piece.seek(span.start)
                     for done in range(0, span.length, _COPY_BYTES):
                         target.write(piece.read(min(_COPY_BYTES, span.length - done)))
+            if target.tell() != segment.offset + sum(span.length for span in segment.spans):
+                raise OSError(f"a piece of {segment.target} is shorter than it was listed")
 
     ddl = "target string, offset long, spans array<struct<piece: string, start: long, length: long>>"
     inline_frame(staging.spark, segments, ddl).foreach(copy)
@@ -124,28 +128,16 @@ def _link_blocks(staging: Staging, layout: Layout) -> None:
     """HDFS appends the blocks of files to another file of the same directory, and moves no data to do so."""
     storage = staging.storage
     gateway = staging.spark.sparkContext._gateway
-    for path, pieces in layout.items():
-        filled = [piece for piece in pieces if piece.size]
-        for start in range(0, len(filled), _PIECES_PER_CONCAT):
-            batch = filled[start : start + _PIECES_PER_CONCAT]
+    filled = {path: [piece.path for piece in pieces if piece.size] for path, pieces in layout.items()}
+    sibling_of = {piece: f"{path}-{number}" for path, pieces in filled.items() for number, piece in enumerate(pieces)}
+
+    def append_siblings(path: str) -> None:
+        for start in range(0, len(filled[path]), _PIECES_PER_CONCAT):
+            batch = filled[path][start : start + _PIECES_PER_CONCAT]
             siblings = gateway.new_array(storage.hadoop_path, len(batch))
             for index, piece in enumerate(batch):
-                sibling = f"{path}-{start + index}"
-                storage.rename(piece.path, sibling)
-                siblings[index] = storage.hadoop_path(sibling)
+                siblings[index] = storage.hadoop_path(sibling_of[piece])
             storage.fs.concat(storage.hadoop_path(path), siblings)
 
-
-def _copy_in_sequence(staging: Staging, layout: Layout) -> None:
-    """Other stores accept a file only as one stream. That does for small files; large ones must stay in pieces."""
-    storage = staging.storage
-    if any(sum(piece.size for piece in pieces) > MAX_STREAMED_BYTES for pieces in layout.values()):
-        raise OSError("this store cannot join pieces in parallel; keep a file of this size in pieces")
-
-    def copy(path: str) -> None:
-        with closing(storage.fs.create(storage.hadoop_path(path), True)) as target:
-            for piece in layout[path]:
-                with closing(storage.fs.open(storage.hadoop_path(piece.path))) as stream:
-                    stream.transferTo(target)
-
-    map_concurrently(staging.spark, copy, layout)
+    map_storage_calls(lambda piece: storage.rename(piece, sibling_of[piece]), sibling_of)
+    map_storage_calls(append_siblings, filled)

@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 from tallydock.operators.joins import as_lookup
 from tallydock.schema import TABLES
 from tallydock.sources.inline import inline_frame
-from tallydock.sources.text_files import CSV, TBL, list_files, read_lines
+from tallydock.sources.text_files import CSV, TBL, line_order, list_files, read_lines
 
 ENTRIES_DDL = "file_id long, folder string, file_name string, is_dir boolean, modified_at timestamp_ntz"
 LINES_DDL = "file_id long, line_seq long, line_text string"
 
-# More than any position within a block, so that a block's offset and a position fit in one sortable number.
-_POSITIONS_PER_BLOCK = 2**63 - 1
-
 
 @dataclass(frozen=True)
 class RawFolders:
@@ -75,6 +72,5 @@ def scan_folders(spark: SparkSession, root: str, suffix: str | tuple[str, ...] =
         [(file.folder, file.name, file.modified_ms * 1000) for file in listed],
         "folder string, file_name string, modified_at timestamp_ntz",
     )
-    line_seq = F.col("block").cast("decimal(18,0)") * _POSITIONS_PER_BLOCK + F.col("position")
-    lines = read_lines(spark, listed).select(file_id, line_seq.alias("line_seq"), "line_text")
+    lines = read_lines(spark, listed).select(file_id, line_order().alias("line_seq"), "line_text")
     return RawFolders(files.select(file_id, "*"), lines)

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-# Directories in which jobs keep their own files. They are never taken for input.
+from tallydock.parallel import map_storage_calls
+
+# Followed by the id of a run, these name the directories in which it keeps its own files.
 STAGING_PREFIX = "_staging-"
 REPLACED_DIR = "_replaced"
 QUARANTINE_DIR = "_quarantine"
-
-_READ_BYTES = 4096
+_OWN_DIRECTORY = re.compile(rf"/({STAGING_PREFIX}|{REPLACED_DIR}/|{QUARANTINE_DIR}/)\d{{8}}T\d{{6}}-[0-9a-f]{{8}}$")
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,10 @@ class Entry:
         """The name without its last suffix."""
         return self.name.rpartition(".")[0]
 
+    @property
+    def relative_path(self) -> str:
+        return join_path(self.folder, self.name)
+
 
 def join_path(*parts: str) -> str:
     """The non-empty parts with slashes between them."""
@@ -56,8 +62,8 @@ class Storage:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self.jvm = context._jvm
-        self.hadoop_path = getattr(self.jvm, "org.apache.hadoop.fs.Path")
+        self.spark = spark
+        self.hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self.fs = self.hadoop_path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     @property
@@ -65,6 +71,11 @@ class Storage:
         """Whether the operating system sees the files, so that `local_path` applies."""
         return self.fs.getUri().getScheme() == "file"
 
+    @property
+    def plain_fs(self) -> Any:
+        """The file system without the hidden checksum files that Hadoop keeps on mounted disks."""
+        return self.fs.getRawFileSystem() if self.is_mounted else self.fs
+
     def qualify(self, path: str) -> str:
         """The absolute path with its scheme."""
         return self.fs.makeQualified(self.hadoop_path(path)).toString()
@@ -99,14 +110,22 @@ class Storage:
         listed = [_entry(status, folder) for status in _items(self.fs.listStatus(self.hadoop_path(path)))]
         return sorted(listed, key=lambda entry: entry.name)
 
-    def walk(self, root: str, folder: str = "") -> Iterator[Entry]:
-        """Everything below `root` except the jobs' own directories."""
-        for entry in self.entries(root, folder):
-            if entry.name.startswith(STAGING_PREFIX) or entry.name in (REPLACED_DIR, QUARANTINE_DIR):
-                continue
-            yield entry
-            if entry.is_dir:
-                yield from self.walk(root, join_path(folder, entry.name))
+    def listing(self, root: str, folders: Iterable[str]) -> dict[str, Entry]:
+        """What lies directly in those of the folders that exist, by its path relative to `root`."""
+
+        def listed(folder: str) -> list[Entry]:
+            return self.entries(root, folder) if self.is_dir(join_path(root, folder)) else []
+
+        return {entry.relative_path: entry for found in map_storage_calls(listed, set(folders)) for entry in found}
+
+    def walk(self, root: str) -> Iterator[Entry]:
+        """Everything below `root`, level by level, except the directories in which runs keep their own files."""
+        folders = [""]
+        while folders:
+            listed = chain.from_iterable(map_storage_calls(lambda folder: self.entries(root, folder), folders))
+            level = [entry for entry in listed if not (entry.is_dir and _OWN_DIRECTORY.search(entry.path))]
+            yield from level
+            folders = [entry.relative_path for entry in level if entry.is_dir]
 
     def glob(self, root: str, pattern: str) -> list[Entry]:
         statuses = self.fs.globStatus(self.hadoop_path(f"{literal_glob(root)}/{pattern}"))
@@ -121,7 +140,8 @@ class Storage:
         if self.exists(target):
             raise FileExistsError(target)
         self.make_dir(target.rpartition("/")[0])
-        if not (self.exists(path) and self.fs.rename(self.hadoop_path(path), self.hadoop_path(target))):
+        fs = self._fs_for(path, target)
+        if not (self.exists(path) and fs.rename(self.hadoop_path(path), self.hadoop_path(target))):
             raise OSError(f"cannot move {path} to {target}")
 
     def read_json(self, path: str) -> Any:
@@ -135,16 +155,14 @@ class Storage:
         with closing(self.fs.create(self.hadoop_path(path), False)) as stream:
             stream.write(content)
 
-    def count_in_first_line(self, path: str, byte: bytes) -> int:
-        """How often `byte` occurs in the first line of a file. Reading stops at that line's end."""
-        count = 0
-        with closing(self.fs.open(self.hadoop_path(path))) as stream:
-            while chunk := bytes(stream.readNBytes(_READ_BYTES)):
-                head, *rest = re.split(rb"[\r\n]", chunk, maxsplit=1)
-                count += head.count(byte)
-                if rest:
-                    break
-        return count
+    def head(self, path: str, n_bytes: int) -> bytes:
+        """The first `n_bytes` of a file, or all of a shorter one."""
+        with closing(self._fs_for(path).open(self.hadoop_path(path))) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
+    def _fs_for(self, *paths: str) -> Any:
+        """Hadoop cannot spell the checksum file of a name with a colon."""
+        return self.plain_fs if any(":" in path.rpartition("/")[2] for path in paths) else self.fs
 
 
 def _items(java_array: Any) -> list[Any]:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallydock.functions.delimited import pipe_count
+from tallydock.parallel import map_storage_calls
 from tallydock.sinks.scratch import materialize, scratch_path
 from tallydock.sources.inline import inline_frame
 from tallydock.sources.storage import Entry, Storage, literal_glob, local_path
@@ -19,12 +23,19 @@ CSV = ".csv"
 # This much text keeps some thousands of tasks busy.
 BATCH_BYTES = 1 << 40
 
-# A listing of this many files takes some tens of megabytes. Longer ones are joined by a shuffle.
+# A listing of this many files takes some tens of megabytes. More files are read in several scans.
 _MAX_BROADCAST_FILES = 100_000
 
 # So does an index of this many blocks, which at the usual block size covers 128 TB.
 _MAX_BROADCAST_BLOCKS = 1_000_000
 
+# More than any position within a block, so that a block's offset and a position fit in one sortable number.
+_POSITIONS_PER_BLOCK = 2**63 - 1
+
+_BYTE_ORDER_MARK = "\ufeff".encode()
+_HEAD_BYTES = 1 << 16
+_FILE_DDL = "file_no int, folder string, file_name string, width int"
+
 
 def list_files(
     spark: SparkSession, root: str, suffix: str | tuple[str, ...] = TBL, *, recursive: bool = True
@@ -49,23 +60,50 @@ def in_batches(files: Iterable[Entry]) -> Iterator[list[Entry]]:
 
 
 def read_lines(spark: SparkSession, files: Sequence[Entry], widths: Sequence[int] | None = None) -> DataFrame:
-    """Every `line_text` of `files` in one scan, with its file's `file_no` (index), `folder`, `file_name` and `width`.
+    """Every `line_text` of `files`, with its file's `file_no` (index), `folder`, `file_name` and `width`.
 
     Spark cuts large files into blocks. `block` orders a file's blocks, and `position` counts up by one within each.
     """
-    files = [_visible(spark, file) for file in files]
+    widths = widths or [None] * len(files)
+    filled = [_Listed(file, number, widths[number]) for number, file in enumerate(files) if file.size]
     storage = Storage(spark, files[0].path) if files else None
-    listing = inline_frame(
-        spark,
-        [
-            (storage.uri(file), number, file.folder, file.name, widths[number] if widths else None)
-            for number, file in enumerate(files)
-        ],
-        "uri string, file_no int, folder string, file_name string, width int",
-    )
+    heads = map_storage_calls(lambda listed: storage.head(listed.file.path, len(_BYTE_ORDER_MARK)), filled)
+    plain = [listed for listed, head in zip(filled, heads) if head != _BYTE_ORDER_MARK]
+    marked = [listed for listed, head in zip(filled, heads) if head == _BYTE_ORDER_MARK]
+    lines = _scan(spark, storage, plain)
+    return lines.unionByName(_scan_marked(spark, storage, marked)) if marked else lines
+
+
+def count_first_line_pipes(storage: Storage, file: Entry) -> int:
+    """The pipes in the first line of a file. An unusually long line is left to a task."""
+    first_line, *rest = re.split(rb"[\r\n]", storage.head(file.path, _HEAD_BYTES), maxsplit=1)
+    if rest or file.size <= _HEAD_BYTES:
+        return first_line.count(b"|")
+    return read_lines(storage.spark, [file]).agg(F.min_by(pipe_count(F.col("line_text")), line_order())).first()[0]
+
+
+def line_order() -> Column:
+    """One number that orders the lines of a file from `read_lines`. It has gaps."""
+    return F.col("block").cast("decimal(18,0)") * _POSITIONS_PER_BLOCK + F.col("position")
+
+
+class _Listed(NamedTuple):
+    file: Entry
+    number: int
+    width: int | None
+
+    def describe(self) -> tuple:
+        return self.number, self.file.folder, self.file.name, self.width
+
+
+def _scan(spark: SparkSession, storage: Storage, files: Sequence[_Listed]) -> DataFrame:
+    if len(files) > _MAX_BROADCAST_FILES:
+        middle = len(files) // 2
+        return _scan(spark, storage, files[:middle]).union(_scan(spark, storage, files[middle:]))
+    visible = [_visible(storage, listed.file) for listed in files]
+    described = [(storage.uri(file), *listed.describe()) for file, listed in zip(visible, files)]
     # Recursive lookup switches off the search for partition columns in folder names.
-    text = spark.read.text([literal_glob(file.path) for file in files if file.size], recursiveFileLookup=True)
-    lines = text.select(
+    lines = spark.read.text([literal_glob(file.path) for file in visible], recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
@@ -73,20 +111,31 @@ def read_lines(spark: SparkSession, files: Sequence[Entry], widths: Sequence[int
     )
     unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "uri"))
     return (
-        lines.join(F.broadcast(listing) if len(files) <= _MAX_BROADCAST_FILES else listing, "uri", "left")
+        lines.join(F.broadcast(inline_frame(spark, described, f"uri string, {_FILE_DDL}")), "uri", "left")
         .withColumns({name: F.coalesce(name, unlisted) for name in ("file_no", "file_name")})
         .drop("uri")
     )
 
 
-def _visible(spark: SparkSession, file: Entry) -> Entry:
-    """Spark skips files whose names begin with `_` or `.`. On a mounted disk, such a file is read through a link."""
-    if not file.size or not file.path.rpartition("/")[2].startswith(("_", ".")):
+def _scan_marked(spark: SparkSession, storage: Storage, files: Sequence[_Listed]) -> DataFrame:
+    """Files that begin with U+FEFF. Spark drops that character, and the line too if the file holds nothing else."""
+    mark, in_block = _BYTE_ORDER_MARK.decode(), Window.partitionBy("file_no", "block").orderBy("position")
+    is_first = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
+    lines = _scan(spark, storage, [listed for listed in files if listed.file.size > len(_BYTE_ORDER_MARK)])
+    restored = lines.withColumn("line_text", F.concat(F.when(is_first, mark).otherwise(""), "line_text"))
+    bare = [(0, 0, mark, *listed.describe()) for listed in files if listed.file.size == len(_BYTE_ORDER_MARK)]
+    return restored.unionByName(inline_frame(spark, bare, f"block long, position long, line_text string, {_FILE_DDL}"))
+
+
+def _visible(storage: Storage, file: Entry) -> Entry:
+    """Spark skips names that begin with `_` or `.` and trips over colons. On a mounted disk, a link avoids both."""
+    is_hidden = file.path.rpartition("/")[2].startswith(("_", "."))
+    if not is_hidden and not (file.path.startswith("file:") and ":" in local_path(file.path)):
         return file
-    directory = scratch_path(spark, "link")
-    scratch = Storage(spark, directory)
-    if not (scratch.is_mounted and Storage(spark, file.path).is_mounted):
-        raise OSError(f"Spark skips files whose names begin with '_' or '.'; rename {file.path}")
+    directory = scratch_path(storage.spark, "link")
+    scratch = Storage(storage.spark, directory)
+    if not (scratch.is_mounted and storage.is_mounted):
+        raise OSError(f"Spark cannot read a file of this name; rename {file.path}")
     scratch.make_dir(directory)
     link = scratch.qualify(f"{directory}/file")
     os.symlink(local_path(file.path), local_path(link))
@@ -122,9 +171,15 @@ def index_blocks(lines: DataFrame, *aggregates: Column) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
     """`folder`, `file_name`, `row_no` (from 1) and `line_text` of every line.
 
-    The lines are stored before they are numbered: a second scan could cut other blocks if executors came or went.
+    One scan counts the lines of each block, and a second one numbers them. Both read through a session of their own in
+    which the block size is fixed, since Spark would otherwise cut other blocks when executors come or go.
     """
-    lines = materialize(read_lines(spark, files).drop("width"))
+    pinned = spark.newSession()
+    pinned.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        pinned.conf.set(key, spark.conf.get(key))
+    lines = read_lines(pinned, files)
+    lines = inline_frame(spark, [], lines.schema.toDDL()).union(lines)  # All else runs under the caller's settings.
     blocks = materialize(index_blocks(lines))
     if blocks.count() <= _MAX_BROADCAST_BLOCKS:
         blocks = F.broadcast(blocks)

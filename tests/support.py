@@ -31,7 +31,7 @@ AS_IF_LARGE = {
     "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "1000",
     "spark.sql.optimizer.runtime.bloomFilter.numBits": "8192",
 }
-SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
 
 
 def duck(folder) -> duckdb.DuckDBPyConnection:

@@ -28,6 +28,21 @@ def test_conversion_commands_return_their_exit_codes(spark, tmp_path):
     assert [main(["convert-strictly", folder, str(tmp_path / "out")]) for _ in range(2)] == [0, 3]
 
 
+def test_conversion_under_declared_and_inferred_types(spark, tmp_path):
+    folder = write_files(tmp_path, {"region.tbl": "007|1.50||\n", "partsupp.tbl": "1|x|3|4|5|\n"})
+    assert main(["convert", folder, "--recipe", "typed"]) == 0
+    assert (text_of(tmp_path / "region.csv"), text_of(tmp_path / "partsupp.csv")) == ("7,1.50,\n", "1,,3,4.00,5\n")
+    assert [main(["convert", folder, "--recipe", "inferred", *flags]) for flags in ([], ["-o"])] == [3, 0]
+    assert (text_of(tmp_path / "region.csv"), text_of(tmp_path / "partsupp.csv")) == ("7,1.5,\n", "1,x,3,4,5\n")
+
+
+def test_control_totals_and_verdicts_can_be_stored_whole(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {f"{day}/lineitem.tbl": ORDER_LINE for day in range(7)})
+    for command, n_rows in (("load", 7 * 16), ("convert-strictly", 7)):
+        assert main([command, folder, f"{tmp_path}/{command}", "--output", f"{tmp_path}/{command}-result"]) == 0
+        assert spark.read.parquet(f"{tmp_path}/{command}-result").count() == n_rows
+
+
 def test_from_raw_files_to_a_report_and_back(spark, tmp_path):
     folder, warehouse = write_files(tmp_path / "in", {"lineitem.tbl": ORDER_LINE}), str(tmp_path / "warehouse")
     assert [main(["load", folder, warehouse]) for _ in range(2)] == [0, 3]

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from tallydock.convert import recipes
-from tallydock.convert.folders import ExitCode, convert_tree
+from tallydock.convert.folders import ExitCode, convert_folder, convert_tree
+from tallydock.convert.lenient import convert_typed
 from tallydock.convert.pieces import convert_to_pieces, merge_pieces, read_fields
+from tallydock.convert.strict import convert_all_or_nothing
+from tallydock.convert.summaries import csv_lines
+from tallydock.plans.from_files import files_to_local_supplier_volume
+from tallydock.schema import REGION
 from tallydock.session import changed_settings
 from tallydock.sinks import text_pieces
-from tallydock.sources.storage import Storage
+from tallydock.sources.storage import Storage, local_path
+from tallydock.sources.warehouse import open_warehouse
 from tests.support import SMALL_BLOCKS, rows, text_of, visible_files, write_files
 
 NUMBERS_TBL = "".join(f"{number}|a,b|\n" for number in range(3000))
@@ -55,22 +63,47 @@ def test_splitting_and_merging_keep_the_order(spark, tmp_path):
 def test_merging_keeps_lines_apart_and_goes_on_after_failures(spark, tmp_path):
     mergeable = {"a_out/part-10": "b\r\n\r\n", "a_out/part-2": "c\n", "a_out/part-1": "a", "a_out/part-3": ""}
     ignored = {"a_out/_SUCCESS": "", "a_out/Part-0": "no\n", "a_out/part-dir/part-0": "no\n", "a.csv": "old\n"}
-    nested = {"a_out/inner_out/part-0": "no\n"}
     failing = {"b_out/log.txt": "no\n", "c_out/part-0": "1\n", "c.csv/kept": ""}
-    run = merge_pieces(spark, write_files(tmp_path, mergeable | ignored | nested | failing))
+    run = merge_pieces(spark, write_files(tmp_path, mergeable | ignored | failing))
     assert visible_files(tmp_path) == failing | {"a.csv": "a\nb\n\nc\n"}
     reasons = {directory.name: reason for directory, reason in run.failures.items()}
     assert reasons == {"b_out": "no_pieces", "c_out": "target_is_directory"}
 
 
-def test_a_store_that_takes_only_streams_joins_small_files_and_refuses_large_ones(spark, tmp_path, monkeypatch):
+def test_nested_directories_are_merged_from_the_inside_out(spark, tmp_path):
+    files = {"f/a_out/part-0": "a", "f/a_out/b_out/part-0": "b", "f/a_out/b_out/g/c_out/part-0": "c"}
+    run = merge_pieces(spark, write_files(tmp_path, files | {"f/d_out/e_out/part-0": "e"}))
+    assert sorted(rows(csv_lines(spark, list(run.outputs.values())))) == [
+        ("f", "a.csv", 1, "a"),
+        ("f/a_out", "b.csv", 1, "b"),
+        ("f/a_out/b_out/g", "c.csv", 1, "c"),
+        ("f/d_out", "e.csv", 1, "e"),
+    ]
+    assert [directory.name for directory in run.failures] == ["d_out"]
+    assert sorted(text_of(Path(local_path(path), "part-0")) for path in run.kept.values()) == ["a", "b", "c", "e"]
+
+
+def test_a_store_that_cannot_join_is_refused_before_any_work_but_takes_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Storage, "is_mounted", False)
     monkeypatch.setattr(Storage, "can_concat", lambda storage, path: False)
-    monkeypatch.setattr(text_pieces, "MAX_STREAMED_BYTES", len(NUMBERS_CSV))
+    sources = {"region.tbl": "1|North||\n" * 3000, "tiny.tbl": "1|\n"}
+    root = write_files(tmp_path / "in", sources)
+    assert convert_folder(spark, root) == ExitCode.ERROR
+    with pytest.raises(OSError, match="cannot join"):
+        merge_pieces(spark, root)
+    assert sorted(path.name for path in Path(root).iterdir()) == list(sources)
+    with changed_settings(spark, SMALL_BLOCKS):
+        assert convert_typed(spark, root, REGION, f"{tmp_path}/typed").count() == 3000
+        assert sorted(row[-1] for row in rows(convert_all_or_nothing(spark, root, f"{tmp_path}/strict"))) == [1, 3000]
+        files_to_local_supplier_volume(spark, root, f"{tmp_path}/chain")
+    assert open_warehouse(spark, f"{tmp_path}/chain/tables").region.count() == 3000
+
+
+def test_a_file_of_the_wrong_size_is_not_published(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_pieces, "_copy_segments", lambda staging, layout: None)
     with changed_settings(spark, SMALL_BLOCKS):
-        run = convert_tree(spark, write_files(tmp_path, {"large.tbl": NUMBERS_TBL + "1|2|", "small.tbl": NUMBERS_TBL}))
-    assert [outcome.status for outcome in run.outcomes] == ["failed", "written"]
-    assert text_of(tmp_path / "small.csv") == NUMBERS_CSV
+        assert convert_folder(spark, write_files(tmp_path, {"a.tbl": NUMBERS_TBL, "b.tbl": "1|"})) == ExitCode.ERROR
+    assert sorted(visible_files(tmp_path)) == ["a.tbl", "b.csv", "b.tbl"]
 
 
 def test_a_store_that_concatenates_files_joins_any_size(spark, tmp_path, monkeypatch):
@@ -83,7 +116,6 @@ def test_a_store_that_concatenates_files_joins_any_size(spark, tmp_path, monkeyp
 
     monkeypatch.setattr(Storage, "__init__", connect_raw)
     monkeypatch.setattr(Storage, "is_mounted", False)
-    monkeypatch.setattr(text_pieces, "MAX_STREAMED_BYTES", 0)
     with changed_settings(spark, SMALL_BLOCKS):
         convert_tree(spark, write_files(tmp_path, {"a.tbl": NUMBERS_TBL}))
     assert text_of(tmp_path / "a.csv") == NUMBERS_CSV
