@@ -8,12 +8,13 @@ from datetime import UTC
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.operators.merges import keep_latest
 from tallydock.operators.parsing import parse_strictly
 from tallydock.schema import ORDERS
+from tallydock.sinks.keyed import ROWS_PER_PART, KeyedTable
 from tallydock.sinks.scratch import scratch_path
 from tallydock.sinks.sorted_out import stage_sorted_out
 from tallydock.sinks.staging import Staging
-from tallydock.sinks.versioned import VersionedTable
 from tallydock.sources.raw import RawFolders, RawSource, open_raw
 from tallydock.sources.storage import literal_glob
 from tallydock.sources.text_files import TBL
@@ -30,16 +31,18 @@ def upsert_order_deliveries(
     target: str | None = None,
     base_folder: str = "full",
     delta_prefix: str = "delta_",
+    orders_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Merge the `orders.tbl` of `base_folder` and of all folders that begin with `delta_prefix` into `target`.
 
     Known orders are updated, new ones inserted and none deleted; invalid lines go to `<target>/quarantine`. The first
-    delivery starts the table. All later ones that are not in yet are merged together, so a run rewrites the table once
-    however many have piled up. Returns the orders with the `source_folder` of their winning line.
+    delivery starts the table. All later ones that are not in yet are merged together. The table is kept in ranges of
+    up to `orders_per_part` keys, and a merge reads and rewrites only those that it touches. Returns the orders with the
+    `source_folder` of their winning line.
     """
     target = target or scratch_path(spark, "orders")
     raw = open_raw(spark, source)
-    orders = _stored_orders(spark, target)
+    orders = _stored_orders(spark, target, orders_per_part)
     folder = F.col("folder")
     deliveries = raw.files.where(
         (F.col("file_name") == ORDERS.name + TBL) & ((folder == base_folder) | folder.startswith(delta_prefix))
@@ -57,15 +60,15 @@ def read_orders(spark: SparkSession, target: str) -> DataFrame:
     return _stored_orders(spark, target).read().drop(*_PRECEDENCE)
 
 
-def _stored_orders(spark: SparkSession, target: str) -> VersionedTable:
-    return VersionedTable(spark, f"{target}/orders", _STORED_DDL)
+def _stored_orders(spark: SparkSession, target: str, orders_per_part: int = ROWS_PER_PART) -> KeyedTable:
+    return KeyedTable(spark, f"{target}/orders", _STORED_DDL, "o_orderkey", orders_per_part)
 
 
 def _arrival(delivery: Row) -> int:
     return round(delivery.modified_at.replace(tzinfo=UTC).timestamp() * 1000)
 
 
-def _merge_deliveries(raw: RawFolders, deliveries: Sequence[Row], orders: VersionedTable, staging: Staging) -> None:
+def _merge_deliveries(raw: RawFolders, deliveries: Sequence[Row], orders: KeyedTable, staging: Staging) -> None:
     files = raw.files.where(F.col("file_id").isin([delivery.file_id for delivery in deliveries]))
     parsed = parse_strictly(raw.lines_of(files), ORDERS)
     with staging:
@@ -75,13 +78,8 @@ def _merge_deliveries(raw: RawFolders, deliveries: Sequence[Row], orders: Versio
         accepted = staging.spark.read.schema(parsed.schema).parquet(literal_glob(staged.accepted))
         arrived = accepted.withColumnRenamed("folder", "source_folder")
         changes = {delivery.folder: _arrival(delivery) for delivery in deliveries}
-        orders.apply(changes, lambda stored: _keep_latest(stored, arrived))
 
+        def merge(stored: DataFrame) -> DataFrame:
+            return keep_latest(stored.union(arrived.select(*stored.columns)), ORDERS.key, _PRECEDENCE)
 
-def _keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Only the orders that a delivery names are compared. If it is small, the others are copied without a shuffle."""
-    named = arrived.select("o_orderkey").distinct()
-    contested = stored.join(named, "o_orderkey", "left_semi").unionByName(arrived.select(*stored.columns))
-    latest = F.max_by(F.struct(*stored.columns), F.struct(*_PRECEDENCE)).alias("latest")
-    winners = contested.groupBy("o_orderkey").agg(latest).select("latest.*")
-    return stored.join(named, "o_orderkey", "left_anti").unionByName(winners)
+        orders.upsert(changes, arrived, merge)

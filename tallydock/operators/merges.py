@@ -15,3 +15,9 @@ def add_up(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> Dat
     """
     sums = [F.sum(column).alias(column) for column in increments.columns if column not in keys]
     return stored.select(*increments.columns).union(increments).groupBy(*keys).agg(*sums)
+
+
+def keep_latest(versions: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Of the rows with the same `key`, the highest in `precedence`. Tasks drop their own losers before the shuffle."""
+    latest = F.max_by(F.struct(*versions.columns), F.struct(*precedence)).alias("latest")
+    return versions.groupBy(*key).agg(latest).select("latest.*")

@@ -8,6 +8,7 @@ with `open_bucketed`; read as a plain warehouse folder it gives the same results
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tallydock.sinks.staging import write_once
 from tallydock.sources.storage import Storage
 from tallydock.sources.warehouse import Warehouse, WarehouseSource, open_warehouse, table_dir, table_path
 
+log = logging.getLogger(__name__)
+
 BUCKETED_BY = {ORDERS: "o_orderkey", LINEITEM: "l_orderkey"}
 
 _LAYOUT_RECORD = "_buckets.json"
@@ -27,17 +30,19 @@ _LAYOUT_RECORD = "_buckets.json"
 def bucket_by_order(spark: SparkSession, source: WarehouseSource, target: str, n_buckets: int) -> Warehouse:
     """Copy the warehouse to `target` with orders and lines bucketed alike, skipping tables that are already there.
 
-    One task reads a whole bucket, so choose `n_buckets` for about a gigabyte of lines each. For the same reason the
-    copy is refused if a single order outweighs an average bucket: such data needs the shuffle, which can split it.
+    One task reads a whole bucket, so choose `n_buckets` for about a gigabyte of lines each. If a single order
+    outweighs an average bucket, the lines are copied without buckets: they need the shuffle, which can split it.
     """
     warehouse = open_warehouse(spark, source)
     largest, n_lines = warehouse.lineitem.groupBy("l_orderkey").count().agg(F.max("count"), F.sum("count")).first()
+    bucketed = set(BUCKETED_BY)
     if n_lines and largest * n_buckets > n_lines:
-        raise ValueError(f"one order holds {largest} of {n_lines} lines, too many for {n_buckets} even buckets")
+        log.warning("one order holds %d of %d lines, so the lines are not bucketed", largest, n_lines)
+        bucketed.remove(LINEITEM)
 
     def copy(table: Table) -> None:
         rows = warehouse.read(table)
-        if table in BUCKETED_BY:
+        if table in bucketed:
             write_once(spark, target, table_dir(table), lambda path: _write_buckets(rows, table, n_buckets, path))
         else:
             write_once(spark, target, table_dir(table), rows.write.parquet)
@@ -52,6 +57,8 @@ def open_bucketed(spark: SparkSession, folder: str) -> Warehouse:
     names = {}
     for table, key in BUCKETED_BY.items():
         path = storage.qualify(table_path(folder, table))
+        if table is LINEITEM and not storage.exists(f"{path}/{_LAYOUT_RECORD}"):
+            continue
         layout = storage.read_json(f"{path}/{_LAYOUT_RECORD}")
         names[table] = f"tallydock_{table.name}_{hashlib.sha256(repr((path, layout)).encode()).hexdigest()[:16]}"
         location = path.replace("\\", "\\\\").replace("'", "\\'")

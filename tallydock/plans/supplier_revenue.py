@@ -1,13 +1,21 @@
-"""Quarterly revenue per supplier as a stored table that takes in new order lines without reading the old ones."""
+"""Quarterly revenue per supplier as a stored table that is brought up to date as order lines are received.
+
+With each version goes a ledger. For every ship quarter it has the last day of receipt that is merged, and a checksum of
+the lines up to that day. Lines received later are added. If the checksum no longer holds, because lines turned up late,
+changed or vanished, that quarter alone is computed anew. So no line counts twice or goes missing, however the batches
+are cut, and only new lines and the quarters that they touch are shuffled or written.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
-from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.functions.checksums import checksum
 from tallydock.functions.dates import quarter_start
 from tallydock.functions.money import line_revenue
 from tallydock.operators.merges import add_up
@@ -16,42 +24,72 @@ from tallydock.sinks.versioned import VersionedTable
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 _STORED_DDL = "supplier_no long, quarter_start date, total_revenue decimal(38,4), n_lines long, is_top boolean"
+_COUNTED_COLUMNS = ("l_suppkey", "l_extendedprice", "l_discount")
+
+# As days since 1970, this comes before any date. Lines without a receipt date count as received then.
+_EARLIEST_DAY = -(2**31)
+
+
+class _Tally(NamedTuple):
+    """Some lines of one quarter: their last day of receipt, their number and the sum of their hashes."""
+
+    through: int = _EARLIEST_DAY
+    n_lines: int = 0
+    digest: int = 0
+
+    def plus(self, other: _Tally) -> _Tally:
+        return _Tally(max(self.through, other.through), self.n_lines + other.n_lines, self.digest + other.digest)
 
 
 class SupplierRevenue:
     """The stored table: revenue and lines per supplier and ship quarter, with each quarter's top suppliers marked."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self._table = VersionedTable(spark, target, _STORED_DDL, part_of=F.year("quarter_start"))
+        self._table = VersionedTable(spark, target, _STORED_DDL)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def merge(self, batch_name: str, lines: DataFrame) -> bool:
-        """Add a batch of order lines, rewriting only the years in which they shipped.
-
-        Returns False, and changes nothing, if a batch of that name is already in.
-        """
-        if self._table.has_applied(batch_name, 0):
-            return False
-        increments = lines.where(F.col("l_shipdate").isNotNull()).select(
+    def refresh(self, lines: DataFrame, cuts: Iterable[date] = ()) -> None:
+        """Make the table that of all `lines`. What it lacks is merged by day of receipt, with a commit at each cut."""
+        snapshot, cuts = self._table.snapshot(), sorted(set(cuts))
+        if snapshot.number and "ledger" not in snapshot.notes:
+            raise ValueError("the stored table has no ledger; refresh into a new target")
+        ledger = {quarter: _Tally(*tally) for quarter, tally in snapshot.notes.get("ledger", [])}
+        placed = _placed(lines, ledger, cuts)
+        tallies = _tallies(placed)
+
+        found = {}
+        for (quarter, _, is_merged), tally in tallies.items():
+            if is_merged:
+                found[quarter] = found.get(quarter, _Tally()).plus(tally)
+        stale = [quarter for quarter in ledger if found.get(quarter) != ledger[quarter]]
+        ledger = {quarter: tally for quarter, tally in ledger.items() if quarter not in stale}
+        missing = placed.where(~F.col("is_merged") | F.col("quarter").isin(stale))
+
+        for batch in range(len(cuts) + 1):
+            cleared = stale if batch == 0 else []
+            touched = set(cleared)
+            for (quarter, own_batch, is_merged), tally in tallies.items():
+                if own_batch == batch and (quarter in stale or not is_merged):
+                    ledger[quarter] = ledger.get(quarter, _Tally()).plus(tally)
+                    touched.add(quarter)
+            if touched:
+                self._merge(missing.where(F.col("batch") == batch), touched, cleared, ledger)
+
+    def _merge(self, lines: DataFrame, quarters: set[int], cleared: list[int], ledger: dict[int, _Tally]) -> None:
+        increments = lines.select(
             F.col("l_suppkey").alias("supplier_no"),
             quarter_start("l_shipdate").alias("quarter_start"),
             line_revenue().alias("total_revenue"),
             F.lit(1).alias("n_lines"),
         )
-        keys = ["supplier_no", "quarter_start"]
-        years = [row.year for row in increments.select(F.year("quarter_start").alias("year")).distinct().collect()]
-        self._table.apply({batch_name: 0}, lambda stored: _mark_top(add_up(stored, increments, keys)), years)
-        return True
+        quarter = _quarter_number("quarter_start")
 
+        def merge(stored: DataFrame) -> DataFrame:
+            return _mark_top(add_up(stored.where(~quarter.isin(cleared)), increments, ["supplier_no", "quarter_start"]))
 
-def _mark_top(totals: DataFrame) -> DataFrame:
-    # Because both sides of the join use both sums, Spark aggregates the lines once for the two.
-    best = totals.where(F.col("n_lines") > 0).groupBy("quarter_start").agg(F.max("total_revenue").alias("best"))
-    # One short row per quarter: the calendar bounds this at 40,000 rows for four-digit years.
-    ranked = totals.join(F.broadcast(best), "quarter_start")
-    return ranked.withColumn("is_top", F.coalesce(F.col("total_revenue") == F.col("best"), F.lit(False)))
+        self._table.apply({}, merge, quarters, quarter, {"ledger": list(ledger.items())})
 
 
 def supplier_revenue_refresh(
@@ -61,15 +99,44 @@ def supplier_revenue_refresh(
     target: str | None = None,
     cuts: tuple[date, ...] = (date(1997, 1, 1), date(1998, 1, 1)),
 ) -> DataFrame:
-    """Merge a warehouse's order lines into `SupplierRevenue` as they were received, with a new batch at each cut.
+    """Bring `SupplierRevenue` in `target` up to date with a warehouse's order lines, and return it.
 
-    Lines without a receipt date belong to the first batch. A rerun with the same cuts merges only what is missing.
+    Lines are merged as they were received, with a new batch at each cut; those without a receipt date come first. The
+    result is that of one computation over all lines, whatever cuts and lines earlier runs had.
     """
     table = SupplierRevenue(spark, target or scratch_path(spark, "supplier-revenue"))
-    lines = open_warehouse(spark, source).lineitem
-    received = F.col("l_receiptdate")
-    for start, end in pairwise([None, *sorted(set(cuts)), None]):
-        before_end = received < end if end else F.lit(True)
-        in_batch = (received >= start) & before_end if start else received.isNull() | before_end
-        table.merge(f"received {start or ''}..{end or ''}", lines.where(in_batch))
+    table.refresh(open_warehouse(spark, source).lineitem, cuts)
     return table.read()
+
+
+def _quarter_number(column: str) -> Column:
+    """As in 19963 for the third quarter of 1996."""
+    return F.year(column) * 10 + F.quarter(column)
+
+
+def _placed(lines: DataFrame, ledger: dict[int, _Tally], cuts: list[date]) -> DataFrame:
+    """The shipped lines with their `quarter`, `day` of receipt and `batch`, and whether the ledger covers that day."""
+    received = F.col("l_receiptdate")
+    batch = sum((F.when(received >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    last_days = F.create_map(*[F.lit(value) for quarter, tally in ledger.items() for value in (quarter, tally.through)])
+    through = last_days.cast("map<int, int>")[F.col("quarter")]
+    return (
+        lines.where(F.col("l_shipdate").isNotNull())
+        .withColumns({"quarter": _quarter_number("l_shipdate"), "batch": batch})
+        .withColumn("day", F.coalesce(F.unix_date(received), F.lit(_EARLIEST_DAY)))
+        .withColumn("is_merged", F.coalesce(F.col("day") <= through, F.lit(False)))
+    )
+
+
+def _tallies(placed: DataFrame) -> dict[tuple[int, int, bool], _Tally]:
+    """At most two rows per quarter and batch, from one scan."""
+    sums = placed.groupBy("quarter", "batch", "is_merged").agg(F.max("day"), checksum(_COUNTED_COLUMNS))
+    return {tuple(key): _Tally(day, summed.n_rows, int(summed.digest)) for *key, day, summed in sums.collect()}
+
+
+def _mark_top(totals: DataFrame) -> DataFrame:
+    # Because both sides of the join use both sums, Spark aggregates the lines once for the two.
+    best = totals.where(F.col("n_lines") > 0).groupBy("quarter_start").agg(F.max("total_revenue").alias("best"))
+    # One short row per quarter: the calendar bounds this at 40,000 rows for four-digit years.
+    ranked = totals.join(F.broadcast(best), "quarter_start")
+    return ranked.withColumn("is_top", F.coalesce(F.col("total_revenue") == F.col("best"), F.lit(False)))

@@ -16,23 +16,28 @@ from tallydock.plans.suite import ParametersByReport, store_reports
 from tallydock.reports import REPORTS
 from tallydock.sinks.scratch import scratch_path
 from tallydock.sources.inline import inline_frame
+from tallydock.sources.storage import Storage
 from tallydock.sources.warehouse import Warehouse, WarehouseSource, open_warehouse
 
 # Values to draw from where the tables offer no short list.
 FULL_YEARS = range(1993, 1998)
 SHIP_MODES = ("AIR", "MAIL", "RAIL", "SHIP", "TRUCK")
 PRODUCT_SIZES = range(1, 51)
+REMARK_WORDS = (("special", "pending", "unusual", "express"), ("requests", "packages", "accounts", "deposits"))
 
 
 def report_suite_concurrent(
-    spark: SparkSession, source: WarehouseSource, *, n_sequences: int = 3, seed: int = 1
+    spark: SparkSession, source: WarehouseSource, *, n_sequences: int = 3, seed: int = 1, target: str | None = None
 ) -> DataFrame:
     """Run `n_sequences` sequences of all reports at once, each in its own order and with its own parameters.
 
     One row per sequence and report, with the `reports_per_hour` of the whole test. Reports create no views and each
-    sequence stores its results apart, so they cannot collide. Under the fair scheduler each gets a pool of its own.
+    sequence stores its results apart, below `target`. Under the fair scheduler each gets a pool of its own.
     """
     warehouse = open_warehouse(spark, source)
+    target = target or scratch_path(spark, "sequences")
+    if Storage(spark, target).exists(f"{target}/sequence_1"):
+        raise FileExistsError(f"{target} holds results already, which would be skipped and falsify the throughput")
     generator = random.Random(seed)
     drawn = draw_parameters(warehouse, n_sequences, generator)
     orders = [generator.sample(list(REPORTS), len(REPORTS)) for _ in drawn]
@@ -40,8 +45,8 @@ def report_suite_concurrent(
     def run(sequence_no: int) -> list[tuple]:
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"sequence-{sequence_no}")
         reports, parameters = orders[sequence_no - 1], drawn[sequence_no - 1]
-        target = scratch_path(spark, "sequence")
-        stored = store_reports(spark, warehouse, target, reports=reports, parameters=parameters, workers=1)
+        own_target = f"{target}/sequence_{sequence_no}"
+        stored = store_reports(spark, warehouse, own_target, reports=reports, parameters=parameters, workers=1)
         return [(sequence_no, position, *report) for position, report in enumerate(stored, start=1)]
 
     started = time.perf_counter()
@@ -91,6 +96,7 @@ def _draw_figures(generator: random.Random) -> dict[int, dict]:
         6: {"start": start(year), "discount": Decimal(generator.randint(2, 9)) / 100},
         10: {"start": start(quarter)},
         12: {"start": start(year), "modes": generator.sample(SHIP_MODES, 2)},
+        13: {"words": [generator.choice(words) for words in REMARK_WORDS]},
         14: {"start": start(month)},
         15: {"start": start(quarter)},
         16: {"sizes": generator.sample(PRODUCT_SIZES, 8)},

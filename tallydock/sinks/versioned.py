@@ -1,10 +1,12 @@
-"""A stored table that is merged into again and again, and is readable at every moment."""
+"""Stored data that is changed again and again, and is readable at every moment."""
 
 from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,23 +19,29 @@ _VERSION_NAME = re.compile(r"v\d{8}")
 _VERSIONS_KEPT = 3
 
 
-class VersionedTable:
-    """Numbered Parquet directories, of which the highest describes the table. There may be one writer at a time.
+@dataclass(frozen=True)
+class Snapshot:
+    """One version: which version holds each directory, the latest change of each origin, and the writer's notes."""
 
-    A version becomes visible by one rename, together with the record of the changes it holds. A stop therefore leaves
-    the earlier version in place, and a change that is replayed is recognised. Of the versions that it wrote itself,
-    a writer keeps the last few for readers that are still busy.
+    number: int = 0
+    directories: dict[str, str] = field(default_factory=dict)
+    changes: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
-    `part_of` gives each row a whole number, never null. With it, a version holds only the parts that it changes, and
-    names the earlier versions that hold the others.
+
+class Versions:
+    """Numbered directories, of which the highest describes the data. There may be one writer at a time.
+
+    A version holds the Parquet directories that it changes, and names the earlier versions that hold the others. It
+    becomes visible by one rename, together with the record of its changes. A stop therefore leaves the earlier version
+    in place, and a change that is replayed is recognised. Of the versions that it wrote itself, a writer keeps the last
+    few for readers that are still busy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, part_of: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._storage = Storage(spark, path)
         self._path = path
-        self._ddl = ddl
-        self._part_of = part_of
         self._own_versions: set[str] = set()
         self._recently_needed: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT)
 
@@ -43,66 +51,93 @@ class VersionedTable:
         names = filter(_VERSION_NAME.fullmatch, (entry.name for entry in self._storage.glob(self._path, "v*")))
         return max((int(name[1:]) for name in names), default=0)
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those of the given `parts`."""
-        paths = [
-            literal_glob(join_path(self._path, version, directory))
-            for directory, version in self._record()["directories"].items()
-            if _is_among(directory, parts)
-        ]
-        if not paths:
-            return inline_frame(self._spark, [], self._ddl)
-        return self._spark.read.schema(self._ddl).parquet(*paths, recursiveFileLookup=True)
+    def snapshot(self) -> Snapshot:
+        if not (number := self.version):
+            return Snapshot()
+        return Snapshot(number, **self._storage.read_json(f"{self._path}/{_version_name(number)}/{_RECORD_FILE}"))
 
     def has_applied(self, origin: str, sequence: int) -> bool:
-        """Whether the table holds this change, or a later one of the same origin."""
-        changes = self._record()["changes"]
+        """Whether the data holds this change, or a later one of the same origin."""
+        changes = self.snapshot().changes
         return origin in changes and changes[origin] >= sequence
 
-    def apply(
-        self, changes: Mapping[str, int], merge: Callable[[DataFrame], DataFrame], parts: Collection[int] | None = None
+    def scan(self, snapshot: Snapshot, wanted: Callable[[str], bool], ddl: str) -> DataFrame:
+        """The rows in the `wanted` directories of a snapshot."""
+        paths = [join_path(self._path, holder, name) for name, holder in snapshot.directories.items() if wanted(name)]
+        if not paths:
+            return inline_frame(self._spark, [], ddl)
+        return self._spark.read.schema(ddl).parquet(*map(literal_glob, paths), recursiveFileLookup=True)
+
+    def commit(
+        self,
+        write: Callable[[str], Iterable[str]],
+        replaced: Callable[[str], bool],
+        changes: Mapping[str, int],
+        notes: Mapping[str, Any],
     ) -> None:
-        """Store `merge(current rows)` as the next version, which holds `changes`: a sequence number per origin.
-
-        With `parts`, `merge` gets and returns only the rows of those parts.
-        """
-        record, version, current = self._record(), _version_name(self.version + 1), self.read(parts)
-        directories = {name: holder for name, holder in record["directories"].items() if not _is_among(name, parts)}
+        """Store the next version. `write` fills a path and names its directories; the `replaced` ones go."""
+        current = self.snapshot()
+        version = _version_name(current.number + 1)
+        directories = {name: holder for name, holder in current.directories.items() if not replaced(name)}
         with Staging(self._spark, self._path) as staging:
             staged = staging.new_path()
-            written = self._write(merge(current).to(current.schema), staged)
-            if strays := [name for name in written if not _is_among(name, parts)]:
-                raise ValueError(f"the merge returned rows of {strays[0]}, which it was not given")
-            directories |= dict.fromkeys(written, version)
-            record = {"changes": {**record["changes"], **changes}, "directories": directories}
+            directories |= dict.fromkeys(write(staged), version)
+            record = {"directories": directories, "changes": current.changes | changes, "notes": current.notes | notes}
             self._storage.write_json(f"{staged}/{_RECORD_FILE}", record)
             staging.publish(staged, version)
         self._own_versions.add(version)
         self._recently_needed.append({version, *directories.values()})
         self._drop_own_superseded_versions()
 
-    def _record(self) -> dict[str, dict]:
-        if not (version := self.version):
-            return {"changes": {}, "directories": {}}
-        return self._storage.read_json(f"{self._path}/{_version_name(version)}/{_RECORD_FILE}")
-
-    def _write(self, rows: DataFrame, path: str) -> list[str]:
-        """Write the rows, and return the directories below `path` that hold them."""
-        if self._part_of is None:
-            rows.write.parquet(path)
-            return [""]
-        rows.withColumn("part", self._part_of).write.partitionBy("part").parquet(path)
-        return [entry.name for entry in self._storage.glob(path, "part=*")]
-
     def _drop_own_superseded_versions(self) -> None:
         for version in self._own_versions.difference(*self._recently_needed):
             self._storage.fs.delete(self._storage.hadoop_path(f"{self._path}/{version}"), True)
             self._own_versions.remove(version)
 
 
+class VersionedTable(Versions):
+    """One table in versions, whole or in numbered parts."""
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str):
+        super().__init__(spark, path)
+        self._ddl = ddl
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of the given `parts`."""
+        return self.scan(self.snapshot(), _among(parts), self._ddl)
+
+    def apply(
+        self,
+        changes: Mapping[str, int],
+        merge: Callable[[DataFrame], DataFrame],
+        parts: Collection[int] | None = None,
+        part_of: Column | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Store `merge(current rows)` as the next version, which holds `changes`: a sequence number per origin.
+
+        In a table with parts, `merge` gets and returns only the rows of `parts`, and `part_of` gives each row its own.
+        """
+        current, is_given = self.read(parts), _among(parts)
+        merged = merge(current).to(current.schema)
+
+        def write(path: str) -> list[str]:
+            if part_of is None:
+                merged.write.parquet(path)
+                return [""]
+            merged.withColumn("part", part_of).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+            written = [entry.name for entry in self._storage.glob(path, "part=*")]
+            if strays := [name for name in written if not is_given(name)]:
+                raise ValueError(f"the merge returned rows of {strays[0]}, which it was not given")
+            return written
+
+        self.commit(write, is_given, changes, notes or {})
+
+
 def _version_name(number: int) -> str:
     return f"v{number:08d}"
 
 
-def _is_among(directory: str, parts: Collection[int] | None) -> bool:
-    return parts is None or directory in {f"part={part}" for part in parts}
+def _among(parts: Collection[int] | None) -> Callable[[str], bool]:
+    names = {f"part={part}" for part in parts or ()}
+    return lambda directory: parts is None or directory in names

@@ -19,7 +19,7 @@ def stream_convert_lines(
     Lines come in any order, so widths are taken from the schema. Good lines go to the partition `verdict=converted`
     and the others, with file and reason, to `verdict=rejected`; one commit covers both.
     """
-    job = StreamJob(spark, target, pace)
+    job = StreamJob(spark, target, pace, job="convert_lines")
     line, good = F.col("line_text"), F.col("reason").isNull()
     judged = (
         job.arrivals(archived_lines_path(source), LINES_DDL)

@@ -24,7 +24,7 @@ def stream_pricing_summary(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the pricing summary current. The state is a few sums per flag, status and pair of rates."""
-    job = StreamJob(spark, target, pace)
+    job = StreamJob(spark, target, pace, job="pricing_summary", days=days)
     totals = order_lines.totals_by_rate(job.arriving_rows(source, LINEITEM), days)
     ddl = order_lines.summarise_pricing(totals).schema.toDDL()
     return job.maintain(totals, "complete", ddl, lambda stored, batch: order_lines.summarise_pricing(batch))
@@ -37,7 +37,7 @@ def stream_monthly_promotion(
 
     A line that is sent again counts once, however much later, and a late line still counts for its own month.
     """
-    job = StreamJob(spark, target, pace)
+    job = StreamJob(spark, target, pace, job="monthly_promotion")
     products = open_warehouse(spark, source).part.select("p_partkey", is_promotional().alias("is_promotional"))
     shipped = (
         job.arriving_rows(source, LINEITEM)
@@ -68,7 +68,7 @@ def stream_late_order_priority(
     costly as a join of the streams. Only the order and its first late line ever touch that row, so it is reported as
     complete exactly once.
     """
-    job = StreamJob(spark, target, pace)
+    job = StreamJob(spark, target, pace, job="late_order_priority")
     keys = ["quarter_start", "o_orderpriority"]
     late_lines = job.arriving_rows(source, LINEITEM).where(is_late()).select(F.col("l_orderkey").alias("o_orderkey"))
     delays = late_lines.dropDuplicates().withColumn("is_delayed", F.lit(True))
@@ -96,7 +96,7 @@ def stream_large_orders(
     An order leaves the list if a later line takes it back down. Customer and price are looked up when the list is
     read, which spares every batch a scan of all orders.
     """
-    job = StreamJob(spark, target, pace)
+    job = StreamJob(spark, target, pace, job="large_orders", quantity=quantity)
     changed_orders = (
         job.arriving_rows(source, LINEITEM)
         .select(*LINEITEM.key, "l_quantity")
@@ -108,7 +108,8 @@ def stream_large_orders(
     def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, "l_orderkey", "left_anti").unionByName(changed.where(F.col("sum_qty") > quantity))
 
-    listed = job.maintain(changed_orders, "update", "l_orderkey long, sum_qty decimal(38,2), n_lines long", merge)
+    ddl = "l_orderkey long, sum_qty decimal(38,2), n_lines long"
+    listed = job.maintain(changed_orders, "update", ddl, merge, key="l_orderkey")
     same_order = F.col("l_orderkey") == F.col("o_orderkey")
     orders = open_warehouse(spark, source).orders.join(listed, same_order, "left_semi")
     return listed.join(orders, same_order, "left").select(*listed.columns, "o_custkey", "o_totalprice")

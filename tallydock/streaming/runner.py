@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallydock.plans.parameters import ParameterError
 from tallydock.schema import Table
 from tallydock.session import changed_settings
+from tallydock.sinks.keyed import KeyedTable
 from tallydock.sinks.scratch import scratch_path
+from tallydock.sinks.staging import write_once
 from tallydock.sinks.versioned import VersionedTable
-from tallydock.sources.storage import Storage, literal_glob
+from tallydock.sources.storage import Entry, Storage, literal_glob
 from tallydock.sources.warehouse import table_path
 
+# The name under which stored tables record the number of the last batch that they hold.
+ORIGIN = "stream"
+
+_BINARY_FILE_DDL = "path string, modificationTime timestamp, length long, content binary"
+_PARAMETERS_RECORD = "_parameters.json"
 _BATCH_BYTES_PER_CORE = 256 << 20
 _INPUT_BYTES_PER_STATE_PARTITION = 2 << 30
 
@@ -28,6 +37,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark would pass over a new file whose time lies more than a week before that of the latest.
+_ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "100000d"}
+
 _starting = threading.Lock()
 
 
@@ -49,10 +61,17 @@ CATCH_UP = Pace()
 
 
 class StreamJob:
-    """One streaming query with its checkpoint and output below `target`."""
+    """One streaming query with its checkpoint and output below `target`.
+
+    `parameters` are what its state depends on. They are stored at the first start, and other ones are refused later.
+    """
 
-    def __init__(self, spark: SparkSession, target: str | None, pace: Pace):
+    def __init__(self, spark: SparkSession, target: str | None, pace: Pace, **parameters: str | int):
         self.target = target or scratch_path(spark, "stream")
+        storage, spelled = Storage(spark, self.target), {name: str(value) for name, value in parameters.items()}
+        write_once(spark, self.target, _PARAMETERS_RECORD, lambda path: storage.write_json(path, spelled))
+        if (stored := storage.read_json(f"{self.target}/{_PARAMETERS_RECORD}")) != spelled:
+            raise ParameterError(f"{self.target} was started with {stored}; take a new target for {spelled}")
         self._spark = spark
         self._pace = pace
         self._cores = spark.sparkContext.defaultParallelism
@@ -64,7 +83,7 @@ class StreamJob:
         self._input_bytes += storage.total_size(path)
         parent, _, name = literal_glob(storage.qualify(path)).rpartition("/")
         reader = self._spark.readStream.schema(ddl).options(
-            maxBytesPerTrigger=self._pace.max_bytes or self._cores * _BATCH_BYTES_PER_CORE, recursiveFileLookup=True
+            maxBytesPerTrigger=self._pace.max_bytes or self._cores * _BATCH_BYTES_PER_CORE, **_ALL_FILES
         )
         # The file source takes a directory or a glob, so a table that is a single file is named by a glob.
         return reader.parquet(f"{parent}/{name}" if storage.is_dir(path) else f"{parent}/{{{name}}}")
@@ -88,18 +107,54 @@ class StreamJob:
         finally:
             query.stop()
 
+    def follow_files(
+        self, root: str, names: Sequence[str], files_per_batch: int, take_in: Callable[[list[Entry], int], None]
+    ) -> None:
+        """Run `take_in(files, batch number)` on the files of the given names as they appear below `root`.
+
+        Only their listing is streamed. After a stop, the last batch may come again with the same files and number.
+        """
+        root = Storage(self._spark, root).qualify(root)
+        reader = self._spark.readStream.format("binaryFile").options(
+            pathGlobFilter=f"{{{','.join(names)}}}", maxFilesPerTrigger=files_per_batch, **_ALL_FILES
+        )
+        landed = reader.schema(_BINARY_FILE_DDL).load(literal_glob(root))
+
+        def as_entry(path: str, size: int, modified_ms: int) -> Entry:
+            folder, _, name = path.removeprefix(f"{root}/").rpartition("/")
+            return Entry(path, folder, name, False, size, modified_ms)
+
+        def take_batch(batch: DataFrame, number: int) -> None:
+            take_in([as_entry(*row) for row in batch.collect()], number)
+
+        listing = landed.select("path", "length", F.unix_millis("modificationTime"))
+        self.run(listing.writeStream.foreachBatch(take_batch))
+
     def maintain(
-        self, changes: DataFrame, output_mode: str, ddl: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        output_mode: str,
+        ddl: str,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        key: str | None = None,
     ) -> DataFrame:
-        """Store `merge(stored rows, micro-batch)` in `<target>/table` for each batch, and return the final rows."""
-        table = VersionedTable(self._spark, f"{self.target}/table", ddl)
+        """Store `merge(stored rows, micro-batch)` in `<target>/table` for each batch, and return the final rows.
+
+        With a `key`, the table is kept in ranges of it, and a batch rewrites only those into which its keys fall.
+        """
+        path = f"{self.target}/table"
+        table = KeyedTable(self._spark, path, ddl, key) if key else VersionedTable(self._spark, path, ddl)
 
         def merge_batch(batch: DataFrame, number: int) -> None:
             batch.persist()
             try:
                 # Counting comes first: even a replayed batch must be computed, or its state would be incomplete.
-                if batch.count() and not table.has_applied("stream", number):
-                    table.apply({"stream": number}, lambda stored: merge(stored, batch))
+                if not batch.count() or table.has_applied(ORIGIN, number):
+                    return
+                if key:
+                    table.upsert({ORIGIN: number}, batch, lambda stored: merge(stored, batch))
+                else:
+                    table.apply({ORIGIN: number}, lambda stored: merge(stored, batch))
             finally:
                 batch.unpersist()
 

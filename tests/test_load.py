@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tallydock import schema
 from tallydock.load import deliveries
@@ -54,6 +55,43 @@ def test_a_rerun_loads_only_new_files(spark, tmp_path):
     assert loaded.rejected().count() == 1
 
 
+def test_a_changed_file_is_refused_or_on_request_replaces_its_rows(spark, tmp_path):
+    files = {"a/region.tbl": "1|A||\nbad\n", "b/region.tbl": "2|B||\nworse\n"}
+    root, target = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    load_table(spark, root, schema.REGION, target)
+    for content, keys in (("1|A||\nbad\n3|C||\n", [1, 2, 3]), ("4|A||\nbad\n5|C||\n", [2, 4, 5])):
+        write_files(tmp_path / "in", {"a/region.tbl": content})
+        with pytest.raises(ValueError, match="a/region.tbl has changed"):
+            load_table(spark, root, schema.REGION, target)
+        with stopping_before("wh_region.parquet"):
+            load_table(spark, root, schema.REGION, target, overwrite=True)
+        loaded = load_table(spark, root, schema.REGION, target, overwrite=True)
+        assert sorted(row.r_regionkey for row in loaded.rows().collect()) == keys
+        assert sorted(row.line_text for row in loaded.rejected().collect()) == ["bad", "worse"]
+    assert load_table(spark, root, schema.REGION, target).n_added == 0
+
+
+def test_products_and_offers_are_loaded_as_declared(spark, tmp_path):
+    product = '007| nut |"M"|BR-11|NULL|{size}|SM BOX|{price}|a\\b|\n'
+    spellings = [("-5", "1.5"), ("-5", "1.5"), ("2147483648", "1"), ("5", "1.005"), ("5", "")]
+    files = {
+        "part.tbl": "".join(product.format(size=size, price=price) for size, price in spellings),
+        "partsupp.tbl": "\ufeff1|2|3|4|x|\n1|2|3|4|x|\n1|2| 3|4|x|\n1|2|3|4||\n1|2|3|4|x",
+    }
+    tables = load_warehouse(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    warehouse = open_warehouse(spark, str(tmp_path / "out"))
+    assert rows(warehouse.part) == [(7, " nut ", '"M"', "BR-11", "NULL", -5, "SM BOX", Decimal("1.50"), "a\\b")] * 2
+    assert rows(warehouse.partsupp) == [(1, 2, 3, 4, "x")]
+    assert_same_rows(
+        rows(quarantined_lines(tables).select("reason", "column_name")),
+        [
+            *[("bad_value", "p_size"), ("bad_value", "p_retailprice"), ("missing_value", "p_retailprice")],
+            *[("bad_value", "ps_partkey"), ("bad_value", "ps_availqty"), ("missing_value", "ps_comment")],
+            ("too_few_fields", None),
+        ],
+    )
+
+
 def test_like_named_files_of_two_source_folders_are_both_loaded(spark, tmp_path):
     write_files(tmp_path / "in", {"monday/region.tbl": "1|A||\n", "tuesday/region.tbl": "2|B||\n"})
     for source in ("in/monday", "in/tuesday", "in"):
@@ -121,6 +159,25 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, tmp_path):
     assert len(list(tmp_path.glob("out/orders/v*"))) == 3
 
 
+def test_a_delivery_of_one_order_rewrites_one_part(spark, tmp_path):
+    def merge(folder: str, keys: range) -> dict:
+        delivery = {f"{folder}/orders.tbl": "\n".join(order_line(key, folder) for key in keys)}
+        landed = scan_folders(spark, write_files(tmp_path / "in", delivery))
+        merged = upsert_order_deliveries(spark, landed, target=f"{tmp_path}/out", orders_per_part=200)
+        assert merged.count() == merged.select("o_orderkey").distinct().count()
+        return dict(rows(merged.groupBy("o_comment").count()))
+
+    def rows_per_part(version: int) -> list[int]:
+        return [len(pq.read_table(part)) for part in tmp_path.glob(f"out/orders/v{version:08d}/part=*")]
+
+    merge("full", range(-(10**12), 10**12, 2 * 10**9))
+    assert len(rows_per_part(1)) == 10 and max(rows_per_part(1)) <= 200
+    assert merge("delta_1", range(1)) == {"full": 999, "delta_1": 1}
+    assert len(rows_per_part(2)) == 1 and rows_per_part(2)[0] <= 200
+    assert merge("delta_2", range(10**13, 10**13 + 500)) == {"full": 999, "delta_1": 1, "delta_2": 500}
+    assert sum(rows_per_part(3)) <= 700 and max(rows_per_part(3)) <= 200
+
+
 def test_a_stop_during_a_merge_leaves_the_earlier_orders(spark, tmp_path):
     deliver_and_merge(spark, tmp_path, "full")
     with stopping_before("v00000002"):

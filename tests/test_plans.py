@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -11,9 +12,9 @@ from tallydock import schema
 from tallydock.plans import from_files
 from tallydock.plans.buckets import bucket_by_order
 from tallydock.plans.layout import arrange_by_quarter
-from tallydock.plans.parameters import ParameterError
+from tallydock.plans.parameters import ParameterError, bind_parameters
 from tallydock.plans.suite import report_suite_run, result_name
-from tallydock.plans.supplier_revenue import SupplierRevenue
+from tallydock.plans.supplier_revenue import SupplierRevenue, supplier_revenue_refresh
 from tallydock.plans.throughput import report_suite_concurrent
 from tallydock.plans.wide_table import order_line_wide_table
 from tallydock.reports import REPORTS, markets
@@ -107,12 +108,17 @@ def test_the_suite_checks_everything_before_it_runs_anything(spark, tiny_dir, tm
     assert list(tmp_path.iterdir()) == []
 
 
-def test_concurrent_sequences_differ_and_each_runs_every_report(spark, odd_dir):
-    runs = report_suite_concurrent(spark, odd_dir, n_sequences=2).collect()
+def test_concurrent_sequences_differ_and_each_gives_the_results_of_a_serial_run(spark, odd_dir, tmp_path):
+    runs = report_suite_concurrent(spark, odd_dir, n_sequences=2, target=str(tmp_path)).collect()
     first, second = ({run.report_no: run.parameters for run in runs if run.sequence_no == it} for it in (1, 2))
     assert sorted(first) == sorted(second) == list(REPORTS)
     assert list(first) != list(second) and first != second
     assert len(runs) * 3600 / runs[0].reports_per_hour < sum(run.seconds for run in runs)
+    for run in runs:
+        report = REPORTS[run.report_no]
+        alone = report(spark, odd_dir, **bind_parameters(report, json.loads(run.parameters)))
+        stored = pq.read_table(tmp_path / f"sequence_{run.sequence_no}" / result_name(run.report_no)).to_pylist()
+        assert_same_rows([tuple(record.values()) for record in stored], rows(alone))
 
 
 def test_one_year_of_the_wide_table_is_rebuilt_alone(spark, tmp_path):
@@ -136,26 +142,45 @@ def test_the_wide_table_is_not_published_if_lines_multiply(spark, tmp_path):
     assert list((tmp_path / "out").iterdir()) == []
 
 
-def test_supplier_revenue_takes_each_batch_once_and_rewrites_only_its_years(spark, tmp_path):
-    def batch(*sales: tuple):
-        columns = ("l_suppkey", "l_shipdate", "l_extendedprice", "l_discount")
+def test_supplier_revenue_takes_each_line_once_and_rewrites_only_its_quarter(spark, tmp_path):
+    def lines(*sales: tuple):
+        columns = ("l_suppkey", "l_shipdate", "l_receiptdate", "l_extendedprice", "l_discount")
         return spark.createDataFrame(arrow_table(schema.LINEITEM, [dict(zip(columns, (*sale, 0))) for sale in sales]))
 
+    first = [(1, "1995-02-01", None, 5), (1, "1996-02-01", "1996-03-01", 5), (2, "1996-02-01", "1996-03-01", 4)]
+    both = lines(*first, (2, "1996-03-31", "1996-04-01", 2), (3, "1996-03-31", "1996-04-01", None))
     table = SupplierRevenue(spark, str(tmp_path))
-    table.merge("first", batch((1, "1995-02-01", 5), (1, "1996-02-01", 5), (2, "1996-02-01", 4)))
-    second = batch((2, "1996-03-31", 2), (3, "1996-03-31", None))
+    table.refresh(lines(*first))
     with stopping_before("v00000002"):
-        table.merge("second", second)
+        table.refresh(both)
     assert table.read().count() == 3
-    assert table.merge("second", second)
-    assert not SupplierRevenue(spark, str(tmp_path)).merge("second", second)
+    table.refresh(both)
+    SupplierRevenue(spark, str(tmp_path)).refresh(both, [date(1996, 3, 15)])
     assert sorted(rows(table.read())) == [
         (1, date(1995, 1, 1), 5, 1, True),
         (1, date(1996, 1, 1), 5, 1, False),
         (2, date(1996, 1, 1), 6, 2, True),
         (3, date(1996, 1, 1), None, 1, False),
     ]
-    assert [path.name for path in tmp_path.glob("v00000002/part=*")] == ["part=1996"]
+    assert [path.name for path in tmp_path.glob("v0000000[2-9]/part=*")] == ["part=19961"]
+
+
+def test_every_refresh_equals_one_computation_over_all_lines(spark, odd_dir, tmp_path):
+    editions = [
+        ("FROM wh_lineitem WHERE l_receiptdate < '1998-04-01'", [date(1997, 1, 1)]),
+        ("FROM wh_lineitem WHERE l_receiptdate IS NOT NULL", [date(1997, 1, 1)]),
+        ("FROM wh_lineitem", [date(1996, 3, 15), date(1997, 1, 1), date(1998, 1, 1)]),
+        ("SELECT * REPLACE (l_suppkey % 20 AS l_suppkey) FROM wh_lineitem WHERE l_shipdate > '1993-01-01'", []),
+    ]
+    for number, (lines, cuts) in enumerate(editions):
+        (folder := tmp_path / str(number)).mkdir()
+        duck(odd_dir).sql(lines).write_parquet(f"{folder}/wh_lineitem.parquet")
+        options = {"target": f"{tmp_path}/out", "cuts": tuple(cuts)}
+        if number == 2:
+            with stopping_before("v00000005"):
+                supplier_revenue_refresh(spark, str(folder), **options)
+        refreshed = supplier_revenue_refresh(spark, str(folder), **options)
+        assert assert_matches_sql(refreshed, sql_of(supplier_revenue_refresh), folder)
 
 
 def test_an_arranged_warehouse_has_one_quarter_per_file_and_gives_the_same_reports(spark, odd_dir, tmp_path):
@@ -176,5 +201,7 @@ def test_bucketed_lines_are_not_shuffled_by_order(spark, data_dir, tmp_path):
 
 
 def test_a_huge_order_is_not_put_into_one_bucket(spark, odd_dir, tmp_path):
-    with pytest.raises(ValueError, match="one order holds"):
-        bucket_by_order(spark, odd_dir, str(tmp_path), n_buckets=16)
+    warehouse = bucket_by_order(spark, odd_dir, str(tmp_path), n_buckets=16)
+    result = REPORTS[18](spark, warehouse)
+    assert assert_matches_sql(result, sql_of(REPORTS[18]), odd_dir, ordered=True)
+    assert "hashpartitioning(l_orderkey" in plan_of(result)

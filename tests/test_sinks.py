@@ -40,10 +40,11 @@ def test_publishing_never_replaces_unasked(spark, tmp_path):
 
 def test_a_writer_drops_only_its_own_versions_and_only_unused_ones(spark, tmp_path):
     def open_table() -> VersionedTable:
-        return VersionedTable(spark, str(tmp_path), "id long", part_of=F.col("id") % 2)
+        return VersionedTable(spark, str(tmp_path), "id long")
 
     def add(table: VersionedTable, number: int) -> None:
-        table.apply({"numbers": number}, lambda stored: stored.union(spark.range(number, number + 1)), [number % 2])
+        new = spark.range(number, number + 1)
+        table.apply({"numbers": number}, lambda stored: stored.union(new), [number % 2], F.col("id") % 2)
 
     add(open_table(), 0)
     table = open_table()
@@ -55,7 +56,7 @@ def test_a_writer_drops_only_its_own_versions_and_only_unused_ones(spark, tmp_pa
 
 
 def test_a_merge_may_not_touch_parts_that_it_was_not_given(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id long", part_of=F.col("id"))
+    table = VersionedTable(spark, str(tmp_path), "id long")
     with pytest.raises(ValueError, match="part=1"):
-        table.apply({"numbers": 1}, lambda stored: spark.range(2), [0])
+        table.apply({"numbers": 1}, lambda stored: spark.range(2), [0], F.col("id"))
     assert table.version == 0

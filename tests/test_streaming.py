@@ -14,12 +14,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallydock import schema
 from tallydock.load.tables import load_table
+from tallydock.plans.parameters import ParameterError
 from tallydock.reports.revenue import pricing_summary
 from tallydock.sinks.versioned import VersionedTable
 from tallydock.statements import sql_of
 from tallydock.streaming import reports
 from tallydock.streaming.lines import stream_convert_lines
-from tallydock.streaming.runner import Pace
+from tallydock.streaming.runner import Pace, StreamJob
 from tests.support import arrow_table, assert_matches_sql, duck, name_of, rows, write_files
 
 FILE_BY_FILE = Pace(max_bytes=1, state_partitions=2)
@@ -81,6 +82,27 @@ def test_a_batch_that_was_merged_just_before_a_crash_counts_once(spark, odd_dir,
     assert_matches_sql(job(spark, inbox, target=str(tmp_path / "out"), pace=FILE_BY_FILE), final_sql(job), odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "changed"),
+    [(reports.stream_large_orders, {"quantity": 100}), (reports.stream_pricing_summary, {"days": 1})],
+)
+def test_a_stream_refuses_other_parameters_on_its_old_state(spark, odd_dir, tmp_path, job, changed):
+    job(spark, odd_dir, target=str(tmp_path))
+    with pytest.raises(ParameterError, match="new target"):
+        job(spark, odd_dir, target=str(tmp_path), **changed)
+    with pytest.raises(ParameterError, match="new target"):
+        reports.stream_monthly_promotion(spark, odd_dir, target=str(tmp_path))
+    assert assert_matches_sql(job(spark, odd_dir, target=str(tmp_path)), final_sql(job), odd_dir)
+
+
+@pytest.mark.parametrize("job", MERGING_JOBS, ids=name_of)
+def test_no_stream_sends_its_rows_through_python(spark, odd_dir, job):
+    with patch.object(StreamJob, "maintain", side_effect=SystemExit) as maintain, pytest.raises(SystemExit):
+        job(spark, odd_dir)
+    plan = maintain.call_args.args[0]._jdf.queryExecution().analyzed().toString()
+    assert "StreamingRelation" in plan and not any(step in plan for step in ("Python", "Arrow", "Pandas"))
+
+
 def test_streamed_lines_are_either_converted_or_quarantined(spark, odd_dir, tmp_path):
     converted = stream_convert_lines(spark, odd_dir, target=str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "lines")).where("rejection.file_name IS NOT NULL")
