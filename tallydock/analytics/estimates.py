@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallydock.functions.money import total_type
 from tallydock.operators import order_lines
 from tallydock.schema import DATE, LINEITEM, MONEY, ORDERS, Field, Table
+from tallydock.session import changed_settings
+from tallydock.sinks.scratch import materialize
 from tallydock.sources.warehouse import WarehouseSource, open_warehouse
 
 # 2^14 registers give a standard error of 0.8%, so a miss by 5% is a six-sigma event.
@@ -19,6 +21,9 @@ _SKETCH_LOG_REGISTERS = 14
 # Sketches are merged in two steps. In one, a single task would have to read the sketches of all others.
 _TASKS_PER_MERGE = 500
 
+# Beyond 128 groups of sketches a task would sort its rows instead. This many take about 130 MB.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 # The join keys that real business makes uneven.
 JOIN_KEYS = {LINEITEM: ("l_partkey", "l_suppkey"), ORDERS: ("o_custkey",)}
 
@@ -72,16 +77,25 @@ def _sketchable(field: Field) -> Column:
 def approx_supplier_counts(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """Per brand and ship year: lines exactly, distinct suppliers and orders within 5%."""
     warehouse = open_warehouse(spark, source)
-    return (
+    estimates = (
         warehouse.lineitem.where(F.col("l_shipdate").isNotNull())
         .join(warehouse.part, F.col("l_partkey") == F.col("p_partkey"))
-        .groupBy("p_brand", F.year("l_shipdate").alias("ship_year"))
+        .groupBy("p_brand", F.year("l_shipdate").alias("ship_year"), _merge_group())
         .agg(
             F.count("*").alias("n_lines"),
-            F.hll_sketch_estimate(_distinct_sketch("l_suppkey")).alias("n_suppliers"),
-            F.hll_sketch_estimate(_distinct_sketch("l_orderkey")).alias("n_orders"),
+            _distinct_sketch("l_suppkey").alias("suppliers"),
+            _distinct_sketch("l_orderkey").alias("orders"),
+        )
+        .groupBy("p_brand", "ship_year")
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.hll_sketch_estimate(F.hll_union_agg("suppliers")).alias("n_suppliers"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("n_orders"),
         )
     )
+    # The setting counts when the job runs, so the few rows are computed here.
+    with changed_settings(spark, _MANY_SKETCHES):
+        return materialize(estimates)
 
 
 def approx_pricing_summary(

@@ -20,8 +20,8 @@ CODES = ("o_orderpriority", "l_shipmode")
 # A supplier's record is blended with this many average lines, so that a few lines cannot decide it.
 _PRIOR_LINES = 20
 
-# A code gets an effect of its own if it is on this share of the lines, so a column has 200 effects at most.
-_COMMON_CODE_SHARE = 0.005
+# Every code of a column is hashed to one of this many effects.
+_EFFECTS_PER_COLUMN = 256
 
 
 def late_delivery_model(spark: SparkSession, source: WarehouseSource, *, cutoff: date = date(1997, 1, 1)) -> DataFrame:
@@ -47,7 +47,7 @@ def late_delivery_model(spark: SparkSession, source: WarehouseSource, *, cutoff:
         return rows.join(records, "l_suppkey", "left").withColumn("supplier_slowness", in_steps)
 
     # A past line is left out of its own supplier's record, or the record would give its outcome away.
-    chance = _fit_chance(with_slowness(past, log_lead_sum - log_lead, n_lines - 1), n_past)
+    chance = _fit_chance(with_slowness(past, log_lead_sum - log_lead, n_lines - 1))
     return with_slowness(later, log_lead_sum, n_lines).select(*LINEITEM.key, "is_late", chance.alias("p_late"))
 
 
@@ -73,7 +73,7 @@ def _log_days(column: str) -> Column:
     return F.log1p(F.greatest(column, F.lit(0)))
 
 
-def _fit_chance(past: DataFrame, n_past: int) -> Column:
+def _fit_chance(past: DataFrame) -> Column:
     """Fit the regression and return it as an expression, so that scoring needs no vectors and no UDF.
 
     Lines with equal features enter as one weighted example. The solver's iterations therefore cost the same however
@@ -81,15 +81,13 @@ def _fit_chance(past: DataFrame, n_past: int) -> Column:
     """
     features = ["promised_days", "supplier_slowness", *CODES]
     examples = materialize(past.groupBy(*features, "is_late").agg(F.count("*").alias("weight")))
-    common_codes = (
-        examples.unpivot("weight", list(CODES), "column", "code")
-        .groupBy("column", "code")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("code").isNotNull() & (F.col("weight") >= _COMMON_CODE_SHARE * n_past))
-    )
+    slots = [F.when(F.isnotnull(code), F.pmod(F.xxhash64(code), F.lit(_EFFECTS_PER_COLUMN))) for code in CODES]
+    used = examples.agg(*[F.sort_array(F.collect_set(slot)) for slot in slots]).first()
     terms = [_log_days("promised_days"), F.col("supplier_slowness")]
-    terms += [F.col(column).eqNullSafe(code).cast("double") for column, code, _ in sorted(common_codes.collect())]
-    model = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-4, tol=1e-5).fit(
+    terms += [slot.eqNullSafe(number).cast("double") for slot, numbers in zip(slots, used) for number in numbers]
+    # Without standardisation, the penalty keeps the effect of a rare code small.
+    solver = LogisticRegression(weightCol="weight", family="binomial", regParam=2e-5, standardization=False, tol=1e-5)
+    model = solver.fit(
         examples.select(
             array_to_vector(F.array(*terms)).alias("features"), F.col("is_late").cast("double").alias("label"), "weight"
         )

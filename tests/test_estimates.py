@@ -54,6 +54,23 @@ def test_supplier_counts(spark, folder):
         assert n_lines == exact[key][0] and all(map(is_close_count, distinct, exact[key][1:]))
 
 
+def test_supplier_counts_never_fall_back_to_sorting(spark, data_dir, monkeypatch):
+    def run_in_place(frame):
+        assert len(frame.collect()) > 128
+        pending = [frame._jdf.queryExecution().executedPlan().executedPlan()]
+        while pending:
+            step = pending.pop()
+            if step.nodeName() == "ObjectHashAggregate":
+                fallbacks.append(step.metrics().apply("numTasksFallBacked").value())
+            children = [step.children().apply(index) for index in range(step.children().size())]
+            pending += [step.plan()] if step.nodeName().endswith("QueryStage") else children
+
+    fallbacks = []
+    monkeypatch.setattr(estimates, "materialize", run_in_place)
+    estimates.approx_supplier_counts(spark, data_dir)
+    assert fallbacks == [0, 0, 0, 0]
+
+
 def test_pricing_preview(spark, folder):
     sql = """
         SELECT l_returnflag, l_linestatus, [count(*), sum(qty), sum(net)], [count(*), sum(qty * qty), sum(net * net)]

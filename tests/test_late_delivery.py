@@ -58,3 +58,18 @@ def test_a_history_with_one_outcome_or_none(spark, tmp_path, past_receipts, chan
         ],
     )
     assert rows(late_delivery_model(spark, folder)) == [(2, 0, False, pytest.approx(chance, abs=0.01))]
+
+
+def test_even_a_rare_code_has_an_effect(spark, tmp_path):
+    past = [(1, "MAIL", "1996-01-01"), (1, "MAIL", "1996-03-01")] * 1000 + [(1, "MULE", "1996-03-01")] * 6
+    line = {"l_suppkey": 1, "l_commitdate": "1996-02-01"}
+    folder = write_warehouse(
+        tmp_path,
+        orders=[{"o_orderkey": 1, "o_orderdate": "1996-01-01"}, {"o_orderkey": 2, "o_orderdate": "1997-01-01"}],
+        lineitem=[
+            {"l_orderkey": order, "l_linenumber": number, "l_shipmode": mode, "l_receiptdate": day, **line}
+            for number, (order, mode, day) in enumerate([(2, "MAIL", "1997-02-01"), (2, "MULE", "1997-02-01"), *past])
+        ],
+    )
+    by_mail, by_mule = sorted(rows(late_delivery_model(spark, folder)))
+    assert by_mule[-1] > by_mail[-1] + 0.2
