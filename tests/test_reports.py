@@ -73,7 +73,8 @@ def test_building_the_reports_runs_no_job_and_writes_nothing(spark, data_dir):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert tracker.getJobIdsForGroup("building") == [] and set(scratch.glob("*/*")) == stored
-    assert {number for number, plan in plans.items() if "might_contain" in plan} >= {2, 3, 4, 5, 8, 9, 10, 16, 17, 19, 20}
+    with_runtime_filter = {number for number, plan in plans.items() if "might_contain" in plan}
+    assert with_runtime_filter >= {2, 3, 4, 5, 8, 9, 10, 16, 17, 19, 20}
 
 
 @pytest.mark.parametrize("number", REPORTS)
