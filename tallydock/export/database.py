@@ -23,7 +23,12 @@ def _column_definition(field: Field) -> str:
 
 def loadable(warehouse: Warehouse) -> Warehouse:
     """The warehouse without the rows that `unloadable_rows` lists. One such row would abort a whole bulk load."""
-    return Warehouse(lambda table: warehouse.read(table).where(_first_offender(table).isNull()))
+    return Warehouse(lambda table: warehouse.read(table).where(is_loadable(table)))
+
+
+def is_loadable(table: Table) -> Column:
+    """Whether a row keeps the table's NOT NULL rules and text widths."""
+    return _first_offender(table).isNull()
 
 
 def unloadable_rows(spark: SparkSession, source: WarehouseSource) -> DataFrame:

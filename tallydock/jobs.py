@@ -7,11 +7,11 @@ from collections.abc import Callable
 from tallydock.analytics import estimates, forecast, late_delivery, sales, suppliers
 from tallydock.audits import raw_files, tables
 from tallydock.convert import inventory
-from tallydock.export import csv_tables, database, tbl_files
+from tallydock.export import consistent, csv_tables, database, tbl_files
 from tallydock.load import deliveries, loose_parquet, recovery
-from tallydock.plans import layout, supplier_revenue, throughput, wide_table
+from tallydock.plans import archive, layout, supplier_revenue, throughput, wide_table
 from tallydock.reports import REPORTS
-from tallydock.streaming import lines, reports
+from tallydock.streaming import lines, order_book, reports
 
 
 def _by_name(*jobs: Callable) -> dict[str, Callable]:
@@ -35,10 +35,12 @@ JOBS = RAW_JOBS | _by_name(
     tables.audit_missing_references,
     tables.audit_order_totals,
     database.unloadable_rows,
+    consistent.publish_consistent_warehouse,
     csv_tables.export_table_csv,
     tbl_files.export_tbl_round_trip,
     *REPORTS.values(),
     layout.arrange_by_quarter,
+    archive.archive_old_orders,
     wide_table.order_line_wide_table,
     supplier_revenue.supplier_revenue_refresh,
     throughput.report_suite_concurrent,
@@ -60,4 +62,5 @@ JOBS = RAW_JOBS | _by_name(
     reports.stream_monthly_promotion,
     reports.stream_late_order_priority,
     reports.stream_large_orders,
+    order_book.stream_order_book,
 )

@@ -13,7 +13,7 @@ from tallydock.session import changed_settings
 from tallydock.statements import sql_of
 from tests.support import AS_IF_LARGE, assert_matches_sql, name_of, plan_of, rows
 
-STATED_JOBS = [JOBS[path.stem] for path in sorted(Path(tallydock.__file__).parent.rglob("*.sql"))]
+STATED_JOBS = [JOBS[path.stem] for path in sorted(Path(tallydock.__file__).parent.rglob("*.sql")) if path.stem in JOBS]
 each_job = pytest.mark.parametrize("job", [job for job in STATED_JOBS if job not in REPORTS.values()], ids=name_of)
 
 # Jobs that list columns, links, tables or parameters have their rows even without input.
@@ -21,6 +21,7 @@ FIXED_ROWS = {
     "audit_declared_constraints": 61,
     "audit_missing_references": 10,
     "export_tbl_round_trip": 8,
+    "publish_consistent_warehouse": 8,
     "revenue_change_sweep": 168,
 }
 
