@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.selection import training_sample
+from tallydock.llm.selection import text_bytes, training_sample
 from tallydock.llm.slabs import (
     SLAB_BYTES,
     Batches,
@@ -115,7 +115,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, *, order: int = 4, max_training_bytes: int = 16 << 20) -> LanguageModel:
-    """Learn from `text` and `lang`. Rows in which either is null, or the text empty, teach nothing.
+    """Learn from `text` and `lang`. Rows in which these or the id are null, or the text empty, teach nothing.
 
     The model is fitted on a sample of about `max_training_bytes` (see `training_sample`). A byte adds at most one gram
     per level, so that also bounds what is collected and broadcast.
@@ -130,8 +130,8 @@ def train_language_model(docs: DataFrame, *, order: int = 4, max_training_bytes:
                     distinct, counts = np.unique(grams, return_counts=True)
                     yield [pa.repeat(label, len(distinct)), distinct, counts]
 
-    examples = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string").alias("label"))
-    sample, _ = training_sample(examples.where(F.col("text") != ""), max_training_bytes)
+    tagged = docs.where(F.col("text") != "").select("doc_id", F.col("lang").cast("string").alias("label"), text_bytes())
+    sample, _ = training_sample(docs, tagged, max_training_bytes)
     partial_counts = map_batches(sample, count_grams, "label string, gram long, n long")
     counts = partial_counts.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
     trees = {}

@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.selection import broadcast_if_short, training_sample
+from tallydock.llm.selection import text_bytes, training_sample
 from tallydock.llm.slabs import as_buffer, ids_and_texts, map_slabs, sections
 from tallydock.llm.words import Words, byte_set, ngram_hashes, split_words
-from tallydock.sinks.scratch import materialize
 
 FEATURE_BITS = 20
 TOKEN_NGRAMS = (1, 2)
@@ -81,8 +80,8 @@ def train_quality_model(
     """
     label = F.col(label_column).cast("int")
     marks = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("top"))
-    agreed = materialize(marks.where(F.col("label") == F.col("top")).drop("top"))
-    sample, n_rows = training_sample(ids_and_texts(docs).join(broadcast_if_short(agreed), "doc_id"), max_training_bytes)
+    labelled = docs.select("doc_id", text_bytes()).join(marks.where(F.col("label") == F.col("top")), "doc_id")
+    sample, n_rows = training_sample(docs, labelled, max_training_bytes)
     examples = map_slabs(
         sample,
         lambda slab: [slab["doc_id"], slab["label"], ngram_features(slab["text"])],

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.llm.slabs import ids_and_texts
 from tallydock.sinks.scratch import materialize
 
 # Rows of a few numbers each; as a hash table they take well under 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CLASSES = 4096
 
-_LEVELS_PER_HALVING = 16
+_STEPS_PER_HALVING = 16
 _BYTES_PER_ROW = 64
 
 
@@ -26,29 +27,32 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 
 
-def training_sample(examples: DataFrame, max_bytes: int) -> tuple[DataFrame, dict]:
-    """A repeatable random sample of rows with `doc_id`, `text` and `label`, and the number of all rows per label.
+def text_bytes() -> Column:
+    """`n_bytes`: what a row's text counts towards a training sample. Even an empty one counts a little."""
+    return (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW).alias("n_bytes")
 
-    The labels share `max_bytes` equally. Rows are drawn in steps of about 4% until a label's share is reached, and
-    are never cut, so the last step may overshoot. A text that alone exceeds `max_bytes` is not drawn. Only a histogram
-    of sizes is shuffled.
+
+def training_sample(docs: DataFrame, candidates: DataFrame, max_bytes: int) -> tuple[DataFrame, dict]:
+    """A repeatable random sample with `doc_id`, `text` and `label`, and the number of candidates per label.
+
+    `candidates` has `doc_id`, `label` and `text_bytes()`. The labels share `max_bytes` equally. Documents are drawn in
+    steps of about 4% until a label's share is reached, and are never cut, so the last step may overshoot. Those without
+    an id or label, or that alone exceed `max_bytes`, are no candidates. No text is shuffled.
     """
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
+    eligible = candidates.select("doc_id", "label", "n_bytes").dropna().where(F.col("n_bytes") <= max_bytes)
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 1) / 2**53
-    level = F.floor(F.log2(uniform) * _LEVELS_PER_HALVING)
-    examples = examples.where(F.col("label").isNotNull() & (n_bytes <= max_bytes))
-    steps = materialize(
-        examples.groupBy("label", level.alias("level")).agg(F.sum(n_bytes).alias("n_bytes"), F.count("*").alias("n"))
-    )
-    n_rows = dict(steps.groupBy("label").agg(F.sum("n")).take(MAX_CLASSES + 1))
+    ranked = materialize(eligible.withColumn("step", F.floor(F.log2(uniform) * _STEPS_PER_HALVING)))
+    n_rows = dict(ranked.groupBy("label").count().take(MAX_CLASSES + 1))
     if len(n_rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} different labels")
-    drawn_before = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("level")) - F.col("n_bytes")
     last_steps = (
-        steps.withColumn("drawn_before", drawn_before)
+        ranked.groupBy("label", "step")
+        .agg(F.sum("n_bytes").alias("own"))
+        .withColumn("drawn_before", F.sum("own").over(Window.partitionBy("label").orderBy("step")) - F.col("own"))
         .where(F.col("drawn_before") * len(n_rows) < max_bytes)
         .groupBy("label")
-        .agg(F.max("level").alias("last_level"))
+        .agg(F.max("step").alias("last_step"))
     )
-    sample = examples.join(F.broadcast(last_steps), "label").where(level <= F.col("last_level"))
-    return sample.select("doc_id", "text", "label"), n_rows
+    drawn = ranked.join(F.broadcast(last_steps), "label").where(F.col("step") <= F.col("last_step"))
+    ids = broadcast_if_short(materialize(drawn.select("doc_id", "label").distinct()))
+    return ids_and_texts(docs).join(ids, "doc_id"), n_rows

@@ -50,7 +50,7 @@ def test_groups_are_never_split(keys, batch_rows):
 def test_the_training_sample_is_bounded_and_keeps_a_rare_label(spark):
     label = F.when(F.col("id") < 3, "rare").when(F.col("id") > 3, "common")
     examples = spark.range(20_000).withColumns({"doc_id": F.col("id"), "text": F.lit("x" * 36), "label": label})
-    sample, n_rows = selection.training_sample(examples, 200_000)
+    sample, n_rows = selection.training_sample(examples, examples.select("*", selection.text_bytes()), 200_000)
     drawn = dict(sample.groupBy("label").count().collect())
     assert n_rows == {"rare": 3, "common": 19_996}
     assert drawn["rare"] == 3 and 1000 <= drawn["common"] <= 1100
