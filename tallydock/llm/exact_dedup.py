@@ -26,8 +26,9 @@ from tallydock.sinks.scratch import materialize
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASE = 1_000_000_007
 
-# A large group is compared in teams of about this many, each with its own copy of the kept document's chunk.
-_TEAM_SIZE = 64
+# A large group is compared in teams, each with its own copy of the kept document's chunk. There are as many teams as
+# members in each, so neither the copying nor the comparing crowds one task, unless that makes them smaller than this.
+_MIN_TEAM_SIZE = 64
 
 
 def exact_duplicate_groups(
@@ -119,7 +120,7 @@ def _with_group(prints: DataFrame) -> DataFrame:
 
 def _differing(texts: DataFrame, nominees: DataFrame, chunk_bytes: int) -> DataFrame:
     """The nominees with a chunk unlike the kept document's. A team's chunks stream past that one, which sorts first."""
-    n_teams = F.ceil(F.col("group_size") / _TEAM_SIZE).alias("n_teams")
+    n_teams = F.ceil(F.least(F.sqrt("group_size"), F.col("group_size") / _MIN_TEAM_SIZE)).alias("n_teams")
     members = texts.join(broadcast_if_short(nominees.select("doc_id", "keep_id", n_teams)), "doc_id")
     is_copy = F.col("doc_id") != F.col("keep_id")
     own_team = F.array(F.pmod(F.xxhash64("doc_id"), "n_teams"))
