@@ -31,6 +31,7 @@ from tallydock.llm.slabs import (
     ids_and_texts,
     map_batches,
     map_slabs,
+    offsets_of,
     sections,
     slabs,
     whole_groups,
@@ -77,11 +78,11 @@ def remove_repeated_passages(
     anchors = materialize(
         map_batches(
             texts.where(F.col("doc_id").isNotNull()),
-            lambda batches: _anchors(batches, sampling),
-            "gram long, doc_id long, position int, first int, n_windows int",
+            lambda batches: _anchors(batches, sampling, max_group),
+            "gram long, doc_id long, position int, first int, n_windows int, n_anchors int",
         )
     )
-    recurring = anchors.groupBy("gram").count().where(F.col("count") > 1)
+    recurring = anchors.groupBy("gram").agg(F.sum("n_anchors").alias("count")).where(F.col("count") > 1)
     crowded = (F.col("count") > max_group).alias("crowded")
     anchor = F.struct("first", "n_windows", "position", "gram", "crowded")
     retained = (
@@ -103,13 +104,24 @@ def remove_repeated_passages(
     )
 
 
-def _anchors(batches: Batches, sampling: _Sampling) -> Iterator[Columns]:
+def _anchors(batches: Batches, sampling: _Sampling, max_group: int) -> Iterator[Columns]:
     for slab in slabs(batches):
         n_before = 0
         for section in sections(slab["text"], sampling.min_words - 1):
             grams, rows, positions, firsts, n_windows = _minimisers(split_words(section), sampling)
-            yield [grams, slab["doc_id"].take(rows), positions + n_before, firsts + n_before, n_windows]
-            n_before += n_windows.sum()
+            bounds = _folded_streaks(grams, rows, max_group)
+            kept, windows_before = bounds[:-1], offsets_of(n_windows)
+            places = positions[kept] + n_before, firsts[kept] + n_before, np.diff(windows_before[bounds])
+            yield [grams[kept], slab["doc_id"].take(rows[kept]), *places, np.diff(bounds)]
+            n_before += windows_before[-1]
+
+
+def _folded_streaks(grams: np.ndarray, rows: np.ndarray, max_group: int) -> np.ndarray:
+    """Bounds between the anchors, except within a streak of one gram that is crowded by itself, as in "ha ha ha"."""
+    begins = np.ones(len(grams), bool)
+    begins[1:] = (grams[1:] != grams[:-1]) | (rows[1:] != rows[:-1])
+    streaks = begins.cumsum()
+    return np.append(np.flatnonzero(begins | (np.bincount(streaks)[streaks] <= max_group)), len(grams))
 
 
 def _minimisers(words: Words, sampling: _Sampling) -> tuple[np.ndarray, ...]:
