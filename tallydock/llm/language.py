@@ -23,6 +23,7 @@ from tallydock.llm.slabs import (
     Batches,
     Columns,
     as_buffer,
+    filter_texts,
     ids_and_texts,
     map_batches,
     map_slabs,
@@ -161,11 +162,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float =
     """The rows of `docs`, unchanged, for which `identify_languages` names a language with at least `min_score`."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def accepted(slab: pa.RecordBatch) -> Columns:
-        languages, scores, _ = shared.value.predict(slab["text"])
-        return slab.filter((languages != UNDETERMINED) & (scores >= min_score)).columns
+    def is_identified(texts: pa.Array) -> np.ndarray:
+        languages, scores, _ = shared.value.predict(texts)
+        return (languages != UNDETERMINED) & (scores >= min_score)
 
-    return map_slabs(docs, accepted, docs.schema.toDDL(), _SCORING_BYTES)
+    return filter_texts(docs, is_identified, _SCORING_BYTES)
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -37,14 +37,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def map_batches(frame: DataFrame, task: Callable[[Batches], Iterable[Columns]], ddl: str) -> DataFrame:
-    """Apply `task` to each partition. It yields lists of columns, in the order of `ddl`.
-
-    A session that has not chosen a size for Arrow batches is given a small one.
-    """
-    spark = frame.sparkSession
-    _ship_library(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    """Apply `task` to each partition. It yields lists of columns, in the order of `ddl`."""
+    _prepare(frame.sparkSession)
     struct = StructType.fromDDL(ddl)
     schema = to_arrow_schema(struct)
 
@@ -65,6 +59,18 @@ def map_slabs(
     return map_batches(frame, lambda batches: map(step, slabs(batches, slab_bytes)), ddl)
 
 
+def filter_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray], slab_bytes: int = SLAB_BYTES) -> DataFrame:
+    """The rows whose `text` passes `accepts`, which judges a slab at a time. No other column leaves the JVM."""
+    _prepare(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_accepted(texts: pa.Array) -> pa.Array:
+        verdicts = [accepts(slab["text"]) for slab in slabs(iter([pa.record_batch({"text": texts})]), slab_bytes)]
+        return pa.array(np.concatenate(verdicts))
+
+    return docs.where(is_accepted(F.col("text").cast("string")))
+
+
 def slabs(batches: Batches, slab_bytes: int = SLAB_BYTES) -> Batches:
     """Consecutive rows with at most `slab_bytes` of `text`. A longer text is a slab by itself."""
     for batch in batches:
@@ -134,8 +140,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, so that it need not be installed there."""
+def _prepare(spark: SparkSession) -> None:
+    """Make Arrow batches small unless their size was chosen, and send this package to the executors."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return  # It was submitted as an archive, which Spark ships by itself.

@@ -26,7 +26,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "fingerprint component_id keep_id kept group_size n_rows offset count score label lang_pred ids item_id anchors "
-    "runs first key host path rule verdict id digest part turns high n_turns level start"
+    "runs first key host path rule verdict id digest part turns high n_turns step start n_bytes odd.name"
 ).split()
 
 
@@ -37,7 +37,7 @@ def documents(spark, texts, partitions=3):
 
 
 def with_clashing_columns(frame):
-    return frame.selectExpr("*", *[f"'mine' AS {name}" for name in CLASHING_COLUMNS if name not in frame.columns])
+    return frame.selectExpr("*", *[f"'mine' AS `{name}`" for name in CLASHING_COLUMNS if name not in frame.columns])
 
 
 def prose(n_words, seed, vocabulary=5000) -> str:
