@@ -14,14 +14,6 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Split the partition of a hot key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A selection of up to 16 million keys thins out a large table before its shuffle, by a Bloom filter of 16 MB.
-    # Spark sizes a selection as if nothing were filtered out, so the default threshold would hardly ever be met.
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4g",
-    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
-    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(16 << 20),
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(16 << 20),
-    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(128 << 20),
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(128 << 20),
     # Loads write accepted and rejected rows side by side; with several open files they need no sort for it.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
@@ -37,29 +29,48 @@ STARTUP_SETTINGS = {
 
 # A job shuffles a few columns of its input, so this gives partitions that fit a task. Spark merges those too small.
 INPUT_BYTES_PER_PARTITION = 512 << 20
+_INPUT_BYTES_PER_FILTER_KEY = 4096
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, *, sized_for: str | None = None
 ) -> SparkSession:
-    """Start or reuse a session. `sized_for` names the input folder, whose size sets the number of shuffle partitions.
+    """Start or reuse a session. `sized_for` names the input folder, whose size sets that of shuffles and filters.
 
-    That number and `SQL_SETTINGS` apply only where neither the cluster nor `settings` chose a value.
+    Those and `SQL_SETTINGS` apply only where neither the cluster nor `settings` chose a value.
     """
     builder = SparkSession.builder.appName("tallydock").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SQL_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    if sized_for and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+    defaults, n_bytes = dict(SQL_SETTINGS), 0
+    if sized_for:
         storage = Storage(spark, sized_for)
         n_bytes = storage.total_size(sized_for) if storage.exists(sized_for) else 0
-        n_cores = spark.sparkContext.defaultParallelism
-        spark.conf.set(_SHUFFLE_PARTITIONS, max(n_cores, n_bytes // INPUT_BYTES_PER_PARTITION))
+        defaults[_SHUFFLE_PARTITIONS] = max(spark.sparkContext.defaultParallelism, n_bytes // INPUT_BYTES_PER_PARTITION)
+    for key, value in (defaults | runtime_filter_settings(n_bytes)).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
+def runtime_filter_settings(input_bytes: int) -> dict[str, int]:
+    """Let Spark thin out a large table by a Bloom filter of the selection that it is joined with, before the shuffle.
+
+    Spark sizes a selection as if nothing were filtered out, so its default threshold is hardly ever met. Every task
+    loads the whole filter, so that grows with the input only from 1 to 16 MB, and is used only on much larger scans.
+    """
+    n_keys = min(max(input_bytes // _INPUT_BYTES_PER_FILTER_KEY, 1 << 20), 16 << 20)
+    sizes = {
+        "expectedNumItems": n_keys,
+        "maxNumItems": n_keys,
+        "numBits": 8 * n_keys,
+        "maxNumBits": 8 * n_keys,
+        "creationSideThreshold": 512 * n_keys,
+        "applicationSideScanSizeThreshold": 128 * n_keys,
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": size for name, size in sizes.items()}
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the duration of a block."""
