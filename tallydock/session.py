@@ -14,6 +14,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Split the partition of a hot key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark would look up each of up to 10,000 named files in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Loads write accepted and rejected rows side by side; with several open files they need no sort for it.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
