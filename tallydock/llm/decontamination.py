@@ -15,6 +15,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from tallydock.sinks.scratch import materialize
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 13
-_BUCKET_BITS = 20
+_MAX_BUCKET_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -152,22 +153,22 @@ class _Index:
         self._min_hits = self._lengths + 1 - q * (self._budgets + 1)
         # A band is two strips of diagonals, so any run of one more diagonal than a strip has lies within a band.
         self._strip = max(int(self._budgets.max()), 1)
-        self._margin = int(self._lengths.max()) + self._strip
+        self._reach = int(self._lengths.max()) + 2 * self._strip
 
+        self._bucket_bits = min(len(self._points).bit_length() + 4, _MAX_BUCKET_BITS)
         n_grams = self._lengths - q + 1
         positions, owners = ranges(self._starts, n_grams), np.arange(len(n_grams), dtype=np.int32).repeat(n_grams)
         buckets = self._buckets(self._points)[positions]
         order = np.argsort(buckets, kind="stable")
         self._owners, self._places = owners[order], (positions - self._starts[owners]).astype(np.int32)[order]
-        self._bucket_starts = offsets_of(np.bincount(buckets, minlength=1 << _BUCKET_BITS)).astype(np.int32)
+        self._bucket_starts = offsets_of(np.bincount(buckets, minlength=1 << self._bucket_bits)).astype(np.int32)
         self._occupied = np.diff(self._bucket_starts) > 0
 
     def occurrences(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Three rows: the text, the passage that occurs in it, and the edits needed within one band."""
         passages, diagonals = self._promising_bands(points)
         # The texts lie end to end, so a band may touch several. It is aligned with each of them.
-        reach = diagonals + 2 * self._strip + self._lengths[passages]
-        first, last = np.searchsorted(offsets[1:-1], [diagonals, reach], "right")
+        first, last = np.searchsorted(offsets[1:-1], [diagonals, diagonals + self._reach], "right")
         rows, n_rows = ranges(first, last - first + 1), last - first + 1
         passages, diagonals, edits = passages.repeat(n_rows), diagonals.repeat(n_rows), np.zeros_like(rows)
         for some in (slice(at, at + _BANDS_AT_ONCE) for at in range(0, len(rows), _BANDS_AT_ONCE)):
@@ -176,37 +177,31 @@ class _Index:
         return np.stack([rows, passages, edits])[:, edits <= self._budgets[passages]]
 
     def _buckets(self, points: np.ndarray) -> np.ndarray:
-        return (ngram_hashes(points, self._q) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+        return (ngram_hashes(points, self._q) >> np.uint64(64 - self._bucket_bits)).view(np.int64)
 
     def _promising_bands(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The passage and lowest diagonal of every band that holds as many shared grams as the lemma demands."""
-        strips, counts = self._strip_counts(points)
-        demanded = self._min_hits[strips >> 32]
-        with_next = counts.copy()
-        with_next[:-1] += counts[1:] * (np.diff(strips) == 1)
-        # A strip that suffices alone also makes a band with the strip below, which may be empty and so not listed.
-        bands = np.union1d(strips[with_next >= demanded], strips[counts >= demanded] - 1)
-        return bands >> 32, (bands & 0xFFFFFFFF) * self._strip - self._margin
-
-    def _strip_counts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The strips with shared grams, sorted, and the number of these in each."""
-        tallies = [np.unique(hits, return_counts=True) for hits in self._hits(points)]
-        if len(tallies) == 1:
-            return tallies[0]
-        strips, counts = map(np.concatenate, zip(*tallies))
-        strips, inverse = np.unique(strips, return_inverse=True)
-        return strips, np.bincount(inverse, counts)
+        found = []
+        for hits in self._hits(points):
+            strips, counts = np.unique(hits, return_counts=True)
+            demanded, with_next = self._min_hits[strips >> 32], counts.copy()
+            with_next[:-1] += counts[1:] * (np.diff(strips) == 1)
+            # A strip that suffices alone also makes a band with the strip below, which may be empty and so not listed.
+            found += [strips[with_next >= demanded], strips[counts >= demanded] - 1]
+        bands = np.unique(np.concatenate(found))
+        return bands >> 32, (bands & 0xFFFFFFFF) * self._strip - self._reach
 
     def _hits(self, points: np.ndarray) -> Iterator[np.ndarray]:
-        """Passage and strip, in one number, of every shared gram, a bounded number at a time."""
+        """Passage and strip, in one number, of every shared gram, in portions that overlap by the reach of a band."""
         buckets = self._buckets(points)
         positions = np.flatnonzero(self._occupied.take(buckets))
         firsts = self._bucket_starts[buckets[positions]]
         n_hits = self._bucket_starts[buckets[positions] + 1] - firsts
         cuts = np.searchsorted(offsets_of(n_hits), np.arange(_HITS_AT_ONCE, n_hits.sum(), _HITS_AT_ONCE))
-        for at, first, n in zip(*(np.split(values, cuts) for values in (positions, firsts, n_hits))):
-            entries = ranges(first, n)
-            strips = (at.repeat(n) - self._places[entries] + self._margin) // self._strip
+        for start, end in pairwise([0, *np.unique(cuts), len(positions)]):
+            some = slice(start, end + self._reach)
+            entries = ranges(firsts[some], n_hits[some])
+            strips = (positions[some].repeat(n_hits[some]) - self._places[entries] + self._reach) // self._strip
             yield self._owners[entries].astype(np.int64) << 32 | strips
 
     def _banded_distances(

@@ -84,6 +84,15 @@ def test_excerpts_long_texts_and_neighbouring_rows(spark):
     assert len(found) == len(texts)
 
 
+def test_hits_may_be_counted_in_small_portions(monkeypatch):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 7)
+    item = prose(25, seed=5)
+    passages = pa.table({"item_id": [1], "passage": [0], "points": [[ord(character) for character in item]]})
+    texts = pa.array([f"{prose(50, seed)} {with_typos(item, 5, random.Random(seed))}" for seed in range(10, 30)])
+    found, _, _ = decontamination._Index(passages, 8, Matching()).occurrences(*decontamination.fold(texts))
+    assert set(found) == set(range(len(texts)))
+
+
 def test_nulls_repeated_rows_and_short_items(spark):
     item = prose(20, seed=3)
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "yes")]
