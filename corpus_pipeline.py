@@ -16,8 +16,8 @@ from tallydock.sinks.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the corpus is tagged with, and drop the documents that fit none more likely than not."""
-    return language.keep_identified(docs, language.train_language_model(docs), min_score=0.5)
+    """Learn the languages that the corpus is tagged with, and drop the documents that are not recognised as one."""
+    return language.keep_identified(docs, language.train_language_model(docs), min_score=0.5, max_bits_per_byte=8.0)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -158,13 +158,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
-    """The rows of `docs`, unchanged, for which `identify_languages` names a language with at least `min_score`."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+) -> DataFrame:
+    """The rows of `docs`, unchanged, for which `identify_languages` names a language within the two limits.
+
+    The score only compares the learned languages. A text in another script shows by taking more bits than it has.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def is_identified(texts: pa.Array) -> np.ndarray:
-        languages, scores, _ = shared.value.predict(texts)
-        return (languages != UNDETERMINED) & (scores >= min_score)
+        languages, scores, rates = shared.value.predict(texts)
+        return (languages != UNDETERMINED) & (scores >= min_score) & (rates <= max_bits_per_byte)
 
     return filter_texts(docs, is_identified, _SCORING_BYTES)
 

@@ -89,6 +89,11 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     assert Counter(rows(kept.select("doc_id", "text"))) == Counter(records[3:])
 
 
+def test_a_text_in_an_unknown_script_is_not_kept(spark, model):
+    docs = documents(spark, ["the cat", "日本語のテキスト", "это не кошка"])
+    assert rows(language.keep_identified(docs, model)) == [(0, "the cat")]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = language.train_language_model(inline_frame(spark, [(1, "same", "zz"), (2, "same", "yy")], TAGGED))
     assert language.identify_languages(documents(spark, ["some"]), twins).first()[1:3] == ("yy", 0.5)
