@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallydock.llm.slabs import Columns, ids_and_texts, map_batches, map_slabs, offsets_of
-from tallydock.llm.tokenizer_files import ENCODING_BYTES, Encoded, SlabEncoder, joined, share_tokenizer
+from tallydock.llm.slabs import SLAB_BYTES, Columns, ids_and_texts, map_batches, map_slabs, offsets_of
+from tallydock.llm.tokenizer_files import Encoded, SlabEncoder, joined, share_tokenizer
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -47,7 +47,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, *, with_decoded:
         return [slab["doc_id"], ids, codec.decode(ids)] if with_decoded else [slab["doc_id"], ids]
 
     ddl = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
-    return map_slabs(ids_and_texts(docs), encode_slab, ddl, ENCODING_BYTES)
+    return map_slabs(ids_and_texts(docs), encode_slab, ddl, 2 * SLAB_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

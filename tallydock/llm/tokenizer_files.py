@@ -36,6 +36,7 @@ _WORD_NORMALIZERS = [
 
 # Room for about a million words with their ids.
 _MAX_KNOWN_BYTES = 40 << 20
+_NEW_WORDS_AT_ONCE = 20_000
 
 # The ids of several texts in a row, and the offsets that delimit them.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -91,9 +92,12 @@ class SlabEncoder:
         entries[places[met]] = met
         new = distinct.filter(entries < 0)
         entries[entries < 0] = len(places) + np.arange(len(new))
-        ids, bounds = self._encode_bytes(new.to_numpy(zero_copy_only=False))
+        id_lists = [self._known_ids]
+        for start in range(0, len(new), _NEW_WORDS_AT_ONCE):
+            ids, bounds = self._encode_bytes(new[start : start + _NEW_WORDS_AT_ONCE].to_numpy(zero_copy_only=False))
+            id_lists.append(pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
+        self._known_ids = pa.concat_arrays(id_lists)
         self._known_words = pa.concat_arrays([self._known_words, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, pa.ListArray.from_arrays(bounds.astype(np.int32), ids)])
         self._n_uses = np.append(self._n_uses, np.ones(len(new), np.float32))
         return entries
 
