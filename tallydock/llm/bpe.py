@@ -31,6 +31,9 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 _NO_SYMBOL = -1
 
+# Room for half a million words that need not be merged again.
+_MAX_KNOWN_BYTES = 20 << 20
+
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None, *, with_decoded: bool = False) -> DataFrame:
     """`doc_id` and `ids` for every row, repeated or without an id as well, and on request `decoded`, as by `decode`.
@@ -124,7 +127,7 @@ class _Codec:
         self._merges = MergeTable((vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs)
         by_id = {number: token for token, number in (vocabulary | self._special_ids).items()}
         self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 2)])
-        self._encoder = SlabEncoder(definition, self._encode_strings)
+        self._encoder = SlabEncoder(definition, self._encode_strings, _MAX_KNOWN_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         ids, bounds = self._encoder.encode(texts)

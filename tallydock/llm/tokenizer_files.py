@@ -57,7 +57,8 @@ def joined(id_lists: list[list[int]]) -> Encoded:
 class SlabEncoder:
     """Encodes slabs with `encode_strings`, which sees only new words if the tokenizer ignores white space."""
 
-    def __init__(self, definition: dict, encode_strings: Callable[[list[str]], Encoded]):
+    def __init__(self, definition: dict, encode_strings: Callable[[list[str]], Encoded], max_known_bytes: int):
+        self._max_known_bytes = max_known_bytes
         self._by_words = _treats_words_alone(definition)
         self._encode_strings = encode_strings
         self._known_words = pa.array([], pa.large_binary())
@@ -83,7 +84,7 @@ class SlabEncoder:
 
     def _entries_of(self, distinct: pa.Array) -> np.ndarray:
         """Where each word stands among the known ones, after adding those that are new."""
-        if self._known_words.nbytes + self._known_ids.nbytes > _MAX_KNOWN_BYTES:
+        if self._known_words.nbytes + self._known_ids.nbytes > self._max_known_bytes:
             self._forget_rare_words()
         places = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
         met = np.flatnonzero(places >= 0)
@@ -129,7 +130,7 @@ def library_encoder(tokenizer_json: str) -> SlabEncoder:
             return encode_each(words)
         return ids[ids != mark_id], np.append(0, ends - np.arange(len(ends)))
 
-    return SlabEncoder(definition, encode_in_lines if separators else encode_each)
+    return SlabEncoder(definition, encode_in_lines if separators else encode_each, _MAX_KNOWN_BYTES)
 
 
 def _treats_words_alone(definition: dict) -> bool:
