@@ -43,12 +43,12 @@ def convert_sources(
         lines = recipe.renderer_of(batch[0])(read_lines(spark, batch, [widths[source] for source in batch]))
         with Staging(spark, target) as staging:
             pieces = write_pieces(staging, _route(lines))
-            if rejected := pieces[_QUARANTINE_FILE_NO]:
-                name = f"{QUARANTINE_DIR}/{staging.run_id}"
+            rejected, name = pieces[_QUARANTINE_FILE_NO], f"{QUARANTINE_DIR}/{staging.run_id}"
+            if rejected:
                 staging.publish(rejected[0].path.rpartition("/")[0], name)
                 log.warning("some lines are malformed and are kept in %s/%s", staging.parent, name)
             unpublished = publish(staging, {source: pieces[number] for number, source in enumerate(batch)})
-        if rejected:
+        if rejected:  # Only now, since a batch that fails is tried again in halves.
             quarantine.append(f"{staging.parent}/{name}")
         return unpublished
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     A shuffle on so few keys would leave most of a cluster idle, so this holds even where automatic broadcasts are off.
     """
     if files := [unquote(uri) for uri in frame.inputFiles()]:
-        is_short = sum(Storage(frame.sparkSession, file).total_size(file) for file in files) <= MAX_LOOKUP_BYTES
+        sizes = (Storage(frame.sparkSession, file).total_size(file) for file in files)
+        is_short = all(n_bytes <= MAX_LOOKUP_BYTES for n_bytes in accumulate(sizes))
     else:
         is_short = frame.limit(MAX_LOOKUP_ROWS + 1).count() <= MAX_LOOKUP_ROWS
     return F.broadcast(frame) if is_short else frame
