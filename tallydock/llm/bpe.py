@@ -30,6 +30,7 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 _NO_SYMBOL = -1
+_EMPTY_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 # Room for half a million words that need not be merged again.
 _MAX_KNOWN_BYTES = 20 << 20
@@ -115,8 +116,10 @@ class MergeTable:
 
 class _Codec:
     def __init__(self, tokenizer_json: str):
-        definition, library = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        definition = json.loads(tokenizer_json)
         model = definition["model"]
+        # The library only prepares and joins text, so it is spared a second copy of the vocabulary and merges.
+        library = Tokenizer.from_str(json.dumps(definition | {"model": _EMPTY_MODEL, "added_tokens": []}))
         self._normalizer, self._splitter, self._decoder = library.normalizer, library.pre_tokenizer, library.decoder
         self._vocabulary = vocabulary = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
