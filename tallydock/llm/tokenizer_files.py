@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallydock.llm.slabs import SLAB_BYTES, as_bytes, offsets_of, ranges, sections
-from tallydock.llm.words import Words, split_words
+from tallydock.llm.words import Cutter, Words, byte_set, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
@@ -28,11 +29,8 @@ ENCODING_BYTES = 4 * SLAB_BYTES
 # The split pattern of word-level vocabularies. No match holds white space, so words can be encoded one by one.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-_WORD_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
+_LOWER_CASE = {"type": "Lowercase"}
+_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, _LOWER_CASE]
 
 # Room for about a million words with their ids.
 _MAX_KNOWN_BYTES = 40 << 20
@@ -55,11 +53,16 @@ def joined(id_lists: list[list[int]]) -> Encoded:
 
 
 class SlabEncoder:
-    """Encodes slabs with `encode_strings`, which sees only new words if the tokenizer ignores white space."""
+    """Encodes slabs with `encode_strings`, which sees only new words if the tokenizer ignores white space.
+
+    "Word", "word" and "word," count as the same word wherever the tokenizer would make the same piece of them.
+    """
 
     def __init__(self, definition: dict, encode_strings: Callable[[list[str]], Encoded], max_known_bytes: int):
         self._max_known_bytes = max_known_bytes
-        self._by_words = _treats_words_alone(definition)
+        self._by_words = treats_words_alone(definition)
+        self._ignores_case = _LOWER_CASE in _normalizers(definition)
+        self._cutter = _before_punctuation(token["content"] for token in definition["added_tokens"])
         self._encode_strings = encode_strings
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
@@ -69,13 +72,14 @@ class SlabEncoder:
         """Null is empty, and bytes that are no UTF-8 are read as U+FFFD."""
         if not self._by_words:
             return self._encode_bytes(as_bytes(texts))
-        ids, bounds = zip(*(self._encode_words(split_words(section)) for section in sections(texts)))
+        ids, bounds = zip(*(self._encode_words(split_words(section, self._cutter)) for section in sections(texts)))
         return np.concatenate(ids), sum(bounds)
 
     def _encode_bytes(self, texts: Iterable[bytes]) -> Encoded:
         return self._encode_strings([text.decode(errors="replace") for text in texts])
 
     def _encode_words(self, words: Words) -> Encoded:
+        words = _with_plain_words_lowered(words) if self._ignores_case else words
         entries = self._entries_of(words.distinct)
         table = self._known_ids.take(entries)
         starts = table.offsets.to_numpy()
@@ -116,7 +120,7 @@ def library_encoder(tokenizer_json: str) -> SlabEncoder:
     definition, tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    separators = definition["added_tokens"][:1] if _treats_words_alone(definition) else []
+    separators = definition["added_tokens"][:1] if treats_words_alone(definition) else []
 
     def encode_each(strings: list[str]) -> Encoded:
         return joined([encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)])
@@ -133,12 +137,36 @@ def library_encoder(tokenizer_json: str) -> SlabEncoder:
     return SlabEncoder(definition, encode_in_lines if separators else encode_each, _MAX_KNOWN_BYTES)
 
 
-def _treats_words_alone(definition: dict) -> bool:
-    normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
+def treats_words_alone(definition: dict) -> bool:
+    """Whether a word's ids are the same wherever it stands, and a run of letters is never a special token."""
+    splitter, specials = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     first, *others = splitter.get("pretokenizers") or [splitter]
     return (
         first == _WORD_SPLIT
         and all(step["type"] == "ByteLevel" for step in others)
-        and all(step in _WORD_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(step in _WORD_NORMALIZERS for step in _normalizers(definition))
+        and all(token["content"].split() == [token["content"]] for token in specials)
+        and not any(token["content"].isalpha() or token["single_word"] or token["normalized"] for token in specials)
     )
+
+
+def _normalizers(definition: dict) -> list[dict]:
+    normalizer = definition["normalizer"] or {"normalizers": []}
+    return normalizer.get("normalizers", [normalizer])
+
+
+def _before_punctuation(special_tokens: Iterable[str]) -> Cutter:
+    """Cuts between an ASCII letter and ASCII punctuation, unless these two stand together in a special token."""
+    cuts = np.outer(byte_set(ascii_letters), byte_set(punctuation))
+    for token in special_tokens:
+        spelling = np.frombuffer(token.encode(), np.uint8)
+        cuts[spelling[:-1], spelling[1:]] = False
+    return lambda data: cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+
+def _with_plain_words_lowered(words: Words) -> Words:
+    """Only words of ASCII letters are changed: an accent may combine with one case of a letter and not the other."""
+    spellings = words.distinct.view(pa.large_string())
+    lowered = pc.if_else(pc.ascii_is_alpha(spellings), pc.ascii_lower(spellings), spellings)
+    encoded = lowered.view(pa.large_binary()).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)[words.codes], words.bounds)

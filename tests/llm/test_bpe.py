@@ -6,10 +6,12 @@ import random
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallydock.llm import bpe, queries
+from tallydock.llm.tokenizer_files import library_encoder
 from tallydock.sources.inline import inline_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table_rows, with_clashing_columns
 from tests.support import rows
@@ -47,6 +49,31 @@ def test_odd_and_long_texts_match_the_library(spark, name):
         assert found[doc_id][1:] == (ids, library.decode(ids, skip_special_tokens=False))
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda definition: None,
+        lambda definition: definition["normalizer"]["normalizers"].pop(),
+        lambda definition: definition["pre_tokenizer"]["pretokenizers"][1].update(add_prefix_space=True),
+    ],
+    ids=["unchanged", "keeping case", "with prefix space"],
+)
+def test_spellings_of_a_word_share_work_only_where_their_ids_agree(spark, tmp_path, change):
+    definition = json.loads(Path(path_of(WORD_LEVEL)).read_text())
+    change(definition)
+    (path := tmp_path / "tokenizer.json").write_text(json.dumps(definition))
+    texts = [
+        "Word word WORD word, Word. it's IT'S it'sa a.'s a.Σ a<\u0338b",
+        "<|endoftext|> <|ENDOFTEXT|> <|endoftexT|> a<|endoftext|>b endoftext|> Text|",
+        "J\u030c j\u030c I\u0307 T\u0308 W\u030a,",
+        *(text.title() for text in jumbled_texts(300)),
+    ]
+    expected = [encoding.ids for encoding in Tokenizer.from_file(str(path)).encode_batch(texts)]
+    assert sorted(rows(bpe.encode(documents(spark, texts), str(path)))) == list(enumerate(expected))
+    ids, bounds = library_encoder(path.read_text()).encode(pa.array(texts))
+    assert pa.ListArray.from_arrays(bounds.astype("int32"), ids).to_pylist() == expected
+
+
 def test_byte_level_ids_decode_to_the_text(spark):
     encoded = bpe.encode(documents(spark, ODD_TEXTS), path_of(BYTE_LEVEL))
     assert sorted(rows(bpe.decode(encoded, path_of(BYTE_LEVEL)))) == list(enumerate(text or "" for text in ODD_TEXTS))
