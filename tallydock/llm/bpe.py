@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallydock.llm.slabs import SLAB_BYTES, Columns, ids_and_texts, map_batches, map_slabs, offsets_of
-from tallydock.llm.tokenizer_files import Encoded, SlabEncoder, joined, share_tokenizer, treats_words_alone
+from tallydock.llm.tokenizer_files import (
+    Encoded,
+    SlabEncoder,
+    is_plain_word,
+    joined,
+    keeps_plain_words,
+    share_tokenizer,
+)
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -130,7 +137,7 @@ class _Codec:
         self._merges = MergeTable((vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs)
         by_id = {number: token for token, number in (vocabulary | self._special_ids).items()}
         self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 2)])
-        self._keeps_plain_words = treats_words_alone(definition) and self._pieces("word") == ["word"]
+        self._keeps_plain_words = keeps_plain_words(definition)
         self._encoder = SlabEncoder(definition, self._encode_strings, _MAX_KNOWN_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -148,17 +155,15 @@ class _Codec:
         return pa.array([self._decoder.decode(row.as_py()) for row in tokens], pa.string())
 
     def _encode_strings(self, strings: list[str]) -> Encoded:
-        split = [[string] if self._is_piece(string) else self._pieces(string) for string in strings]
+        split = [self._pieces(string) for string in strings]
         distinct = list({piece for pieces in split for piece in pieces})
         ids = dict(zip(distinct, self._merges.apply([self._symbols(piece) for piece in distinct])))
         return joined([[number for piece in pieces for number in ids[piece]] for pieces in split])
 
-    def _is_piece(self, string: str) -> bool:
-        """Small ASCII letters need neither normalising nor splitting."""
-        return self._keeps_plain_words and string.isascii() and string.isalpha() and string.islower()
-
     def _pieces(self, string: str) -> list[str | int]:
         """The stretches within which pairs merge, and the ids of the special tokens between them."""
+        if self._keeps_plain_words and is_plain_word(string):
+            return [string]
         pieces = []
         for place, part in enumerate(self._special.split(string)):
             if place % 2:

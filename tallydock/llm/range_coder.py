@@ -118,7 +118,7 @@ def _shape(n_ids: int) -> tuple[int, int]:
 class _Mixture:
     """The distribution of each lane's next symbol: scaled order-0 frequencies, plus a mass on each of two guesses.
 
-    Arrays with two rows hold order 1 and order 2.
+    Arrays with two rows hold order 1 and order 2. Intervals add up to 2**32 at most, so the tables have 32 bits.
     """
 
     def __init__(self, n_symbols: int, n_lanes: int):
@@ -128,7 +128,7 @@ class _Mixture:
         # Per pair of confidences: how often neither guess was right, only the first, only the second, or both.
         self._outcomes = np.tile([4, 1, 1, 0], _N_STATES)
         # A guess and its confidence for every hashed pair of symbols, and then for every symbol.
-        self._memory = np.zeros((1 << _PAIR_BITS) + n_symbols, np.int64)
+        self._memory = np.zeros((1 << _PAIR_BITS) + n_symbols, np.int32)
         self._slots = np.zeros((2, n_lanes), np.int64)
         self._recent: list[tuple[np.ndarray, np.ndarray]] = []
         self._n_steps = 0
@@ -147,18 +147,19 @@ class _Mixture:
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the symbols' intervals. The model then learns them and predicts the next ones."""
-        hits = symbols == self._guesses
-        below, own = self._masses * (self._guesses < symbols), self._masses * hits
+        narrow = symbols.astype(np.int32)
+        hits = narrow == self._guesses
+        below, own = self._masses * (self._guesses < narrow), self._masses * hits
         start = self._scale * self._starts.take(symbols) + below[0] + below[1]
         size = self._scale * self._sizes.take(symbols) + own[0] + own[1]
-        self._learn(symbols, hits)
+        self._learn(narrow, hits)
         self._predict()
-        return start.view(np.uint64), size.view(np.uint64)
+        return start.astype(np.uint64), size.astype(np.uint64)
 
     def _predict(self) -> None:
         self._entries = self._memory.take(self._slots)
         self._guesses, self._confidences = self._entries >> _CONFIDENCE_BITS, self._entries & _MAX_CONFIDENCE
-        self._states = self._confidences[0] << _CONFIDENCE_BITS | self._confidences[1]
+        self._states = (self._confidences[0] << _CONFIDENCE_BITS | self._confidences[1]).astype(np.intp)
         self._scale, self._masses = self._scales.take(self._states), self._mass_table.take(self._states, axis=1)
 
     def _learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
@@ -179,10 +180,10 @@ class _Mixture:
 
     def _refresh(self) -> None:
         n_symbols, counts = len(self._counts), 4 * self._counts + 1
-        self._sizes = 1 + counts * ((1 << self._frequency_bits) - n_symbols) // counts.sum()
-        self._starts = offsets_of(self._sizes)
+        self._sizes = (1 + counts * ((1 << self._frequency_bits) - n_symbols) // counts.sum()).astype(np.uint32)
+        self._starts = offsets_of(self._sizes[:-1]).astype(np.uint32)
         self._symbol_at = np.arange(n_symbols, dtype=np.int32).repeat(self._sizes)
         neither, first, second, both = self._outcomes.reshape(-1, 4).T
         credits = np.stack([2 * first + both, 2 * second + both])
-        weights = credits * ((1 << _WEIGHT_BITS) - 1) // (2 * (neither + first + second + both))
-        self._scales, self._mass_table = (1 << _WEIGHT_BITS) - weights.sum(axis=0), weights << self._frequency_bits
+        weights = (credits * ((1 << _WEIGHT_BITS) - 1) // (2 * (neither + first + second + both))).astype(np.uint32)
+        self._scales, self._mass_table = (1 << _WEIGHT_BITS) - weights[0] - weights[1], weights << self._frequency_bits

@@ -6,7 +6,7 @@ import json
 import os
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 from string import ascii_letters, punctuation
 
@@ -60,7 +60,7 @@ class SlabEncoder:
 
     def __init__(self, definition: dict, encode_strings: Callable[[list[str]], Encoded], max_known_bytes: int):
         self._max_known_bytes = max_known_bytes
-        self._by_words = treats_words_alone(definition)
+        self._by_words = _treats_words_alone(definition)
         self._ignores_case = _LOWER_CASE in _normalizers(definition)
         self._cutter = _before_punctuation(token["content"] for token in definition["added_tokens"])
         self._encode_strings = encode_strings
@@ -120,7 +120,7 @@ def library_encoder(tokenizer_json: str) -> SlabEncoder:
     definition, tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    separators = definition["added_tokens"][:1] if treats_words_alone(definition) else []
+    separators = definition["added_tokens"][:1] if _treats_words_alone(definition) else []
 
     def encode_each(strings: list[str]) -> Encoded:
         return joined([encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)])
@@ -134,10 +134,35 @@ def library_encoder(tokenizer_json: str) -> SlabEncoder:
             return encode_each(words)
         return ids[ids != mark_id], np.append(0, ends - np.arange(len(ends)))
 
-    return SlabEncoder(definition, encode_in_lines if separators else encode_each, _MAX_KNOWN_BYTES)
+    encode_any, model = encode_in_lines if separators else encode_each, tokenizer.model
 
+    def encode_by_kind(words: list[str]) -> Encoded:
+        """Plain words go straight to the library's model, and the others through all its steps."""
+        plain = np.fromiter(map(is_plain_word, words), bool)
+        direct = joined([[token.id for token in model.tokenize(word)] for word in compress(words, plain)])
+        prepared = encode_any(list(compress(words, ~plain)))
+        lengths = np.empty(len(words), np.int64)
+        lengths[plain], lengths[~plain] = np.diff(direct[1]), np.diff(prepared[1])
+        ids, of_plain = np.empty(lengths.sum(), np.int32), plain.repeat(lengths)
+        ids[of_plain], ids[~of_plain] = direct[0], prepared[0]
+        return ids, offsets_of(lengths)
 
-def treats_words_alone(definition: dict) -> bool:
+    return SlabEncoder(definition, encode_by_kind if keeps_plain_words(definition) else encode_any, _MAX_KNOWN_BYTES)
+
+
+def is_plain_word(string: str) -> bool:
+    """Whether it consists of small ASCII letters."""
+    return string.isascii() and string.isalpha() and string.islower()
+
+
+def keeps_plain_words(definition: dict) -> bool:
+    """Whether normalising and splitting leave a plain word as it is, so that both can be skipped."""
+    return _treats_words_alone(definition) and not any(
+        step.get("add_prefix_space") for step in definition["pre_tokenizer"].get("pretokenizers", [])
+    )
+
+
+def _treats_words_alone(definition: dict) -> bool:
     """Whether a word's ids are the same wherever it stands, and a run of letters is never a special token."""
     splitter, specials = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     first, *others = splitter.get("pretokenizers") or [splitter]
@@ -161,7 +186,15 @@ def _before_punctuation(special_tokens: Iterable[str]) -> Cutter:
     for token in special_tokens:
         spelling = np.frombuffer(token.encode(), np.uint8)
         cuts[spelling[:-1], spelling[1:]] = False
-    return lambda data: cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+    def cut_between(data: np.ndarray) -> np.ndarray:
+        is_letter = (data | 0x20) - ord("a") < 26
+        marked = is_letter[:-1] & ~is_letter[1:] & (data[1:] != ord(" "))
+        places = np.flatnonzero(marked)
+        marked[places] = cuts[data[places], data[places + 1]]
+        return marked
+
+    return cut_between
 
 
 def _with_plain_words_lowered(words: Words) -> Words:
