@@ -6,18 +6,20 @@ only the survivors have their bits compared.
 
 Pivot distances crowd around 32 and cannot spread billions of fingerprints over a cluster. Cells do that: the bits are
 cut into blocks, and a fingerprint goes to one cell for each way of ignoring `max_distance` blocks. Close fingerprints
-always share a cell. Equal fingerprints are folded first, so by default a cell holds at most 2**22 of them, however
-many documents are alike. A task reports a spanning forest of its links, not the links themselves.
+always share a cell. Equal fingerprints are folded first. Where near copies still crowd a cell, the bits that it ignores
+are cut into blocks in the same way and its members are dealt anew, so only small cells are ever searched for pairs.
+A task reports a spanning forest of its links, not the links themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, count, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.llm.selection import without
@@ -76,10 +78,17 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     )
 
 
-def spanning_links(distinct: DataFrame, max_distance: int = 2, n_pivots: int = 32) -> DataFrame:
-    """Pairs `a`, `b` that connect the same values of `fingerprint` as all links of at most `max_distance` bits do."""
+def spanning_links(
+    distinct: DataFrame, max_distance: int = 2, n_pivots: int = 32, max_cell_size: int = 2048
+) -> DataFrame:
+    """Pairs `a`, `b` that connect the same values of `fingerprint` as all links of at most `max_distance` bits do.
+
+    Cells of more than `max_cell_size` are split in a further pass. That changes the cost, but not what is connected.
+    """
     if not 0 <= max_distance <= 4 or n_pivots < 1:
         raise ValueError("max_distance must be 0 to 4, and there must be a pivot")
+    if max_cell_size < 2**max_distance:
+        raise ValueError("a cell cannot be split below 2**max_distance fingerprints")
     pivots = np.array([xxhash.xxh64_intdigest(b"pivot", seed) for seed in range(n_pivots)], np.uint64)
 
     def link(batches: Batches) -> Iterator[Columns]:
@@ -87,11 +96,27 @@ def spanning_links(distinct: DataFrame, max_distance: int = 2, n_pivots: int = 3
             cells, prints = (column.to_numpy() for column in batch.columns)
             yield _spanning_forest(*_close_pairs(cells, prints, pivots, max_distance))
 
-    masks = F.array(*[F.lit(mask).cast("long") for mask in _cell_masks(max_distance)])
-    cell = F.xxhash64("layout", F.col("fingerprint").bitwiseAND(F.get(masks, F.col("layout"))))
-    placed = distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.size(masks) - 1)).alias("layout"))
-    cells = placed.repartition(cell).select(cell.alias("cell"), "fingerprint").sortWithinPartitions("cell")
-    return map_batches(cells, link, "a long, b long")
+    def split(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            prints, masks = (column.to_numpy() for column in batch.columns)
+            for mask in np.unique(masks):
+                members, finer = prints[masks == mask], _finer_masks(mask, max_distance)
+                yield [members.repeat(len(finer)), np.tile(finer, len(members))]
+
+    first_masks = F.array(*[F.lit(mask).cast("long") for mask in _finer_masks(0, max_distance)])
+    placed, links = distinct.select("fingerprint", F.explode(first_masks).alias("mask")), []
+    is_crowded = F.col("size") > max_cell_size
+    while True:
+        cells = _shared_cells(placed)
+        small = cells.where(~is_crowded).select("cell", "fingerprint").sortWithinPartitions("cell")
+        crowded = cells.where(is_crowded).select("fingerprint", "mask")
+        # Links and leftovers are stored together, so that one shuffle serves both.
+        outcome = materialize(map_batches(small, link, "a long, b long").unionByName(crowded, allowMissingColumns=True))
+        links.append(outcome.where(F.col("mask").isNull()).select("a", "b"))
+        leftovers = outcome.where(F.col("mask").isNotNull()).select("fingerprint", "mask")
+        if leftovers.isEmpty():
+            return reduce(DataFrame.union, links)
+        placed = map_batches(leftovers, split, "fingerprint long, mask long").distinct()
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -108,12 +133,20 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
 
 
-def _cell_masks(max_distance: int) -> list[int]:
-    """For each way of ignoring `max_distance` blocks, the remaining bits as a signed number."""
+def _finer_masks(mask: int, max_distance: int) -> list[int]:
+    """Cut the bits outside `mask` into blocks. For each way of ignoring `max_distance` of them, all other bits."""
     n_blocks = _KEY_BLOCKS + max_distance
     bits = np.left_shift(1, np.arange(64, dtype=np.int64))
-    blocks = [int(bits[block::n_blocks].sum()) for block in range(n_blocks)]
-    return [sum(kept) for kept in combinations(blocks, _KEY_BLOCKS)]
+    free = bits[bits & mask == 0]
+    blocks = [int(free[block::n_blocks].sum()) for block in range(n_blocks)]
+    return sorted({int(mask) + sum(kept) for kept in combinations(blocks, _KEY_BLOCKS)})
+
+
+def _shared_cells(placed: DataFrame) -> DataFrame:
+    """Add the `cell` of all fingerprints that agree within a `mask`, and its `size`. Cells of one are left out."""
+    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    dealt = placed.repartition(cell).withColumn("cell", cell)
+    return dealt.withColumn("size", F.count("*").over(Window.partitionBy("cell"))).where(F.col("size") > 1)
 
 
 def _close_pairs(

@@ -67,6 +67,35 @@ def test_links_connect_what_all_close_pairs_connect(spark, small_batches, max_di
     assert smallest_reachable(signed, rows(links)) == plain_components(dict(zip(signed, signed)), max_distance)
 
 
+@pytest.mark.parametrize("max_distance", [1, 2])
+def test_crowded_cells_are_split_without_losing_a_link(spark, small_batches, max_distance):
+    # Only bits that one cell ignores vary, the sign bit among them, so that cell holds everything at first.
+    n_blocks, generator = 4 + max_distance, random.Random(2)
+    loose_bits = [bit for bit in range(64) if (63 - bit) % n_blocks < max_distance]
+    centre, values = generator.getrandbits(64), set()
+    for n_flips in (1, 2, 3, 7):
+        values |= {centre ^ sum(1 << bit for bit in generator.sample(loose_bits, n_flips)) for _ in range(150)}
+    signed = [value - (value >> 63 << 64) for value in values]
+    links = simhash.spanning_links(inline_frame(spark, zip(signed), "fingerprint long"), max_distance, max_cell_size=4)
+    expected = plain_components(dict(zip(signed, signed)), max_distance)
+    assert smallest_reachable(signed, rows(links)) == expected
+    assert 10 < len(set(expected.values())) < len(signed)
+
+
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_a_finer_mask_ignores_any_few_bits_that_its_parent_ignores(max_distance):
+    for mask in [0, *simhash._finer_masks(0, max_distance)]:
+        finer = simhash._finer_masks(mask, max_distance)
+        assert all(child & mask == mask != child for child in finer)
+        for flipped in combinations([1 << bit for bit in range(64) if not mask >> bit & 1], max_distance):
+            assert any(not child & sum(flipped) for child in finer)
+
+
+def test_a_cell_size_that_splitting_cannot_reach_is_refused(spark):
+    with pytest.raises(ValueError, match="cannot be split"):
+        simhash.spanning_links(inline_frame(spark, [(0,)], "fingerprint long"), max_cell_size=3)
+
+
 def test_odd_and_long_texts(spark):
     texts = [*ODD_TEXTS, prose(450_000, seed=1), "x" * 1_500_000 + " Y", "A" + " " * 2_500_000]
     found = by_id(simhash.near_duplicate_groups(with_clashing_columns(documents(spark, texts))))
