@@ -1,7 +1,7 @@
 SELECT doc_id,
        max(doc_id) OVER same_text AS keep_id,
        count(*) OVER same_text AS group_size,
-       doc_id = max(doc_id) OVER same_text AS kept,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER same_text AS kept,
        sha256(coalesce(text, '')) AS text_sha256
 FROM documents
 WINDOW same_text AS (PARTITION BY coalesce(text, ''))

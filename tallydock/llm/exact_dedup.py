@@ -4,20 +4,21 @@ A text is read as a polynomial with its bytes as coefficients. Its value is the
 multiplied by the base to the power of the bytes before it, so the chunks of a huge text are hashed in different tasks.
 
 Equal fingerprints only nominate copies. Each nominee is compared, chunk by chunk, with the document that would replace
-it; those that differ are grouped again among themselves. No text is ever a shuffle key.
+it; those that differ are grouped again among themselves. No shuffle key is longer than a chunk.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.llm.selection import broadcast_if_short, without
+from tallydock.llm.selection import broadcast_if_short
 from tallydock.llm.slabs import Columns, as_buffer, ids_and_texts, map_slabs
 from tallydock.operators.joins import join_group_totals
 from tallydock.sinks.scratch import materialize
@@ -25,6 +26,7 @@ from tallydock.sinks.scratch import materialize
 # The two largest primes below 2**31, so that a product of two residues fits a long.
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASE = 1_000_000_007
+CHUNK_BYTES = 1 << 16
 
 # A large group is compared in teams, each with its own copy of the kept document's chunk. There are as many teams as
 # members in each, so neither the copying nor the comparing crowds one task, unless that makes them smaller than this.
@@ -32,66 +34,71 @@ _MIN_TEAM_SIZE = 64
 
 
 def exact_duplicate_groups(
-    docs: DataFrame, *, chunk_bytes: int = 1 << 16, primes: Sequence[int] = PRIMES
+    docs: DataFrame, *carried: Column, chunk_bytes: int = CHUNK_BYTES, primes: Sequence[int] = PRIMES
 ) -> DataFrame:
-    """One row per `doc_id`, with `keep_id` (the largest id of an identical text), `group_size`, `kept` and `n_rows`.
+    """For every row: `doc_id`, `keep_id` (the largest id of an identical text), `group_size` in rows, and `kept`.
 
-    A null text equals the empty one. Rows without an id are left out. Rows that repeat an id are one document, and
-    `n_rows` counts them; if their texts differ, no other document replaces it. Texts of any length count in full, other
-    columns are ignored, and an empty table gives no rows.
+    `carried` expressions over `doc_id` and `text` are added as further columns. A null text equals the empty one, and
+    a null id ranks below all others. A repeated row is returned and counted as often as it came; different texts under
+    one id are judged apart. Texts of any length count in full, other columns are ignored, and an empty table gives no
+    rows.
     """
-    if not 0 < chunk_bytes <= 1 << 23:
-        raise ValueError("chunk_bytes must be between 1 and 2**23")
-    texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-    undecided, decided = materialize(fingerprints(texts, chunk_bytes, primes)), []
-    while True:
-        nominees = materialize(_with_group(undecided))
-        differing = materialize(_differing(texts, nominees.where(F.col("group_size") > 1), chunk_bytes))
-        if differing.isEmpty():
-            break
-        decided.append(_with_group(undecided.join(differing, "doc_id", "left_anti")))
-        undecided = materialize(undecided.join(differing, "doc_id", "left_semi"))
-    kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-    return reduce(DataFrame.unionByName, decided, nominees).select("doc_id", "keep_id", "group_size", kept, "n_rows")
-
-
-def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of `docs`, with all its columns, for each text: that with the largest id. Rows without an id stay."""
-    groups = exact_duplicate_groups(docs, **options)
-    single = without(docs, groups.where(~F.col("kept") | (F.col("n_rows") > 1)))
-    resent = groups.where(F.col("kept") & (F.col("n_rows") > 1)).select("doc_id")
-    if resent.isEmpty():
+    rows = ids_and_texts(docs).select(_identity(), *carried)
+    judged = rows.join(_groups(docs, chunk_bytes, primes), "identity")
+    keep_id = F.col("keeper.doc_id").alias("keep_id")
+    return judged.select("identity.doc_id", keep_id, "group_size", "kept", *rows.columns[1:])
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, *, chunk_bytes: int = CHUNK_BYTES, primes: Sequence[int] = PRIMES
+) -> DataFrame:
+    """Exactly one row of `docs`, with all its columns, for each text: one that `exact_duplicate_groups` keeps."""
+    groups = _groups(docs, chunk_bytes, primes)
+
+    def matched(condition: Column, how: str) -> DataFrame:
+        listed = broadcast_if_short(materialize(groups.where(condition).select("identity")))
+        return docs.join(listed, _identity() == listed["identity"], how)
+
+    is_resent = F.col("kept") & (F.col("n_rows") > 1)
+    single = matched(~F.col("kept") | is_resent, "left_anti")
+    if groups.where(is_resent).isEmpty():
         return single
-    once = docs.join(broadcast_if_short(resent), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(once)
+    unused = f"identity_{uuid.uuid4().hex}"
+    once = matched(is_resent, "left_semi").withColumn(unused, _identity()).dropDuplicates([unused])
+    return single.union(once.drop(unused))
+
 
+def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Sequence[int] = PRIMES) -> DataFrame:
+    """For each distinct id and text: its `identity`, which holds `doc_id`, its `n_rows`, and its `fingerprint`.
 
-def fingerprints(texts: DataFrame, chunk_bytes: int, primes: Sequence[int] = PRIMES) -> DataFrame:
-    """`doc_id`, `n_rows` and `fingerprint`: the text's length and its value modulo each prime, whatever the chunks."""
+    That is the text's length and its value modulo each prime, whatever the chunks.
+    """
+    if not 0 < chunk_bytes <= 1 << 23:
+        raise ValueError("chunk_bytes must be between 1 and 2**23")
 
     def hash_chunks(slab: pa.RecordBatch) -> Columns:
         data, bounds = as_buffer(slab["text"])
         chunks = np.split(data.astype(np.int64), bounds[1:-1])
-        columns = [slab["doc_id"], slab["n_bytes"], slab["offset"]]
+        columns = [slab["identity"], slab["n_bytes"], slab["offset"]]
         for prime in primes:
             powers = _powers(prime, chunk_bytes)
             columns.append(np.array([chunk @ powers[: len(chunk)] for chunk in chunks]) % prime)
             columns.append([pow(BASE, offset, prime) for offset in slab["offset"].to_pylist()])
         return columns
 
-    is_huge = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_bytes
-    spread = _chunks(texts.where(is_huge), chunk_bytes).repartition("doc_id", "offset")
+    texts, is_huge = _identified(docs), F.length("text") > chunk_bytes
+    spread = _chunks(texts.where(is_huge), chunk_bytes).repartition("identity", "offset")
     values = ", ".join(f"value_{prime} long, shift_{prime} long" for prime in primes)
     hashed = map_slabs(
         _chunks(texts.where(~is_huge), chunk_bytes).union(spread),
         hash_chunks,
-        f"doc_id long, n_bytes long, offset long, {values}",
+        f"identity struct<doc_id: long, version: long>, n_bytes long, offset long, {values}",
     )
     sums = [F.sum(F.col(f"value_{prime}") * F.col(f"shift_{prime}") % prime) % prime for prime in primes]
     return (
         hashed.groupBy(hashed.columns)
         .count()
-        .groupBy("doc_id")
+        .groupBy("identity")
         .agg(F.max("count").alias("n_rows"), F.struct(F.max("n_bytes"), *sums).alias("fingerprint"))
     )
 
@@ -104,29 +111,63 @@ def _powers(prime: int, n: int) -> np.ndarray:
     return powers
 
 
+def _identity() -> Column:
+    """A row's id and a `version`, which only tells apart different texts that share an id or have none."""
+    doc_id, version = F.col("doc_id").cast("long"), F.xxhash64(_bytes())
+    return F.struct(doc_id.alias("doc_id"), version.alias("version")).alias("identity")
+
+
+def _bytes() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.select(_identity(), _bytes().alias("text"))
+
+
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """A row per chunk, in which `text` is the chunk's bytes. An empty text has one empty chunk."""
-    whole = texts.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
-    whole = whole.withColumn("n_bytes", F.length("text"))
     offsets = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(chunk_bytes))
-    cut = whole.withColumn("offset", F.explode(offsets))
+    cut = texts.withColumn("n_bytes", F.length("text")).withColumn("offset", F.explode(offsets))
     return cut.withColumn("text", F.substring("text", F.col("offset") + 1, chunk_bytes))
 
 
+def _groups(docs: DataFrame, chunk_bytes: int, primes: Sequence[int]) -> DataFrame:
+    """Each `identity` with its `n_rows`, its confirmed group's `keeper` and `group_size`, and whether it is `kept`."""
+    undecided, decided = materialize(fingerprints(docs, chunk_bytes, primes)), []
+    while True:
+        nominees = materialize(_with_group(undecided))
+        differing = materialize(_differing(_identified(docs), nominees.where(F.col("n_members") > 1), chunk_bytes))
+        if differing.isEmpty():
+            break
+        decided.append(_with_group(undecided.join(differing, "identity", "left_anti")))
+        undecided = materialize(undecided.join(differing, "identity", "left_semi"))
+    return reduce(DataFrame.unionByName, decided, nominees).withColumn("kept", F.col("identity") == F.col("keeper"))
+
+
 def _with_group(prints: DataFrame) -> DataFrame:
-    groups = prints.groupBy("fingerprint").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = prints.groupBy("fingerprint").agg(
+        F.max("identity").alias("keeper"), F.count("*").alias("n_members"), F.sum("n_rows").alias("group_size")
+    )
     return join_group_totals(prints, groups, "fingerprint")
 
 
 def _differing(texts: DataFrame, nominees: DataFrame, chunk_bytes: int) -> DataFrame:
     """The nominees with a chunk unlike the kept document's. A team's chunks stream past that one, which sorts first."""
-    n_teams = F.ceil(F.least(F.sqrt("group_size"), F.col("group_size") / _MIN_TEAM_SIZE)).alias("n_teams")
-    members = texts.join(broadcast_if_short(nominees.select("doc_id", "keep_id", n_teams)), "doc_id")
-    is_copy = F.col("doc_id") != F.col("keep_id")
-    own_team = F.array(F.pmod(F.xxhash64("doc_id"), "n_teams"))
+    n_teams = F.ceil(F.least(F.sqrt("n_members"), F.col("n_members") / _MIN_TEAM_SIZE)).alias("n_teams")
+
+    def chunks_of(members: DataFrame) -> DataFrame:
+        listed = broadcast_if_short(members.select("identity", "keeper", n_teams))
+        return _chunks(texts.join(listed, "identity"), chunk_bytes)
+
+    chunks, resent = chunks_of(nominees.where(F.col("n_rows") == 1)), nominees.where(F.col("n_rows") > 1)
+    if not resent.isEmpty():
+        chunks = chunks.union(chunks_of(resent).distinct())  # All repeats of a row would land in the same team.
+    is_copy = F.col("identity") != F.col("keeper")
+    own_team = F.array(F.pmod(F.xxhash64("identity"), "n_teams"))
     teams = F.when(is_copy, own_team).otherwise(F.sequence(F.lit(0), F.col("n_teams") - 1))
-    chunks = _chunks(members, chunk_bytes).select("doc_id", "keep_id", "offset", "text", F.explode(teams).alias("team"))
-    so_far = Window.partitionBy("keep_id", "offset", "team").orderBy(is_copy, "text")
+    dealt = chunks.select("identity", "keeper", "offset", "text", F.explode(teams).alias("team"))
+    so_far = Window.partitionBy("keeper", "offset", "team").orderBy(is_copy)
     original = F.first("text").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    compared = chunks.withColumn("differs", F.col("text") != original)
-    return compared.where(is_copy & F.col("differs")).select("doc_id").distinct()
+    compared = dealt.withColumn("differs", F.col("text") != original)
+    return compared.where(is_copy & F.col("differs")).select("identity").distinct()

@@ -84,9 +84,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays, and the SHA-256 of its text."""
-    docs = read_table(spark, folder, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicate_groups(docs).drop("n_rows").join(digests, "doc_id")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    return exact_dedup.exact_duplicate_groups(read_table(spark, folder, "documents"), digest)
 
 
 def token_file_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallydock.llm.slabs import ids_and_texts
 from tallydock.sinks.scratch import materialize
 
-# Rows of a few numbers each; as a hash table they take well under 100 MB.
+# Rows of a few numbers each; as a hash table they take some 200 MB at most.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CLASSES = 4096
 

@@ -26,7 +26,8 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "fingerprint component_id keep_id kept group_size n_rows offset count score label lang_pred ids item_id anchors "
-    "runs first key host path rule verdict id digest part turns high n_turns step start n_bytes odd.name"
+    "runs first key host path rule verdict id digest part turns high n_turns step start n_bytes identity keeper "
+    "odd.name"
 ).split()
 
 

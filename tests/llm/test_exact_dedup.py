@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 
-from tallydock.llm import exact_dedup, queries
+from tallydock.llm import exact_dedup, queries, selection
 from tallydock.statements import sql_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, rows
@@ -13,7 +14,7 @@ from tests.support import assert_matches_sql, rows
 def plain_groups(texts) -> list[tuple]:
     texts = [text or "" for text in texts]
     last, sizes = {text: doc_id for doc_id, text in enumerate(texts)}, Counter(texts)
-    return [(doc_id, last[text], sizes[text], doc_id == last[text], 1) for doc_id, text in enumerate(texts)]
+    return [(doc_id, last[text], sizes[text], doc_id == last[text]) for doc_id, text in enumerate(texts)]
 
 
 def test_sample_corpus_matches_its_sql(spark, data_dir):
@@ -23,7 +24,8 @@ def test_sample_corpus_matches_its_sql(spark, data_dir):
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 1000])
 def test_chunks_compose_to_the_polynomial_of_the_whole_text(spark, chunk_bytes):
-    found = by_id(exact_dedup.fingerprints(documents(spark, ODD_TEXTS), chunk_bytes))
+    prints = exact_dedup.fingerprints(documents(spark, ODD_TEXTS), chunk_bytes)
+    found = by_id(prints.select("identity.doc_id", "fingerprint"))
     for doc_id, text in enumerate(ODD_TEXTS):
         data = (text or "").encode()
         value = sum(byte * exact_dedup.BASE**place for place, byte in enumerate(data))
@@ -44,14 +46,39 @@ def test_odd_texts_long_texts_and_a_large_group(spark):
     assert sorted(rows(groups)) == plain_groups(texts)
 
 
-def test_repeated_rows_and_rows_without_an_id(spark):
-    records = [(1, "same"), (2, "same"), (2, "same"), (None, "same"), (3, "x"), (3, ""), (4, "x")]
-    docs = with_clashing_columns(documents(spark, records))
+def test_repeated_rows_reused_ids_and_rows_without_an_id(spark, tmp_path):
+    expected = [
+        (1, "same", 2, 4, False),
+        (2, "same", 2, 4, True),
+        (2, "same", 2, 4, True),
+        (None, "same", 2, 4, False),
+        (3, "x", 4, 2, False),
+        (3, "", 3, 2, True),
+        (3, None, 3, 2, True),
+        (4, "x", 4, 2, True),
+        (None, "nameless", None, 2, True),
+        (None, "nameless", None, 2, True),
+    ]
+    docs = with_clashing_columns(documents(spark, [row[:2] for row in expected]))
     groups = exact_dedup.exact_duplicate_groups(docs, chunk_bytes=3)
-    assert sorted(rows(groups)) == [(1, 2, 2, False, 1), (2, 2, 2, True, 2), (3, 3, 1, True, 1), (4, 4, 1, True, 1)]
+    assert Counter(rows(groups)) == Counter((doc_id, *verdict) for doc_id, _, *verdict in expected)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_matches_sql(queries.exact_copies(spark, str(tmp_path)), sql_of(queries.exact_copies), tmp_path)
+
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(rows(kept.select("doc_id", "text"))) == Counter(records[2:])
+    remaining = sorted((text or "", doc_id) for doc_id, text, *_ in rows(kept))
+    assert remaining == [("", 3), ("nameless", None), ("same", 2), ("x", 4)]
+
+
+def test_colliding_texts_under_reused_ids_without_broadcasts(spark, monkeypatch, no_automatic_broadcast):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", -1)
+    generator = random.Random(5)
+    # Modulo 2, these texts have the same fingerprint, and the last is made of chunks of the others.
+    records = [(generator.choice([None, 1, 2, 3]), generator.choice(["aaca", "caaa", "aaaa"])) for _ in range(25)]
+    kept = exact_dedup.drop_exact_duplicates(documents(spark, records), chunk_bytes=2, primes=[2])
+    largest = {text: doc_id for doc_id, text in sorted(records, key=lambda record: record[0] or 0)}
+    assert sorted(rows(kept.select("text", "doc_id"))) == sorted(largest.items())
 
 
 def test_empty_table(spark):
