@@ -12,6 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.operators.joins import join_group_totals
 from tallydock.sinks.scratch import materialize
 
 VERDICTS = ("allow", "block")
@@ -31,8 +32,8 @@ def judge_urls(
     a null path fits every path. `default` applies where no rule fits.
 
     The host follows the first `://` and has A to Z in lower case; the path ends before `?` or `#`. Both are empty if
-    the URL is null or has no `://`. Rows that agree in id, host and path give one row, and null is an id like any
-    other. URLs may have any length, other columns are ignored, and an empty table gives no rows.
+    the URL is null or has no `://`. Every row is judged and returned, repeated or without an id as well. URLs may have
+    any length, other columns are ignored, and an empty table gives no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"a verdict is one of {VERDICTS}")
@@ -59,15 +60,15 @@ def judge_urls(
     expressions = (
         parsed.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
         .withColumn("prefix", F.explode(F.array_distinct(prefixes)))
-        .select("id", "host", "path", _digest(F.col("suffix"), F.col("prefix")).alias("digest"))
+        .select("host", "path", _digest(F.col("suffix"), F.col("prefix")).alias("digest"))
     )
     same_start = F.substring("digest", 1, prefix_bytes) == F.substring("rule_digest", 1, prefix_bytes)
     confirmed = F.col("digest") == F.col("rule_digest")
     precedence = F.struct(F.length("rule"), F.col("verdict") == "block", "rule", "verdict")
+    candidates = expressions.join(index, same_start)
+    winners = candidates.groupBy("host", "path").agg(F.max(F.when(confirmed, precedence)).alias("winner"))
     return (
-        expressions.join(index, same_start, "left")
-        .groupBy("id", "host", "path")
-        .agg(F.max(F.when(confirmed, precedence)).alias("winner"))
+        join_group_totals(parsed, winners, ["host", "path"], "left")
         .select("id", "host", "path", "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict"))
         .withColumnRenamed("id", id_column)
     )

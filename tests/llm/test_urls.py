@@ -67,9 +67,21 @@ def test_colliding_hash_prefixes_are_confirmed(spark, monkeypatch, no_automatic_
 
 def test_ties_nulls_and_repeated_rows(spark):
     rules = [("allow", "A.test", None), ("block", "a.test", ""), ("block", None, "/"), (None, "b.test", "/")] * 2
-    pages = inline_frame(spark, [(1, "http://a.test"), (1, "http://a.test"), (None, "http://b.test/")], PAGES)
+    records = [(None, None), (None, "junk"), (1, "http://a.test"), (1, "http://a.test"), (1, "http://b.test/")]
+    pages = inline_frame(spark, records, PAGES)
     found = rows(urls.judge_urls(pages, inline_frame(spark, rules, RULES)).orderBy("host"))
-    assert found == [(1, "a.test", "", "a.test", "block"), (None, "b.test", "/", None, "allow")]
+    assert found == [
+        *[(None, "", "", None, "allow")] * 2,
+        *[(1, "a.test", "", "a.test", "block")] * 2,
+        (1, "b.test", "/", None, "allow"),
+    ]
+
+
+def test_repeated_rows_and_reused_ids_match_their_sql(spark, tmp_path):
+    records = [(1, "http://example.org/es/1"), (1, "http://a.com/fr/"), (None, None), (None, "junk")] * 2
+    inline_frame(spark, records, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    found = assert_matches_sql(queries.url_verdicts(spark, str(tmp_path)), sql_of(queries.url_verdicts), tmp_path)
+    assert len(found) == len(records)
 
 
 def test_empty_tables_and_unknown_verdicts(spark):
