@@ -5,7 +5,8 @@ its q-grams survive, on at most `k + 1` neighbouring diagonals. Shared q-grams a
 bands of diagonals, and only the bands that reach this bound are aligned. The filter loses no occurrence.
 
 Texts are compared in lower case, with each run of white space, punctuation and symbols as one space. The benchmark is
-indexed in blocks of bounded size; each block is one scan of the corpus, and no text is shuffled.
+indexed in blocks of bounded size, of which only one is broadcast at a time. Each block is one scan of the corpus, and
+no text is shuffled.
 """
 
 from __future__ import annotations
@@ -119,6 +120,7 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _scan(docs: DataFrame, passages: pa.Table, matching: Matching) -> DataFrame:
+    """The occurrences of one block of passages. They are stored, so that its index can be freed before the next."""
     lengths = passages["points"].combine_chunks().value_lengths().to_numpy()
     # The longest grams of which the lemma still promises one.
     gram_chars = np.minimum(lengths // (lengths * matching.max_edit_percent // 100 + 1), matching.q)
@@ -137,7 +139,10 @@ def _scan(docs: DataFrame, passages: pa.Table, matching: Matching) -> DataFrame:
         names = [shared.value[index].names[passage] for index, passage in zip(numbers, passage_numbers)]
         return [slab["doc_id"].take(rows), *map(list, zip(*names)), edits]
 
-    return map_slabs(ids_and_texts(docs), search, "doc_id long, item_id long, passage int, edits int")
+    try:
+        return materialize(map_slabs(ids_and_texts(docs), search, "doc_id long, item_id long, passage int, edits int"))
+    finally:
+        shared.destroy()
 
 
 class _Index:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from tallydock.llm import decontamination, queries
 from tallydock.llm.decontamination import Matching
@@ -69,6 +70,17 @@ def test_sample_corpus_has_its_verbatim_leaks_flagged_and_little_else(spark, dat
     assert sum(row.contaminated for row in found.values()) > 10
 
 
+def test_only_one_block_of_the_benchmark_is_broadcast_at_a_time(spark, monkeypatch):
+    events, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *arguments: events.append("sent") or broadcast(*arguments))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: events.append("freed") or destroy(shared))
+    items = [prose(20, seed) for seed in range(6)]
+    benchmark = inline_frame(spark, enumerate(items), ITEMS)
+    found = decontamination.find_overlaps(documents(spark, items), benchmark, Matching(block_passages=2))
+    assert events == ["sent", "freed"] * 3
+    assert sorted(rows(found)) == [(number, number, 0, 0) for number in range(6)]
+
+
 def test_case_and_punctuation_are_folded():
     points, offsets = decontamination.fold(pa.array([" Ünï, CODE--\n42 ", None, "日本。x"]))
     assert ["".join(map(chr, text)) for text in np.split(points, offsets[1:-1])] == ["ünï code 42 ", "", "日本 x "]
