@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder. All but the last return
 those documents' own columns, whatever they are. A text that is null or has no letter goes at the first stage, and a
-repeated row at the second. Rows without an id cannot be told apart, so they are not deduplicated. An empty corpus gives
-no rows.
+repeated row at the second. A row without an id can go as an exact copy, but not as a near one. An empty corpus gives no
+rows.
 """
 
 from __future__ import annotations
