@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallydock.llm.slabs import ids_and_texts
 from tallydock.sinks.scratch import materialize
 
-# Rows of a few numbers each; as a hash table they take some 200 MB at most.
-MAX_BROADCAST_ROWS = 1_000_000
+# As a hash table, this many numbers take under 100 MB, however they are divided into rows.
+MAX_BROADCAST_NUMBERS = 1_000_000
 MAX_CLASSES = 4096
 
 _STEPS_PER_HALVING = 16
@@ -18,7 +19,8 @@ _BYTES_PER_ROW = 64
 
 def broadcast_if_short(stored: DataFrame) -> DataFrame:
     """A stored table of a few numbers per row, marked for broadcast if a count allows. Otherwise a join shuffles."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    width = sum(len(field.dataType) if isinstance(field.dataType, StructType) else 1 for field in stored.schema)
+    return F.broadcast(stored) if stored.count() * width <= MAX_BROADCAST_NUMBERS else stored
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

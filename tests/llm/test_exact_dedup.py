@@ -72,7 +72,7 @@ def test_repeated_rows_reused_ids_and_rows_without_an_id(spark, tmp_path):
 
 
 def test_colliding_texts_under_reused_ids_without_broadcasts(spark, monkeypatch, no_automatic_broadcast):
-    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(selection, "MAX_BROADCAST_NUMBERS", -1)
     generator = random.Random(5)
     # Modulo 2, these texts have the same fingerprint, and the last is made of chunks of the others.
     records = [(generator.choice([None, 1, 2, 3]), generator.choice(["aaca", "caaa", "aaaa"])) for _ in range(25)]

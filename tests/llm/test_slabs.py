@@ -58,7 +58,7 @@ def test_the_training_sample_is_bounded_and_keeps_a_rare_label(spark):
 
 @pytest.mark.parametrize("limit", [0, 100])
 def test_ids_are_broadcast_only_within_the_bound(spark, monkeypatch, no_automatic_broadcast, limit):
-    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(selection, "MAX_BROADCAST_NUMBERS", limit)
     docs = documents(spark, [(1, "a"), (2, "b"), (None, "c")])
     kept = selection.without(docs, docs.where("text != 'b'"))
     assert [row.text for row in kept.collect()] == ["b"]
