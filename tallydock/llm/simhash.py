@@ -44,13 +44,14 @@ _KEY_BLOCKS = 4
 def near_duplicate_groups(
     docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2, n_pivots: int = 32
 ) -> DataFrame:
-    """`doc_id`, `fingerprint` and `component_id`, the smallest id reachable over links, for every row that has an id.
+    """`doc_id`, `fingerprint` and `component_id`, the smallest id reachable over links, for every row.
 
     Fingerprints are linked if they differ in at most `max_distance` bits. Null, empty and blank texts have the
-    fingerprint zero, which links like any other. A repeated row is returned as often as it came. Long texts count in
-    full, other columns are ignored, and an empty table gives no rows.
+    fingerprint zero, which links like any other. A repeated row is returned as often as it came. A row without an id
+    links too, and its `component_id` is null only if it reaches no id. Long texts count in full, other columns are
+    ignored, and an empty table gives no rows.
     """
-    prints = materialize(fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle_words))
+    prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(spanning_links(distinct, max_distance, n_pivots)).toDF("fingerprint", "root")
     linked = distinct.join(components, "fingerprint")
@@ -63,7 +64,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The rows of `docs`, with all their columns, that have their group's smallest id. Rows without an id stay."""
+    """The rows of `docs`, with all their columns, that have their group's smallest id.
+
+    Rows are dropped by their id: those without one stay, and those that share one go if any of them is a near copy.
+    """
     return without(docs, near_duplicate_groups(docs, **options).where(F.col("doc_id") != F.col("component_id")))
 
 

@@ -106,11 +106,25 @@ def test_odd_and_long_texts(spark):
 
 def test_repeated_rows_and_rows_without_an_id(spark):
     docs = with_clashing_columns(documents(spark, [(5, "a b c"), (5, "a b c"), (9, "A  B C"), (None, "a b c")]))
-    assert sorted(rows(simhash.near_duplicate_groups(docs).drop("fingerprint"))) == [(5, 5), (5, 5), (9, 5)]
+    groups = simhash.near_duplicate_groups(docs).drop("fingerprint")
+    assert rows(groups.orderBy("doc_id")) == [(None, 5), (5, 5), (5, 5), (9, 5)]
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["5", "5", "None"]
 
 
+def test_a_row_without_an_id_links_its_neighbours(spark, monkeypatch):
+    records = [(1, 0b0000), (None, 0b0011), (2, 0b1111), (None, -1)]
+    prints = inline_frame(spark, records, "doc_id long, fingerprint long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, shingle_words: docs)
+    groups = simhash.near_duplicate_groups(prints).orderBy("fingerprint").drop("fingerprint")
+    assert rows(groups) == [(None, None), (1, 1), (None, 1), (2, 1)]
+
+
+def test_rows_that_share_an_id_go_together(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "A B C"), (2, "something else entirely")])
+    assert rows(simhash.drop_near_duplicates(docs)) == [(1, "a b c")]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
