@@ -1,8 +1,9 @@
 """Find benchmark items in a corpus, verbatim or lightly edited, with a q-gram filter and banded alignment.
 
-The q-gram lemma: if a passage of `m` characters occurs with at most `k` edits, then at least `m + 1 - q * (k + 1)` of
+The q-gram lemma: if a quote of `m` characters occurs with at most `k` edits, then at least `m + 1 - q * (k + 1)` of
 its q-grams survive, on at most `k + 1` neighbouring diagonals. Shared q-grams are therefore counted in overlapping
-bands of diagonals, and only the bands that reach this bound are aligned. The filter loses no occurrence.
+bands of diagonals, and only the bands that reach this bound, and then that for grams of half the length, are aligned.
+The filter loses no occurrence.
 
 Texts are compared in lower case, with each run of white space, punctuation and symbols as one space. The benchmark is
 indexed in blocks of bounded size, of which only one is broadcast at a time. Each block is one scan of the corpus, and
@@ -13,9 +14,9 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -30,7 +31,7 @@ from tallydock.sinks.scratch import materialize
 
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 13
+_BANDS_AT_ONCE = 1 << 8
 _MAX_BUCKET_BITS = 23
 
 
@@ -38,10 +39,14 @@ _MAX_BUCKET_BITS = 23
 class Matching:
     """What counts as an occurrence, and how the search is divided.
 
-    An item is cut into equal passages of at most `passage_chars`, so that a long excerpt is found too. A passage occurs
-    if a stretch of text is within `max_edit_percent` of its length in edits; wherever a whole item is that close, one
-    of its passages is. Items under `min_chars` would occur by chance and are not searched for. `q` (lowered where a
-    passage needs it) and `block_passages` affect only the cost.
+    A quote is any stretch of an item, wherever it begins, from half of `passage_chars` up to `passage_chars` long; a
+    shorter item has only itself as a quote. A quote occurs if a stretch of text is within `max_edit_percent` of its
+    length in edits. Wherever a longer excerpt or a whole item is that close, one of its quotes is. Passage `n` holds
+    the quotes that begin in the `passage_chars` characters from `n * passage_chars` on, so passages overlap.
+
+    Items under `min_chars` would occur by chance and are not searched for.
+
+    `q` (lowered where a passage needs it) and `block_passages` affect only the cost.
     """
 
     max_edit_percent: int = 10
@@ -54,9 +59,17 @@ class Matching:
         if not 0 <= self.max_edit_percent <= 50 or min(self.passage_chars, self.min_chars, self.q) < 1:
             raise ValueError("max_edit_percent must be 0 to 50, and the lengths positive")
 
+    def budget(self, n_chars: np.ndarray) -> np.ndarray:
+        """The most edits that any quote within `n_chars` characters may have."""
+        return np.minimum(n_chars, self.passage_chars) * self.max_edit_percent // 100
+
+    def quote_lengths(self, n_chars: int) -> np.ndarray:
+        """The lengths of the quotes of an item or passage, in ascending order."""
+        return np.arange(min(n_chars, (self.passage_chars + 1) // 2), min(n_chars, self.passage_chars) + 1)
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """`doc_id`, `item_id`, `passage` (its number in the item) and the fewest `edits` with which that passage occurs.
+    """`doc_id`, `item_id`, `passage` (its number in the item) and the fewest `edits` with which a quote of it occurs.
 
     `benchmark` has `item_id` and `text`. Null and empty texts match nothing, on either side. Rows that repeat an id
     share their result, and null is an id like any other. Texts are searched in full, other columns are ignored, and if
@@ -111,7 +124,8 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
         rows = []
         for item_id, item in zip(slab["item_id"].to_pylist(), np.split(points, offsets[1:-1])):
             if (n_chars := len(item) - 1) >= matching.min_chars:
-                parts = np.array_split(item[:n_chars], math.ceil(n_chars / matching.passage_chars))
+                starts = range(0, n_chars - matching.quote_lengths(n_chars)[0] + 1, matching.passage_chars)
+                parts = [item[start : min(start + 2 * matching.passage_chars - 1, n_chars)] for start in starts]
                 rows += [(item_id, number, part) for number, part in enumerate(parts)]
         return [list(column) for column in zip(*rows)]
 
@@ -123,7 +137,7 @@ def _scan(docs: DataFrame, passages: pa.Table, matching: Matching) -> DataFrame:
     """The occurrences of one block of passages. They are stored, so that its index can be freed before the next."""
     lengths = passages["points"].combine_chunks().value_lengths().to_numpy()
     # The longest grams of which the lemma still promises one.
-    gram_chars = np.minimum(lengths // (lengths * matching.max_edit_percent // 100 + 1), matching.q)
+    gram_chars = np.minimum(_promised_chars(lengths, 0, matching), matching.q)
     indexes = [_Index(passages.filter(gram_chars == q), int(q), matching) for q in np.unique(gram_chars)]
     shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
@@ -145,19 +159,46 @@ def _scan(docs: DataFrame, passages: pa.Table, matching: Matching) -> DataFrame:
         shared.destroy()
 
 
+def _least(lengths: np.ndarray, measure: Callable[[np.ndarray], np.ndarray], matching: Matching) -> np.ndarray:
+    """For passages of the given lengths, the least that `measure` gives for the length of any of their quotes."""
+    distinct, inverse = np.unique(lengths, return_inverse=True)
+    return np.array([measure(matching.quote_lengths(n_chars)).min() for n_chars in distinct], np.int64)[inverse]
+
+
+def _promised_grams(lengths: np.ndarray, q: int, matching: Matching) -> np.ndarray:
+    """For each passage, the number of q-grams that survive in every occurrence of its quotes."""
+    return _least(lengths, lambda chars: chars + 1 - q * (matching.budget(chars) + 1), matching)
+
+
+def _promised_chars(lengths: np.ndarray, n_edits: int, matching: Matching) -> np.ndarray:
+    """For each passage, the length of a part with at most `n_edits` that every occurrence of its quotes must have."""
+    return _least(lengths, lambda chars: chars // (matching.budget(chars) // (n_edits + 1) + 1), matching)
+
+
+def _in_portions(judge: Callable[..., np.ndarray], bands: np.ndarray) -> np.ndarray:
+    """One number for each column of `bands`, whose rows are the arguments of `judge`."""
+    verdicts = np.zeros(bands.shape[1], np.int64)
+    for at in range(0, len(verdicts), _BANDS_AT_ONCE):
+        verdicts[at : at + _BANDS_AT_ONCE] = judge(*bands[:, at : at + _BANDS_AT_ONCE])
+    return verdicts
+
+
 class _Index:
     """Passages, and where in them each hashed q-gram stands. Grams that share a hash only add to a band's count."""
 
     def __init__(self, passages: pa.Table, q: int, matching: Matching):
         lists = passages["points"].combine_chunks()
         self.names = list(zip(passages["item_id"].to_pylist(), passages["passage"].to_pylist()))
-        self._q, self._points = q, lists.flatten().to_numpy()
+        self._q, self._matching, self._points = q, matching, lists.flatten().to_numpy()
         self._lengths = lists.value_lengths().to_numpy().astype(np.int64)
         self._starts = offsets_of(self._lengths)[:-1]
-        self._budgets = self._lengths * matching.max_edit_percent // 100
-        self._min_hits = self._lengths + 1 - q * (self._budgets + 1)
+        max_edits = int(matching.budget(self._lengths).max())
+        self._shortest = _least(self._lengths, lambda chars: chars, matching)
+        self._min_hits, self._half_q = _promised_grams(self._lengths, q, matching), (q + 1) // 2
+        self._min_half_hits = _promised_grams(self._lengths, self._half_q, matching)
+        self._promised = [_promised_chars(self._lengths, n_edits, matching) for n_edits in range(max_edits + 1)]
         # A band is two strips of diagonals, so any run of one more diagonal than a strip has lies within a band.
-        self._strip = max(int(self._budgets.max()), 1)
+        self._strip = max(max_edits, 1)
         self._reach = int(self._lengths.max()) + 2 * self._strip
 
         self._bucket_bits = min(len(self._points).bit_length() + 4, _MAX_BUCKET_BITS)
@@ -170,16 +211,15 @@ class _Index:
         self._occupied = np.diff(self._bucket_starts) > 0
 
     def occurrences(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Three rows: the text, the passage that occurs in it, and the edits needed within one band."""
+        """Three rows: the text, the passage that is quoted in it, and the edits needed within one band."""
         passages, diagonals = self._promising_bands(points)
         # The texts lie end to end, so a band may touch several. It is aligned with each of them.
         first, last = np.searchsorted(offsets[1:-1], [diagonals, diagonals + self._reach], "right")
         rows, n_rows = ranges(first, last - first + 1), last - first + 1
-        passages, diagonals, edits = passages.repeat(n_rows), diagonals.repeat(n_rows), np.zeros_like(rows)
-        for some in (slice(at, at + _BANDS_AT_ONCE) for at in range(0, len(rows), _BANDS_AT_ONCE)):
-            extent = offsets[rows[some]], offsets[rows[some] + 1]
-            edits[some] = self._banded_distances(passages[some], diagonals[some], points, *extent)
-        return np.stack([rows, passages, edits])[:, edits <= self._budgets[passages]]
+        bands = np.stack([passages.repeat(n_rows), diagonals.repeat(n_rows), offsets[rows], offsets[rows + 1]])
+        dense = np.flatnonzero(_in_portions(partial(self._has_half_grams, points), bands))
+        edits = _in_portions(partial(self._banded_distances, points), bands[:, dense])
+        return np.stack([rows[dense], bands[0, dense], edits])[:, edits >= 0]
 
     def _buckets(self, points: np.ndarray) -> np.ndarray:
         return (ngram_hashes(points, self._q) >> np.uint64(64 - self._bucket_bits)).view(np.int64)
@@ -209,20 +249,53 @@ class _Index:
             strips = (positions[some].repeat(n_hits[some]) - self._places[entries] + self._reach) // self._strip
             yield self._owners[entries].astype(np.int64) << 32 | strips
 
+    def _differences(
+        self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, begins: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """By place in the passage, diagonal and band: whether the passage differs from `points[begin:end]` there."""
+        n_chars, width = self._lengths[passages].max(), 2 * self._strip
+        columns = diagonals + np.arange(n_chars + width)[:, None]
+        text = np.where((columns >= begins) & (columns < ends), points.take(columns, mode="clip"), -1)
+        wanted = self._points.take(self._starts[passages] + np.arange(n_chars)[:, None], mode="clip")
+        return np.stack([text[shift : shift + n_chars] != wanted for shift in range(width)], axis=1)
+
+    def _has_half_grams(self, points: np.ndarray, passages: np.ndarray, *extents: np.ndarray) -> np.ndarray:
+        """Whether each band also holds the shorter grams that the lemma demands, as a phrase shared by chance won't."""
+        differs = self._differences(points, passages, *extents)
+        n_grams = len(differs) - self._half_q + 1
+        broken = reduce(np.logical_or, (differs[shift : shift + n_grams] for shift in range(self._half_q)))
+        return n_grams - broken.all(axis=1).sum(axis=0) >= self._min_half_hits[passages]
+
     def _banded_distances(
-        self, passages: np.ndarray, diagonals: np.ndarray, points: np.ndarray, begins: np.ndarray, ends: np.ndarray
+        self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, begins: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        """The fewest edits that turn each passage into a stretch of `points[begin:end]` without leaving its band."""
+        """The fewest edits with which a quote of each passage occurs in `points[begin:end]` within its band, or -1.
+
+        For 0, 1, 2... edits in turn, `firsts` holds for each place in the passage and each diagonal where the longest
+        stretch begins that ends there with no more edits. That covers all quotes at once. A band is left as soon as it
+        has a quote, or lacks the part that any occurrence would have.
+        """
         lengths, width = self._lengths[passages], 2 * self._strip
-        columns = diagonals + np.arange(lengths.max() + width)[:, None]
-        text = np.where((columns >= begins) & (columns < ends), points.take(columns, mode="clip"), -1)
-        wanted = self._points.take(self._starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
-        slope = np.arange(width, dtype=np.int32)[:, None]
-        costs, distances = np.zeros((width, len(passages)), np.int32), np.zeros(len(passages), np.int64)
-        for row, characters in enumerate(wanted):
-            reached = costs + (text[row : row + width] != characters)
-            np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - slope) + slope
-            finished = lengths == row + 1
-            distances[finished] = costs[:, finished].min(axis=0)
+        places = np.arange(lengths.max() + 1).astype(np.min_scalar_type(lengths.max()))[:, None]
+        differs = self._differences(points, passages, diagonals, begins, ends)
+        distances, bands, after_edit = np.full(len(passages), -1), np.arange(len(passages)), places[1:, None]
+        for n_edits, promised in enumerate(self._promised):
+            firsts = np.zeros((len(places), width, len(bands)), places.dtype)
+            np.multiply(after_edit, differs, out=firsts[1:])
+            for before, current in pairwise(firsts):
+                np.maximum(before, current, out=current)
+            first = firsts.min(axis=1)
+            spans = (places - first) * (places <= lengths[bands])
+            longest = (spans * (first < self._matching.passage_chars)).max(axis=0).astype(np.int64)
+            quoted = (longest >= self._shortest[passages[bands]]) & (n_edits <= self._matching.budget(longest))
+            distances[bands[quoted]] = n_edits
+            undecided = ~quoted & (spans.max(axis=0) >= promised[passages[bands]])
+            if not undecided.any():
+                break
+            if not undecided.all():
+                bands, firsts, differs = (array.compress(undecided, axis=-1) for array in (bands, firsts, differs))
+            # A character is replaced, left out of the text, or added to it.
+            after_edit = firsts[:-1].copy()
+            np.minimum(after_edit[:, :-1], firsts[:-1, 1:], out=after_edit[:, :-1])
+            np.minimum(after_edit[:, 1:], firsts[1:, :-1], out=after_edit[:, 1:])
         return distances

@@ -70,7 +70,7 @@ def maximal_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, whether and which benchmark items occur in it, with up to 10% of their characters edited."""
+    """For each document, the benchmark items that it holds whole or for 80 characters or more, up to 10% edited."""
     docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     return decontamination.flag_contaminated(docs, benchmark)
 

@@ -30,6 +30,22 @@ def plain_distance(passage: str, text: str) -> int:
     return int(costs.min())
 
 
+def plain_quotes(item: str, text: str, percent: int, passage_chars: int = 160) -> dict[int, int]:
+    """The fewest edits of a quote in each passage that has one, from a full table for every start in the item."""
+    wanted, points = (np.array([ord(character) for character in string]) for string in (item, text))
+    shortest, slope, found = min(len(item), (passage_chars + 1) // 2), np.arange(len(text) + 1), {}
+    costs = np.zeros((len(item) - shortest + 1, len(text) + 1), int)
+    for length in range(1, min(len(item), passage_chars) + 1):
+        costs = costs[: len(item) - length + 1]
+        reached, differs = costs + 1, points != wanted[length - 1 :][: len(costs), None]
+        reached[:, 1:] = np.minimum(reached[:, 1:], costs[:, :-1] + differs)
+        costs = np.minimum.accumulate(reached - slope, axis=1) + slope
+        for start, edits in enumerate(costs.min(axis=1).tolist()):
+            if length >= shortest and edits <= length * percent // 100:
+                found[start // passage_chars] = min(edits, found.get(start // passage_chars, edits))
+    return dict(sorted(found.items()))
+
+
 def with_typos(text: str, n: int, generator: random.Random) -> str:
     kinds = generator.choice([[(0, "x")], [(1, "")], [(0, "x"), (1, ""), (1, "y")]])
     for _ in range(n):
@@ -51,15 +67,52 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(spark, percent, q, b
     benchmark = inline_frame(spark, enumerate(items), ITEMS)
     found = decontamination.find_overlaps(documents(spark, texts), benchmark, matching)
     expected = [
+        (doc_id, item_id, passage, edits)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        for passage, edits in plain_quotes(item, text + " ", percent).items()
+    ]
+    whole_items = [
         (doc_id, item_id, 0, edits)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
         if (edits := plain_distance(item, text + " ")) <= len(item) * percent // 100
     ]
     assert sorted(rows(found)) == expected
+    assert all(any(row[:3] == whole[:3] and row[3] <= whole[3] for row in expected) for whole in whole_items)
     assert 50 < len({row[0] for row in expected}) < len(texts)
 
 
+@pytest.mark.parametrize("n_words", [30, 62, 130])
+def test_a_quote_is_found_wherever_it_begins_in_the_item(spark, n_words):
+    item = prose(n_words, seed=6)
+    words, benchmark = item.split(), inline_frame(spark, [(7, item)], ITEMS)
+    quotes = [" ".join(words[start : start + 17]) for start in range(n_words - 16)] + [" ".join(words[5:-5])]
+    docs = documents(spark, [f"{prose(9, seed=8)} {quote} {prose(9, seed=9)}" for quote in [item[50:100], *quotes]])
+    flags = sorted(rows(decontamination.flag_contaminated(docs, benchmark)))
+    assert flags == [(0, False, [], None), *[(number + 1, True, [7], 0) for number in range(len(quotes))]]
+    assert list(by_id(decontamination.drop_contaminated(docs, benchmark))) == [0]
+
+
+@pytest.mark.parametrize(("percent", "passage_chars"), [(10, 160), (20, 45)])
+def test_edited_excerpts_of_long_items_match_as_in_full_alignment(spark, percent, passage_chars):
+    generator = random.Random(11)
+    item, texts = prose(90, seed=10, vocabulary=30), []
+    for _ in range(60):
+        excerpt = item[generator.randrange(380) :][: generator.randint(passage_chars // 3, passage_chars + 40)]
+        leak = with_typos(excerpt, len(excerpt) * percent // 100 + generator.randint(-2, 4), generator)
+        texts.append(" ".join(leak.split()))
+    matching = Matching(max_edit_percent=percent, passage_chars=passage_chars)
+    found = decontamination.find_overlaps(documents(spark, texts), inline_frame(spark, [(0, item)], ITEMS), matching)
+    expected = [
+        (doc_id, 0, passage, edits)
+        for doc_id, text in enumerate(texts)
+        for passage, edits in plain_quotes(item, text + " ", percent, passage_chars).items()
+    ]
+    assert sorted(rows(found)) == expected
+    assert 20 < len({row[0] for row in expected}) < len(texts)
+
+
 def test_sample_corpus_has_its_verbatim_leaks_flagged_and_little_else(spark, data_dir):
     found = by_id(queries.benchmark_overlaps(spark, data_dir))
     items = {row["item_id"]: row["text"] for row in table_rows(data_dir, "benchmark")}
