@@ -12,15 +12,17 @@ no text is shuffled.
 
 from __future__ import annotations
 
+import logging
 import math
 import unicodedata
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,27 @@ from tallydock.llm.slabs import Columns, as_bytes, ids_and_texts, map_slabs, off
 from tallydock.llm.words import ngram_hashes
 from tallydock.sinks.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 8
 _MAX_BUCKET_BITS = 23
 
+# The code points, from and up to, of the scripts that put no spaces between words.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),  # Thai, Lao
+        (0x1000, 0x10A0),  # Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x3000, 0x3130),  # Kana, Bopomofo
+        (0x31A0, 0xA4D0),  # Han, Yi
+        (0xF900, 0xFB00),  # Han variants
+        (0xFF66, 0xFFA0),  # Half-width kana
+        (0x20000, 0x40000),  # Rare Han
+    ]
+)
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -44,7 +62,10 @@ class Matching:
     length in edits. Wherever a longer excerpt or a whole item is that close, one of its quotes is. Passage `n` holds
     the quotes that begin in the `passage_chars` characters from `n * passage_chars` on, so passages overlap.
 
-    Items under `min_chars` would occur by chance and are not searched for.
+    With edits, items under `min_chars` would occur by chance. They must stand whole and unedited between word
+    boundaries; in scripts without spaces, such as Chinese and Japanese, each character is a word. Those of them with
+    fewer than `min_words`, such as a bare "yes", are no sign of a leak: they are counted in a warning and listed by
+    `skipped_items`. With `min_words=1`, every item that has a letter or digit is searched for.
 
     `q` (lowered where a passage needs it) and `block_passages` affect only the cost.
     """
@@ -54,9 +75,10 @@ class Matching:
     min_chars: int = 30
     q: int = 8
     block_passages: int = 25_000
+    min_words: int = 2
 
     def __post_init__(self):
-        if not 0 <= self.max_edit_percent <= 50 or min(self.passage_chars, self.min_chars, self.q) < 1:
+        if not 0 <= self.max_edit_percent <= 50 or min(self.passage_chars, self.min_chars, self.min_words, self.q) < 1:
             raise ValueError("max_edit_percent must be 0 to 50, and the lengths positive")
 
     def budget(self, n_chars: np.ndarray) -> np.ndarray:
@@ -75,8 +97,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     share their result, and null is an id like any other. Texts are searched in full, other columns are ignored, and if
     either table is empty there are no rows.
     """
-    passages = materialize(_passages(benchmark, matching).distinct())
-    n_blocks = max(math.ceil(passages.count() / matching.block_passages), 1)
+    entries = materialize(_passages(benchmark, matching).distinct())
+    n_entries, n_passages = entries.agg(F.count("*"), F.count("passage")).first()
+    if n_skipped := n_entries - n_passages:
+        log.warning("%d benchmark items are too trivial to count as a leak; skipped_items lists them", n_skipped)
+    passages = entries.where(F.col("passage").isNotNull())
+    n_blocks = max(math.ceil(n_passages / matching.block_passages), 1)
     block = F.pmod(F.xxhash64(*passages.columns), F.lit(n_blocks))
     scans = [_scan(docs, passages.where(block == number).toArrow(), matching) for number in range(n_blocks)]
     return reduce(DataFrame.union, scans).groupBy("doc_id", "item_id", "passage").agg(F.min("edits").alias("edits"))
@@ -100,6 +126,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return without(docs, find_overlaps(docs, benchmark, matching).select("doc_id").distinct())
 
 
+def skipped_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """`item_id` and `text` of the rows that are not searched for: null, empty, or short and under `min_words`."""
+
+    def pick(slab: pa.RecordBatch) -> Columns:
+        return slab.filter(pa.array([_is_trivial(item, matching) for item in _folded_items(slab)])).columns
+
+    return map_slabs(_items(benchmark), pick, "item_id long, text string")
+
+
 def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the texts as they are compared, and their offsets. Every word is followed by one space."""
     strings = [text.decode(errors="replace") + " " for text in as_bytes(texts)]
@@ -118,37 +153,64 @@ def _folding() -> np.ndarray:
     return table
 
 
+def _is_boundary(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For pairs of neighbouring code points, whether they are not part of one word."""
+    pairs = np.stack([before, after])
+    return ((pairs == _SPACE) | (np.searchsorted(_UNSPACED, pairs, "right") % 2 == 1)).any(axis=0)
+
+
+def _is_trivial(item: np.ndarray, matching: Matching) -> bool:
+    if len(item) >= matching.min_chars:
+        return False
+    word_ends = (item != _SPACE) & _is_boundary(item, np.append(item, _SPACE)[1:])
+    return int(word_ends.sum()) < matching.min_words
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+
+
+def _folded_items(slab: pa.RecordBatch) -> list[np.ndarray]:
+    """The code points of each text, without the space after its last word."""
+    points, offsets = fold(slab["text"])
+    return [item[:-1] for item in np.split(points, offsets[1:-1])]
+
+
 def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The passages of all items. A trivial item has one row instead, whose `passage` is null."""
+
     def cut(slab: pa.RecordBatch) -> Columns:
-        points, offsets = fold(slab["text"])
         rows = []
-        for item_id, item in zip(slab["item_id"].to_pylist(), np.split(points, offsets[1:-1])):
-            if (n_chars := len(item) - 1) >= matching.min_chars:
-                starts = range(0, n_chars - matching.quote_lengths(n_chars)[0] + 1, matching.passage_chars)
-                parts = [item[start : min(start + 2 * matching.passage_chars - 1, n_chars)] for start in starts]
-                rows += [(item_id, number, part) for number, part in enumerate(parts)]
+        for item_id, item in zip(slab["item_id"].to_pylist(), _folded_items(slab)):
+            if len(item) < matching.min_chars:
+                rows.append((item_id, None if _is_trivial(item, matching) else 0, item, True))
+            else:
+                starts = range(0, len(item) - matching.quote_lengths(len(item))[0] + 1, matching.passage_chars)
+                parts = [item[start : start + 2 * matching.passage_chars - 1] for start in starts]
+                rows += [(item_id, number, part, False) for number, part in enumerate(parts)]
         return [list(column) for column in zip(*rows)]
 
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    return map_slabs(items, cut, "item_id long, passage int, points array<int>")
+    return map_slabs(_items(benchmark), cut, "item_id long, passage int, points array<int>, exact boolean")
 
 
 def _scan(docs: DataFrame, passages: pa.Table, matching: Matching) -> DataFrame:
     """The occurrences of one block of passages. They are stored, so that its index can be freed before the next."""
-    lengths = passages["points"].combine_chunks().value_lengths().to_numpy()
-    # The longest grams of which the lemma still promises one.
-    gram_chars = np.minimum(_promised_chars(lengths, 0, matching), matching.q)
-    indexes = [_Index(passages.filter(gram_chars == q), int(q), matching) for q in np.unique(gram_chars)]
+    unedited = replace(matching, max_edit_percent=0, passage_chars=2 * matching.min_chars)
+    indexes = _Index.by_gram_length(passages.filter(~pc.field("exact")), matching)
+    indexes += _ExactIndex.by_gram_length(passages.filter(pc.field("exact")), unedited)
+    n_carried = max(2 * matching.passage_chars, matching.min_chars) + 1
     shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
     def search(slab: pa.RecordBatch) -> Columns:
         found, carried = [np.zeros((4, 0), np.int64)], np.zeros(0, "<i4")
         for section in sections(slab["text"]):
             points, offsets = fold(section)
-            points, offsets = np.append(carried, points), np.append(0, offsets[1:] + len(carried))
+            # What is carried over may begin inside a word. Its first character only serves to tell.
+            begin = int(len(carried) == n_carried)
+            points, offsets = np.append(carried, points), np.append(begin, offsets[1:] + len(carried))
             for number, index in enumerate(shared.value):
                 found.append(np.insert(index.occurrences(points, offsets), 0, number, axis=0))
-            carried = points[-2 * matching.passage_chars :]
+            carried = points[-n_carried:]
         numbers, rows, passage_numbers, edits = np.unique(np.concatenate(found, axis=1), axis=1)
         names = [shared.value[index].names[passage] for index, passage in zip(numbers, passage_numbers)]
         return [slab["doc_id"].take(rows), *map(list, zip(*names)), edits]
@@ -210,6 +272,13 @@ class _Index:
         self._bucket_starts = offsets_of(np.bincount(buckets, minlength=1 << self._bucket_bits)).astype(np.int32)
         self._occupied = np.diff(self._bucket_starts) > 0
 
+    @classmethod
+    def by_gram_length(cls, passages: pa.Table, matching: Matching) -> list[_Index]:
+        """Indexes that hold each passage under the longest grams of which the lemma still promises one."""
+        lengths = passages["points"].combine_chunks().value_lengths().to_numpy()
+        gram_chars = np.minimum(_promised_chars(lengths, 0, matching), matching.q)
+        return [cls(passages.filter(gram_chars == q), int(q), matching) for q in np.unique(gram_chars)]
+
     def occurrences(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Three rows: the text, the passage that is quoted in it, and the edits needed within one band."""
         passages, diagonals = self._promising_bands(points)
@@ -299,3 +368,19 @@ class _Index:
             np.minimum(after_edit[:, :-1], firsts[:-1, 1:], out=after_edit[:, :-1])
             np.minimum(after_edit[:, 1:], firsts[1:, :-1], out=after_edit[:, 1:])
         return distances
+
+
+class _ExactIndex(_Index):
+    """Short items, which count only whole and between word boundaries. Without edits, a strip is one diagonal."""
+
+    def occurrences(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        passages, begins = self._promising_bands(points)
+        rows, ends = np.searchsorted(offsets[1:-1], begins, "right"), begins + self._lengths[passages]
+        inside = (begins >= offsets[rows]) & (ends < offsets[rows + 1])
+        rows, passages, begins, ends = np.stack([rows, passages, begins, ends])[:, inside]
+        found = (begins == 0) | _is_boundary(points[begins - 1], points[begins])
+        found &= _is_boundary(points[ends - 1], points[ends])
+        for place in range(self._lengths.max()):
+            some = np.flatnonzero(found & (begins + place < ends))
+            found[some] = points[begins[some] + place] == self._points[self._starts[passages[some]] + place]
+        return np.stack([rows, passages, np.zeros_like(rows)])[:, found]

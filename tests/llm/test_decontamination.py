@@ -169,6 +169,39 @@ def test_nulls_repeated_rows_and_short_items(spark):
     assert kept.columns == docs.columns and sorted(by_id(kept)) == [2, 3]
 
 
+def test_short_items_are_found_unedited_between_word_boundaries(spark):
+    items = ["Who rang the bell?", "港はどこですか。", "to be", "山水"]
+    cases = [
+        ("who rang the bell", [0]),
+        ("So: WHO rang, the bell? It has to be you.", [0, 2]),
+        ("すみません港はどこですかと聞いた", [1]),
+        ("这里的山水很美", [3]),
+        *[(text, []) for text in ["who rang the ball", "who rang the bells", "into be", "to", "be", *ODD_TEXTS]],
+    ]
+    docs = documents(spark, [text for text, _ in cases], partitions=1)
+    benchmark = inline_frame(spark, enumerate(items), ITEMS)
+    expected = [(doc_id, bool(ids), ids, 0 if ids else None) for doc_id, (_, ids) in enumerate(cases)]
+    assert sorted(rows(decontamination.flag_contaminated(docs, benchmark))) == expected
+    assert sorted(by_id(decontamination.drop_contaminated(docs, benchmark))) == list(range(4, len(cases)))
+
+
+def test_sections_of_a_long_text_neither_hide_a_short_item_nor_add_a_boundary(spark):
+    inside_a_word = ["x" * (SLAB_BYTES - 100) + f"to be {'y' * n_chars} z" for n_chars in range(312, 317)]
+    docs = documents(spark, ["x" * (SLAB_BYTES - 2) + " to be", *inside_a_word], partitions=1)
+    assert rows(decontamination.find_overlaps(docs, inline_frame(spark, [(1, "to be")], ITEMS))) == [(0, 1, 0, 0)]
+
+
+def test_trivial_items_are_reported_and_can_be_searched_too(spark, caplog):
+    items = [(1, "Yes!"), (2, "?"), (3, None), (4, "a"), (5, "yes please"), (6, "z" * 30)]
+    docs, benchmark = documents(spark, ["oh yes", "eyes", "plan A"]), inline_frame(spark, items, ITEMS)
+    assert sorted(rows(decontamination.skipped_items(benchmark))) == items[:4]
+    assert rows(decontamination.find_overlaps(docs, benchmark)) == []
+    assert "4 benchmark items are too trivial" in caplog.text
+    every_word = Matching(min_words=1)
+    assert sorted(rows(decontamination.skipped_items(benchmark, every_word))) == items[1:3]
+    assert sorted(rows(decontamination.find_overlaps(docs, benchmark, every_word))) == [(0, 1, 0, 0), (2, 4, 0, 0)]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [prose(20, seed=4)]), inline_frame(spark, [(None, prose(20, seed=4))], ITEMS)
     assert rows(decontamination.flag_contaminated(docs, benchmark)) == [(0, True, [], 0)]
