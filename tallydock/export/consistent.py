@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,14 +80,31 @@ def _links_to_check(table: Table) -> list[ForeignKey]:
 
 
 def _judged(rows: DataFrame, table: Table, published: Warehouse) -> DataFrame:
-    """Each distinct row with its `outcome`, and once more as `repeated` with the number of its further copies."""
-    distinct = rows.groupBy(table.columns).agg(F.count("*").alias("n_copies"))
-    outcome = F.when(~is_loadable(table), "unloadable")
-    for link in _links_to_check(table):
-        has_parent = f"has_{link.parent.name}"
-        parents = published.read(link.parent).select(*link.parent.key, F.lit(True)).toDF(*link.columns, has_parent)
-        distinct = join_group_totals(distinct, as_lookup(parents.distinct()), list(link.columns), "left")
-        outcome = outcome.when(F.isnull(has_parent), "orphaned")
+    """Each distinct row with its `outcome`, and once more as `repeated` with the number of its further copies.
+
+    Whole rows are shuffled once: the join that marks the orphans also brings the copies of a row together.
+    """
+    marked = _with_orphans_marked(rows, table, published)
+    distinct = marked.groupBy(*table.columns, "is_orphan").agg(F.count("*").alias("n_copies"))
+    outcome = F.when(~is_loadable(table), "unloadable").when(F.col("is_orphan"), "orphaned")
     first = F.struct(outcome.otherwise("published").alias("outcome"), F.lit(1).cast("long").alias("n_rows"))
     further = F.struct(F.lit("repeated").alias("outcome"), (F.col("n_copies") - 1).alias("n_rows"))
     return distinct.select(*table.columns, F.inline(F.array(first, further))).where(F.col("n_rows") > 0)
+
+
+def _with_orphans_marked(rows: DataFrame, table: Table, published: Warehouse) -> DataFrame:
+    """The rows with `is_orphan`, true where a reference finds no published row. Only key columns go to the parents.
+
+    A row's own key goes along to spread the rows of a frequent parent. Rows with a null in any of these columns stay
+    unmarked; they are unloadable.
+    """
+    if not (links := _links_to_check(table)):
+        return rows.withColumn("is_orphan", F.lit(False))
+    keys = list(dict.fromkeys(chain(table.key, *(link.columns for link in links))))
+
+    def without_parent(link: ForeignKey) -> DataFrame:
+        parents = published.read(link.parent).select(*link.parent.key).toDF(*link.columns)
+        return rows.join(as_lookup(parents), list(link.columns), "left_anti").select(keys)
+
+    orphans = reduce(DataFrame.union, map(without_parent, links)).distinct()
+    return join_group_totals(rows, orphans.withColumn("is_orphan", F.lit(True)), keys, "left")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
+import pytest
+
 from tallydock import schema
-from tallydock.export.consistent import publish_consistent_warehouse, withheld_rows
+from tallydock.export.consistent import _judged, publish_consistent_warehouse, withheld_rows
+from tallydock.operators import joins
 from tallydock.plans.archive import ARCHIVE, LIVE, OrderStores, archive_old_orders
+from tallydock.session import changed_settings
 from tallydock.sources.warehouse import open_warehouse
 from tests.support import assert_same_rows, file_times, rows, stopping_before, write_warehouse
 
@@ -46,6 +51,43 @@ def test_withholding_carries_down_the_references(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/published/wh_lineitem.parquet").columns == schema.LINEITEM.columns
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Join as if every table were too large to broadcast."""
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 0)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.parametrize("name", ["partsupp", "orders", "lineitem"])
+def test_whole_rows_are_shuffled_once_however_large_the_parents(spark, tmp_path, no_broadcasts, capsys, name):
+    warehouse = open_warehouse(spark, write_warehouse(tmp_path, **{it: [sound(it)] for it in schema.TABLES}))
+    table = schema.TABLES[name]
+    _judged(warehouse.read(table), table, warehouse).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("_comment" in columns for columns in shuffles) == 1
+
+
+def test_lines_with_shared_or_null_keys_are_judged_one_by_one(spark, tmp_path, no_broadcasts):
+    tables = {name: [sound(name)] for name in schema.TABLES}
+    tables["orders"].append(sound("orders", o_comment="y"))
+    tables["lineitem"] += [sound("lineitem", l_comment="y"), sound("lineitem", l_suppkey=2)]
+    tables["lineitem"] += [sound("lineitem", l_orderkey=2, l_partkey=2), sound("lineitem", l_partkey=None)] * 3
+    counts = publish_consistent_warehouse(spark, write_warehouse(tmp_path / "in", **tables), target=str(tmp_path))
+    assert ("lineitem", 4, 1, 2, 2, 2) in rows(counts)
+    withheld = withheld_rows(spark, f"{tmp_path}/published", schema.LINEITEM)
+    assert_same_rows(
+        rows(withheld.select("l_orderkey", "l_partkey", "l_suppkey", "outcome", "n_rows")),
+        [
+            (1, 1, 2, "orphaned", 1),
+            (2, 2, 1, "orphaned", 1),
+            (2, 2, 1, "repeated", 2),
+            (1, None, 1, "unloadable", 1),
+            (1, None, 1, "repeated", 2),
+        ],
+    )
+
+
 def test_all_tables_appear_together_and_are_sound(spark, tiny_dir, tmp_path):
     with stopping_before("published"):
         publish_consistent_warehouse(spark, tiny_dir, target=str(tmp_path))
